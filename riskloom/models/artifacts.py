@@ -125,7 +125,8 @@ class ModelBundle:
         """Add the probability of default, which is null for a row that lacks a feature. Nothing is learned."""
         is_complete = self.encoding.is_complete()
         # Spark ML fails on a null in a vector, so incomplete rows pass through it as zeros.
-        features = F.when(is_complete, self.encoding.vector()).otherwise(F.array_repeat(F.lit(0.0), self.encoding.width))
+        zeros = F.array_repeat(F.lit(0.0), self.encoding.width)
+        features = F.when(is_complete, self.encoding.vector()).otherwise(zeros)
         scored = predict(self.model, rows.withColumn("features", features), name)
         return scored.withColumn(name, computed_once(F.when(is_complete, F.col(name)))).drop("features")
 

@@ -83,6 +83,11 @@ class Encoding:
     def width(self) -> int:
         return len(self.names)
 
+    @property
+    def training_means(self) -> list[float]:
+        """The mean encoded vector of the rows that this was learned from."""
+        return [*(0.0 for _ in self.scales), *(self.codes[feature][code] for feature, code in self.indicators)]
+
     def is_complete(self) -> Column:
         return all_of([*(is_finite(F.col(name)) for name in self.scales), *map(F.isnotnull, self.codes)])
 

@@ -21,8 +21,9 @@ from riskloom.operators.reshape import literal_table
 from riskloom.runtime import materialize
 from riskloom.sources.datasets import LABEL, Dataset
 
-# A partition holds at most the larger number of rows; small tables still get a few partitions to train in parallel.
-MIN_PARTITION_ROWS = 5_000
+# Training makes hundreds of passes, so a partition must be large enough to outweigh the cost of starting a task.
+# Tables that would fill only a few of the largest partitions get smaller ones, to keep some parallelism.
+MIN_PARTITION_ROWS = 20_000
 MAX_PARTITION_ROWS = 250_000
 SMALL_TABLE_PARTITIONS = 8
 

@@ -155,7 +155,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def rank_by_label_correlation(pairs: DataFrame) -> DataFrame:
-    """From measured correlations, each feature's with the label, ranked from the largest; undefined ones are left out."""
+    """Of measured correlations, the defined ones of a feature with the label, ranked from the largest."""
     defined = pairs.where((F.col("column_b") == LABEL) & (F.col("column_a") != LABEL)).dropna(subset="correlation")
     return with_rank(
         defined.select(F.col("column_a").alias("column_name"), F.col("correlation").alias("target_correlation")),

@@ -25,7 +25,8 @@ REPAYMENT_WORDS = ("EMI", "LOAN", "ECS")
 
 def ledger_lines(transactions: DataFrame) -> DataFrame:
     """The little of each transaction that monthly totals need; works on streams too."""
-    return transactions.select("txn_id", "account_id", utc_month("posted_at").alias("month_start"), "txn_type", "amount")
+    month = utc_month("posted_at").alias("month_start")
+    return transactions.select("txn_id", "account_id", month, "txn_type", "amount")
 
 
 def monthly_totals(lines: DataFrame) -> DataFrame:
@@ -74,8 +75,9 @@ def statements_from_series(accounts: DataFrame) -> DataFrame:
 
     The arrays may differ in length; ``bounce_count`` covers the whole period and is booked on the first month.
     """
-    series = [F.coalesce(name, F.array()).cast(f"array<{MONEY}>").alias(name) for name in ("credits", "debits", "balances")]
-    months = F.posexplode_outer(F.arrays_zip("credits", "debits", "balances")).alias("month_no", "month")
+    names = ("credits", "debits", "balances")
+    series = [F.coalesce(name, F.array()).try_cast(f"array<{MONEY}>").alias(name) for name in names]
+    months = F.posexplode_outer(F.arrays_zip(*names)).alias("month_no", "month")
     return (
         accounts.select("account_id", "bounce_count", *series)
         .select("account_id", "bounce_count", months)

@@ -1,6 +1,6 @@
 """The shape of numerical features: moments, quartiles, outliers, histograms and densities.
 
-The operators take *values*: rows of ``feature``, ``value`` and ``weight``. That form measures any number of columns
+Most operators take *values*: rows of ``feature``, ``value`` and ``weight``. That form measures any number of columns
 in one pass, and a report can fold equal values once with ``frequencies`` and feed all its tables from the result.
 """
 
@@ -82,9 +82,9 @@ def compare_outcomes(values: DataFrame) -> DataFrame:
     """Each feature's rounded mean and median among repaid and defaulted loans; ``values`` must keep the label."""
     cohorts = outcome_cohorts()
     figures = [
-        rounded_result(F.max(F.when(F.col("cohort") == cohort, F.col(f"{figure}_value"))), 2).alias(f"{figure}_{cohort}")
+        rounded_result(F.max(F.when(F.col("cohort") == name, F.col(f"{figure}_value"))), 2).alias(f"{figure}_{name}")
         for figure in ("mean", "median")
-        for cohort in cohorts
+        for name in cohorts
     ]
     gap = exact_sum(F.col("mean_defaulted"), -F.col("mean_repaid"))
     return (
@@ -95,8 +95,9 @@ def compare_outcomes(values: DataFrame) -> DataFrame:
     )
 
 
-def sketch(values: DataFrame) -> DataFrame:
+def sketch(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Approximate quartiles and cardinality per feature from one scan that shuffles only fixed-size sketches."""
+    values = numeric_values(rows, features)
     quartiles = F.percentile_approx("value", list(QUARTILES.values()), SKETCH_ACCURACY)
     # Adding zero folds -0.0 into 0.0 before hashing.
     cardinality = F.hll_sketch_agg(F.xxhash64(F.col("value") + 0.0), SKETCH_LOG_BUCKETS)
@@ -112,7 +113,9 @@ def sketch(values: DataFrame) -> DataFrame:
 def histograms(values: DataFrame, bins: int) -> DataFrame:
     """Equal-width bins over each feature's range, empty ones included; the maximum falls in the last bin."""
     margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    ranges = values.groupBy("feature").agg((F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high"))
+    ranges = values.groupBy("feature").agg(
+        (F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high")
+    )
     low, width = F.col("low"), F.col("high") - F.col("low")
     bin_no = F.least(F.floor(F.try_divide(bins * (F.col("value") - low), width)), F.lit(bins - 1)).cast("int")
     counts = (

@@ -46,7 +46,10 @@ def with_age(forms: DataFrame, as_of: Column | None = None) -> DataFrame:
     birth = parse_birth_date(F.col("date_of_birth"))
     age = F.when(typed, age_on(birth, utc_date("submitted_at") if as_of is None else as_of)).otherwise(stated)
     source = (
-        F.when(birth.isNotNull(), "birth_date").when(typed, "invalid").when(stated.isNotNull(), "stated").otherwise("missing")
+        F.when(birth.isNotNull(), "birth_date")
+        .when(typed, "invalid")
+        .when(stated.isNotNull(), "stated")
+        .otherwise("missing")
     )
     return forms.withColumns({"age": age, "age_source": source})
 

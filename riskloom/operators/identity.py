@@ -137,7 +137,7 @@ def with_identity_verdict(forms: DataFrame) -> DataFrame:
         verified = F.col(f"{check.lower()}_verified")
         performed.append(F.lit(check))
         issues.append(F.when(verified.isNull(), f"{check}_PENDING").when(~verified, f"{check}_FAILED"))
-    for subject, sources, agrees in (("NAME", NAME_SOURCES, _same_person), ("DOB", BIRTH_DATE_SOURCES, _same_birth_date)):
+    for subject, sources, agrees in (("NAME", NAME_SOURCES, _same_person), ("DOB", BIRTH_DATE_SOURCES, _same_date)):
         for source, column in sources.items():
             performed.append(F.when(is_given(column), f"{subject}_{source}"))
             issues.append(F.when(is_given(column) & ~agrees(column), f"{subject}_{source}_MISMATCH"))
@@ -182,5 +182,5 @@ def _same_person(other_name: str) -> Column:
     return _name_match(other_name).isin(*CONSISTENT_NAME_MATCHES)
 
 
-def _same_birth_date(other_date: str) -> Column:
+def _same_date(other_date: str) -> Column:
     return trimmed("date_of_birth").eqNullSafe(trimmed(other_date))

@@ -37,7 +37,12 @@ class Confusion:
             repaid, defaulted = 1 - F.col(LABEL), F.col(LABEL)
         flagged = (F.col("estimated_pd") >= threshold).cast("int")
         cleared = 1 - flagged
-        return cls(F.sum(repaid * cleared), F.sum(repaid * flagged), F.sum(defaulted * cleared), F.sum(defaulted * flagged))
+        return cls(
+            tn=F.sum(repaid * cleared),
+            fp=F.sum(repaid * flagged),
+            fn=F.sum(defaulted * cleared),
+            tp=F.sum(defaulted * flagged),
+        )
 
     @classmethod
     def named(cls, suffix: str = "") -> Confusion:
@@ -77,7 +82,9 @@ class Confusion:
         }
 
 
-def confusion_metrics(scores: DataFrame, by: Sequence[str] = BY_MODEL, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def confusion_metrics(
+    scores: DataFrame, by: Sequence[str] = BY_MODEL, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """The confusion matrix, its scores, and the errors split into missed defaults and false alarms."""
     matrix = Confusion.named()
     return (
@@ -102,8 +109,8 @@ def classification_report(
     bad = Confusion.named()
     good = bad.mirrored
     pairs = {name: (score, bad.scores[name]) for name, score in good.scores.items()}
-    macro = {name: (first + second) / 2 for name, (first, second) in pairs.items()}
-    weighted = {name: (first * good.actual + second * bad.actual) / bad.total for name, (first, second) in pairs.items()}
+    macro = {name: (a + b) / 2 for name, (a, b) in pairs.items()}
+    weighted = {name: (a * good.actual + b * bad.actual) / bad.total for name, (a, b) in pairs.items()}
     lines = {
         "non_default": (good.scores, good.actual),
         "default": (bad.scores, bad.actual),
@@ -111,7 +118,9 @@ def classification_report(
         "macro_avg": (macro, bad.total),
         "weighted_avg": (weighted, bad.total),
     }
-    report = as_rows({"report_line": line, **figures, "support_count": support} for line, (figures, support) in lines.items())
+    report = as_rows(
+        {"report_line": line, **figures, "support_count": support} for line, (figures, support) in lines.items()
+    )
     return scores.groupBy(*by).agg(*Confusion.at(threshold).cells()).select(*by, report)
 
 

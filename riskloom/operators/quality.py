@@ -64,6 +64,24 @@ def schema_review(stored: DataFrame, dataset: Dataset) -> DataFrame:
     return literal_table(stored.sparkSession, columns)
 
 
+def column_examples(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """Each column's position, type and role, with the table's row count and the column's smallest value as text."""
+    smallest = rows.agg(F.count("*").alias("_rows"), *[F.min(name).cast("string").alias(name) for name in rows.columns])
+    return smallest.select(
+        as_rows(
+            {
+                "position": position,
+                "column_name": name,
+                "data_type": data_type,
+                "column_role": dataset.roles[name],
+                "row_count": F.col("_rows"),
+                "example": F.col(name),
+            }
+            for position, (name, data_type) in enumerate(rows.dtypes, start=1)
+        )
+    )
+
+
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows per column and distinct value, as text; null, NaN and infinite values count together under null."""
     types = dict(rows.dtypes)

@@ -30,6 +30,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.threshold_sweep(read_labelled_scores(spark, data_dir))
 
 
+def cost_optimal_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each model's cheapest rejection threshold when a missed default costs 1, 2, 5 or 10 lost customers."""
+    return ranking.cheapest_thresholds(read_labelled_scores(spark, data_dir))
+
+
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each model's exact ROC-AUC and average precision."""
     quality = ranking.model_quality(read_labelled_scores(spark, data_dir))

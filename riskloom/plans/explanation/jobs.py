@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.models import reasons, shapley
 from riskloom.models.learners import CREDIT_LEARNERS, Learner
-from riskloom.models.linear import HOUSE_SCORECARD, Scorecard
+from riskloom.models.linear import HOUSE_SCORECARD, Scorecard, explain_logistic
 from riskloom.models.matrix import Matrix
 from riskloom.models.trees import Ensemble, feature_importances, save_ensembles
 from riskloom.operators import decisions
@@ -34,6 +34,13 @@ def reason_codes(spark: SparkSession, data_dir: str, scorecard: Scorecard = HOUS
     return reasons.strongest_reasons(explained.drop("base_value"))
 
 
+def logistic_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain every hold-out prediction of the logistic credit model in log-odds, against the average train case."""
+    matrix = read_matrix(spark, data_dir, CREDIT_CASES)
+    explained = explain_logistic(matrix.fit(CREDIT_LEARNERS["logistic"]), matrix.encoding, matrix.held_out())
+    return explained.select(matrix.row_id, "model_output", "base_value", "attributions")
+
+
 def representative_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each model's riskiest, safest and most borderline loan for a case review."""
     return decisions.representative_cases(read_labelled_scores(spark, data_dir), "loan_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from riskloom.sources.tables import read_as_stored, read_table, write_tables
 
 LOAN_HISTOGRAM_BINS = 15
 CREDIT_HISTOGRAM_BINS = 20
+DISCRETE_LOAN_COLUMNS = ("employment_type", "loan_term_months", "late_payment_count", "previous_defaults")
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +42,8 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each numerical feature's quartiles and number of distinct values in a single cheap scan."""
-    return _every_feature(distributions.sketch(_loan_values(spark, data_dir)), "value_count", "approx_distinct")
+    sketched = distributions.sketch(read_table(spark, data_dir, LOAN_HISTORY.name), LOAN_HISTORY.numerical)
+    return _every_feature(sketched, "value_count", "approx_distinct")
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +101,25 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return associations.correlation_matrix(loans, [*LOAN_HISTORY.numerical, LABEL])
 
 
+def target_correlation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the lending table's numerical features by their correlation with default, from the most positive."""
+    pairs = [(feature, LABEL) for feature in LOAN_HISTORY.numerical]
+    measured = associations.correlations(read_table(spark, data_dir, LOAN_HISTORY.name), pairs)
+    return associations.rank_by_label_correlation(measured)
+
+
+def value_counts(spark: SparkSession, data_dir: str, columns: Sequence[str] = DISCRETE_LOAN_COLUMNS) -> DataFrame:
+    """Count the loans, and the defaults among them, at every value of the lending table's discrete columns."""
+    loans = read_table(spark, data_dir, LOAN_HISTORY.name)
+    as_text = loans.withColumns({name: F.col(name).cast("string") for name in columns})
+    return associations.default_rates_by_code(as_text, columns).withColumnRenamed("code", "value")
+
+
+def head_tail(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """Show the first and the last rows of the lending table, where a botched export shows first."""
+    return quality.first_and_last_rows(read_table(spark, data_dir, LOAN_HISTORY.name), LOAN_HISTORY.row_id, count)
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how rare default is in each modelling table, with the class weights that would even it out."""
     balances = [

@@ -33,6 +33,21 @@ def stratified_folds(spark: SparkSession, data_dir: str, seed: int = split.SEED)
     return assigned.select(CREDIT_CASES.row_id, LABEL, "split_name", "fold_no")
 
 
+def split_summary(spark: SparkSession, data_dir: str, seed: int = split.SEED) -> DataFrame:
+    """Show that the split kept the default rate: rows and classes of all usable, train and test credit cases."""
+    return split.split_summary(stratified_folds(spark, data_dir, seed))
+
+
+def scaling_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show that scaling did not leak: only the train cases come out with mean 0 and deviation 1 exactly."""
+    return read_matrix(spark, data_dir, CREDIT_CASES).scaling_check()
+
+
+def matrix_gates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the gates that the encoded credit cases must pass before training."""
+    return read_matrix(spark, data_dir, CREDIT_CASES).gates()
+
+
 def preprocess_loan_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the lending table into checked train and test matrices, and save the preprocessing that made them."""
     return _preprocess(spark, data_dir, LOAN_HISTORY, output_dir)

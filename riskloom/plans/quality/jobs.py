@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
 from riskloom.operators import quality
@@ -16,6 +18,16 @@ LOG = logging.getLogger(__name__)
 POSITIVE_COLUMNS = {"positive_duration": "duration_in_months", "positive_amount": "credit_amount"}
 
 
+def dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every column of both modelling tables with its type, role, row count and smallest value as an example."""
+    return _for_both_datasets(spark, data_dir, quality.column_examples)
+
+
+def missing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the missing and the distinct values in every column of both modelling tables."""
+    return _for_both_datasets(spark, data_dir, lambda rows, dataset: quality.column_census(rows, dataset.content))
+
+
 def validity_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the impossible values in the lending table, rule by rule."""
     return quality.rule_violations(read_table(spark, data_dir, LOAN_HISTORY.name))
@@ -52,3 +64,13 @@ def compare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
         return quality.table_metrics(rows, dataset).withColumnRenamed("value", f"{dataset.name}_value")
 
     return metrics(LOAN_HISTORY).join(metrics(CREDIT_CASES), "metric")
+
+
+def _for_both_datasets(
+    spark: SparkSession, data_dir: str, report: Callable[[DataFrame, Dataset], DataFrame]
+) -> DataFrame:
+    loans, cases = (
+        report(read_table(spark, data_dir, dataset.name), dataset).select(F.lit(dataset.name).alias("dataset"), "*")
+        for dataset in (LOAN_HISTORY, CREDIT_CASES)
+    )
+    return loans.unionByName(cases)
