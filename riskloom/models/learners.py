@@ -31,6 +31,9 @@ Model = ProbabilisticClassificationModel
 # Every task of a boosting pass carries all trees since the last checkpoint, so frequent ones keep the passes short.
 _TREES_PER_CHECKPOINT = 4
 
+_BALLAST_DISTANCE = 1e8
+_BALLAST_SQUARES = 5.0
+
 _VECTOR = "feature_vector"
 _COLUMNS = {"featuresCol": _VECTOR, "labelCol": LABEL}
 
@@ -59,9 +62,10 @@ class Logistic:
             family="binomial",
             maxIter=self.max_iterations,
             tol=self.tolerance,
+            weightCol="weight",
             **_COLUMNS,
         )
-        return estimator.fit(_vectorised(rows))
+        return estimator.fit(_vectorised(_with_ballast(rows)))
 
 
 @dataclass(frozen=True)
@@ -138,5 +142,19 @@ def predict_log_odds(model: GBTClassificationModel, rows: DataFrame, name: str)
     return model.transform(_vectorised(rows)).select(*rows.columns, (2 * margins[1]).alias(name))
 
 
+def _with_ballast(rows: DataFrame) -> DataFrame:
+    """Add one far-off row of almost no weight, which puts a floor under the variance of every feature.
+
+    Spark's solver divides each feature by its deviation. For a nearly constant feature that blows up the penalty,
+    and the solver stalls far from the minimum. The ballast adds weight * distance**2 to each sum of squares, enough
+    to prevent that, but only weight * distance to the gradient, far too little to move the minimum.
+    """
+    width = rows.select(F.array_size("features")).first()[0]
+    ballast = rows.sparkSession.range(1, numPartitions=1).select(
+        F.lit(0), F.array_repeat(F.lit(_BALLAST_DISTANCE), width), F.lit(_BALLAST_SQUARES / _BALLAST_DISTANCE**2)
+    )
+    return rows.select(LABEL, "features", F.lit(1.0).alias("weight")).union(ballast)
+
+
 def _vectorised(rows: DataFrame) -> DataFrame:
     return rows.withColumn(_VECTOR, array_to_vector(F.col("features")))

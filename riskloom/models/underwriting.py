@@ -16,7 +16,8 @@ from riskloom.models.split import StratifiedSplit
 from riskloom.operators.features import require_no_leakage
 from riskloom.sources.datasets import LABEL
 
-UNDERWRITING_LEARNER = Logistic(tolerance=1e-6)
+# The features overlap heavily and a young lender has few outcomes, so the penalty is strong. It fades as rows grow.
+UNDERWRITING_LEARNER = Logistic(penalty=100.0, tolerance=1e-6)
 
 # Numbers are held between the outer two of these quantiles of the train rows, and gaps get the middle one.
 TAMING_QUANTILES = (0.01, 0.5, 0.99)

@@ -19,6 +19,22 @@ from riskloom.functions.numbers import exact_sum, is_non_negative, is_positive,
 from riskloom.operators.asof import as_of_join
 from riskloom.operators.skew import lookup
 
+# All that the financial checks may know of a form: no name, tax id, phone or account number.
+FINANCIAL_FIELDS = (
+    "application_id",
+    "applicant_id",
+    "account_id",
+    "submitted_at",
+    "employment_type",
+    "employment_length_years",
+    "monthly_income_declared",
+    "existing_emi_monthly",
+    "existing_loan_count",
+    "monthly_expenses",
+    "loan_amount_requested",
+    "loan_tenure_months",
+)
+
 INCOME_FINDINGS = {
     "PASS": "close enough to accept",
     "MANUAL_REVIEW": "wide enough for an officer to look into",

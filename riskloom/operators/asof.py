@@ -21,20 +21,21 @@ def as_of_join(
     of hot keys are cut across many tasks.
     """
     details = [name for name in facts.columns if name != key]
-    timeline = events.withColumns({"_time": F.col(event_time), "_is_event": F.lit(True)}).unionByName(
-        facts.dropna(subset=[key, fact_time]).select(
-            key,
-            F.col(fact_time).alias("_time"),
-            F.lit(False).alias("_is_event"),
-            F.col(tiebreak).alias("_tiebreak"),
-            F.struct(*details).alias("_fact"),
-        ),
-        allowMissingColumns=True,
+    # Each detail travels in a struct of its own: a fact's nulls then count as values, and unused details are pruned.
+    known = facts.dropna(subset=[key, fact_time]).select(
+        key,
+        F.col(fact_time).alias("_time"),
+        F.lit(False).alias("_is_event"),
+        F.col(tiebreak).alias("_tiebreak"),
+        *[F.struct(name).alias(name) for name in details],
     )
+    asked = events.withColumns({"_time": F.col(event_time), "_is_event": F.lit(True)})
+    timeline = asked.unionByName(known, allowMissingColumns=True)
+
     hot = find_hot_keys(timeline, key)
     so_far = Window.partitionBy(key).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ordinary = timeline.where(~hot.contain(key)) if hot else timeline
-    filled = ordinary.withColumn("_fact", F.last("_fact", ignorenulls=True).over(so_far))
+    filled = ordinary.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in details})
     if hot:
-        filled = filled.unionByName(fill_forward(timeline.where(hot.contain(key)), [key], _ORDER, "_fact"))
-    return filled.where("_is_event").select(*events.columns, "_fact.*")
+        filled = filled.unionByName(fill_forward(timeline.where(hot.contain(key)), [key], _ORDER, details))
+    return filled.where("_is_event").select(*events.columns, *[F.col(name)[name].alias(name) for name in details])

@@ -55,13 +55,13 @@ def with_quartiles(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFr
     )
     if not hot:
         return described
-    crowded = rows.where(hot.contain(*keys))
+    crowded, group = rows.where(hot.contain(*keys)), F.struct(*keys).alias("_group")
     summary = (
         ranked_values(crowded.withColumn("weight", F.lit(1)), keys)
-        .groupBy(*keys)
+        .groupBy(group)
         .agg(F.sum("weight").alias("value_count"), *quartile_columns())
     )
-    return described.unionByName(crowded.join(F.broadcast(summary), list(keys)))
+    return described.unionByName(crowded.select("*", group).join(F.broadcast(summary), "_group").drop("_group"))
 
 
 def lower_fence() -> Column:

@@ -26,10 +26,10 @@ def running_totals(
 
     ``order`` must tell apart all rows of a group.
     """
-    sliced = _slice(rows, keys, order)
-    others = _with_crossing_groups(
-        sliced,
+    sliced = _in_slices(
+        rows,
         keys,
+        order,
         per_slice={name: F.sum(name) for name in amounts},
         across_slices={
             **{f"_before_{name}": F.sum(name).over(_earlier_slices()) for name in amounts},
@@ -41,46 +41,48 @@ def running_totals(
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = [(F.sum(n).over(so_far) + F.coalesce(f"_before_{n}", F.lit(0))).alias(f"running_{n}") for n in amounts]
     totals = [F.coalesce(f"_overall_{n}", F.sum(n).over(whole)).alias(f"total_{n}") for n in amounts]
-    return others.select(*rows.columns, *running, *totals)
+    return sliced.select(*rows.columns, *running, *totals)
 
 
-def fill_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
-    """Replace each null in ``value`` by the group's last earlier non-null one.
+def fill_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Replace each null in the ``values`` columns by the group's last earlier non-null value.
 
     ``order`` must tell apart the rows of a group that have a value.
     """
-    sliced = _slice(rows, keys, order)
-    others = _with_crossing_groups(
-        sliced,
+    sliced = _in_slices(
+        rows,
         keys,
-        per_slice={value: F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order)))},
-        across_slices={"_before": F.last(value, ignorenulls=True).over(_earlier_slices())},
+        order,
+        per_slice={name: F.max_by(name, F.when(F.isnotnull(name), F.struct(*order))) for name in values},
+        across_slices={f"_before_{name}": F.last(name, ignorenulls=True).over(_earlier_slices()) for name in values},
     )
     so_far = Window.partitionBy(_SLICE, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return others.withColumn(value, F.coalesce(F.last(value, ignorenulls=True).over(so_far), "_before")).select(
-        *rows.columns
-    )
-
-
-def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    # Range bounds come from a sample, so the slices are stored: every later reader must see the same ones.
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+    filled = {name: F.coalesce(F.last(name, ignorenulls=True).over(so_far), f"_before_{name}") for name in values}
+    return sliced.withColumns(filled).select(*rows.columns)
 
 
 def _earlier_slices() -> WindowSpec:
     return Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _with_crossing_groups(
-    sliced: DataFrame, keys: Sequence[str], per_slice: Mapping[str, Column], across_slices: Mapping[str, Column]
+def _in_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    per_slice: Mapping[str, Column],
+    across_slices: Mapping[str, Column],
 ) -> DataFrame:
-    """Attach ``across_slices`` to the rows of groups that lie in several slices, and null to all other rows."""
-    grouped = sliced.withColumn(_GROUP, F.struct(*keys))
+    """The rows, one slice to a partition, with ``across_slices`` where their group lies in several and else null."""
+    # Range bounds come from a sample, so the slices are stored: every later reader must see the same ones.
+    stored = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+    sliced = stored.withColumn(_GROUP, F.struct(*keys))
     crossing = (
-        grouped.groupBy(_GROUP, _SLICE)
+        sliced.groupBy(_GROUP, _SLICE)
         .agg(*[aggregate.alias(name) for name, aggregate in per_slice.items()])
         .withColumns({**across_slices, "_slices": F.count("*").over(Window.partitionBy(_GROUP))})
         .where(F.col("_slices") > 1)
         .select(_GROUP, _SLICE, *across_slices)
     )
-    return grouped.join(F.broadcast(crossing), [_GROUP, _SLICE], "left")
+    # Hashing the slice numbers instead would hand some tasks several slices and others none.
+    placed = sliced.repartitionById(max(stored.rdd.getNumPartitions(), 1), _SLICE)
+    return placed.join(F.broadcast(crossing), [_GROUP, _SLICE], "left")

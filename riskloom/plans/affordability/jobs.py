@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.finance import STANDARD_RULES, LendingRules
 from riskloom.operators.affordability import (
+    FINANCIAL_FIELDS,
     with_bank_summary,
     with_bureau_report,
     with_debt_analysis,
@@ -80,7 +81,8 @@ def foir_check(spark: SparkSession, data_dir: str, rules: LendingRules = STANDAR
 
 
 def _forms_with_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_bureau_report(read_forms(spark, data_dir), read_table(spark, data_dir, "bureau_reports"))
+    forms = read_forms(spark, data_dir).select(*FINANCIAL_FIELDS)
+    return with_bureau_report(forms, read_table(spark, data_dir, "bureau_reports"))
 
 
 def _forms_with_debt(spark: SparkSession, data_dir: str, rules: LendingRules) -> DataFrame:

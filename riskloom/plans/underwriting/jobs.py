@@ -11,6 +11,7 @@ from riskloom.functions.numbers import percent
 from riskloom.functions.policy import STANDARD_POLICY, RiskPolicy
 from riskloom.models.underwriting import estimate_default_risk
 from riskloom.operators.affordability import (
+    FINANCIAL_FIELDS,
     with_bank_summary,
     with_bureau_report,
     with_debt_analysis,
@@ -28,27 +29,7 @@ from riskloom.sources.tables import read_table, write_table, write_tables
 # A credit history shorter than this many months says too little to lend on.
 THIN_HISTORY_MONTHS = 12
 
-# All that the steps behind the identity gate may know of a form: no name, tax id, phone or account number.
-_GATED_COLUMNS = (
-    "application_id",
-    "applicant_id",
-    "account_id",
-    "submitted_at",
-    "identity_status",
-    "route",
-    "issues",
-    "identity_remarks",
-    "age",
-    "employment_type",
-    "employment_length_years",
-    "monthly_income_declared",
-    "existing_emi_monthly",
-    "existing_loan_count",
-    "monthly_expenses",
-    "loan_amount_requested",
-    "loan_tenure_months",
-    LABEL,
-)
+_VERDICT = ("identity_status", "route", "issues", "identity_remarks")
 _FINDINGS = ("detected_income", "income_status", "projected_dti", "assessment", "foir", "credit_score", "score_band")
 
 
@@ -59,7 +40,8 @@ def applicant_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every application's 22 credit-risk features from its form, bank account and credit report."""
-    return feature_table(_with_finances(with_age(read_forms(spark, data_dir)), data_dir), "application_id")
+    forms = with_age(read_forms(spark, data_dir)).select(*FINANCIAL_FIELDS, "age")
+    return feature_table(_with_finances(forms, data_dir), "application_id")
 
 
 def eligibility_funnel(spark: SparkSession, data_dir: str, rules: LendingRules = STANDARD_RULES) -> DataFrame:
@@ -170,7 +152,8 @@ def thin_file_scoring(
 
 def _identity_gate(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The applications that may be scored, and those that are queued or halted."""
-    gated = materialize(with_age(read_identified_forms(spark, data_dir)).select(*_GATED_COLUMNS))
+    identified = with_age(read_identified_forms(spark, data_dir))
+    gated = materialize(identified.select(*FINANCIAL_FIELDS, "age", LABEL, *_VERDICT))
     may_be_scored = F.col("route") == "SCORING"
     return gated.where(may_be_scored), gated.where(~may_be_scored)
 

@@ -38,6 +38,11 @@ def small_dir():
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return data_dir("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory, tiny_dir):
     folder = tmp_path_factory.mktemp("awkward")

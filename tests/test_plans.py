@@ -10,9 +10,9 @@ from tests.support import settings
 
 @pytest.fixture
 def plan(spark, tiny_dir, capsys):
-    def explain(name, mode="simple"):
+    def explain(name, mode="simple", folder=tiny_dir):
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-            all_jobs()[name](spark, tiny_dir).explain(mode)
+            all_jobs()[name](spark, folder).explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -49,8 +49,8 @@ def test_score_filters_reach_the_scan(plan):
     assert "LessThanOrEqual(estimated_pd,1.0)" in pushed and "In(defaulted" in pushed
 
 
-def test_first_failures_are_limited_before_the_shuffle(plan):
-    assert re.search(r"WindowGroupLimit .* Partial", plan("otp_resolution"))
+def test_failures_of_a_hot_session_are_limited_before_the_shuffle(plan, awkward_dir, as_on_a_cluster):
+    assert re.search(r"WindowGroupLimit .* Partial", plan("otp_resolution", folder=awkward_dir))
 
 
 @pytest.mark.parametrize("name", ["validate_requests", "encode_requests", "feature_drift", "request_type_review"])

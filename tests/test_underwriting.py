@@ -51,6 +51,13 @@ def test_only_passed_applications_are_scored(spark, small_dir):
     assert brute_force.roc_auc(test.defaulted, test.estimated_pd) >= 0.62
 
 
+def test_risk_is_ranked_well_given_enough_outcomes(spark, large_dir):
+    test = jobs.underwrite_applications(spark, large_dir).where("split_name = 'test'").toPandas()
+    labels = run_sql(statement("current_forms"), large_dir).to_pandas().set_index("application_id").defaulted
+    assert len(test) >= 1000
+    assert brute_force.roc_auc(labels[test.application_id], test.estimated_pd) >= 0.68
+
+
 def test_thin_files_are_decided_without_the_bureau(spark, small_dir, out):
     thin = jobs.thin_file_scoring(spark, small_dir, out).toPandas()
     expected = run_sql(
