@@ -19,13 +19,13 @@ SHORTEST_NUMBER = 10
 
 CONSISTENT_NAME_MATCHES = ("equal", "contained", "shared_word")
 
+# A quick test that spares most texts the patterns below.
+_MAY_HOLD_IDENTIFIER = "[0-9]{4}(?:[A-Za-z]|[0-9]{6})"
 _PAN_LETTERS_IN_TEXT = "(?<![A-Za-z0-9])[A-Za-z]{5}(?=[0-9]{4}[A-Za-z](?![A-Za-z0-9]))"
 _NUMBER_IN_TEXT = f"[0-9]{{{SHORTEST_NUMBER},}}"
 _NATIONAL_ID_IN_TEXT = f"(?<![0-9])[0-9]{{{NATIONAL_ID_DIGITS}}}(?![0-9])"
 # One digit that starts a long number or follows the digit just matched, and is not among the last four.
-_HIDDEN_DIGIT = (
-    rf"(?:(?<![0-9])(?=[0-9]{{{SHORTEST_NUMBER}}})|\G(?<=[0-9]))[0-9](?=[0-9]{{{VISIBLE_DIGITS}}})"
-)
+_HIDDEN_DIGIT = rf"(?:(?<![0-9])(?=[0-9]{{{SHORTEST_NUMBER}}})|\G(?<=[0-9]))[0-9](?=[0-9]{{{VISIBLE_DIGITS}}})"
 
 
 def is_valid_pan(pan: Column | str) -> Column:
@@ -49,16 +49,18 @@ def masked_number(number: Column | str) -> Column:
     return _hide_start(text, F.when(length > VISIBLE_DIGITS, length - VISIBLE_DIGITS).otherwise(length))
 
 
-def redacted(text: Column | str) -> Column:
+def redacted(text: Column) -> Column:
     """Free text with tax ids and long numbers masked in place; a possible national id shows no digit."""
     without_pans = F.regexp_replace(text, _PAN_LETTERS_IN_TEXT, MASK * HIDDEN_PAN_LETTERS)
     without_national_ids = F.regexp_replace(without_pans, _NATIONAL_ID_IN_TEXT, MASK * NATIONAL_ID_DIGITS)
-    return F.regexp_replace(without_national_ids, _HIDDEN_DIGIT, MASK)
+    masked = F.regexp_replace(without_national_ids, _HIDDEN_DIGIT, MASK)
+    return F.when(text.rlike(_MAY_HOLD_IDENTIFIER), masked).otherwise(text)
 
 
-def identifier_count(text: Column | str) -> Column:
+def identifier_count(text: Column) -> Column:
     """How many identifiers ``redacted`` masks."""
-    return F.coalesce(F.regexp_count(text, F.lit(f"{_PAN_LETTERS_IN_TEXT}|{_NUMBER_IN_TEXT}")), F.lit(0))
+    count = F.regexp_count(text, F.lit(f"{_PAN_LETTERS_IN_TEXT}|{_NUMBER_IN_TEXT}"))
+    return F.when(text.rlike(_MAY_HOLD_IDENTIFIER), count).otherwise(0)
 
 
 def name_match_kind(left: Column, right: Column) -> Column:

@@ -30,6 +30,4 @@ def first_match(rules: Iterable[tuple[Column, Any]], otherwise: Any = None) -> C
 
 def translate(key: Column, mapping: Mapping[Any, Any]) -> Column:
     """Look ``key`` up in a short literal mapping; null if it is not there."""
-    if not mapping:
-        return F.lit(None)
-    return F.try_element_at(F.create_map(*[F.lit(item) for entry in mapping.items() for item in entry]), key)
+    return first_match((key == known, result) for known, result in mapping.items())

@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 INFINITY = float("inf")
 
-# Wide enough for any amount of money, and narrow enough that scaled products keep every digit.
-_EXACT = "decimal(25,10)"
-# Beyond this many units a double has no fractional part left to round.
-_MAX_UNITS = 2.0**52
+# Amounts are worked on as whole numbers of ten-thousandths, which doubles hold exactly.
+_UNITS = 10_000.0
 # The relative error that a short chain of double arithmetic can gather.
 _FLOAT_NOISE = 1e-14
 
@@ -57,22 +55,18 @@ def clipped(value: Column, low: float, high: float) -> Column:
 
 
 def exact_sum(left: Column, right: Column) -> Column:
-    """The double nearest to the decimal sum, so that 0.1 + 0.2 is 0.3."""
-    return F.coalesce((_as_decimal(left) + _as_decimal(right)).cast("double"), left + right)
+    """The double nearest to the decimal sum of two amounts, so that 0.1 + 0.2 is 0.3."""
+    return (_in_units(left) + _in_units(right)) / _UNITS
 
 
 def rounded_ratio(numerator: Column, denominator: Column, digits: int, times: int = 1, per: int = 1) -> Column:
     """``times * numerator / (per * denominator)`` with exact decimal halves rounded away from zero.
 
-    Dividing doubles can land just below a true half, so the rounding is done by integer division of decimals.
-    Operands that are too long or too large to be typed amounts are divided as doubles. A zero denominator gives null.
+    Scaling a finished quotient can land just below a true half. Here all scaling is done first, on whole numbers, so
+    for amounts into the billions the one division gives a half exactly when the decimals do. Dividing by 0 gives null.
     """
-    numerator, denominator = numerator.cast("double"), denominator.cast("double")
-    ratio = F.try_divide(numerator, denominator) * (times / per)
-    top = _as_decimal(F.abs(numerator)) * (2 * times * 10**digits)
-    bottom = _as_decimal(F.abs(denominator)) * per
-    units = F.when(F.abs(ratio) < _MAX_UNITS / 10**digits, F.call_function("div", top + bottom, bottom * 2))
-    return F.coalesce(F.when(ratio < 0, -1).otherwise(1) * units / 10**digits, F.round(ratio, digits))
+    scaled = F.try_divide(_in_units(numerator) * (times * 10**digits), _in_units(denominator) * per)
+    return F.round(scaled) / 10**digits
 
 
 def rounded_result(value: Column, digits: int) -> Column:
@@ -80,7 +74,8 @@ def rounded_result(value: Column, digits: int) -> Column:
     return F.round(value + (value + F.signum(value)) * _FLOAT_NOISE, digits)
 
 
-def _as_decimal(value: Column) -> Column:
-    """The decimal that a double stands for, or null if it has too many digits to be held exactly."""
-    decimal = value.try_cast(_EXACT)
-    return F.when(decimal.cast("double") == value, decimal)
+def _in_units(amount: Column) -> Column:
+    """An amount in ten-thousandths, as an exactly whole number if it was typed with at most four decimals."""
+    amount = amount.cast("double")
+    whole = F.rint(amount * _UNITS)
+    return F.when(whole / _UNITS == amount, whole).otherwise(amount * _UNITS)

@@ -1,46 +1,63 @@
-r"""Reading JSON request bodies strictly, inside the JVM, without losing what type each value had.
+"""Reading JSON request bodies strictly, inside the JVM, without losing what type each value had.
 
-Spark's JSON reader turns ``12`` and ``"12"`` into the same string and ignores anything after the first value. So one
-regular expression first rewrites every string and number as a marked string, and the body is parsed together with an
-end marker. A parsed field, called a token here, then reads:
+Spark's JSON reader turns ``12`` and ``"12"`` into the same text and ignores anything after the first value. So one
+regular expression first rewrites the few values that could be mistaken for another type as marked strings, and the
+body is parsed together with an end marker. The first character of a parsed value, called a token here, gives its type:
 
-    "/text    for the JSON string "text"
-    /12.5     for a bare number, NaN, Infinity or -Infinity, digit for digit
-    null      for JSON null
+    A11         a string that starts with a letter
+    "/12        any other string, here "12"
+    12.5        a plain number
+    /1e999      any other number, digit for digit, or NaN, Infinity, -Infinity, true or false
+    [ or {      a list or an object
 
-and anything else for booleans, lists and objects. Field names carry the string mark too, which is why no body can
-imitate the end marker.
+and JSON null is null. Field names are marked like strings, which is why no body can imitate the end marker.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _NON_FINITE = "NaN|-?Infinity"
-_STRING_OR_NUMBER = rf'(?s)(")((?:[^"\\]++|\\.)*+)"?|(?<=[:,\[\s])({_NUMBER}|{_NON_FINITE})(?=\s*+[,\]}}])'
-_MARKED = r'"\\$1/$2$3"'
+_LETTER = r"(?:[A-Za-z]|\\u00(?:[46][1-9A-Fa-f]|[57][0-9Aa]))"
+_REST_OF_STRING = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_PLAIN_NUMBER = r"-?[1-9][0-9]{0,14}+(?:\.[0-9]{1,15}+)?(?![\w.+-])"
+
+_NEXT_VALUE_TO_MARK = rf"""(?sx) \G
+    ( (?: "{_LETTER}{_REST_OF_STRING}" | [^"\w.+-]++ | {_PLAIN_NUMBER} | null )*+ )
+    (?: (") ({_REST_OF_STRING}) "? | ({_NUMBER}|{_NON_FINITE}|true|false) (?=\s*+[,\]}}]) )"""
+# All that needed no mark, then a string that opens with \"/ if the value had a quote and with \/ if it had none.
+_MARKED = r'$1"\\$2/$3$4"'
 _STRING_MARK = '"/'
-_END = "end"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_BEFORE_BODY, _AFTER_BODY = '{"_values":[', ',{"_end":""}]}'
+_ANY_OBJECT = "map<string, string>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}
 
 
-def named_tokens(payload: Column, names: Sequence[str]) -> Column:
-    """A struct of the tokens of the top-level fields ``names``; null unless the body is exactly one JSON object."""
-    fields = [StructField(name, StringType()) for name in (*(_STRING_MARK + name for name in names), _END)]
-    plain = StructType([StructField(name, StringType()) for name in (*names, "_end")])
-    return _parse_object(payload, StructType(fields)).cast(plain)
+def marked_body(payload: Column) -> Column:
+    """The body as ``named_tokens`` and ``all_tokens`` take it."""
+    return F.concat(F.lit(_BEFORE_BODY), F.regexp_replace(payload, _NEXT_VALUE_TO_MARK, _MARKED), F.lit(_AFTER_BODY))
 
 
-def all_tokens(payload: Column) -> Column:
-    """The top-level fields as an array of ``name`` and ``token``; null unless the body is exactly one JSON object.
+def named_tokens(marked: Column, names: Sequence[str]) -> Column:
+    """A struct of the tokens of the top-level fields ``names``; null unless the body is exactly one JSON object.
 
-    Of a repeated name only the last field is kept.
+    The names must be plain words. Of a repeated name the last field counts.
     """
+    fields = ", ".join(f"{name}: string" for name in (*names, "_end"))
+    return _parse_object(marked, f"struct<{fields}>")
+
+
+def field_names(marked: Column) -> Column:
+    """The names of the top-level fields; null unless the body is exactly one JSON object."""
+    return F.transform(F.map_keys(_parse_object(marked, _ANY_OBJECT)), token_string)
+
+
+def all_tokens(marked: Column) -> Column:
+    """The top-level fields as an array of two tokens, ``key`` and ``value``, keeping the last of a repeated name."""
 
     def last_of_each_name(fields: Column) -> Column:
         backwards = F.reverse(fields)
@@ -48,37 +65,44 @@ def all_tokens(payload: Column) -> Column:
             F.filter(backwards, lambda field, index: F.array_position(backwards["key"], field["key"]) == index + 1)
         )
 
-    entries = F.map_entries(_parse_object(payload, MapType(StringType(), StringType())))
-    return F.transform(
-        F.transform(F.array(entries), last_of_each_name)[0],
-        lambda field: F.struct(token_string(field["key"]).alias("name"), field["value"].alias("token")),
-    )
+    return _once(F.map_entries(_parse_object(marked, _ANY_OBJECT)), last_of_each_name)
 
 
 def token_string(token: Column) -> Column:
     """The text of a JSON string; null for any other value."""
-    return F.when(token.startswith(_STRING_MARK), F.substr(token, F.lit(len(_STRING_MARK) + 1)))
+    is_word = _starts_within(token, "A", "Z") | _starts_within(token, "a", "z")
+    return F.when(is_word, token).when(token.startswith(_STRING_MARK), F.substr(token, F.lit(len(_STRING_MARK) + 1)))
 
 
 def token_number(token: Column) -> Column:
     """The value of a JSON number, bare or quoted; null for any other value."""
-    return F.when(token.rlike(rf'\A"?/{_NUMBER}\z'), F.substring_index(token, "/", -1).try_cast("double"))
+    is_number = _starts_within(token, "1", "9") | token.rlike(rf'\A"?/?{_NUMBER}\z')
+    return F.when(is_number, F.substring_index(token, "/", -1).try_cast("double"))
 
 
 def token_digits(token: Column) -> Column:
     """The digits of a bare whole number; null for any other value."""
-    return F.when(token.rlike(r"\A/-?[0-9]+\z"), F.substr(token, F.lit(2)))
+    return F.when(token.rlike(r"\A/?-?[0-9]+\z"), F.substring_index(token, "/", -1))
 
 
 def is_non_finite_token(token: Column) -> Column:
     """Whether the value is NaN, Infinity or -Infinity, bare or quoted."""
-    return token.rlike(rf'\A"?/(?:{_NON_FINITE})\z')
+    return token.rlike(rf'\A"?/?(?:{_NON_FINITE})\z')
+
+
+def _starts_within(token: Column, first: str, last: str) -> Column:
+    return (token >= first) & (token < chr(ord(last) + 1))
+
+
+def _parse_object(marked: Column, object_type: str) -> Column:
+    def body_if_alone(parsed: Column) -> Column:
+        # The reader carries on after an error inside a value, and tells of it only in the corrupt-record column.
+        body, end_marker = F.get(parsed["_values"], 0), F.get(parsed["_values"], 1)
+        return F.when(parsed["_broken"].isNull() & end_marker["_end"].isNotNull(), body)
 
+    return _once(F.from_json(marked, f"_values array<{object_type}>, _broken string", _STRICT), body_if_alone)
 
-def _parse_object(payload: Column, object_type: DataType) -> Column:
-    def body_if_alone(values: Column) -> Column:
-        return F.when(F.get(values, 1)[_END].isNotNull(), F.get(values, 0))
 
-    marked = F.concat(F.lit("["), F.regexp_replace(payload, _STRING_OR_NUMBER, _MARKED), F.lit(f',{{"{_END}":""}}]'))
-    # Passing the parsed list through a lambda names it, so that it is parsed once however often it is used.
-    return F.transform(F.array(F.from_json(marked, ArrayType(object_type), _STRICT)), body_if_alone)[0]
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]

@@ -52,7 +52,7 @@ class Logistic:
 
     penalty: float = 1.0
     max_iterations: int = 1000
-    tolerance: float = 1e-7
+    tolerance: float = 1e-6
 
     def fit(self, rows: DataFrame, class_sizes: Mapping[int, int]) -> LogisticRegressionModel:
         # Spark averages the loss, so the penalty is divided by the number of rows.

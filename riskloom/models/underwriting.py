@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import clipped, is_binary, is_finite
+from riskloom.functions.numbers import is_binary, is_finite
 from riskloom.functions.text import folded
 from riskloom.models.encoding import Encoding
 from riskloom.models.learners import Learner, Logistic, predict
@@ -17,7 +17,7 @@ from riskloom.operators.features import require_no_leakage
 from riskloom.sources.datasets import LABEL
 
 # The features overlap heavily and a young lender has few outcomes, so the penalty is strong. It fades as rows grow.
-UNDERWRITING_LEARNER = Logistic(penalty=100.0, tolerance=1e-6)
+UNDERWRITING_LEARNER = Logistic(penalty=100.0)
 
 # Numbers are held between the outer two of these quantiles of the train rows, and gaps get the middle one.
 TAMING_QUANTILES = (0.01, 0.5, 0.99)
@@ -58,7 +58,7 @@ def _tamed_inputs(train: DataFrame) -> dict[str, Column]:
     inputs = {}
     for name, value in numbers.items():
         low, middle, high = quantiles[name] or (0.0, 0.0, 0.0)
-        inputs[name] = F.coalesce(clipped(value, low, high), F.lit(middle))
+        inputs[name] = F.least(F.greatest(F.coalesce(value, F.lit(middle)), F.lit(low)), F.lit(high))
         inputs[f"{name}_is_missing"] = value.isNull().cast("double")
     for name in texts:
         counts = train.groupBy(folded(name).alias("value")).count().dropna()

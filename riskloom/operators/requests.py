@@ -13,7 +13,9 @@ from riskloom.functions.logic import translate
 from riskloom.functions.numbers import is_finite
 from riskloom.functions.payloads import (
     all_tokens,
+    field_names,
     is_non_finite_token,
+    marked_body,
     named_tokens,
     token_digits,
     token_number,
@@ -70,7 +72,7 @@ def project(requests: DataFrame) -> DataFrame:
     expected = F.lit(CREDIT_CASES.features)
     return (
         _with_tokens(requests)
-        .withColumn("names", all_tokens(F.col("payload"))["name"])
+        .withColumn("names", computed_once(field_names(F.col("marked"))))
         .select(
             "request_id",
             F.col("tokens").isNull().alias("is_malformed"),
@@ -86,12 +88,16 @@ def review_field_types(requests: DataFrame) -> DataFrame:
 
     A single value that is not a number makes a field categorical.
     """
-    token = F.col("token")
+    token = F.col("value")
     is_number = token_number(token).isNotNull() | is_non_finite_token(token)
     sent = (
         without_copies(requests, "request_id", "payload")
-        .select(F.inline(all_tokens(F.col("payload"))))
-        .select(F.col("name").alias("field_name"), token.isNull().alias("is_null"), is_number.alias("is_number"))
+        .select(F.inline(all_tokens(marked_body(F.col("payload")))))
+        .select(
+            token_string(F.col("key")).alias("field_name"),
+            token.isNull().alias("is_null"),
+            is_number.alias("is_number"),
+        )
     )
     declared = literal_table(requests.sparkSession, [{"field_name": name} for name in CREDIT_CASES.features])
     roles = {name: CREDIT_CASES.roles[name] for name in CREDIT_CASES.features}
@@ -111,7 +117,8 @@ def review_field_types(requests: DataFrame) -> DataFrame:
 
 
 def _with_tokens(requests: DataFrame) -> DataFrame:
-    return requests.withColumn("tokens", computed_once(named_tokens(F.col("payload"), CREDIT_CASES.features)))
+    tokens = computed_once(named_tokens(F.col("marked"), CREDIT_CASES.features))
+    return requests.withColumn("marked", marked_body(F.col("payload"))).withColumn("tokens", tokens)
 
 
 def _token(name: str) -> Column:

@@ -87,6 +87,7 @@ def mask_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redact_transaction_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mask the tax ids and the phone, account and national id numbers inside bank narrations."""
-    return without_copies(read_table(spark, data_dir, "bank_transactions"), "txn_id", "description").select(
-        "txn_id", redacted("description").alias("redacted"), identifier_count("description").alias("masked_count")
+    narration = F.col("description")
+    return without_copies(read_table(spark, data_dir, "bank_transactions"), "txn_id", narration).select(
+        "txn_id", redacted(narration).alias("redacted"), identifier_count(narration).alias("masked_count")
     )

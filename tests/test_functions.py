@@ -67,8 +67,8 @@ def test_redaction_keeps_the_length_and_everything_else(check):
         ("7" * 50_000, "X" * 49_996 + "7777", 1),
         (None, None, 0),
     ]
-    check("a string", identifiers.redacted("a"), [(given, masked) for given, masked, _ in cases])
-    check("a string", identifiers.identifier_count("a"), [(given, count) for given, _, count in cases])
+    check("a string", identifiers.redacted(F.col("a")), [(given, masked) for given, masked, _ in cases])
+    check("a string", identifiers.identifier_count(F.col("a")), [(given, count) for given, _, count in cases])
 
 
 def test_name_matching_is_symmetric(check):

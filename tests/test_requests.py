@@ -17,11 +17,13 @@ NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 NON_FINITE = ("NaN", "Infinity", "-Infinity")
 ODD_VALUES = r"""
     null true false 0 -0 2 2.50 2e0 -3 1e999 121 12345678901234567890123 NaN Infinity -Infinity "NaN" "-Infinity" "2"
-    "2.5e0" "02" "+2" "2." "2\n" "nan" "" "A11" "a11" "A11" "A410" "/2" "\"/A11" "\\" "[2]" "a:1,b" [2] [] {}
+    "2.5e0" "02" "+2" "2." "2\n" "nan" "" "A11" "a11" "\u004111" "true" "null" 10.50 0.5 "A410"
+    "/2" "\"/A11" "\\" "[2]" "a:1,b" [2] [] {}
     {"age_years":30} [NaN,"x"] 02 +2 .5 2. INF +Infinity -NaN nan 'A11' tru "\x" 1_0
 """.split()
 ODD_BODIES = [None, "", " ", "null", "5", '"x"', "[]", "[{}]", "{}", " {\t}\n", "{}{}", "{},{}", "{} x", "{}]", "{,}"]
-ODD_BODIES += ['{},{"end":""}]', '{"end":1}', '{"a":1,}', "{1:2}", '{"a" 1}', '{"a":"\t"}', '{"":1}', '{"a":1}//']
+ODD_BODIES += ['{},{"_end":""}]', '{"_end":1}', '{"a":1,}', "{1:2}", '{"a" 1}', '{"a":"\t"}', '{"":1}', '{"a":1}//']
+ODD_BODIES += ['{}],"_values":[{}', '{"job":"A171\n,"age_years":18}', '{"job":[1,\n}']
 
 
 class Bare(str):
@@ -54,13 +56,14 @@ def bodies(codes):
     for _ in range(3000):
         fields = chance.sample(list(valid.items()), chance.choice([19, 20, 20, 20]))
         for _ in range(chance.randrange(3)):
-            name = chance.choice([*valid, "Age_Years", "note", "end", r"job", r"a\"b"])
+            name = chance.choice([*valid, "Age_Years", "note", "_end", r"\u006aob", r"a\"b"])
             fields.insert(chance.choice([0, len(fields), len(fields)]), (name, chance.choice(ODD_VALUES)))
         gap = chance.choice(["", " ", "\r\n\t"])
         body = "{" + ",".join(f'{gap}"{name}"{gap}:{gap}{value}{gap}' for name, value in fields) + "}"
         if chance.random() < 0.2:
             cut = chance.randrange(len(body) + 1)
-            body = body[:cut] + chance.choice(["", '"', "\\", "}", "]", ",", "1"]) + body[cut + chance.choice([0, 1, 999]) :]
+            slip = chance.choice(["", "", '"', "\\", "}", "]", ",", "1", "\n"])
+            body = body[:cut] + slip + body[cut + chance.choice([0, 1, 1, 999]) :]
         made.append(body)
     return made
 
@@ -88,7 +91,7 @@ def test_validation_lists_every_violation(sent, bodies, codes):
         reasons = {"payload": "malformed"}
         if fields is not None:
             reasons = {name: reason(name, fields.get(name)) for name in CREDIT_CASES.features}
-        assert found[number]["errors"] == sorted(f"{k}:{v}" for k, v in reasons.items() if v), bodies[number]
+        assert found[number]["errors"] == sorted(f"{k}:{v}" for k, v in reasons.items() if v), repr(bodies[number])
     assert 500 < sum(not row["errors"] for row in found.values()) < 2500
 
 
@@ -106,7 +109,7 @@ def test_projection_keeps_types_apart(sent, bodies):
             expected |= {name: typed(name, fields.get(name)) for name in CREDIT_CASES.features}
             expected["absent_count"] = len(set(CREDIT_CASES.features) - set(fields))
             expected["extra_fields"] = sorted(set(fields) - set(CREDIT_CASES.features))
-        assert found[number] == expected, bodies[number]
+        assert found[number] == expected, repr(bodies[number])
 
 
 def test_one_stray_word_makes_a_field_categorical(spark):
