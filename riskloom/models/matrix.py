@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,20 +38,30 @@ class Matrix:
 
     @classmethod
     def prepare(cls, table: DataFrame, dataset: Dataset) -> Matrix:
-        """Split and encode ``table``, and store the result for the many passes that training makes.
-
-        Tree ensembles draw their samples by position. So rows are laid out by id, in a number of partitions that
-        depends on the row count alone: the same table gives the same samples on any cluster, in any file order.
-        """
+        """Plan the split and learn the encoding. The rows stay a plain projection of ``table``."""
         usable = table.where(is_usable(dataset))
         split = StratifiedSplit.fit(usable, dataset.row_id)
         require_both_classes(split.class_sizes(), dataset.name)
         encoding = Encoding.fit(split.assign(usable).where(F.col("split_name") == "train").select(*dataset.features))
-        laid_out = usable.repartition(_partitions(split.train_rows + split.test_rows), dataset.row_id)
-        rows = split.assign(laid_out.sortWithinPartitions(dataset.row_id)).select(
+        rows = split.assign(usable).select(
             dataset.row_id, "split_name", "fold_no", LABEL, encoding.vector().alias("features")
         )
-        return cls(materialize(rows), split, encoding)
+        return cls(rows, split, encoding)
+
+    def laid_out(self) -> Matrix:
+        """The same matrix stored in a fixed order, for tree ensembles and for jobs that fit many models.
+
+        Ensembles draw their samples by position. So rows are placed by id, in a number of partitions that depends on
+        the row count alone: the same table gives the same samples on any cluster, in any file order.
+        """
+        placed = self.rows.repartition(self.partitions, self.row_id).sortWithinPartitions(self.row_id)
+        return replace(self, rows=materialize(placed))
+
+    @property
+    def partitions(self) -> int:
+        rows = self.split.train_rows + self.split.test_rows
+        few = min(math.ceil(rows / MIN_PARTITION_ROWS), SMALL_TABLE_PARTITIONS)
+        return max(math.ceil(rows / MAX_PARTITION_ROWS), few)
 
     @property
     def row_id(self) -> str:
@@ -96,7 +106,3 @@ def require_both_classes(class_sizes: Mapping[int, int], source: str) -> None:
     for label in (0, 1):
         if not class_sizes.get(label):
             raise InputError(f"absent class: no usable training row in {source} has {LABEL} = {label}")
-
-
-def _partitions(rows: int) -> int:
-    return max(math.ceil(rows / MAX_PARTITION_ROWS), min(math.ceil(rows / MIN_PARTITION_ROWS), SMALL_TABLE_PARTITIONS))

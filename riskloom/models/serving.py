@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.dates import utc_date
 from riskloom.functions.policy import STANDARD_POLICY, RiskPolicy
 from riskloom.models.artifacts import ModelBundle
 from riskloom.operators.codes import CodeBook
@@ -14,14 +15,16 @@ from riskloom.operators.decisions import DECISION_COLUMNS, decide
 from riskloom.operators.records import without_copies
 from riskloom.operators.requests import validate
 from riskloom.runtime import concurrently, materialize
+from riskloom.sources.batches import read_batches, write_batch
 
 DECISIONS = "decisions"
 QUARANTINE = "quarantine"
 
+_REQUEST = "request_id bigint, requested_on date"
 _DECISION_SCHEMA = (
-    "request_id bigint, estimated_pd double, risk_score double, risk_tier string, decision string, model_name string"
+    f"{_REQUEST}, estimated_pd double, risk_score double, risk_tier string, decision string, model_name string"
 )
-_QUARANTINE_SCHEMA = "request_id bigint, payload string, errors array<string>"
+_QUARANTINE_SCHEMA = f"{_REQUEST}, payload string, errors array<string>"
 
 
 def answer_requests(
@@ -29,8 +32,9 @@ def answer_requests(
 ) -> DataFrame:
     """Validate and decide each request in one pass, row by row. An invalid one keeps its payload and errors instead."""
     is_valid = F.array_size("errors") == 0
-    scored = bundle.score(validate(requests.select("request_id", "payload"), codes)).select(
+    scored = bundle.score(validate(requests.select("request_id", "requested_at", "payload"), codes)).select(
         "request_id",
+        utc_date("requested_at").alias("requested_on"),
         "errors",
         F.when(~is_valid, F.col("payload")).alias("payload"),
         F.when(is_valid, F.col("estimated_pd")).alias("estimated_pd"),
@@ -51,23 +55,31 @@ def store_answers(answers: DataFrame, folder: str, batch_id: int = 0) -> None:
     """Write decisions, partitioned by decision, and the quarantine. Writing a batch again replaces it."""
     answers = materialize(answers)
     is_valid = F.array_size("errors") == 0
-    decisions = answers.where(is_valid).select("request_id", *DECISION_COLUMNS, "model_name")
-    quarantine = answers.where(~is_valid).select("request_id", "payload", "errors")
-    writers = {DECISIONS: decisions.write.partitionBy("decision"), QUARANTINE: quarantine.write}
+    request = ("request_id", "requested_on")
+    decisions = answers.where(is_valid).select(*request, *DECISION_COLUMNS, "model_name")
+    quarantine = answers.where(~is_valid).select(*request, "payload", "errors")
     concurrently(
         answers.sparkSession,
-        [partial(to.parquet, f"{folder}/{name}/batch_id={batch_id}", mode="overwrite") for name, to in writers.items()],
+        [
+            partial(write_batch, decisions, f"{folder}/{DECISIONS}", batch_id, partition_by="decision"),
+            partial(write_batch, quarantine, f"{folder}/{QUARANTINE}", batch_id),
+        ],
     )
 
 
+def answered_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything stored in the decisions and the quarantine, with the batch that stored it."""
+    decisions = read_batches(spark, f"{folder}/{DECISIONS}", _DECISION_SCHEMA)
+    quarantine = read_batches(spark, f"{folder}/{QUARANTINE}", _QUARANTINE_SCHEMA)
+    return decisions.unionByName(quarantine, allowMissingColumns=True)
+
+
 def stored_answers(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored decisions and quarantined requests together, one row per request."""
-    decisions = spark.read.schema(_DECISION_SCHEMA).parquet(f"{folder}/{DECISIONS}")
-    quarantine = spark.read.schema(_QUARANTINE_SCHEMA).parquet(f"{folder}/{QUARANTINE}")
-    scored = decisions.select(
-        "request_id", F.lit("SCORED").alias("status"), F.lit(0).alias("error_count"), *DECISION_COLUMNS, "model_name"
-    )
-    invalid = quarantine.select(
-        "request_id", F.lit("INVALID").alias("status"), F.array_size("errors").alias("error_count")
+    """One row per answered request: SCORED with its decision, or INVALID with its number of errors."""
+    return answered_requests(spark, folder).select(
+        "request_id",
+        F.when(F.isnull("errors"), "SCORED").otherwise("INVALID").alias("status"),
+        F.coalesce(F.array_size("errors"), F.lit(0)).alias("error_count"),
+        *DECISION_COLUMNS,
+        "model_name",
     )
-    return scored.unionByName(invalid, allowMissingColumns=True)

@@ -1,9 +1,9 @@
 """Exact, reproducible stratified splits and folds that never sort or shuffle the table.
 
 Within a class, rows are ordered by a seeded hash of their id; the first fifth is the test part and the rest is cut
-into equal folds. Only the hashes at those cuts are needed, and they are found by counting: each pass over the table
-narrows every cut down by twelve bits. Membership is then a plain column expression, independent of row order and
-partitioning. Two passes settle a hundred thousand rows, and four or five settle a trillion.
+into equal folds. Only the hashes at those cuts are needed, and they are found by counting: each pass narrows every cut
+down by twelve bits, and only the first two need the whole table. Membership is then a plain column expression,
+independent of row order and partitioning.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.logic import all_of, count_true, first_match
 from riskloom.functions.numbers import is_binary, is_finite, percent
 from riskloom.operators.reshape import as_rows
+from riskloom.runtime import materialize
 from riskloom.sources.datasets import LABEL, Dataset
 
 SEED = 42
@@ -29,8 +30,10 @@ TEST_SIZE = 0.2
 FOLDS = 5
 MAX_RATE_GAP = 0.01
 
-_HASH_BITS = 64
 _BITS_PER_PASS = 12
+_FIRST_SHIFT = 64 - _BITS_PER_PASS
+# With more candidates than this for a cut, further passes are likely, so the candidates are set aside for them.
+_ROWS_SETTLED_IN_ONE_PASS = 64
 
 
 def is_usable(dataset: Dataset) -> Column:
@@ -59,31 +62,16 @@ class StratifiedSplit:
     ) -> StratifiedSplit:
         """Plan the split of labelled ``rows``, whose ``row_id`` must be unique."""
         hashes = rows.select(LABEL, _shuffle_key(row_id, seed).alias("key"))
-        shift = _HASH_BITS - _BITS_PER_PASS
-        histograms = _count_prefixes(hashes.withColumn("parent", F.lit(0)), shift)
+        histograms = _count_prefixes(hashes.withColumn("parent", F.lit(0)), _FIRST_SHIFT)
         sizes, searches = {}, []
         for (label, _), histogram in histograms.items():
             total = sum(histogram.values())
             test = math.floor(total * test_size + 0.5)
             sizes[label] = [test, *(len(range(fold, total - test, folds)) for fold in range(folds))]
-            searches += [_Search(label, 0, rank) for rank in accumulate(sizes[label]) if rank < total]
-
-        cuts: dict[int, list[int]] = {label: [] for label in sizes}
-        while True:
-            narrowed = [search.narrowed(histograms[search.label, search.prefix]) for search in searches]
-            searches = []
-            for search in narrowed:
-                if search.rank == 0 or shift == 0:
-                    cuts[search.label].append(search.prefix << shift)
-                else:
-                    searches.append(search)
-            if not searches:
-                return cls(row_id, seed, sizes, {label: sorted(found) for label, found in cuts.items()})
-            undecided = hashes.withColumn("parent", F.shiftright("key", shift)).where(
-                F.col("parent").isin([search.prefix for search in searches])
-            )
-            shift = max(shift - _BITS_PER_PASS, 0)
-            histograms = _count_prefixes(undecided, shift)
+            ranks = (rank for rank in accumulate(sizes[label]) if rank < total)
+            searches += [_Search(label, 0, rank, total).narrowed(histogram) for rank in ranks]
+        found = sorted(_find_cuts(hashes, searches, _FIRST_SHIFT))
+        return cls(row_id, seed, sizes, {label: [cut for of, cut in found if of == label] for label in sizes})
 
     @property
     def test_rows(self) -> int:
@@ -144,17 +132,33 @@ def split_summary(assigned: DataFrame) -> DataFrame:
 
 
 class _Search(NamedTuple):
-    """A cut known to lie after ``rank`` of the class's rows whose hash starts with ``prefix``."""
+    """A cut known to lie after ``rank`` of the class's ``rows`` whose hash starts with ``prefix``."""
 
     label: int
     prefix: int
     rank: int
+    rows: int
 
     def narrowed(self, histogram: Mapping[int, int]) -> _Search:
         prefixes = sorted(histogram)
         starts = list(accumulate((histogram[prefix] for prefix in prefixes), initial=0))
         at = bisect_right(starts, self.rank) - 1
-        return _Search(self.label, prefixes[at], self.rank - starts[at])
+        return _Search(self.label, prefixes[at], self.rank - starts[at], histogram[prefixes[at]])
+
+
+def _find_cuts(hashes: DataFrame, searches: list[_Search], shift: int) -> Iterator[tuple[int, int]]:
+    """The class and hash of each cut, given searches whose prefixes leave ``shift`` bits open."""
+    yield from ((search.label, search.prefix << shift) for search in searches if search.rank == 0 or shift == 0)
+    searches = [search for search in searches if search.rank > 0 and shift > 0]
+    if searches:
+        prefixes = [search.prefix for search in searches]
+        candidates = hashes.withColumn("parent", F.shiftright("key", shift)).where(F.col("parent").isin(prefixes))
+        if any(search.rows > _ROWS_SETTLED_IN_ONE_PASS for search in searches):
+            candidates = materialize(candidates)
+        shift = max(shift - _BITS_PER_PASS, 0)
+        histograms = _count_prefixes(candidates, shift)
+        narrowed = [search.narrowed(histograms[search.label, search.prefix]) for search in searches]
+        yield from _find_cuts(candidates, narrowed, shift)
 
 
 def _shuffle_key(row_id: str, seed: int) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import clipped, is_binary, is_finite, percent, rounded_ratio
 from riskloom.operators.reshape import as_rows, literal_table, with_rank
+from riskloom.runtime import materialize
 from riskloom.sources.datasets import LABEL
 
 # The edges of the bands in which analysts read each feature; a band includes its upper edge only.
@@ -75,7 +76,7 @@ def default_rates_by_band(rows: DataFrame, edges: Mapping[str, Sequence[float]]
 
 def default_rates_by_code(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Frequency and default rate of every non-null code of the categorical ``features``."""
-    codes = (
+    codes = materialize(
         rows.unpivot([LABEL], list(features), "feature", "code")
         .dropna(subset="code")
         .groupBy("feature", "code")
@@ -85,9 +86,7 @@ def default_rates_by_code(rows: DataFrame, features: Sequence[str]) -> DataFrame
             F.count_if(F.col(LABEL) == 1).alias("defaults"),
         )
     )
-    per_feature = rows.agg(*[F.count(name).alias(name) for name in features]).unpivot(
-        [], list(features), "feature", "feature_rows"
-    )
+    per_feature = codes.groupBy("feature").agg(F.sum("row_count").alias("feature_rows"))
     return codes.join(F.broadcast(per_feature), "feature").select(
         "feature",
         "code",

@@ -13,7 +13,11 @@ MAX_ATTEMPTS = 3
 
 
 def resolve_attempts(
-    attempts: DataFrame, sessions: DataFrame, clock: str = "attempted_at", max_attempts: int = MAX_ATTEMPTS
+    attempts: DataFrame,
+    sessions: DataFrame,
+    clock: str = "attempted_at",
+    max_attempts: int = MAX_ATTEMPTS,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Give each attempt its ``status`` and the ``attempts_remaining`` after it, in order of ``clock``, then id.
 
@@ -25,7 +29,8 @@ def resolve_attempts(
     """
     if "attempts_used" not in sessions.columns:
         sessions = sessions.withColumn("attempts_used", F.lit(0))
-    hot = find_hot_keys(attempts, "session_id")
+    if hot is None:
+        hot = find_hot_keys(attempts, "session_id")
     typed = lookup(
         without_copies(attempts, "attempt_id", "session_id", clock, "submitted_otp"),
         sessions.select("session_id", "otp_code", "expires_at", "attempts_used"),

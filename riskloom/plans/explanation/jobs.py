@@ -50,7 +50,7 @@ def tree_importance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, learners: Mapping[str, Learner] = TREE_LEARNERS
 ) -> DataFrame:
     """Rank the encoded credit features by how much the forest and the boosted model gain from splitting on them."""
-    matrix = read_matrix(spark, data_dir, CREDIT_CASES)
+    matrix = read_matrix(spark, data_dir, CREDIT_CASES).laid_out()
     ensembles = _grow(matrix, learners, output_folder(spark, output_dir, "tree_importance"))
     return feature_importances(ensembles, matrix.feature_names())
 
@@ -63,7 +63,7 @@ def tree_attribution(
     Writes the two models, and ``feature_names`` in the order of the attributions.
     """
     folder = output_folder(spark, output_dir, "tree_attribution")
-    matrix = read_matrix(spark, data_dir, CREDIT_CASES)
+    matrix = read_matrix(spark, data_dir, CREDIT_CASES).laid_out()
     write_table(matrix.feature_names(), folder, "feature_names")
     explained = [
         shapley.explain(ensemble, matrix.held_out()).select(
@@ -82,7 +82,7 @@ def global_attribution(
     Writes each test case's value and attribution for those features as ``case_attributions``.
     """
     folder = output_folder(spark, output_dir, "global_attribution")
-    matrix = read_matrix(spark, data_dir, CREDIT_CASES)
+    matrix = read_matrix(spark, data_dir, CREDIT_CASES).laid_out()
     (ensemble,) = _grow(matrix, {"boosted_trees": learner}, folder).values()
     explained = materialize(
         shapley.explain(ensemble, matrix.held_out()).select(matrix.row_id, "features", "attributions")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,20 +61,16 @@ def preprocess_credit_cases(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def _preprocess(spark: SparkSession, data_dir: str, dataset: Dataset, output_dir: str | None) -> DataFrame:
+    """Write the train and test ``matrix``, then check and describe what was written."""
     folder = output_folder(spark, output_dir, f"preprocess_{dataset.name}")
     matrix = read_matrix(spark, data_dir, dataset)
-    rows = matrix.rows.select(dataset.row_id, "split_name", LABEL, "features")
-    written = write_tables(
-        folder,
-        {
-            "train": rows.where(F.col("split_name") == "train"),
-            "test": rows.where(F.col("split_name") == "test"),
-            "feature_names": matrix.feature_names(),
-            "scaling_check": matrix.scaling_check(),
-            "split_summary": split.split_summary(rows),
-            "gates": matrix.gates(),
-        },
-    )
-    require_passed(written["gates"])
+    stored = replace(matrix, rows=write_table(matrix.rows, folder, "matrix", partition_by="split_name"))
+    reports = {
+        "feature_names": stored.feature_names(),
+        "scaling_check": stored.scaling_check(),
+        "split_summary": split.split_summary(stored.rows),
+        "gates": stored.gates(),
+    }
+    require_passed(write_tables(folder, reports)["gates"])
     write_document(spark, f"{folder}/preprocessing", matrix.encoding.to_document())
-    return rows
+    return stored.rows.select(dataset.row_id, "split_name", LABEL, "features")

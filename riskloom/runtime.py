@@ -15,7 +15,7 @@ from riskloom.errors import InputError
 
 T = TypeVar("T")
 
-MAX_CONCURRENT_ACTIONS = 24
+CONCURRENT_ACTIONS = 12
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,8 +53,8 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = CONCURRENT_ACTIONS) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

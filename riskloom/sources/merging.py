@@ -8,8 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from riskloom.runtime import collect_at_most, materialize
+from riskloom.runtime import collect_at_most
 from riskloom.sources.files import matching_paths
+from riskloom.sources.tables import empty_table
 
 MAX_PARTITIONS = 200_000
 
@@ -38,7 +39,7 @@ class MergedTable:
         """The current rows, of all partitions or only of the named ones."""
         newest = [folders[-1] for name, folders in self._history().items() if partitions is None or name in partitions]
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*newest) if newest else self.spark.createDataFrame([], self.schema).limit(0)
+        return reader.parquet(*newest) if newest else empty_table(self.spark, self.schema)
 
     def merge(
         self,
@@ -51,8 +52,6 @@ class MergedTable:
 
         A ``version`` that is already complete is not applied again, which makes a replayed stream batch harmless.
         """
-        # A stream batch must be read to its end even when it is skipped, or its state would not be saved.
-        changes = materialize(changes)
         committed = self.versions()
         if version in committed:
             return

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from riskloom.errors import InputError
 from riskloom.runtime import concurrently
@@ -38,10 +39,14 @@ def require_columns(found: list[str], table: str, path: str) -> None:
         raise InputError(f"missing columns in {path}: {', '.join(missing)}")
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def write_table(frame: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Write ``frame`` as the table ``<folder>/<name>``, replacing an earlier run's, and return it as stored."""
     path = f"{folder}/{name}"
-    frame.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    frame.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 

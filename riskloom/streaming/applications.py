@@ -22,8 +22,7 @@ def current_applications(spark: SparkSession, path: str) -> MergedTable:
 def merge_delivery(table: MergedTable, delivery: DataFrame) -> None:
     """Keep each application's highest revision and earliest arrival, however deliveries are ordered or repeated."""
     partition = F.pmod(F.expr(f"application_id div {IDS_PER_RANGE}"), F.lit(PARTITIONS))
-    changes = _fold_revisions(delivery.withColumn("first_received_at", F.col("received_at")))
-    table.merge(changes, partition, _fold_revisions)
+    table.merge(delivery.withColumn("first_received_at", F.col("received_at")), partition, _fold_revisions)
 
 
 def _fold_revisions(forms: DataFrame) -> DataFrame:

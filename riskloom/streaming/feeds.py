@@ -1,9 +1,13 @@
-"""Reading feeds, starting queries on them, and replaying a stored table as a feed."""
+"""Reading feeds, telling new rows from copies, and replaying a stored table as a feed.
+
+A row must count however late it comes, which rules out a watermark, and without one Spark's streaming de-duplication
+keeps every id on the executors for good. It also sends all copies of a row to one task. So each job here writes the
+rows it has accepted to a folder per batch, and checks a new batch against the part of them that could hold its copies.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +17,7 @@ from riskloom.sources.schemas import ddl
 from riskloom.sources.tables import read_table
 
 DELIVERIES = 3
-
-# Applied unless the session chose otherwise. The ids seen so far outgrow the heap, so they are kept on disk.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -43,8 +38,30 @@ def start_query(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", f"{folder}/checkpoint")
-    with _state_settings(stream.sparkSession):
-        return writer.trigger(**trigger).start()
+    return writer.trigger(**trigger).start()
+
+
+def first_deliveries(
+    batch: DataFrame,
+    batch_id: int,
+    accepted: DataFrame,
+    ids: Sequence[str],
+    day: str,
+    max_broadcast_ids: int = MAX_BROADCAST_IDS,
+) -> DataFrame:
+    """The rows of a batch, once each, whose ``ids`` no earlier batch has ``accepted``.
+
+    A copy has the same date in ``day`` as its original, so only the batch's own span of days is searched and Parquet
+    statistics skip the rest. A small batch is broadcast, which spares the accepted rows a shuffle.
+    """
+    if batch_id == 0:
+        return batch.distinct()
+    rows, *span = batch.agg(F.count("*"), F.unix_date(F.min(day)), F.unix_date(F.max(day))).first()
+    start, end = (F.date_from_unix_date(F.lit(limit)) for limit in span)
+    originals = accepted.where((F.col("batch_id") < batch_id) & F.col(day).between(start, end)).select(*ids)
+    if rows <= max_broadcast_ids:
+        originals = originals.join(F.broadcast(batch.select(*ids)), list(ids), "left_semi")
+    return batch.distinct().join(originals, list(ids), "left_anti")
 
 
 def deliveries(rows: DataFrame, count: int = DELIVERIES) -> Iterator[DataFrame]:
@@ -70,16 +87,3 @@ def replay(
     for delivery in deliveries(read_table(spark, data_dir, table)):
         delivery.write.parquet(feed, mode="append")
         start(read_feed(spark, feed, table)).awaitTermination()
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    # A query copies the session's settings when it starts, so they need to hold only for that moment.
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -9,19 +9,17 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.functions.dates import utc_date
 from riskloom.operators.otp import resolve_attempts
-from riskloom.runtime import materialize
-from riskloom.sources.tables import write_tables
-from riskloom.streaming.feeds import start_query
+from riskloom.operators.skew import find_hot_keys
+from riskloom.sources.batches import read_batches, write_batch
+from riskloom.streaming.feeds import MAX_BROADCAST_IDS, first_deliveries, start_query
 
-# A copy has the arrival time of its original, so attempt ids can be forgotten once the feed is this much further on.
-COPY_HORIZON = "1 hour"
-
-_VERDICT_SCHEMA = "attempt_id bigint, session_id bigint, status string, attempts_remaining int"
+_VERDICT_SCHEMA = "attempt_id bigint, session_id bigint, status string, attempts_remaining int, received_on date"
 _STATE_SCHEMA = "session_id bigint, expires_at timestamp, attempts_used int"
 
 
@@ -29,43 +27,42 @@ def judge_attempts(
     attempts: DataFrame, sessions: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Write one verdict per attempt of a feed that is ordered by ``received_at``. No code is ever written."""
-    fresh = (
-        attempts.select("attempt_id", "session_id", "received_at", "submitted_otp")
-        .withWatermark("received_at", COPY_HORIZON)
-        .dropDuplicates(["attempt_id", "received_at"])
-    )
-    return start_query(fresh, partial(_judge_batch, sessions, folder), folder, interval)
+    typed = attempts.select("attempt_id", "session_id", "received_at", "submitted_otp", _received_on())
+    return start_query(typed, partial(_judge_batch, sessions, folder), folder, interval)
 
 
 def stored_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_VERDICT_SCHEMA).parquet(f"{folder}/verdicts").drop("batch_id")
+    return read_batches(spark, f"{folder}/verdicts", _VERDICT_SCHEMA).drop("received_on", "batch_id")
 
 
 def open_sessions(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
     """The unexpired sessions that had used attempts when batch ``batch_id`` ended."""
-    if batch_id < 0:
-        return spark.createDataFrame([], _STATE_SCHEMA).limit(0)
-    return spark.read.schema(_STATE_SCHEMA).parquet(f"{folder}/open_sessions/batch_id={batch_id}")
+    snapshots = read_batches(spark, f"{folder}/open_sessions", _STATE_SCHEMA)
+    return snapshots.where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
 def _judge_batch(sessions: DataFrame, folder: str, batch: DataFrame, batch_id: int) -> None:
-    before = open_sessions(batch.sparkSession, folder, batch_id - 1)
-    # Cached rather than materialized, so that typed codes do not end up in the shared folder.
-    batch.persist()
-    try:
-        now = F.timestamp_micros(F.lit(batch.agg(F.max(F.unix_micros("received_at"))).first()[0]).cast("long"))
-        known = sessions.join(before.drop("expires_at"), "session_id", "left").fillna(0, ["attempts_used"])
-        judged = materialize(resolve_attempts(batch, known, clock="received_at"))
-    finally:
-        batch.unpersist()
-
+    spark = batch.sparkSession
+    rows, latest = batch.agg(F.count("*"), F.max(F.unix_micros("received_at"))).first()
+    if rows <= MAX_BROADCAST_IDS:
+        sessions = sessions.join(F.broadcast(batch.select("session_id")), "session_id", "left_semi")
+    before = open_sessions(spark, folder, batch_id - 1)
+    known = sessions.join(before.drop("expires_at"), "session_id", "left").fillna(0, ["attempts_used"])
+
+    earlier = read_batches(spark, f"{folder}/verdicts", _VERDICT_SCHEMA)
+    fresh = first_deliveries(batch, batch_id, earlier, ["attempt_id"], "received_on")
     remaining = F.when(F.col("status") != "EXPIRED", F.col("attempts_remaining"))
-    verdicts = judged.select("attempt_id", "session_id", "status", remaining.alias("attempts_remaining"))
-    failures = judged.where(F.col("status") == "FAILED").withColumn("attempts_used", F.lit(1))
-    after = (
-        before.unionByName(failures.select(*before.columns))
-        .where(now.isNull() | (F.col("expires_at") >= now))
-        .groupBy("session_id", "expires_at")
-        .agg(F.sum("attempts_used").cast("int").alias("attempts_used"))
-    )
-    write_tables(folder, {f"verdicts/batch_id={batch_id}": verdicts, f"open_sessions/batch_id={batch_id}": after})
+    judged = resolve_attempts(fresh, known, "received_at", hot=find_hot_keys(batch, "session_id"))
+    verdicts = judged.withColumn("attempts_remaining", remaining).select("*", _received_on())
+    verdicts = write_batch(verdicts, f"{folder}/verdicts", batch_id)
+
+    failures = verdicts.where(F.col("status") == "FAILED").withColumn("attempts_used", F.lit(1))
+    used = before.unionByName(failures.select(*before.columns))
+    if latest is not None:
+        used = used.where(F.unix_micros("expires_at") >= latest)
+    after = used.groupBy("session_id", "expires_at").agg(F.sum("attempts_used").cast("int").alias("attempts_used"))
+    write_batch(after, f"{folder}/open_sessions", batch_id)
+
+
+def _received_on() -> Column:
+    return utc_date("received_at").alias("received_on")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.functions.dates import utc_date
 from riskloom.functions.policy import STANDARD_POLICY, RiskPolicy
 from riskloom.models.artifacts import ModelBundle
-from riskloom.models.serving import answer_requests, store_answers
+from riskloom.models.serving import answer_requests, answered_requests, store_answers
 from riskloom.operators.codes import CodeBook
-from riskloom.streaming.feeds import start_query
+from riskloom.streaming.feeds import first_deliveries, start_query
 
 
 def serve_decisions(
@@ -20,13 +21,12 @@ def serve_decisions(
     policy: RiskPolicy = STANDARD_POLICY,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Decide or quarantine each request exactly once, with the same code as the batch job.
-
-    There is no watermark, since a request must be answered however late it comes; the state holds only request ids.
-    """
+    """Decide or quarantine each request exactly once, however late or often it comes, with the batch job's code."""
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        store_answers(answer_requests(batch, codes, bundle, policy), folder, batch_id)
+        answered = answered_requests(batch.sparkSession, folder)
+        fresh = first_deliveries(batch, batch_id, answered, ["request_id"], "requested_on")
+        store_answers(answer_requests(fresh, codes, bundle, policy), folder, batch_id)
 
-    fresh = requests.select("request_id", "payload").dropDuplicates(["request_id"])
-    return start_query(fresh, answer, folder, interval)
+    dated = requests.select("request_id", "requested_at", "payload", utc_date("requested_at").alias("requested_on"))
+    return start_query(dated, answer, folder, interval)

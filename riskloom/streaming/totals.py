@@ -1,7 +1,6 @@
 """Stored totals that a feed keeps current.
 
-Rows count however late they arrive, so there is no watermark and the stream remembers every id it has seen. The
-totals themselves stay out of the state: each batch is summed and added to the stored months that it touches.
+Each batch's new rows are kept under ``accepted``, summed, and added to the stored months that they touch.
 """
 
 from __future__ import annotations
@@ -16,8 +15,9 @@ from riskloom.functions.dates import utc_date
 from riskloom.functions.numbers import percent
 from riskloom.functions.policy import STANDARD_POLICY, RiskPolicy
 from riskloom.operators.banking import MONEY, ledger_lines, monthly_totals
+from riskloom.sources.batches import read_batches, write_batch
 from riskloom.sources.merging import MergedTable
-from riskloom.streaming.feeds import start_query
+from riskloom.streaming.feeds import first_deliveries, start_query
 
 _TOTALS_SCHEMA = (
     f"account_id bigint, month_start date, credits {MONEY}, debits {MONEY}, bounce_count bigint, txn_count bigint"
@@ -37,10 +37,11 @@ def keep_monthly_totals(transactions: DataFrame, folder: str, interval: str | No
     """Keep each account's monthly credits, debits and bounces current in ``account_months``."""
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        table, totals = account_months(batch.sparkSession, folder), monthly_totals(batch).drop("brought_forward")
+        totals = monthly_totals(_accept(batch, batch_id, folder, ["txn_id"], "month_start")).drop("brought_forward")
+        table = account_months(batch.sparkSession, folder)
         _add_to(table, totals, ["account_id", "month_start"], F.col("month_start"), batch_id)
 
-    return start_query(ledger_lines(transactions).dropDuplicates(["txn_id"]), add, folder, interval)
+    return start_query(ledger_lines(transactions), add, folder, interval)
 
 
 def keep_decision_counts(
@@ -50,7 +51,8 @@ def keep_decision_counts(
     keys = ["model_name", "score_date", "decision"]
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(*keys).agg(F.count("*").alias("loan_count"))
+        fresh = _accept(batch, batch_id, folder, ["loan_id", "model_name"], "score_date")
+        counts = fresh.groupBy(*keys).agg(F.count("*").alias("loan_count"))
         _add_to(decision_counts(batch.sparkSession, folder), counts, keys, F.trunc("score_date", "month"), batch_id)
 
     decisions = scores.select(
@@ -59,7 +61,7 @@ def keep_decision_counts(
         utc_date("scored_at").alias("score_date"),
         F.coalesce(policy.decision(F.col("estimated_pd")), F.lit("INVALID")).alias("decision"),
     )
-    return start_query(decisions.dropDuplicates(["loan_id", "model_name"]), add, folder, interval)
+    return start_query(decisions, add, folder, interval)
 
 
 def daily_decision_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,6 +70,12 @@ def daily_decision_mix(spark: SparkSession, folder: str) -> DataFrame:
     return decision_counts(spark, folder).read().withColumn("share_pct", percent(F.col("loan_count"), that_day))
 
 
+def _accept(batch: DataFrame, batch_id: int, folder: str, ids: Sequence[str], day: str) -> DataFrame:
+    path = f"{folder}/accepted"
+    accepted = read_batches(batch.sparkSession, path, batch.schema)
+    return write_batch(first_deliveries(batch, batch_id, accepted, ids, day), path, batch_id)
+
+
 def _add_to(table: MergedTable, totals: DataFrame, keys: Sequence[str], partition: Column, batch_id: int) -> None:
     sums = [F.sum(name).try_cast(data_type).alias(name) for name, data_type in totals.dtypes if name not in keys]
     table.merge(totals, partition, lambda rows: rows.groupBy(*keys).agg(*sums), version=batch_id)

@@ -11,6 +11,7 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -53,6 +54,10 @@ def keyed(result: DataFrame, *keys: str) -> dict[Any, dict[str, Any]]:
     return found
 
 
+def indexed(result: DataFrame, *keys: str) -> pd.DataFrame:
+    return result.toPandas().set_index(list(keys), verify_integrity=True).sort_index()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

@@ -29,7 +29,8 @@ def test_columns_with_few_values_or_no_spread(spark, as_on_a_cluster):
 
 
 def test_correlation_needs_spread_within_the_shared_rows(spark):
-    rows = frame(spark, "a double, b double, c double", [(0.1, 1, None), (0.1, 2, None), (0.1, 4, None), (7, NAN, None)])
+    cells = [(0.1, 1, None), (0.1, 2, None), (0.1, 4, None), (7, NAN, None)]
+    rows = frame(spark, "a double, b double, c double", cells)
     found = keyed(associations.correlation_matrix(rows.repartition(3), rows.columns), "column_a", "column_b")
     assert len(found) == 9
     assert (found["b", "a"]["pair_count"], found["b", "a"]["correlation"]) == (3, None)
@@ -95,4 +96,5 @@ def test_shape_lists_every_column(spark, tiny_dir):
     cases = pd.read_parquet(f"{tiny_dir}/credit_cases.parquet")
     assert len(shape) == 17 + 22
     job = shape["credit_cases", "job"]
-    assert (job["column_role"], job["row_count"], job["example"]) == ("categorical", len(cases), cases.job.dropna().min())
+    assert (job["column_role"], job["row_count"]) == ("categorical", len(cases))
+    assert job["example"] == cases.job.dropna().min()

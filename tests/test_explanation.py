@@ -46,7 +46,8 @@ def shapley_by_definition(nodes, row):
 def test_tree_attributions_equal_the_definition(spark, out, learner):
     chance = np.random.default_rng(0)
     inputs = np.column_stack([chance.normal(size=(300, 2)), chance.integers(0, 2, (300, 2)), np.zeros(300)])
-    labels = chance.random(300) < brute_force.sigmoid(2 * inputs[:, 0] * inputs[:, 2] - inputs[:, 1] ** 2 + inputs[:, 3])
+    log_odds = 2 * inputs[:, 0] * inputs[:, 2] - inputs[:, 1] ** 2 + inputs[:, 3]
+    labels = chance.random(300) < brute_force.sigmoid(log_odds)
     rows = frame(spark, "features array<double>, defaulted int", zip(inputs.tolist(), labels.astype(int).tolist()))
     ensemble = Ensemble.save(spark, learner.fit(rows, {0: int((~labels).sum()), 1: int(labels.sum())}), out)
     nodes = {(node["tree"], node["node"]): node for node in records(ensemble.nodes)}
@@ -62,10 +63,11 @@ def test_tree_attributions_equal_the_definition(spark, out, learner):
 
 
 def test_tree_jobs_explain_the_same_models(spark, awkward_dir, out):
-    matrix = read_matrix(spark, awkward_dir, CREDIT_CASES)
+    matrix = read_matrix(spark, awkward_dir, CREDIT_CASES).laid_out()
     explained = jobs.tree_attribution(spark, awkward_dir, f"{out}/cases", SMALL_TREES).toPandas()
     assert explained.model_name.value_counts().to_dict() == dict.fromkeys(SMALL_TREES, matrix.split.test_rows)
-    np.testing.assert_allclose(explained.base_value + explained.attributions.map(sum), explained.model_output, atol=1e-9)
+    totals = explained.base_value + explained.attributions.map(sum)
+    np.testing.assert_allclose(totals, explained.model_output, atol=1e-9)
 
     boosted = np.stack(explained[explained.model_name == "boosted_trees"].attributions)
     strength = pd.Series(np.abs(boosted).mean(axis=0), matrix.encoding.names)

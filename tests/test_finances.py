@@ -49,7 +49,8 @@ def test_summaries_of_monthly_series(spark):
         (3, [0, 0], [5, 5], [], 0),
         (4, None, None, None, 1),
     ]
-    found = keyed(banking.summarise_statements(banking.statements_from_series(frame(spark, SERIES, accounts))), "account_id")
+    statements = banking.statements_from_series(frame(spark, SERIES, accounts))
+    found = keyed(banking.summarise_statements(statements), "account_id")
     steady, erratic, idle, unknown = (found[number] for number in (1, 2, 3, 4))
     assert (steady["avg_monthly_credits"], steady["avg_monthly_cashflow"]) == (Decimal("78833.33"), 28000)
     assert (steady["income_stability_score"], steady["expense_to_income_ratio"]) == (0.9896, 0.6448)

@@ -52,7 +52,8 @@ def test_mobile_format(check):
 
 
 def test_masking(check):
-    check("a string", identifiers.masked_pan("a"), [(" ABCDE1234F", "XXXXX1234F"), ("abc", "XXX"), ("", ""), (None, None)])
+    pans = [(" ABCDE1234F", "XXXXX1234F"), ("abc", "XXX"), ("", ""), (None, None)]
+    check("a string", identifiers.masked_pan("a"), pans)
     smiles = "\N{GRINNING FACE}" * 5
     cases = [("9876543210", "XXXXXX3210"), ("12345", "X2345"), ("1234", "XXXX"), (smiles, "X" + smiles[1:])]
     check("a string", identifiers.masked_number("a"), cases)
@@ -80,7 +81,8 @@ def test_name_matching_is_symmetric(check):
         "Dev Rao": "different",
         " ": "empty",
     }
-    cases = [(pair, kind) for other, kind in others.items() for pair in (("Mira Talwar", other), (other, "Mira Talwar"))]
+    name = "Mira Talwar"
+    cases = [(pair, kind) for other, kind in others.items() for pair in ((name, other), (other, name))]
     kind = identifiers.name_match_kind(text.folded("a"), text.folded("b"))
     check("a string, b string", kind, [*cases, (("K Talwar", "K Rao"), "different")])
 
@@ -134,7 +136,8 @@ def test_debt_ratios(check):
     schema, a, b = "a double, b double", F.col("a"), F.col("b")
     invalid = [((-1.0, 100.0), None), ((1.0, 0.0), None), ((1.0, NAN), None), ((INF, 100.0), None)]
     check(schema, finance.debt_to_income(a, b), [((35_000.0, 80_000.0), 0.4375), ((0.0, 5.0), 0.0), *invalid])
-    check(schema, finance.loan_to_income(a, b), [((5e5, 8e4), 0.5208), ((2e6, 4e4), 4.1667), ((0.0, 5.0), None), *invalid])
+    loans = [((500_000.0, 80_000.0), 0.5208), ((2_000_000.0, 40_000.0), 4.1667), ((0.0, 5.0), None)]
+    check(schema, finance.loan_to_income(a, b), loans + invalid)
     gaps = [((80_000.0, 78_500.0), 1.88), ((80_000.0, 40_000.0), 50.0), ((1000.0, 999.95), 0.01), ((0.0, 5.0), None)]
     check(schema, finance.income_difference_pct(a, b), gaps)
 
@@ -143,8 +146,8 @@ def test_band_edges(check):
     rules, a = finance.STANDARD_RULES, F.col("a")
     review = "MANUAL_REVIEW"
     check("a double", rules.income_status(a), [(10.0, "PASS"), (10.01, review), (30.0, review), (30.01, "FAIL")])
-    debts = [(0.2999, "LOW_DEBT"), (0.3, "MODERATE_DEBT"), (0.5, "HIGH_DEBT"), (0.6, "VERY_HIGH_DEBT"), (None, "INVALID")]
-    check("a double", rules.debt_assessment(a), debts)
+    debts = [(0.2999, "LOW_DEBT"), (0.3, "MODERATE_DEBT"), (0.5, "HIGH_DEBT"), (0.6, "VERY_HIGH_DEBT")]
+    check("a double", rules.debt_assessment(a), [*debts, (None, "INVALID")])
     check("a double", rules.foir_status(a), [(0.5, "WITHIN"), (0.6, "BORDERLINE"), (0.6001, "EXCEEDED")])
     scores = [(299, "No Score"), (300, "Poor"), (600, "Fair"), (699, "Good"), (700, "Very Good"), (900, "Excellent")]
     check("a int", finance.bureau_score_band(a), [*scores, (999, "No Score"), (None, "No Score")])

@@ -52,7 +52,9 @@ def test_encoding_of_constant_columns_and_unseen_codes(spark):
     np.testing.assert_allclose([row[0] for row in vectors], [[2, 1, 0, 1, 0, 0], [0] * 6], atol=1e-12)
 
 
-@pytest.mark.parametrize("column", ["case_id", "defaulted", "pan_verified", "name_match_score", "identity_match_status"])
+@pytest.mark.parametrize(
+    "column", ["case_id", "defaulted", "pan_verified", "name_match_score", "identity_match_status"]
+)
 def test_ids_labels_and_identity_signals_cannot_be_encoded(spark, column):
     with pytest.raises(CheckFailed, match=column):
         Encoding.fit(spark.range(3).toDF(column))
@@ -80,7 +82,8 @@ def test_matrices_use_train_statistics_only(spark, awkward_dir, out, job, datase
 
     assert list(pd.read_parquet(f"{out}/feature_names").sort_values("position").feature) == list(columns)
     assert Encoding.from_document(read_document(spark, f"{out}/preprocessing")).names == list(columns)
-    assert (len(pd.read_parquet(f"{out}/train")), len(pd.read_parquet(f"{out}/test"))) == (len(train), len(usable) - len(train))
+    written = [len(pd.read_parquet(f"{out}/matrix/split_name={part}")) for part in ("train", "test")]
+    assert written == [len(train), len(usable) - len(train)]
 
 
 def test_all_credit_jobs_share_one_split(spark, awkward_dir):

@@ -1,4 +1,4 @@
-"""Request bodies are read exactly as a strict JSON parser reads them. All bodies are made up, many broken on purpose."""
+"""Request bodies are read as a strict JSON parser reads them. All bodies are made up, many broken on purpose."""
 
 import json
 import math
@@ -115,7 +115,7 @@ def test_projection_keeps_types_apart(sent, bodies):
 def test_one_stray_word_makes_a_field_categorical(spark):
     bodies = ['{"age_years": "x", "age_years": 30, "tip": null}', '{"age_years": "NaN", "credit_amount": "n/a"}', "[1]"]
     sent = frame(spark, "request_id long, payload string", [*enumerate(bodies), (0, bodies[0])])
-    found = {name: tuple(row.values())[1:] for name, row in keyed(requests.review_field_types(sent), "field_name").items()}
+    found = {row.field_name: row[1:] for row in requests.review_field_types(sent).collect()}
     assert len(found) == 21
     assert found["age_years"] == (0, 2, 0, "numerical", "numerical", False)
     assert found["credit_amount"] == (0, 0, 1, "categorical", "numerical", True)
@@ -128,4 +128,5 @@ def test_a_code_book_labels_alike_whether_inlined_or_joined(spark, max_inlined):
     book = CodeBook(table(spark, "category_codes", [("J1", "job", "clerk"), ("H1", "housing", "tenant")]), max_inlined)
     rows = frame(spark, "id long, job string, purpose string", [(1, "J1", "J1"), (2, "H1", None), (3, "j1", None)])
     found = keyed(book.with_labels(rows, ["job", "purpose"], "id"), "id")
-    assert [(found[n]["job_label"], found[n]["purpose_label"]) for n in (1, 2, 3)] == [("clerk", None), *[(None, None)] * 2]
+    assert [found[number]["job_label"] for number in (1, 2, 3)] == ["clerk", None, None]
+    assert {row["purpose_label"] for row in found.values()} == {None}

@@ -43,8 +43,8 @@ def test_lookup_spreads_hot_keys_and_keeps_every_row(spark):
     rows = list(enumerate(skewed_keys(2000)))
     labels = {key: f"label {key}" for key in range(1, 100)}
     table = frame(spark, "k int, label string", [*labels.items(), (None, "matches nothing")])
-    joined = lookup(frame(spark, "id long, k long", rows), table, ["k"], "id").withColumn("task", F.spark_partition_id())
-    found = keyed(joined, "id")
+    joined = lookup(frame(spark, "id long, k long", rows), table, ["k"], "id")
+    found = keyed(joined.withColumn("task", F.spark_partition_id()), "id")
     assert {row_id: row["label"] for row_id, row in found.items()} == {row_id: labels.get(key) for row_id, key in rows}
     for hot in (1, None):
         assert len({row["task"] for row in found.values() if row["k"] == hot}) == 5
@@ -88,4 +88,4 @@ def test_quartiles_are_exact_on_either_path(spark, spread_hot_groups):
 
 def test_latest_row_wins_with_its_nulls(spark):
     rows = frame(spark, "k int, revision int, note string", [(1, 2, None), (1, 1, "old"), (1, 2, None), (2, 1, "only")])
-    assert {key: row["note"] for key, row in keyed(latest(rows, "k", ["revision"]), "k").items()} == {1: None, 2: "only"}
+    assert sorted(latest(rows, "k", ["revision"]).collect()) == [(1, 2, None), (2, 1, "only")]

@@ -21,7 +21,7 @@ from riskloom.sources.datasets import CREDIT_CASES
 from riskloom.sources.files import write_document
 from riskloom.sources.tables import read_table
 from tests import brute_force
-from tests.support import frame, run_sql
+from tests.support import frame, indexed, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -112,11 +112,13 @@ def test_loading_refuses_preprocessing_from_another_training(spark, model_dir, b
             ModelBundle.load(spark, out)
 
 
-def test_batch_scoring_needs_no_training_data_and_can_be_rerun(spark, small_dir, model_dir, valid_requests, tmp_path, out):
+def test_batch_scoring_needs_no_training_data_and_can_be_rerun(
+    spark, small_dir, model_dir, valid_requests, tmp_path, out
+):
     for name in ("score_requests", "category_codes"):
         shutil.copy(f"{small_dir}/{name}.parquet", tmp_path)
     jobs.batch_score_requests(spark, str(tmp_path), out, model_dir)
-    found = jobs.batch_score_requests(spark, str(tmp_path), out, model_dir).toPandas().set_index("request_id").sort_index()
+    found = indexed(jobs.batch_score_requests(spark, str(tmp_path), out, model_dir), "request_id")
     checked = run_sql(statement("validate_requests"), small_dir).to_pandas().set_index("request_id").sort_index()
     assert list(found.error_count.items()) == list(checked.error_count.items())
 

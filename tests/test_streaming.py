@@ -14,8 +14,8 @@ from riskloom.plans.inputs import read_code_book
 from riskloom.plans.serving.jobs import batch_score_requests
 from riskloom.sources.tables import read_table
 from riskloom.streaming import applications, otp, scoring, totals
-from riskloom.streaming.feeds import STATE_SETTINGS, deliveries, read_feed
-from tests.support import assert_same_rows, at, keyed, table
+from riskloom.streaming.feeds import deliveries, first_deliveries, read_feed
+from tests.support import assert_same_rows, at, frame, keyed, table
 
 
 @pytest.fixture
@@ -39,7 +39,17 @@ def deliver(spark, out, monkeypatch):
     return run
 
 
-def test_totals_count_late_and_repeated_transactions_once(spark, out, deliver):
+@pytest.mark.parametrize("max_broadcast_ids", [0, 100])
+def test_only_earlier_batches_make_a_row_a_copy(spark, max_broadcast_ids):
+    january, june = date(2025, 1, 1), date(2025, 6, 1)
+    accepted = frame(spark, "id long, day date, batch_id int", [(1, january, 0), (2, june, 1), (3, june, 2)])
+    batch = frame(spark, "id long, day date", [(1, january), (2, june), (3, june), (4, june), (4, june)])
+    assert sorted(keyed(first_deliveries(batch, 2, accepted, ["id"], "day", max_broadcast_ids), "id")) == [3, 4]
+    assert first_deliveries(batch.limit(0), 2, accepted, ["id"], "day", max_broadcast_ids).isEmpty()
+
+
+@pytest.mark.parametrize("last_step", ["_accept", "_add_to"])
+def test_totals_count_late_and_repeated_transactions_once(spark, out, deliver, last_step):
     def credit(number, day, amount):
         return (number, 7, at(days=day), at(days=400), "CREDIT", Decimal(amount), None)
 
@@ -47,13 +57,12 @@ def test_totals_count_late_and_repeated_transactions_once(spark, out, deliver):
         return totals.keep_monthly_totals(feed, out)
 
     deliver("bank_transactions", [credit(1, 0, 10), credit(2, 340, 20)], start)
-    deliver("bank_transactions", [credit(1, 0, 10), credit(3, 1, 5)], start, crash_after=(totals, "_add_to"))
+    deliver("bank_transactions", [credit(1, 0, 10), credit(3, 1, 5)], start, crash_after=(totals, last_step))
     found = keyed(totals.account_months(spark, out).read(), "month_start")
     assert {month: (row["credits"], row["txn_count"]) for month, row in found.items()} == {
         date(2025, 1, 1): (15, 2),
         date(2025, 12, 1): (20, 1),
     }
-    assert [spark.conf.get(name, None) for name in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)
 
 
 def test_attempts_carry_over_restarts_until_the_session_expires(spark, out, deliver):
@@ -70,9 +79,10 @@ def test_attempts_carry_over_restarts_until_the_session_expires(spark, out, deli
 
     deliver("otp_attempts", [attempt(1, 1, 10), attempt(2, 2, 11), attempt(3, 1, 300)], start)
     again = [attempt(3, 1, 300), attempt(4, 1, 300, "123456"), attempt(5, 1, 300), attempt(6, 1, 300, "123456")]
-    deliver("otp_attempts", again, start, crash_after=(otp, "write_tables"))
+    deliver("otp_attempts", again, start, crash_after=(otp, "write_batch"))
     deliver("otp_attempts", [attempt(7, 1, 301), attempt(8, 2, 302), attempt(9, 3, 303)], start)
-    assert [(row.status, row.attempts_remaining) for row in otp.stored_verdicts(spark, out).sort("attempt_id").collect()] == [
+    verdicts = otp.stored_verdicts(spark, out).sort("attempt_id").collect()
+    assert [(row.status, row.attempts_remaining) for row in verdicts] == [
         ("FAILED", 2),
         ("FAILED", 2),
         ("FAILED", 1),

@@ -11,6 +11,7 @@ from riskloom.plans.training import jobs
 from riskloom.sources.datasets import CREDIT_CASES, LOAN_HISTORY
 from riskloom.sources.files import read_document
 from tests import brute_force
+from tests.support import indexed
 
 # The reports do not depend on how many trees there are; the full-size ensembles have their own tests.
 SMALL_LEARNERS = {
@@ -21,7 +22,7 @@ SMALL_LEARNERS = {
 
 
 def encoded(spark, folder, dataset):
-    return read_matrix(spark, folder, dataset).rows.toPandas().set_index(dataset.row_id).sort_index()
+    return indexed(read_matrix(spark, folder, dataset).rows, dataset.row_id)
 
 
 def exact_probabilities(train, rows):
@@ -43,7 +44,7 @@ def test_logistic_fit_reaches_the_minimum(spark, request, tables, out):
     design = ((numbers - numbers.mean()) / numbers.std(ddof=0)).join(pd.get_dummies(cases[CREDIT_CASES.categorical]))
     inputs, labels = design.to_numpy(float), cases.defaulted.to_numpy()
 
-    table = jobs.fit_logistic(spark, folder, out).toPandas().set_index("feature")
+    table = indexed(jobs.fit_logistic(spark, folder, out), "feature")
     fitted = table.coefficient[design.columns].to_numpy(), table.coefficient["intercept"]
     minimum = brute_force.logistic_objective(inputs, labels, *brute_force.logistic_fit(inputs, labels))
     assert brute_force.logistic_objective(inputs, labels, *fitted) <= minimum * 1.0001
@@ -53,7 +54,7 @@ def test_logistic_fit_reaches_the_minimum(spark, request, tables, out):
 
 
 def test_baseline_model_matches_the_exact_minimiser(spark, small_dir, loans, out):
-    found = jobs.baseline_loan_model(spark, small_dir, out).toPandas().set_index("record_id").sort_index()
+    found = indexed(jobs.baseline_loan_model(spark, small_dir, out), "record_id")
     assert list(found.index) == list(loans.index)
     assert (found.estimated_pd - loans.exact).abs().mean() <= 0.001
     test = found[found.split_name == "test"]
@@ -64,7 +65,7 @@ def test_baseline_model_matches_the_exact_minimiser(spark, small_dir, loans, out
 
 
 def test_loan_decisions_follow_the_strict_policy(spark, small_dir, loans, out):
-    found = portfolio.decide_loan_history(spark, small_dir, out).toPandas().set_index("record_id").sort_index()
+    found = indexed(portfolio.decide_loan_history(spark, small_dir, out), "record_id")
     assert (found.estimated_pd - loans.exact).abs().mean() <= 0.001
     spans = found.groupby("decision").estimated_pd.agg(["min", "max"])
     assert spans["max"]["APPROVE"] <= 0.15 <= spans["min"]["MANUAL REVIEW"]
@@ -73,7 +74,7 @@ def test_loan_decisions_follow_the_strict_policy(spark, small_dir, loans, out):
 
 
 def test_defaults_rise_from_approved_to_rejected(spark, small_dir, out):
-    audit = portfolio.audit_credit_decisions(spark, small_dir, out).toPandas().set_index("decision")
+    audit = indexed(portfolio.audit_credit_decisions(spark, small_dir, out), "decision")
     decided = pd.read_parquet(f"{out}/test_decisions")
     assert audit.default_rate_pct[["APPROVE", "MANUAL REVIEW", "REJECT"]].is_monotonic_increasing
     assert audit.applicants["APPROVE"] == (decided.estimated_pd <= 0.2).sum()
@@ -82,7 +83,7 @@ def test_defaults_rise_from_approved_to_rejected(spark, small_dir, out):
 
 def test_each_fold_is_scored_by_the_model_that_left_it_out(spark, awkward_dir, out):
     cases = encoded(spark, awkward_dir, CREDIT_CASES)
-    found = jobs.out_of_fold_predictions(spark, awkward_dir, out).toPandas().set_index("case_id").sort_index()
+    found = indexed(jobs.out_of_fold_predictions(spark, awkward_dir, out), "case_id")
     assert list(found.estimated_pd.isna()) == list(cases.split_name == "test")
     areas = []
     for fold, held_out in cases.groupby("fold_no"):
@@ -109,10 +110,12 @@ def test_boosted_trees_beat_the_base_rate(spark, small_dir):
 
 
 def test_loan_benchmark_reports_folds_and_hold_out(spark, small_dir, loans, out):
-    found = jobs.benchmark_loan_models(spark, small_dir, out, SMALL_LEARNERS).toPandas().set_index(["model_name", "metric"])
+    found = indexed(jobs.benchmark_loan_models(spark, small_dir, out, SMALL_LEARNERS), "model_name", "metric")
     test = loans[loans.split_name == "test"]
-    assert len(found) == 15 and set(found.test_rows) == {len(test)} and set(found.train_rows) == {len(loans) - len(test)}
-    assert found.test_value["logistic", "roc_auc"] == pytest.approx(brute_force.roc_auc(test.defaulted, test.exact), abs=1e-3)
+    assert len(found) == 15
+    assert set(found.test_rows) == {len(test)} and set(found.train_rows) == {len(loans) - len(test)}
+    exact_area = brute_force.roc_auc(test.defaulted, test.exact)
+    assert found.test_value["logistic", "roc_auc"] == pytest.approx(exact_area, abs=1e-3)
     folds = pd.read_parquet(f"{out}/fold_metrics").groupby(["model_name", "metric"]).metric_value
     assert set(folds.count()) == {5}
     np.testing.assert_allclose(found.cv_mean.sort_index(), folds.mean())

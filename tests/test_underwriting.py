@@ -16,8 +16,8 @@ from tests.support import INF, NAN, assert_same_rows, frame, keyed, run_sql
 def test_every_application_lands_in_one_table_even_after_a_rerun(spark, tiny_dir, out):
     jobs.application_workflow(spark, tiny_dir, out)
     routes = jobs.application_workflow(spark, tiny_dir, out).toPandas().groupby("route").application_id.apply(sorted)
-    forms = pd.read_parquet(f"{tiny_dir}/applications.parquet")
-    secrets = {text.strip() for text in forms[["pan_number", "mobile_number", "account_number"]].stack() if len(text) > 9}
+    typed = pd.read_parquet(f"{tiny_dir}/applications.parquet")[["pan_number", "mobile_number", "account_number"]]
+    secrets = {text.strip() for text in typed.stack() if len(text) > 9}
     for route, name in (("SCORING", "features"), ("REVIEW", "review_queue"), ("HALTED", "halted_queue")):
         stored = pd.read_parquet(f"{out}/{name}")
         assert sorted(stored.application_id) == routes[route]
