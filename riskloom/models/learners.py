@@ -28,9 +28,6 @@ from riskloom.sources.datasets import LABEL
 
 Model = ProbabilisticClassificationModel
 
-# Every task of a boosting pass carries all trees since the last checkpoint, so frequent ones keep the passes short.
-_TREES_PER_CHECKPOINT = 4
-
 _BALLAST_DISTANCE = 1e8
 _BALLAST_SQUARES = 5.0
 
@@ -111,7 +108,6 @@ class BoostedTrees:
             stepSize=self.learning_rate,
             subsamplingRate=self.sample,
             featureSubsetStrategy="all" if self.sample == 1 else str(self.sample),
-            checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=self.seed,
             **_COLUMNS,
         )

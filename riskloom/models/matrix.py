@@ -41,7 +41,6 @@ class Matrix:
         """Plan the split and learn the encoding. The rows stay a plain projection of ``table``."""
         usable = table.where(is_usable(dataset))
         split = StratifiedSplit.fit(usable, dataset.row_id)
-        require_both_classes(split.class_sizes(), dataset.name)
         encoding = Encoding.fit(split.assign(usable).where(F.col("split_name") == "train").select(*dataset.features))
         rows = split.assign(usable).select(
             dataset.row_id, "split_name", "fold_no", LABEL, encoding.vector().alias("features")
@@ -74,7 +73,9 @@ class Matrix:
     def fit(self, learner: Learner, without_fold: int | None = None) -> Model:
         """Train on the train rows, leaving out one fold if asked."""
         training = self.rows.where(F.col("fold_no").isNotNull() & ~F.col("fold_no").eqNullSafe(without_fold))
-        return learner.fit(training, self.split.class_sizes(without_fold))
+        class_sizes = self.split.class_sizes(without_fold)
+        require_both_classes(class_sizes)
+        return learner.fit(training, class_sizes)
 
     def predictions(self, model: Model) -> DataFrame:
         """Every row's id, ``split_name``, label and ``estimated_pd``."""
@@ -102,7 +103,7 @@ class Matrix:
         return evaluate_gates(self.rows, gates)
 
 
-def require_both_classes(class_sizes: Mapping[int, int], source: str) -> None:
+def require_both_classes(class_sizes: Mapping[int, int]) -> None:
     for label in (0, 1):
         if not class_sizes.get(label):
-            raise InputError(f"absent class: no usable training row in {source} has {LABEL} = {label}")
+            raise InputError(f"absent class: no usable training row has {LABEL} = {label}")

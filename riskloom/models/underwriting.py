@@ -36,7 +36,7 @@ def estimate_default_risk(
     """
     require_no_leakage(features)
     split = StratifiedSplit.fit(applications.where(is_binary(F.col(LABEL))), "application_id")
-    require_both_classes(split.class_sizes(), "the applications that passed the identity gate")
+    require_both_classes(split.class_sizes())
     assigned = split.assign(applications).fillna("new", "split_name").drop("fold_no")
 
     is_train = F.col("split_name") == "train"

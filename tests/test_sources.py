@@ -32,7 +32,8 @@ def test_tables_come_back_in_their_declared_shape(spark, tiny_dir, out):
 
 
 def test_awkward_values_survive_a_csv_round_trip(spark, out):
-    texts = ["a,b", '"', '""', " x ", " ", "a\nb", "a\r\nb", "a\rb", "\n", "back\\", '\\"', "#1", "é", "null", HEADER, None]
+    texts = ["a,b", '"', '""', " x ", " ", "a\nb", "a\r\nb", "a\rb", "\n", "back\\", '\\"']
+    texts += ["#1", "é", "null", HEADER, None]
     ratios = [NAN, INF, -INF, 1e-300, 0.1 + 0.2, None]
     rows = [
         {"record_id": n, "applicant_id": -(2**63), "employment_type": text, "debt_to_income_ratio": ratios[n % 6]}
