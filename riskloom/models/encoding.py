@@ -38,7 +38,10 @@ class Encoding:
 
     @classmethod
     def fit(cls, features: DataFrame) -> Encoding:
-        """Learn from complete rows in one pass. Text columns are categorical and all others numerical."""
+        """Learn from complete rows in one pass. Text columns are categorical and all others numerical.
+
+        Every model's inputs come through here, so this is where ids, labels and identity signals are refused.
+        """
         require_no_leakage(features.columns)
         categorical = [name for name, data_type in features.dtypes if data_type == "string"]
         cells = as_rows(

@@ -1,7 +1,7 @@
 """Turning raw decision requests into typed, validated model inputs.
 
-These transforms work row by row and leave copies in: callers drop them afterwards, from the few columns they keep,
-so that request bodies never cross the network.
+Validation and projection work row by row and leave copies in: callers drop them afterwards, from the few columns they
+keep, which spares the request bodies a shuffle.
 """
 
 from __future__ import annotations

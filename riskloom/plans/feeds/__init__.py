@@ -1 +1 @@
-"""Backfills: the incremental and streaming jobs, fed from stored tables in order of arrival."""
+"""Backfills: the incremental and streaming jobs, fed from stored tables."""

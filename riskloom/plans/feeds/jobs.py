@@ -10,7 +10,7 @@ from riskloom.plans.inputs import read_code_book, read_production_model
 from riskloom.runtime import output_folder
 from riskloom.sources.tables import read_table
 from riskloom.streaming.applications import current_applications, merge_delivery
-from riskloom.streaming.feeds import deliveries, replay
+from riskloom.streaming.feeds import deliveries, replay, replay_in_order
 from riskloom.streaming.otp import judge_attempts, stored_verdicts
 from riskloom.streaming.scoring import serve_decisions
 from riskloom.streaming.totals import account_months, daily_decision_mix, keep_decision_counts, keep_monthly_totals
@@ -51,7 +51,7 @@ def stream_otp_resolution(spark: SparkSession, data_dir: str, output_dir: str |
     """Judge one-time codes as they reach the lender, carrying each session's attempts across batches and restarts."""
     folder = output_folder(spark, output_dir, "stream_otp_resolution")
     sessions = read_table(spark, data_dir, "otp_sessions")
-    replay(spark, data_dir, "otp_attempts", folder, lambda feed: judge_attempts(feed, sessions, folder))
+    replay_in_order(spark, data_dir, "otp_attempts", folder, lambda feed: judge_attempts(feed, sessions, folder))
     return stored_verdicts(spark, folder)
 
 

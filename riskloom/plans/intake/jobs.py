@@ -11,14 +11,14 @@ from riskloom.models.split import is_usable
 from riskloom.operators import requests
 from riskloom.operators.drift import scaled_moments
 from riskloom.operators.records import without_copies
-from riskloom.plans.inputs import read_code_book
+from riskloom.plans.inputs import read_code_book, read_requests
 from riskloom.sources.datasets import CREDIT_CASES
 from riskloom.sources.tables import read_table
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """List everything that is wrong with each request: absent fields, unknown codes and unusable numbers."""
-    checked = requests.validate(read_table(spark, data_dir, "score_requests"), read_code_book(spark, data_dir))
+    checked = requests.validate(read_requests(spark, data_dir), read_code_book(spark, data_dir))
     count = F.array_size("errors")
     return without_copies(checked, "request_id", "errors").select(
         "request_id", (count == 0).alias("is_valid"), count.alias("error_count"), "errors"
@@ -27,7 +27,7 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_request_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each request body into the model's 20 typed inputs, and name the fields that were dropped."""
-    return without_copies(requests.project(read_table(spark, data_dir, "score_requests")), "*")
+    return without_copies(requests.project(read_requests(spark, data_dir)), "*")
 
 
 def request_type_review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.valid_inputs(read_table(spark, data_dir, "score_requests"), read_code_book(spark, data_dir))
+    return requests.valid_inputs(read_requests(spark, data_dir), read_code_book(spark, data_dir))
 
 
 def _historical_encoding(spark: SparkSession, data_dir: str) -> Encoding:

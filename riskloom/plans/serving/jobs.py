@@ -22,7 +22,7 @@ from riskloom.operators.codes import label_column
 from riskloom.operators.decisions import decide
 from riskloom.operators.records import without_copies
 from riskloom.operators.requests import valid_inputs
-from riskloom.plans.inputs import read_code_book, read_production_model
+from riskloom.plans.inputs import read_code_book, read_production_model, read_requests
 from riskloom.runtime import output_folder
 from riskloom.sources.datasets import CREDIT_CASES
 from riskloom.sources.tables import read_table
@@ -63,8 +63,7 @@ def batch_score_requests(
     """Answer all decision requests with the saved model, writing ``decisions`` and a ``quarantine`` of invalid ones."""
     bundle = read_production_model(spark, data_dir, model_dir)
     folder = output_folder(spark, output_dir, "batch_score_requests")
-    requests = read_table(spark, data_dir, "score_requests")
-    return score_requests(requests, read_code_book(spark, data_dir), bundle, folder, policy)
+    return score_requests(read_requests(spark, data_dir), read_code_book(spark, data_dir), bundle, folder, policy)
 
 
 def adverse_action_reasons(
@@ -75,7 +74,7 @@ def adverse_action_reasons(
     if not isinstance(bundle.model, LogisticRegressionModel):
         raise ArtifactError(f"reasons need a logistic model, but the saved one is {bundle.record['model_name']}")
     codes = read_code_book(spark, data_dir)
-    inputs = valid_inputs(read_table(spark, data_dir, "score_requests"), codes)
+    inputs = valid_inputs(read_requests(spark, data_dir), codes)
     rejected = decide(bundle.score(inputs), policy).where(F.col("decision") == "REJECT")
     unique = without_copies(rejected, "request_id", "estimated_pd", *CREDIT_CASES.features)
     explained = codes.with_labels(unique, CREDIT_CASES.categorical, "request_id").withColumn(

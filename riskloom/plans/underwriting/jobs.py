@@ -122,10 +122,10 @@ def thin_file_scoring(
 ) -> DataFrame:
     """Decide the applicants whom the bureau barely knows, from their bank behaviour, income and employment.
 
-    One row per application that passed the identity gate with no report, no score or a short history. The model sees
-    no bureau feature, so it can learn from all passed applications, thin or not. Without a bank statement there is too
-    little to approve on, and the best outcome is a manual review. Writes ``decisions``, and ``hold_out_quality`` as
-    measured on the thin files among the test rows.
+    One row per application that passed the identity gate with no report, no score or a short history. Of the bureau the
+    model knows only whether a file is thin, so it can learn from all passed applications. Without a bank statement
+    there is too little to approve on, and the best outcome is a manual review. Writes ``decisions``, and
+    ``hold_out_quality`` as measured on the thin files among the test rows.
     """
     passed, _ = _identity_gate(spark, data_dir)
     history = F.coalesce("credit_history_length_months", F.lit(0))
@@ -138,7 +138,8 @@ def thin_file_scoring(
     marked = _with_finances(passed, data_dir).withColumns(
         {"thin_file_reason": reason, "has_bank_statement": F.col("period_months").isNotNull()}
     )
-    table = feature_table(marked, *keys).drop(*BUREAU_FEATURES)
+    is_thin = F.isnotnull("thin_file_reason").cast("int")
+    table = feature_table(marked, *keys).drop(*BUREAU_FEATURES).withColumn("is_thin_file", is_thin)
     thin = estimate_default_risk(materialize(table), table.drop(*keys).columns).dropna(subset="thin_file_reason")
 
     pd = F.col("estimated_pd")

@@ -14,14 +14,18 @@ from riskloom.runtime import concurrently
 from riskloom.sources.schemas import TABLES, ddl
 
 
+def table_path(data_dir: str, table: str) -> str:
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The table stored as ``<data_dir>/<table>.parquet``."""
-    return read_parquet(spark, f"{data_dir}/{table}.parquet", table)
+    """A table of the data folder, under its declared schema."""
+    return read_parquet(spark, table_path(data_dir, table), table)
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The same table with whatever columns it really has, for jobs that report on its structure."""
-    return _open(spark, f"{data_dir}/{table}.parquet", table)
+    return _open(spark, table_path(data_dir, table), table)
 
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:

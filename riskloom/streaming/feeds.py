@@ -7,6 +7,7 @@ rows it has accepted to a folder per batch, and checks a new batch against the p
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.sources.schemas import ddl
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, table_path
+
+StartJob = Callable[[DataFrame], StreamingQuery]
 
 DELIVERIES = 3
 MAX_BROADCAST_IDS = 1_000_000
@@ -75,10 +78,20 @@ def deliveries(rows: DataFrame, count: int = DELIVERIES) -> Iterator[DataFrame]:
     yield rows
 
 
-def replay(
-    spark: SparkSession, data_dir: str, table: str, folder: str, start: Callable[[DataFrame], StreamingQuery]
-) -> None:
-    """Backfill a streaming job from a stored table.
+def replay(spark: SparkSession, data_dir: str, table: str, folder: str, start: StartJob) -> None:
+    """Backfill, from a stored table, a streaming job to which the order of arrival does not matter.
+
+    A table of several files is streamed where it lies, a share of its files at a time.
+    """
+    files = len(read_table(spark, data_dir, table).inputFiles())
+    if files < DELIVERIES:
+        replay_in_order(spark, data_dir, table, folder, start)
+    else:
+        start(read_feed(spark, table_path(data_dir, table), table, math.ceil(files / DELIVERIES))).awaitTermination()
+
+
+def replay_in_order(spark: SparkSession, data_dir: str, table: str, folder: str, start: StartJob) -> None:
+    """Backfill a streaming job from a stored table in order of arrival.
 
     The rows are dropped unchanged into ``<folder>/feed`` delivery by delivery. The job is resumed after each is
     completely written, so it never sees half a delivery.

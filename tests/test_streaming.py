@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from riskloom.models.artifacts import ModelBundle
 from riskloom.models.serving import stored_answers
-from riskloom.plans.feeds.jobs import stream_score_requests
+from riskloom.plans.feeds.jobs import stream_monthly_totals, stream_score_requests
 from riskloom.plans.inputs import read_code_book
 from riskloom.plans.serving.jobs import batch_score_requests
+from riskloom.plans.statements import statement
 from riskloom.sources.tables import read_table
 from riskloom.streaming import applications, otp, scoring, totals
 from riskloom.streaming.feeds import deliveries, first_deliveries, read_feed
-from tests.support import assert_same_rows, at, frame, keyed, table
+from tests.support import assert_same_rows, at, frame, keyed, run_sql, table
 
 
 @pytest.fixture
@@ -65,6 +66,15 @@ def test_totals_count_late_and_repeated_transactions_once(spark, out, deliver, l
     }
 
 
+def test_a_table_of_many_files_is_streamed_in_place(spark, awkward_dir, tmp_path, out):
+    lines = read_table(spark, awkward_dir, "bank_transactions")
+    lines.repartition(5).write.parquet(f"{tmp_path}/bank_transactions.parquet")
+    expected = run_sql(statement("stream_monthly_totals"), awkward_dir)
+    assert_same_rows(stream_monthly_totals(spark, str(tmp_path), out).toArrow(), expected)
+    assert totals.account_months(spark, out).versions() == [0, 1, 2]
+    assert not (tmp_path / "out" / "feed").exists()
+
+
 def test_attempts_carry_over_restarts_until_the_session_expires(spark, out, deliver):
     sessions = table(spark, "otp_sessions", [(n, 1, "9000000000", "123456", at(0), at(300 * n)) for n in (1, 2)])
 
