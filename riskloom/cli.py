@@ -140,7 +140,7 @@ def _parser() -> ArgumentParser:
     codes.add_argument("--codes", required=True, help="the table of allowed category codes")
     cutoffs.add_argument("--low-cutoff", type=float, help="the PD from which a loan is no longer approved")
     cutoffs.add_argument("--medium-cutoff", type=float, help="the PD from which a loan is rejected")
-    feed.add_argument("--interval", help="keep running, such as '30 seconds'; by default stop once caught up")
+    feed.add_argument("--interval", help="keep running, such as '5 minutes'; by default stop once caught up")
     feed.add_argument("--max-files", type=int, help="the most files to take into one batch")
 
     parser = ArgumentParser(prog="riskloom", description="Credit underwriting and risk analytics on Apache Spark.")

@@ -6,6 +6,8 @@ windows here see one row per calendar month however busy an account is.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,15 +28,15 @@ REPAYMENT_WORDS = ("EMI", "LOAN", "ECS")
 def ledger_lines(transactions: DataFrame) -> DataFrame:
     """The little of each transaction that monthly totals need; works on streams too."""
     month = utc_month("posted_at").alias("month_start")
-    return transactions.select("txn_id", "account_id", month, "txn_type", "amount")
+    return transactions.select("txn_id", "account_id", month, "txn_type", _cents())
 
 
 def monthly_totals(lines: DataFrame) -> DataFrame:
     """Sum ledger lines, which must be free of copies, per account and month that has any."""
     return lines.groupBy("account_id", "month_start").agg(
-        _total(F.col("txn_type") == "CREDIT").try_cast(MONEY).alias("credits"),
-        _total(F.col("txn_type") == "DEBIT").try_cast(MONEY).alias("debits"),
-        _total(F.col("txn_type") == "OPENING").try_cast(MONEY).alias("brought_forward"),
+        _total(F.col("txn_type") == "CREDIT").alias("credits"),
+        _total(F.col("txn_type") == "DEBIT").alias("debits"),
+        _total(F.col("txn_type") == "OPENING").alias("brought_forward"),
         F.count_if(F.col("txn_type") == "BOUNCE").alias("bounce_count"),
         F.count("*").alias("txn_count"),
     )
@@ -143,7 +145,7 @@ def detect_salary_and_repayments(transactions: DataFrame) -> DataFrame:
     )
     month = utc_month("posted_at").alias("month_start")
     months = (
-        without_copies(transactions, "txn_id", "account_id", month, kind.alias("kind"), "amount")
+        without_copies(transactions, "txn_id", "account_id", month, kind.alias("kind"), _cents())
         .groupBy("account_id", "month_start")
         .agg(
             *[_total(F.col("kind") == name).alias(name) for name in ("salary", "emi", "expense")],
@@ -169,9 +171,7 @@ def unusually_large(transactions: DataFrame) -> DataFrame:
     group = ["account_id", "txn_type"]
     payments = transactions.where(F.col("txn_type").isin("CREDIT", "DEBIT") & (F.col("amount") > 0))
     # In whole cents, quartiles and fences are multiples of an eighth, which doubles hold exactly.
-    in_cents = without_copies(payments, "txn_id", *group, "amount").withColumn(
-        "value", (F.col("amount") * 100).cast("double")
-    )
+    in_cents = without_copies(payments, "txn_id", *group, "amount").withColumn("value", _cents().cast("double"))
     return (
         with_quartiles(in_cents, group, find_hot_keys(payments, *group))
         .where(F.col("value") > upper_fence())
@@ -185,8 +185,14 @@ def unusually_large(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _cents() -> Column:
+    """The amount as a whole number, which sums as exactly as a decimal and several times faster."""
+    return (F.col("amount") * 100).cast("long").alias("cents")
+
+
 def _total(condition: Column) -> Column:
-    return F.coalesce(F.sum(F.when(condition, F.col("amount"))), F.lit(0))
+    cents = F.try_sum(F.coalesce(F.when(condition, F.col("cents")), F.lit(0)))
+    return (cents * F.lit(Decimal("0.01"))).try_cast(MONEY)
 
 
 def _per_month(total: Column, months: Column) -> Column:

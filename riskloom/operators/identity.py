@@ -117,11 +117,11 @@ def with_mobile_verification(forms: DataFrame, sessions: DataFrame, attempts: Da
 
 def name_matches(forms: DataFrame) -> DataFrame:
     """One row per application and source that has a name; needs the registry and identity provider columns."""
-    names = as_rows({"name_source": source, "other_name": F.col(column)} for source, column in NAME_SOURCES.items())
+    kinds = as_rows({"name_source": source, "match_kind": _match(column)} for source, column in NAME_SOURCES.items())
     return (
-        forms.select("application_id", "full_name", names)
-        .where(is_given("other_name"))
-        .select("application_id", "name_source", _name_match("other_name").alias("match_kind"))
+        _with_name_matches(forms)
+        .select("application_id", kinds)
+        .dropna(subset="match_kind")
         .withColumn("is_consistent", F.col("match_kind").isin(*CONSISTENT_NAME_MATCHES))
     )
 
@@ -155,8 +155,11 @@ def with_identity_verdict(forms: DataFrame) -> DataFrame:
         .otherwise("Identity confirmed by every check")
     )
     return (
-        forms.withColumns(
-            {"checks_performed": F.array_compact(F.array(*performed)), "issues": F.array_compact(F.array(*issues))}
+        _with_name_matches(forms)
+        .select(
+            *forms.columns,
+            F.array_compact(F.array(*performed)).alias("checks_performed"),
+            F.array_compact(F.array(*issues)).alias("issues"),
         )
         .withColumn("issue_count", F.array_size("issues"))
         .withColumn("identity_status", status)
@@ -174,12 +177,21 @@ def _is_verified(status: str) -> Column:
     return F.when(F.col(status) != "PENDING", F.col(status) == "VERIFIED")
 
 
-def _name_match(other_name: str) -> Column:
-    return name_match_kind(F.coalesce(folded("full_name"), F.lit("")), folded(other_name))
+def _with_name_matches(forms: DataFrame) -> DataFrame:
+    """Add how each name on record relates to the declared one, null where a source has no name."""
+    names = NAME_SOURCES.values()
+    declared = F.coalesce("folded_full_name", F.lit(""))
+    return forms.withColumns({f"folded_{name}": folded(name) for name in ("full_name", *names)}).withColumns(
+        {f"{name}_match": F.when(is_given(name), name_match_kind(declared, F.col(f"folded_{name}"))) for name in names}
+    )
+
+
+def _match(other_name: str) -> Column:
+    return F.col(f"{other_name}_match")
 
 
 def _same_person(other_name: str) -> Column:
-    return _name_match(other_name).isin(*CONSISTENT_NAME_MATCHES)
+    return _match(other_name).isin(*CONSISTENT_NAME_MATCHES)
 
 
 def _same_date(other_date: str) -> Column:

@@ -1,14 +1,14 @@
 """Reducing delivered rows to the records they stand for.
 
-Both operators are plain aggregations, so each task shrinks its own rows before the shuffle and a record that was
-delivered or revised millions of times costs no more than any other.
+With both operators each task shrinks its own rows before the shuffle, so a record that was delivered or revised
+millions of times costs no more than any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,14 +21,12 @@ def without_copies(rows: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def latest(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The last row of each key by ``order``, which must tell apart all rows of a key that are not copies."""
-    return rows.groupBy(key).agg(*latest_values([name for name in rows.columns if name != key], order))
+    """The last row of each key by ``order``, which must tell apart all rows of a key that are not copies.
 
-
-def latest_values(columns: Sequence[str], order: Sequence[str]) -> list[Column]:
-    """Aggregates that keep the last row's values, nulls included; one per column, so unused ones are pruned."""
-    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    return [F.max_by(name, position).alias(name) for name in columns]
+    Spark turns the row-number filter into a partial group limit, so each task sends on one row per key.
+    """
+    newest_first = Window.partitionBy(key).orderBy(*map(F.desc, order))
+    return rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1).drop("_age")
 
 
 def current_forms(applications: DataFrame) -> DataFrame:

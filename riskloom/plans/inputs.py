@@ -38,12 +38,6 @@ def read_account_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_statements(monthly_statements(read_table(spark, data_dir, "bank_transactions")))
 
 
-def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw requests. Parsing costs far more than moving them, so too few files are spread over all cores."""
-    requests, cores = read_table(spark, data_dir, "score_requests"), spark.sparkContext.defaultParallelism
-    return requests if requests.rdd.getNumPartitions() >= cores else requests.repartition(cores)
-
-
 def read_code_book(spark: SparkSession, data_dir: str) -> CodeBook:
     return CodeBook(read_table(spark, data_dir, "category_codes"))
 

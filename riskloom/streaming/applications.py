@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.records import latest_values
 from riskloom.sources.merging import MergedTable
 from riskloom.sources.schemas import TABLES, ddl
 
@@ -26,7 +25,6 @@ def merge_delivery(table: MergedTable, delivery: DataFrame) -> None:
 
 
 def _fold_revisions(forms: DataFrame) -> DataFrame:
-    details = [name for name in TABLES["applications"] if name != "application_id"]
-    return forms.groupBy("application_id").agg(
-        *latest_values(details, ["revision"]), F.min("first_received_at").alias("first_received_at")
-    )
+    current = F.max_by(F.struct(*TABLES["applications"]), "revision").alias("current")
+    folded = forms.groupBy("application_id").agg(current, F.min("first_received_at").alias("first_received_at"))
+    return folded.select("current.*", "first_received_at")

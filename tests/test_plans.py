@@ -49,6 +49,11 @@ def test_score_filters_reach_the_scan(plan):
     assert "LessThanOrEqual(estimated_pd,1.0)" in pushed and "In(defaulted" in pushed
 
 
+@pytest.mark.parametrize("name", ["applicant_age", "kyc_attach", "identity_checks", "feature_vector"])
+def test_old_revisions_are_dropped_before_the_shuffle(plan, name):
+    assert re.search(r"WindowGroupLimit .*revision.* Partial", plan(name))
+
+
 def test_failures_of_a_hot_session_are_limited_before_the_shuffle(plan, awkward_dir, as_on_a_cluster):
     assert re.search(r"WindowGroupLimit .* Partial", plan("otp_resolution", folder=awkward_dir))
 
