@@ -1,10 +1,9 @@
 import pytest
 
-from riskloom.operators.skew import HOT_KEY_ROWS_SETTING
 from riskloom.plans.serving.jobs import build_model_artifacts
 from riskloom.session import build_session
 from tests.awkward import write_awkward_tables
-from tests.support import data_dir, settings
+from tests.support import AS_ON_A_CLUSTER, data_dir, settings
 
 
 @pytest.fixture(scope="session")
@@ -22,15 +21,7 @@ def spark():
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Makes small tables take the paths of huge ones: many slices, hot keys, no broadcasts, a foreign time zone."""
-    large_table_behaviour = {
-        HOT_KEY_ROWS_SETTING: "10",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "5",
-        "spark.sql.session.timeZone": "America/Los_Angeles",
-    }
-    with settings(spark, large_table_behaviour):
+    with settings(spark, AS_ON_A_CLUSTER):
         yield
 
 

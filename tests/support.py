@@ -17,10 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom.operators.skew import HOT_KEY_ROWS_SETTING
 from riskloom.sources.schemas import TABLES, ddl
 
 NAN, INF = float("nan"), float("inf")
 
+# Makes small tables take the paths of huge ones: hot keys, many slices, no broadcasts, and a foreign time zone.
+AS_ON_A_CLUSTER = {
+    HOT_KEY_ROWS_SETTING: "10",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "5",
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+}
+
 
 def data_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"

@@ -2,15 +2,17 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import associations, distributions, quality
 from riskloom.plans.exploration import jobs as exploration
 from riskloom.plans.quality import jobs as quality_jobs
+from riskloom.plans.statements import statement
 from riskloom.sources.datasets import CREDIT_CASES, LOAN_HISTORY
 from riskloom.sources.tables import read_table
-from tests.support import INF, NAN, frame, keyed, records
+from tests.support import INF, NAN, assert_same_rows, frame, keyed, records, run_sql
 
 
 def test_columns_with_few_values_or_no_spread(spark, as_on_a_cluster):
@@ -98,3 +100,18 @@ def test_shape_lists_every_column(spark, tiny_dir):
     job = shape["credit_cases", "job"]
     assert (job["column_role"], job["row_count"]) == ("categorical", len(cases))
     assert job["example"] == cases.job.dropna().min()
+
+
+def test_the_loan_report_agrees_with_the_single_jobs(spark, awkward_dir, out):
+    exploration.profile_loan_history(spark, awkward_dir, out)
+    jobs = {
+        "validity_rules": "validity_rule_counts",
+        "histograms": "feature_histograms",
+        "class_comparison": "target_group_summary",
+        "default_rates_by_band": "bin_default_rates",
+        "correlations": "correlation_matrix",
+    }
+    for written, job in jobs.items():
+        assert_same_rows(pq.read_table(f"{out}/{written}"), run_sql(statement(job), awkward_dir))
+    loans = pd.read_parquet(f"{awkward_dir}/loan_history.parquet")
+    assert list(pd.read_parquet(f"{out}/repeats").repeated_ids) == [len(loans) - loans.applicant_id.nunique()]
