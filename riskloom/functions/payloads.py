@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _NON_FINITE = "NaN|-?Infinity"
+# An ASCII letter, as itself or as a JSON escape.
 _LETTER = r"(?:[A-Za-z]|\\u00(?:[46][1-9A-Fa-f]|[57][0-9Aa]))"
 _REST_OF_STRING = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _PLAIN_NUMBER = r"-?[1-9][0-9]{0,14}+(?:\.[0-9]{1,15}+)?(?![\w.+-])"
 
+# From the end of the last match: a run of everything that needs no mark, then one string or bare value that does.
 _NEXT_VALUE_TO_MARK = rf"""(?sx) \G
     ( (?: "{_LETTER}{_REST_OF_STRING}" | [^"\w.+-]++ | {_PLAIN_NUMBER} | null )*+ )
     (?: (") ({_REST_OF_STRING}) "? | ({_NUMBER}|{_NON_FINITE}|true|false) (?=\s*+[,\]}}]) )"""

@@ -152,8 +152,8 @@ def stored_record(spark: SparkSession, folder: str) -> DataFrame:
 def _read_encoding(spark: SparkSession, folder: str) -> Encoding:
     try:
         return Encoding.from_document(read_document(spark, f"{folder}/{PREPROCESSING}"))
-    except (ValueError, KeyError, TypeError, AttributeError) as error:
-        raise ArtifactError(f"malformed preprocessing in {folder}: {error}") from error
+    except (ValueError, KeyError, TypeError, AttributeError, *_SPARK_FAILURES) as error:
+        raise ArtifactError(f"malformed preprocessing in {folder}") from error
 
 
 def _read_model(spark: SparkSession, folder: str) -> Model:
@@ -170,8 +170,8 @@ def _read_model(spark: SparkSession, folder: str) -> Model:
 def _read_record(spark: SparkSession, folder: str) -> dict[str, Any]:
     try:
         record = read_document(spark, f"{folder}/{RECORD}")
-    except ValueError as error:
-        raise ArtifactError(f"malformed training record in {folder}: {error}") from error
+    except (ValueError, *_SPARK_FAILURES) as error:
+        raise ArtifactError(f"malformed training record in {folder}: not one readable JSON object") from error
     wrong = [name for name, data_type in RECORD_FIELDS.items() if type(record.get(name)) is not _JSON_TYPES[data_type]]
     if wrong:
         raise ArtifactError(f"malformed training record in {folder}: absent or mistyped {', '.join(wrong)}")

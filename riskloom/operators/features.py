@@ -24,11 +24,12 @@ BUREAU_FEATURES = (
 
 # Parts of a column name that mark it as an identifier or as a result of identity verification.
 IDENTITY_WORDS = frozenset({"id", "name", "pan", "kyc", "aadhaar", "mobile", "otp", "identity", "verified", "dob"})
+NEVER_FEATURES = frozenset({LABEL, "date_of_birth", "account_number", "route", "issue_count"})
 
 
 def leaking_columns(columns: Iterable[str]) -> list[str]:
     """The columns that a default model must not see: ids, the label and identity signals."""
-    return [name for name in columns if name == LABEL or IDENTITY_WORDS.intersection(name.lower().split("_"))]
+    return [name for name in columns if name in NEVER_FEATURES or IDENTITY_WORDS.intersection(name.lower().split("_"))]
 
 
 def require_no_leakage(columns: Iterable[str]) -> None:

@@ -75,6 +75,9 @@ def _in_slices(
     """The rows, one slice to a partition, with ``across_slices`` where their group lies in several and else null."""
     # Range bounds come from a sample, so the slices are stored: every later reader must see the same ones.
     stored = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+    slices = stored.rdd.getNumPartitions()
+    if slices <= 1:
+        return stored.withColumns(dict.fromkeys(across_slices, F.lit(None)))
     sliced = stored.withColumn(_GROUP, F.struct(*keys))
     crossing = (
         sliced.groupBy(_GROUP, _SLICE)
@@ -84,5 +87,4 @@ def _in_slices(
         .select(_GROUP, _SLICE, *across_slices)
     )
     # Hashing the slice numbers instead would hand some tasks several slices and others none.
-    placed = sliced.repartitionById(max(stored.rdd.getNumPartitions(), 1), _SLICE)
-    return placed.join(F.broadcast(crossing), [_GROUP, _SLICE], "left")
+    return sliced.repartitionById(slices, _SLICE).join(F.broadcast(crossing), [_GROUP, _SLICE], "left")

@@ -54,12 +54,13 @@ def decide_loan_history(
 ) -> DataFrame:
     """Decide the lending table's usable loans with the baseline model under the strict policy.
 
-    Writes the ``test_decisions`` and their ``decision_shares``.
+    Writes the ``test_decisions``, their ``decision_shares``, and the ``gates`` that features and decisions passed.
     """
     matrix = read_matrix(spark, data_dir, LOAN_HISTORY)
     decided = materialize(decide(matrix.predictions(matrix.fit(LOAN_LEARNERS["logistic"])), policy, pd_digits=4))
     test = decided.where(F.col("split_name") == "test")
-    reports = {"test_decisions": test, "decision_shares": audit_decisions(test), "gates": decision_gates(decided)}
+    gates = matrix.gates().unionByName(decision_gates(decided))
+    reports = {"test_decisions": test, "decision_shares": audit_decisions(test), "gates": gates}
     require_passed(write_tables(output_folder(spark, output_dir, "decide_loan_history"), reports)["gates"])
     return decided
 
