@@ -9,6 +9,8 @@ INFINITY = float("inf")
 
 # Amounts are worked on as whole numbers of ten-thousandths, which doubles hold exactly.
 _UNITS = 10_000.0
+# Beyond this a double has no decimals to keep exact, and scaling it could overflow.
+_LARGEST_AMOUNT = 1e15
 # The relative error that a short chain of double arithmetic can gather.
 _FLOAT_NOISE = 1e-14
 
@@ -56,7 +58,7 @@ def clipped(value: Column, low: float, high: float) -> Column:
 
 def exact_sum(left: Column, right: Column) -> Column:
     """The double nearest to the decimal sum of two amounts, so that 0.1 + 0.2 is 0.3."""
-    return (_in_units(left) + _in_units(right)) / _UNITS
+    return F.when(_are_amounts(left, right), (_in_units(left) + _in_units(right)) / _UNITS).otherwise(left + right)
 
 
 def rounded_ratio(numerator: Column, denominator: Column, digits: int, times: int = 1, per: int = 1) -> Column:
@@ -65,8 +67,10 @@ def rounded_ratio(numerator: Column, denominator: Column, digits: int, times: in
     Scaling a finished quotient can land just below a true half. Here all scaling is done first, on whole numbers, so
     for amounts into the billions the one division gives a half exactly when the decimals do. Dividing by 0 gives null.
     """
+    numerator, denominator = numerator.cast("double"), denominator.cast("double")
     scaled = F.try_divide(_in_units(numerator) * (times * 10**digits), _in_units(denominator) * per)
-    return F.round(scaled) / 10**digits
+    plain = F.round(F.try_divide(numerator, denominator) * (times / per), digits)
+    return F.when(_are_amounts(numerator, denominator), F.round(scaled) / 10**digits).otherwise(plain)
 
 
 def rounded_result(value: Column, digits: int) -> Column:
@@ -74,8 +78,11 @@ def rounded_result(value: Column, digits: int) -> Column:
     return F.round(value + (value + F.signum(value)) * _FLOAT_NOISE, digits)
 
 
+def _are_amounts(left: Column, right: Column) -> Column:
+    return F.abs(left) + F.abs(right) < _LARGEST_AMOUNT
+
+
 def _in_units(amount: Column) -> Column:
     """An amount in ten-thousandths, as an exactly whole number if it was typed with at most four decimals."""
-    amount = amount.cast("double")
     whole = F.rint(amount * _UNITS)
     return F.when(whole / _UNITS == amount, whole).otherwise(amount * _UNITS)

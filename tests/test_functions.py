@@ -120,9 +120,10 @@ def test_ratios_round_exact_decimal_halves_away_from_zero(check):
 
 def test_ratios_of_extreme_amounts_never_fail(check):
     cases = [((1e300, 1e-300), INF), ((1e20, 4.0), 2.5e19), ((1e-20, 3e-20), 0.3333), ((1.0, 0.0), None)]
-    cases += [((1e14, 1e-10), 1e14 / 1e-10), ((None, 1.0), None), ((1.0, INF), 0.0)]
+    cases += [((1e14, 1e-10), 1e14 / 1e-10), ((None, 1.0), None), ((1.0, INF), 0.0), ((5e307, 1e308), 0.5)]
     check("a double, b double", numbers.rounded_ratio(F.col("a"), F.col("b"), 4), cases)
-    check("a double, b double", numbers.exact_sum(F.col("a"), F.col("b")), [((0.1, 0.2), 0.3), ((1e300, 1.0), 1e300)])
+    sums = [((0.1, 0.2), 0.3), ((1e300, 1.0), 1e300), ((1e308, -1e308), 0.0), ((None, 1.0), None)]
+    check("a double, b double", numbers.exact_sum(F.col("a"), F.col("b")), sums)
 
 
 def test_monthly_payment(check):
