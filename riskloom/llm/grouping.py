@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.runtime import materialize
+
 SALTS = 4_096
 BROADCAST_ROWS_SETTING = "spark.riskloom.llm.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
@@ -19,6 +21,14 @@ def groups_for(total: float, group_size: int) -> int:
     return max(1, int(-(-total // group_size)))
 
 
+def stored_and_counted(frame: DataFrame, rows_per_task: int = 200_000) -> tuple[DataFrame, int]:
+    """``frame`` kept in the shared folder and read by no more tasks than its size calls for, and its row count."""
+    stored = materialize(frame)
+    rows = stored.count()
+    tasks = max(groups_for(rows, rows_per_task), frame.sparkSession.sparkContext.defaultParallelism)
+    return stored.coalesce(tasks), rows
+
+
 def can_broadcast(table: DataFrame, rows: int) -> bool:
     """Whether a table of so many narrow, fixed-width rows may be sent to every executor."""
     return rows <= int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))

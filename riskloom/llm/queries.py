@@ -6,19 +6,32 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.disclosure import sanitise
+from riskloom.llm.identifiers import KINDS
+from riskloom.llm.language_model import score_texts
+from riskloom.llm.minhash import Similarity, near_duplicates
 from riskloom.llm.mixing import cyclic_weights, plan_mix
 from riskloom.llm.packing import pack_documents
 from riskloom.llm.quality import judge_quality
 from riskloom.llm.search import quantised, top_inner_products
 from riskloom.llm.sharding import shuffle_into_shards
+from riskloom.llm.subwords import load_subwords
+from riskloom.llm.suffixes import remove_repeats
+from riskloom.llm.toxicity import ToxicityModel, fit_toxicity
 from riskloom.llm.words import id_and_text
 from riskloom.sources.tables import read_as_stored
 
 SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 40
+TOXIC_FROM = 0.7
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85 percent of their three-word shingles, and keep the first of each group."""
+    return near_duplicates(_documents(spark, data_dir), Similarity(shingle_words=3, min_pct=85))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +39,39 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(_documents(spark, data_dir), cyclic_weights(SOURCE_WEIGHTS))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity with a model that never saw the held-out third."""
+    docs = _documents(spark, data_dir)
+    score = toxicity_model(docs, data_dir).score("text")
+    scored = docs.select("doc_id", _in_fold(1, of=3).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """Fit to the documents labelled toxic. The other labels give only the class prior, and a third is held out."""
+    learned = ~_in_fold(1, of=3)
+    labels = read_as_stored(docs.sparkSession, data_dir, "labels").where(learned & F.col("toxic").isin(0, 1))
+    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    return fit_toxicity(docs.where(learned), labels.where(F.col("toxic") == 1), prior)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where each document holds identifiers, and terms that give them away, without showing any of them."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return sanitise(id_and_text(_documents(spark, data_dir))).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every text, let the quality rules vote on it, and keep it if it is probably good."""
     judged = judge_quality(_documents(spark, data_dir))
@@ -33,6 +79,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from each document the passages of 50 bytes or more that an earlier one has, and report what is left."""
+    return remove_repeats(_documents(spark, data_dir), min_bytes=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every word of every document in a training sequence of 512 to 8,192 words."""
     return pack_documents(_documents(spark, data_dir))
@@ -50,6 +107,11 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return shuffle_into_shards(listed, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Give every document's log10 probability under a model trained on six sevenths of them."""
+    return score_texts(_documents(spark, data_dir), _in_fold(2, of=7), load_subwords(vocabulary))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every fiftieth embedding the five others with the highest inner product, in steps of 1/256."""
     stored = read_as_stored(spark, data_dir, "embeddings")
@@ -59,3 +121,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_as_stored(spark, data_dir, "documents")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+BLANKS = b" \t\n\v\f\r"
 
 # Which bytes belong to a word, and which to a term: a word without its ASCII punctuation.
-WORD_BYTES = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
+WORD_BYTES = bytes(byte not in BLANKS for byte in range(256))
 TERM_BYTES = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], dtype=np.uint64)
@@ -56,11 +57,11 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], text_bytes: int = 2**20) -> Iterator[pa.RecordBatch]:
-    """The rows in slices of about so many bytes of ``text``, which bounds a task's arrays. No text is cut."""
+def in_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 2**20) -> Iterator[pa.RecordBatch]:
+    """The rows in slices with about ``size`` bytes in ``column``, which bounds a task's arrays. No value is cut."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy()
-        firsts = np.flatnonzero(is_first(offsets_of(sizes)[:-1] // text_bytes)).tolist()
+        sizes = pc.binary_length(batch[column]).to_numpy()
+        firsts = np.flatnonzero(is_first(offsets_of(sizes)[:-1] // size)).tolist()
         for first, last in zip(firsts, [*firsts[1:], len(sizes)]):
             yield batch.slice(first, last - first)
 
