@@ -228,7 +228,9 @@ def _softmax(
     weights: np.ndarray, features: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray | None]:
     """The targets' probabilities. Given room for the weights' ``gradient``, also that of the features."""
-    odds = _exponentiate(weights @ features.T)
+    logits = weights @ features.T
+    logits -= logits.max(axis=0)
+    odds = _exponentiate(logits)
     totals, chosen = odds.sum(axis=0), targets.astype(np.intp) * len(features) + np.arange(len(features))
     chances = odds.take(chosen).astype(float) / totals
     if gradient is None:
