@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import numpy.typing as npt
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -82,3 +83,12 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype: npt.DTypeLike) -> tuple[np
     """The inverse of ``pack``."""
     data, offsets = end_to_end(column)
     return np.frombuffer(data, dtype), offsets // np.dtype(dtype).itemsize
+
+
+def compressed(column: pa.Array) -> pa.Array:
+    """Entropy-code each value. The shuffle's own codec finds repeats only, which sorted text has few of."""
+    return pa.array(map(zstandard.ZstdCompressor(level=3).compress, column.to_pylist()), pa.binary())
+
+
+def decompressed(column: pa.ChunkedArray) -> pa.Array:
+    return pa.array(map(zstandard.ZstdDecompressor().decompress, column.to_pylist()), pa.large_binary())

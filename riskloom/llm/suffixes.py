@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
-from riskloom.llm.blocks import Blocks, addressed, pack, part_of, unpack
+from riskloom.llm.blocks import Blocks, addressed, compressed, decompressed, pack, part_of, unpack
 from riskloom.llm.runs import decode, front_code, merge_runs, shared_prefixes, sort_order
 from riskloom.llm.words import (
     Texts,
@@ -140,8 +140,8 @@ class _SuffixSort:
         return pa.concat_tables(self._runs(docs, texts, anchors.take(some), prints[some], some.start) for some in stretches)
 
     def judge_runs(self, rows: pa.Table) -> pa.Table:
-        entries, bounds = unpack(rows["entries"], _ENTRY)
-        coded, tails = entries["shared"].astype(np.int64), unpack(rows["tails"], np.uint8)[0]
+        entries, bounds = unpack(decompressed(rows["entries"]), _ENTRY)
+        coded, tails = entries["shared"].astype(np.int64), unpack(decompressed(rows["tails"]), np.uint8)[0]
         order, shared = merge_runs(coded, tails, bounds, self.width)
         doc_ids, fresh = entries["doc_id"][order], shared < self.width
         key, firsts = np.cumsum(fresh) - 1, np.flatnonzero(fresh)
@@ -163,7 +163,8 @@ class _SuffixSort:
 
     def cut_texts(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
         data, offsets = end_to_end(docs["text"])
-        places, verdicts = unpack(answers["places"], _PLACE)[0], unpack(answers["verdicts"], _VERDICT)[0]
+        places = unpack(decompressed(answers["places"]), _PLACE)[0]
+        verdicts = unpack(answers["verdicts"], _VERDICT)[0]
         by_key = np.zeros(len(places), np.uint32)
         by_key[verdicts["key"]] = verdicts["shifts"]
         positions, shifts = places["position"].astype(np.int64), places["shifts"] | by_key[places["key"]]
@@ -236,9 +237,9 @@ class _SuffixSort:
         return pa.table(
             {
                 **{name: np.append(column, block) for name, column in address.items()},
-                "entries": pack(entries, bounds),
-                "tails": pack(front_code(keys, shared), offsets_of(self.width - shared[fresh])[bounds]),
-                "places": pack(places, [*[0] * (len(bounds) - 1), len(places)]),
+                "entries": compressed(pack(entries, bounds)),
+                "tails": compressed(pack(front_code(keys, shared), offsets_of(self.width - shared[fresh])[bounds])),
+                "places": compressed(pack(places, [*[0] * (len(bounds) - 1), len(places)])),
             }
         )
 
