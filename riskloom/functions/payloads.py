@@ -11,6 +11,10 @@ body is parsed together with an end marker. The first character of a parsed valu
     [ or {      a list or an object
 
 and JSON null is null. Field names are marked like strings, which is why no body can imitate the end marker.
+
+The reader cannot return a very deeply nested value or read a very long name. So in a large body each long name becomes
+a ``_name`` field followed by a ``_value`` field, and the fields are read from a copy whose lists and objects are
+emptied, while the whole body is still checked for its syntax.
 """
 
 from __future__ import annotations
@@ -34,14 +38,35 @@ _NEXT_VALUE_TO_MARK = rf"""(?sx) \G
 # All that needed no mark, then a string that opens with \"/ if the value had a quote and with \/ if it had none.
 _MARKED = r'$1"\\$2/$3$4"'
 _STRING_MARK = '"/'
-_BEFORE_BODY, _AFTER_BODY = '{"_values":[', ',{"_end":""}]}'
+_BEFORE_BODY, _AFTER_BODY = '{"_values":[', ',{"_end":""}]'
 _ANY_OBJECT = "map<string, string>"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_broken",
+    **dict.fromkeys(("maxNestingDepth", "maxStringLen"), str(2**31 - 1)),
+}
+
+# A shorter body is within all the reader's limits.
+_LARGE_BODY_BYTES = 1_900
+_STRING = rf'"{_REST_OF_STRING}"'
+_NEXT_LONG_NAME = rf"""(?sx) \G
+    ( (?: [^"]++ | " (?: [^"\\] | \\. ){{0,1000}}+ " | {_STRING} (?!\s*+:) )*+ ) ({_STRING}) (?=\s*+:)"""
+_BRACKET_OR_STRETCH = rf'(?s)(?:{_STRING}|[^"\[\]{{}}]++)++|.'
 
 
 def marked_body(payload: Column) -> Column:
     """The body as ``named_tokens`` and ``all_tokens`` take it."""
-    return F.concat(F.lit(_BEFORE_BODY), F.regexp_replace(payload, _NEXT_VALUE_TO_MARK, _MARKED), F.lit(_AFTER_BODY))
+
+    def with_checked_copy(body: Column) -> Column:
+        return F.concat(_top_level(body), F.lit(f'{_AFTER_BODY},"_checked":'), body)
+
+    def wrapped(body: Column) -> Column:
+        large = _once(F.regexp_replace(body, _NEXT_LONG_NAME, '$1"_name":$2,"_value"'), with_checked_copy)
+        content = F.when(F.octet_length(body) < _LARGE_BODY_BYTES, F.concat(body, F.lit(_AFTER_BODY))).otherwise(large)
+        return F.concat(F.lit(_BEFORE_BODY), content, F.lit("}"))
+
+    return _once(F.regexp_replace(payload, _NEXT_VALUE_TO_MARK, _MARKED), wrapped)
 
 
 def named_tokens(marked: Column, names: Sequence[str]) -> Column:
@@ -55,7 +80,7 @@ def named_tokens(marked: Column, names: Sequence[str]) -> Column:
 
 def field_names(marked: Column) -> Column:
     """The names of the top-level fields; null unless the body is exactly one JSON object."""
-    return F.transform(F.map_keys(_parse_object(marked, _ANY_OBJECT)), token_string)
+    return F.transform(_fields(marked), lambda field: token_string(field["key"]))
 
 
 def all_tokens(marked: Column) -> Column:
@@ -67,7 +92,7 @@ def all_tokens(marked: Column) -> Column:
             F.filter(backwards, lambda field, index: F.array_position(backwards["key"], field["key"]) == index + 1)
         )
 
-    return _once(F.map_entries(_parse_object(marked, _ANY_OBJECT)), last_of_each_name)
+    return _once(_fields(marked), last_of_each_name)
 
 
 def token_string(token: Column) -> Column:
@@ -96,6 +121,31 @@ def _starts_within(token: Column, first: str, last: str) -> Column:
     return (token >= first) & (token < chr(ord(last) + 1))
 
 
+def _top_level(body: Column) -> Column:
+    """The body without whatever lies inside the lists and objects that are its fields' values."""
+
+    def step(state: Column, piece: Column) -> Column:
+        depth = state["depth"] + F.when(piece.isin("[", "{"), 1).when(piece.isin("]", "}"), -1).otherwise(0)
+        kept = F.when(F.least(depth, state["depth"]) <= 1, F.concat(state["kept"], piece)).otherwise(state["kept"])
+        return F.struct(depth.alias("depth"), kept.alias("kept"))
+
+    pieces = F.regexp_extract_all(body, F.lit(_BRACKET_OR_STRETCH), 0)
+    return F.aggregate(pieces, F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept")), step)["kept"]
+
+
+def _fields(marked: Column) -> Column:
+    """All top-level fields in order, each long name rejoined with its value."""
+
+    def rejoined(fields: Column) -> Column:
+        def named(field: Column, index: Column) -> Column:
+            key = F.when(field["key"] == "_value", F.get(fields, index - 1)["value"]).otherwise(field["key"])
+            return field.withField("key", key)
+
+        return F.filter(F.transform(fields, named), lambda field: field["key"] != "_name")
+
+    return _once(F.map_entries(_parse_object(marked, _ANY_OBJECT)), rejoined)
+
+
 def _parse_object(marked: Column, object_type: str) -> Column:
     def body_if_alone(parsed: Column) -> Column:
         # The reader carries on after an error inside a value, and tells of it only in the corrupt-record column.

@@ -53,12 +53,18 @@ def bodies(codes):
     valid = {row["feature"]: json.dumps(row["code"]) for row in records(codes)}
     valid |= {name: str(low) for name, (low, _) in requests.ALLOWED_RANGES.items()}
     made = list(ODD_BODIES)
+    whole = ",".join(f'"{name}":{value}' for name, value in valid.items())
+    deep, long_name = '[{"a":' * 1_000 + "1" + "}]" * 1_000, "n" * 60_000
+    extras = [f'"x":{value}' for value in (deep, deep[:-1], deep.replace("1", "1,"), "9" * 5_000)] + [f'"job":{deep}']
+    extras += [f'"{long_name}" : "]"', f'"1{long_name}":{{"{long_name}":2}}']
+    extras += [f'"x":["{long_name}":2]', f'"_name":"{long_name}"']
+    made += [f"{{{whole},{extra}}}" for extra in extras] + [f'{{"x":"{long_name}"}},"y":{{}}', f'["{long_name}"]']
     for _ in range(3000):
         fields = chance.sample(list(valid.items()), chance.choice([19, 20, 20, 20]))
         for _ in range(chance.randrange(3)):
             name = chance.choice([*valid, "Age_Years", "note", "_end", r"\u006aob", r"a\"b"])
             fields.insert(chance.choice([0, len(fields), len(fields)]), (name, chance.choice(ODD_VALUES)))
-        gap = chance.choice(["", " ", "\r\n\t"])
+        gap = chance.choice(["", " ", "\r\n\t", " " * 30])
         body = "{" + ",".join(f'{gap}"{name}"{gap}:{gap}{value}{gap}' for name, value in fields) + "}"
         if chance.random() < 0.2:
             cut = chance.randrange(len(body) + 1)
