@@ -23,7 +23,7 @@ from riskloom.sources.datasets import CREDIT_CASES
 from riskloom.sources.schemas import TABLES
 from riskloom.sources.tables import read_parquet, write_table
 from riskloom.streaming.applications import current_applications, merge_delivery
-from riskloom.streaming.feeds import read_feed
+from riskloom.streaming.feeds import read_feed, replay_in_place
 from riskloom.streaming.otp import judge_attempts
 from riskloom.streaming.scoring import serve_decisions
 from riskloom.streaming.totals import keep_decision_counts, keep_monthly_totals
@@ -52,10 +52,12 @@ def run_job(args: Namespace) -> None:
     job = all_jobs()[args.job]
     parameters = inspect.signature(job).parameters
     options = {"output_dir": args.output} if "output_dir" in parameters else {}
-    if args.model:
-        if "model_dir" not in parameters:
-            raise InputError(f"{args.job} uses no saved model")
-        options["model_dir"] = args.model
+    chosen = {"model_dir": args.model, "strict": args.strict, "replay": args.replay}
+    for name, what in (("model_dir", "saved model"), ("strict", "strict mode"), ("replay", "choice of replay")):
+        if chosen[name]:
+            if name not in parameters:
+                raise InputError(f"{args.job} uses no {what}")
+            options[name] = chosen[name]
     if _cutoffs(args):
         if "policy" not in parameters:
             raise InputError(f"{args.job} uses no cut-offs")
@@ -155,6 +157,10 @@ def _parser() -> ArgumentParser:
     running = add("run", run_job, source, output, cutoffs)
     running.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name from 'riskloom list'")
     running.add_argument("--model", help="a saved model for the jobs that would otherwise build one")
+    running.add_argument("--strict", action="store_true", help="fail on a bad amount or probability")
+    running.add_argument(
+        "--in-place", dest="replay", action="store_const", const=replay_in_place, help="stream the files where they lie"
+    )
     training = add("train", train, source, model)
     training.add_argument("--format", choices=("parquet", "csv"), help="by default csv if the input ends in .csv")
     training.add_argument("--learner", choices=CREDIT_LEARNERS, default="logistic")

@@ -9,6 +9,10 @@ class InputError(RiskloomError):
     """An input is absent, lacks declared columns, or cannot support the job."""
 
 
+class InvalidValue(InputError):
+    """A job in strict mode met an amount or a probability that it would otherwise only have marked."""
+
+
 class ArtifactError(RiskloomError):
     """A saved model is incomplete, malformed or inconsistent."""
 

@@ -20,6 +20,10 @@ def is_finite(value: Column) -> Column:
     return F.coalesce(F.abs(value.cast("double")) < INFINITY, F.lit(False))
 
 
+def finite_or_null(value: Column) -> Column:
+    return F.when(is_finite(value), value.cast("double"))
+
+
 def is_positive(value: Column) -> Column:
     return is_finite(value) & (value > 0)
 

@@ -15,6 +15,7 @@ from riskloom.functions.numbers import is_finite, is_share
 DECISION_OF_TIER = {"LOW": "APPROVE", "MEDIUM": "MANUAL REVIEW", "HIGH": "REJECT"}
 
 DEFAULT_THRESHOLD = 0.5
+RISK_SCORE_FORMULA = "(1 - estimated_pd) * 100"
 
 
 @dataclass(frozen=True)

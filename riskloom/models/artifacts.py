@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
@@ -17,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.errors import ArtifactError
-from riskloom.models.encoding import Encoding
+from riskloom.functions.policy import RISK_SCORE_FORMULA
+from riskloom.models.encoding import PREPROCESSING, Encoding
 from riskloom.models.learners import Learner, Logistic, Model, predict
 from riskloom.models.matrix import Matrix
 from riskloom.models.split import TEST_SIZE
@@ -29,7 +29,13 @@ from riskloom.sources.files import exists, read_document, write_document
 MODEL_VERSION = "1.0.0"
 PRODUCTION_LEARNER = Logistic()
 
-PREPROCESSING, MODEL, RECORD = PARTS = ("preprocessing", "model", "training_record")
+MODEL, RECORD = "model", "training_record"
+PARTS = (PREPROCESSING, MODEL, RECORD)
+
+CALIBRATION_NOTE = (
+    "The PD is the model's raw output. It ranks applicants, but has not been held against later outcomes; "
+    "recalibrate it before using it for pricing or provisions."
+)
 
 # The fields that every training record must have.
 RECORD_FIELDS = {
@@ -62,17 +68,26 @@ class ModelBundle:
 
     @classmethod
     def train(
-        cls, table: DataFrame, dataset: Dataset, learner: Learner = PRODUCTION_LEARNER, version: str = MODEL_VERSION
+        cls,
+        table: DataFrame,
+        dataset: Dataset,
+        learner: Learner = PRODUCTION_LEARNER,
+        version: str = MODEL_VERSION,
+        test_size: float = TEST_SIZE,
+        rationale: str | None = None,
     ) -> ModelBundle:
-        """Fit the preprocessing and the model on the train part of ``table``."""
-        matrix = Matrix.prepare(table, dataset)
+        """Fit the preprocessing and the model on the train part of ``table``. ``rationale`` says why this learner."""
+        matrix = Matrix.prepare(table, dataset, test_size)
         model, records = concurrently(table.sparkSession, [partial(matrix.fit, learner), table.count])
         split, is_iterative = matrix.split, isinstance(learner, Logistic)
         iterations = model.summary.totalIterations if is_iterative else model.getNumTrees
         record = {
             "model_name": learner.title,
             "model_version": version,
+            "model_class": f"{type(model).__module__}.{type(model).__name__}",
+            "model_solver": learner.solver,
             "model_settings": asdict(learner),
+            "model_rationale": rationale or f"{learner.title} was chosen because {learner.strengths}.",
             "model_n_iter": iterations,
             "model_converged": not is_iterative or iterations < learner.max_iterations,
             "trained_at": datetime.now(UTC).isoformat(timespec="seconds"),
@@ -82,14 +97,16 @@ class ModelBundle:
             "training_records": split.train_rows,
             "test_records": split.test_rows,
             "random_state": split.seed,
-            "test_size": TEST_SIZE,
+            "test_size": float(test_size),
             "target": LABEL,
             "target_classes": sorted(split.sizes),
             "feature_count": len(dataset.features),
             "numerical_feature_count": len(dataset.numerical),
             "categorical_feature_count": len(dataset.categorical),
             "processed_feature_count": matrix.encoding.width,
+            "risk_score_formula": RISK_SCORE_FORMULA,
             "pd_is_calibrated": False,
+            "calibration_note": CALIBRATION_NOTE,
         }
         return cls(matrix.encoding, model, record)
 
@@ -99,7 +116,7 @@ class ModelBundle:
         missing = [part for part in PARTS if not exists(spark, f"{folder}/{part}")]
         if missing:
             raise ArtifactError(f"missing from {folder}: {', '.join(missing)}")
-        readers = (_read_encoding, _read_model, _read_record)
+        readers = (_read_encoding, _read_model, read_record)
         bundle = cls(*concurrently(spark, [partial(read, spark, folder) for read in readers]))
         bundle._require_compatible()
         if bundle.record.get("fingerprint") != bundle._fingerprint():
@@ -113,7 +130,7 @@ class ModelBundle:
             concurrently(
                 spark,
                 [
-                    partial(write_document, spark, f"{folder}/{PREPROCESSING}", self.encoding.to_document()),
+                    partial(self.encoding.save, folder),
                     partial(self.model.write().overwrite().save, f"{folder}/{MODEL}"),
                 ],
             )
@@ -121,14 +138,10 @@ class ModelBundle:
         except _SPARK_FAILURES as error:
             raise ArtifactError(f"could not save the model to {folder}") from error
 
-    def score(self, rows: DataFrame, name: str = "estimated_pd") -> DataFrame:
+    def score(self, rows: DataFrame, row_id: str, name: str = "estimated_pd") -> DataFrame:
         """Add the probability of default, which is null for a row that lacks a feature. Nothing is learned."""
-        is_complete = self.encoding.is_complete()
-        # Spark ML fails on a null in a vector, so incomplete rows pass through it as zeros.
-        zeros = F.array_repeat(F.lit(0.0), self.encoding.width)
-        features = F.when(is_complete, self.encoding.vector()).otherwise(zeros)
-        scored = predict(self.model, rows.withColumn("features", features), name)
-        return scored.withColumn(name, computed_once(F.when(is_complete, F.col(name)))).drop("features")
+        scored = predict(self.model, self.encoding.encode(rows, row_id), name)
+        return scored.select(*rows.columns, computed_once(F.when(self.encoding.is_complete(), F.col(name))).alias(name))
 
     def _require_compatible(self) -> None:
         if not isinstance(self.model, Model):
@@ -140,7 +153,7 @@ class ModelBundle:
             )
 
     def _fingerprint(self) -> str:
-        return hashlib.sha256(json.dumps([self.model.uid, self.encoding.to_document()]).encode()).hexdigest()
+        return hashlib.sha256(f"{self.model.uid} {self.encoding.fingerprint()}".encode()).hexdigest()
 
 
 def stored_record(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +164,7 @@ def stored_record(spark: SparkSession, folder: str) -> DataFrame:
 
 def _read_encoding(spark: SparkSession, folder: str) -> Encoding:
     try:
-        return Encoding.from_document(read_document(spark, f"{folder}/{PREPROCESSING}"))
+        return Encoding.load(spark, folder)
     except (ValueError, KeyError, TypeError, AttributeError, *_SPARK_FAILURES) as error:
         raise ArtifactError(f"malformed preprocessing in {folder}") from error
 
@@ -167,7 +180,7 @@ def _read_model(spark: SparkSession, folder: str) -> Model:
         raise ArtifactError(f"malformed model in {folder}") from error
 
 
-def _read_record(spark: SparkSession, folder: str) -> dict[str, Any]:
+def read_record(spark: SparkSession, folder: str) -> dict[str, Any]:
     try:
         record = read_document(spark, f"{folder}/{RECORD}")
     except (ValueError, *_SPARK_FAILURES) as error:

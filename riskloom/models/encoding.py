@@ -1,112 +1,243 @@
-"""Standardising numbers and one-hot encoding codes with statistics learned from training rows alone."""
+"""Standardising numbers and one-hot encoding codes with statistics learned from training rows alone.
 
-from __future__ import annotations
+No code is ever dropped or grouped, and stray codes may grow with the table. So the vocabulary is a table, rows are
+encoded as sparse vectors, and a plan has one expression per feature, not per code.
+"""
 
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass
-from typing import Any
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import hashlib
+import json
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import Any, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
-from riskloom.functions.logic import all_of, translate
+from riskloom.functions.logic import all_of
 from riskloom.functions.numbers import is_finite
+from riskloom.functions.vectors import sparse_vector
 from riskloom.operators.features import require_no_leakage
 from riskloom.operators.reshape import as_rows
-from riskloom.runtime import collect_at_most
+from riskloom.operators.running import running_totals
+from riskloom.operators.skew import lookup
+from riskloom.runtime import materialize
+from riskloom.sources.datasets import LABEL
+from riskloom.sources.files import read_document, write_document
+from riskloom.sources.tables import write_table
+
+VECTOR = "feature_vector"
+PREPROCESSING, VOCABULARY = "preprocessing", "vocabulary"
+
+# These choose only how positions are looked up: in the plan, by a broadcast, or beyond both by a salted join.
+MAX_LISTED_CODES = 500
+MAX_BROADCAST_CODES = 500_000
 
-MAX_WIDTH = 5_000
+_CODE_SCHEMA = "feature string, code string, position int, share double"
 
 
 @dataclass(frozen=True)
 class Scale:
+    """Spark's ``StandardScaler`` divides by the sample deviation; this is the population deviation, or 1 for 0."""
+
     mean: float
     deviation: float
 
 
+class Code(NamedTuple):
+    """A code's place in the vector, and its share of the training rows."""
+
+    feature: str
+    code: str
+    position: int
+    share: float
+
+
+def fit_scales(numbers: DataFrame) -> dict[str, Scale]:
+    return dict(Encoding.fit(numbers).scales)
+
+
+def scaled(scales: Mapping[str, Scale]) -> dict[str, Column]:
+    return {name: (F.col(name) - scale.mean) / scale.deviation for name, scale in scales.items()}
+
+
+def stored_values() -> Column:
+    """What an encoded vector holds: every scaled number, then a 1 for each known code."""
+    return F.unwrap_udt(VECTOR)["values"]
+
+
+def with_dense_features(rows: DataFrame) -> DataFrame:
+    """Add the vector as the array ``features``, which costs nothing unless it is read."""
+    return rows.withColumn("features", vector_to_array(F.col(VECTOR)))
+
+
 @dataclass(frozen=True)
 class Encoding:
-    """The scale of each numerical feature, and each categorical feature's codes with their share of the rows.
+    """The scale of each numerical feature, and the number of codes of each categorical one.
 
-    The encoded vector holds the scaled numbers first and then one indicator per code, codes in code point order.
-    Spark's ``StandardScaler`` divides by the sample deviation; this divides by the population deviation.
+    The vector holds the scaled numbers first and then one indicator per code, codes in code point order. ``codes`` is
+    the table of all of them; a short one is also ``listed``, which spares the joins.
     """
 
     scales: Mapping[str, Scale]
-    codes: Mapping[str, Mapping[str, float]]
+    code_counts: Mapping[str, int]
+    listed: Sequence[Code] | None
+    codes: DataFrame = field(compare=False)
 
     @classmethod
-    def fit(cls, features: DataFrame) -> Encoding:
-        """Learn from complete rows in one pass. Text columns are categorical and all others numerical.
+    def fit(cls, features: DataFrame, max_listed: int = MAX_LISTED_CODES) -> Encoding:
+        """Learn from rows whose numbers are all present. Text columns are categorical, and null is no code.
 
         Every model's inputs come through here, so this is where ids, labels and identity signals are refused.
         """
-        require_no_leakage(features.columns)
-        categorical = [name for name, data_type in features.dtypes if data_type == "string"]
-        cells = as_rows(
-            {"feature": name, "code": F.col(name), "number": None}
-            if name in categorical
-            else {"feature": name, "code": None, "number": F.col(name).cast("double")}
-            for name in features.columns
-        )
-        deviation = F.when(F.max("number") > F.min("number"), F.stddev_pop("number")).otherwise(1.0)
-        summary = (
-            features.select(cells)
-            .groupBy("feature", "code")
-            .agg(F.count("*").alias("rows"), F.avg("number").alias("mean"), deviation.alias("deviation"))
-        )
-        found = sorted(collect_at_most(summary, MAX_WIDTH, "encoded features"), key=lambda row: row.code or "")
+        return cls._learn(features, features.columns, max_listed)[0]
+
+    @classmethod
+    def fit_with_classes(cls, rows: DataFrame, features: Sequence[str]) -> tuple[Encoding, dict[int, int]]:
+        """As ``fit``, counting the rows of each class in the same pass."""
+        labelled = rows.select(*features, F.col(LABEL).cast("string"))
+        encoding, summary = cls._learn(labelled, features, MAX_LISTED_CODES)
+        return encoding, {int(row.code): row.rows for row in summary if row.feature == LABEL}
+
+    @classmethod
+    def _learn(cls, rows: DataFrame, features: Sequence[str], max_listed: int) -> tuple[Encoding, list[Row]]:
+        require_no_leakage(features)
+        categorical = [name for name, data_type in rows.dtypes if data_type == "string" and name in features]
+        numerical = [name for name in features if name not in categorical]
+        summary = _summary(rows)
+        found, is_code = summary.limit(max_listed + 1).collect(), F.col("feature").isin(categorical)
+        is_short = len(found) <= max_listed
+        if not is_short:
+            summary = materialize(summary)
+            found = summary.where(~is_code).collect()
         if not found:
             raise InputError("there are no usable training rows")
-        total = sum(row.rows for row in found) / len(features.columns)
-        scales = {row.feature: Scale(row.mean, row.deviation) for row in found}
-        return cls(
-            {name: scales[name] for name in features.columns if name not in categorical},
-            {name: {row.code: row.rows / total for row in found if row.feature == name} for name in categorical},
-        )
+        by_name = {row.feature: row for row in found}
+        scales = {name: Scale(by_name[name].mean, by_name[name].deviation) for name in numerical}
+        total = by_name[""].rows
+
+        if is_short:
+            listed = _listed(found, categorical, len(scales), total)
+            codes, counts = _code_table(rows.sparkSession, listed), Counter(code.feature for code in listed)
+        else:
+            listed, codes = None, _numbered(summary.where(is_code), categorical, len(scales), total)
+            counts = dict(codes.groupBy("feature").count().collect())
+        return cls(scales, {name: counts.get(name, 0) for name in categorical}, listed, codes), found
 
     @classmethod
-    def from_document(cls, document: Mapping[str, Any]) -> Encoding:
+    def load(cls, spark: SparkSession, folder: str) -> Encoding:
+        document = read_document(spark, f"{folder}/{PREPROCESSING}")
         scales = {name: Scale(float(s["mean"]), float(s["deviation"])) for name, s in document["scales"].items()}
-        return cls(scales, {name: dict(codes) for name, codes in document["codes"].items()})
-
-    def to_document(self) -> dict[str, Any]:
-        return asdict(self)
-
-    @property
-    def indicators(self) -> list[tuple[str, str]]:
-        return [(feature, code) for feature, codes in self.codes.items() for code in codes]
-
-    @property
-    def names(self) -> list[str]:
-        return [*self.scales, *(f"{feature}_{code}" for feature, code in self.indicators)]
+        if document["listed"] is None:
+            stored = spark.read.schema(_CODE_SCHEMA).parquet(f"{folder}/{VOCABULARY}")
+            return cls(scales, document["code_counts"], None, stored)
+        listed = [Code(*code) for code in document["listed"]]
+        return cls(scales, document["code_counts"], listed, _code_table(spark, listed))
+
+    def save(self, folder: str) -> None:
+        """Write ``preprocessing``, and beside it a ``vocabulary`` that is too long to be listed there."""
+        write_document(self.codes.sparkSession, f"{folder}/{PREPROCESSING}", self._document())
+        if self.listed is None:
+            write_table(materialize(self.codes), folder, VOCABULARY)
+
+    def fingerprint(self) -> str:
+        """A digest that changes with any scale, code or position."""
+        table = None if self.listed is not None else self.codes.agg(F.bit_xor(F.xxhash64(*Code._fields))).first()[0]
+        return hashlib.sha256(json.dumps([self._document(), table]).encode()).hexdigest()
 
     @property
     def width(self) -> int:
-        return len(self.names)
-
-    @property
-    def training_means(self) -> list[float]:
-        """The mean encoded vector of the rows that this was learned from."""
-        return [*(0.0 for _ in self.scales), *(self.codes[feature][code] for feature, code in self.indicators)]
+        return len(self.scales) + sum(self.code_counts.values())
 
-    def is_complete(self) -> Column:
-        return all_of([*(is_finite(F.col(name)) for name in self.scales), *map(F.isnotnull, self.codes)])
+    def feature_names(self) -> DataFrame:
+        """Each ``position`` with its ``feature``: a numerical name, or a categorical name and a code."""
+        numbers = [Code(name, None, position, 0.0) for position, name in enumerate(self.scales)]
+        named = _code_table(self.codes.sparkSession, [*numbers, *(self.listed or ())])
+        named = named if self.listed is not None else named.union(self.codes)
+        return named.select("position", F.concat_ws("_", "feature", "code").alias("feature"))
 
-    def scaled(self) -> dict[str, Column]:
-        return {name: (F.col(name) - scale.mean) / scale.deviation for name, scale in self.scales.items()}
+    def training_means(self) -> np.ndarray:
+        """The mean vector of the rows that this was learned from; it is as large as a linear model of this width."""
+        means, shares = np.zeros(self.width), self.codes.select("position", "share").toArrow()
+        means[shares["position"].to_numpy()] = shares["share"].to_numpy()
+        return means
 
-    def positions(self, feature: str) -> dict[str, int]:
-        """Where in the vector each of a categorical feature's codes lies."""
-        placed = enumerate(self.indicators, start=len(self.scales))
-        return {code: position for position, (owner, code) in placed if owner == feature}
-
-    def hot_positions(self) -> Column:
-        """The ascending positions of a row's codes; a code unseen in training has none."""
-        return F.array_compact(F.array(*[translate(F.col(name), self.positions(name)) for name in self.codes]))
-
-    def vector(self) -> Column:
-        """A row as an array of doubles; a code unseen in training leaves all its feature's indicators at 0."""
-        indicators = [F.col(feature).eqNullSafe(code).cast("double") for feature, code in self.indicators]
-        return F.array(*self.scaled().values(), *indicators)
+    def is_complete(self) -> Column:
+        return all_of([*(is_finite(F.col(name)) for name in self.scales), *map(F.isnotnull, self.code_counts)])
+
+    def with_positions(self, rows: DataFrame, row_id: str, max_broadcast: int = MAX_BROADCAST_CODES) -> DataFrame:
+        """Add ``code_positions``, one per categorical feature; it is null for a code unseen in training."""
+        placed, positions = rows, []
+        for name, count in self.code_counts.items():
+            if self.listed is not None:
+                own = [code for code in self.listed if code.feature == name]
+                place = F.array_position(F.lit([code.code for code in own]).cast("array<string>"), F.col(name))
+                positions.append(F.nullif(place, F.lit(0)) + (own[0].position - 1 if own else 0))
+                continue
+            # Digests have a fixed width, so the number of codes bounds the broadcast however long they are.
+            own_codes = self.codes.where(F.col("feature") == name)
+            table = own_codes.select(_digest("code"), F.col("position").alias(f"_{name}"))
+            keyed = placed.select("*", _digest(name))
+            if count <= max_broadcast:
+                placed = keyed.join(F.broadcast(table), "_digest", "left").drop("_digest")
+            else:
+                placed = lookup(materialize(keyed), table, ["_digest"], row_id).drop("_digest")
+            positions.append(F.col(f"_{name}"))
+        return placed.select(*rows.columns, F.array(*positions).cast("array<int>").alias("code_positions"))
+
+    def encode(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """Add the sparse ``feature_vector`` and its dense form ``features``. A missing number counts as the mean."""
+        hot = F.array_compact("code_positions")
+        positions = F.concat(F.lit(list(range(len(self.scales)))).cast("array<int>"), hot)
+        numbers = F.array(*[F.coalesce(value, F.lit(0.0)) for value in scaled(self.scales).values()])
+        values = F.concat(numbers.cast("array<double>"), F.array_repeat(F.lit(1.0), F.size(hot)))
+        known_width = {"ml_attr": {"num_attrs": self.width}}
+        vector = sparse_vector(self.width, positions, values).alias(VECTOR, metadata=known_width)
+        return with_dense_features(self.with_positions(rows, row_id).select(*rows.columns, vector))
+
+    def _document(self) -> dict[str, Any]:
+        scales = {name: asdict(scale) for name, scale in self.scales.items()}
+        return {"scales": scales, "code_counts": self.code_counts, "listed": self.listed}
+
+
+def _summary(rows: DataFrame) -> DataFrame:
+    """A row for each code of the text columns, for each other column, and under an empty name for the whole table."""
+    cells = [{"feature": "", "code": F.lit(None).cast("string"), "number": 0.0}]
+    for name, data_type in rows.dtypes:
+        code, number = (F.col(name), None) if data_type == "string" else (None, F.col(name).cast("double"))
+        cells.append({"feature": name, "code": code, "number": number})
+    deviation = F.when(F.max("number") > F.min("number"), F.stddev_pop("number")).otherwise(1.0)
+    return (
+        rows.select(as_rows(cells))
+        .dropna("all", subset=["code", "number"])
+        .groupBy("feature", "code")
+        .agg(F.count("*").alias("rows"), F.avg("number").alias("mean"), deviation.alias("deviation"))
+    )
+
+
+def _listed(counted: Iterable[Row], features: Sequence[str], first: int, total: int) -> list[Code]:
+    ordered = sorted((features.index(row.feature), row.code, row.rows) for row in counted if row.feature in features)
+    return [Code(features[owner], code, at, rows / total) for at, (owner, code, rows) in enumerate(ordered, first)]
+
+
+def _numbered(counted: DataFrame, features: Sequence[str], first: int, total: int) -> DataFrame:
+    ones = counted.withColumns({"everything": F.lit(0), "one": F.lit(1)})
+    order = [F.array_position(F.lit(list(features)).cast("array<string>"), F.col("feature")), "code"]
+    position = (F.col("running_one") + first - 1).cast("int").alias("position")
+    numbered = running_totals(ones, ["everything"], order, ["one"])
+    return materialize(numbered.select("feature", "code", position, (F.col("rows") / total).alias("share")))
+
+
+def _code_table(spark: SparkSession, codes: Iterable[Code]) -> DataFrame:
+    types = pa.schema(zip(Code._fields, (pa.string(), pa.string(), pa.int32(), pa.float64())))
+    return spark.createDataFrame(pa.Table.from_pylist([code._asdict() for code in codes], types))
+
+
+def _digest(column: str) -> Column:
+    return F.unhex(F.sha2(column, 256)).alias("_digest")

@@ -1,6 +1,6 @@
 """The three families of default model, as settings that fit Spark ML estimators.
 
-A learner takes rows with a ``features`` array and the label, together with the size of each class among them.
+A learner takes encoded rows, or rows with a plain ``features`` array, and the size of each class among their labels.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.logic import translate
+from riskloom.models.encoding import VECTOR
 from riskloom.models.split import SEED
 from riskloom.sources.datasets import LABEL
 
@@ -31,12 +32,13 @@ Model = ProbabilisticClassificationModel
 _BALLAST_DISTANCE = 1e8
 _BALLAST_SQUARES = 5.0
 
-_VECTOR = "feature_vector"
-_COLUMNS = {"featuresCol": _VECTOR, "labelCol": LABEL}
+_COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL}
 
 
 class Learner(Protocol):
     title: ClassVar[str]
+    solver: ClassVar[str]
+    strengths: ClassVar[str]
 
     def fit(self, rows: DataFrame, class_sizes: Mapping[int, int]) -> Model: ...
 
@@ -46,6 +48,8 @@ class Logistic:
     """Minimises summed log loss plus ``penalty`` times half the squared coefficients; the intercept is free."""
 
     title: ClassVar[str] = "Logistic Regression"
+    solver: ClassVar[str] = "L-BFGS"
+    strengths: ClassVar[str] = "each decision splits exactly into reasons, and its mean PD is the default rate"
 
     penalty: float = 1.0
     max_iterations: int = 1000
@@ -62,7 +66,7 @@ class Logistic:
             weightCol="weight",
             **_COLUMNS,
         )
-        return estimator.fit(_vectorised(_with_ballast(rows)))
+        return estimator.fit(_with_ballast(_vectorised(rows)))
 
 
 @dataclass(frozen=True)
@@ -70,6 +74,8 @@ class Forest:
     """A random forest in which both classes weigh the same overall."""
 
     title: ClassVar[str] = "Random Forest"
+    solver: ClassVar[str] = "greedy Gini splits on bootstrap samples"
+    strengths: ClassVar[str] = "it catches more defaults at a given cut-off, because both classes weigh the same"
 
     trees: int = 100
     depth: int = 6
@@ -94,6 +100,8 @@ class BoostedTrees:
     """Gradient-boosted trees on log loss; ``sample`` is the share of rows per tree and of features per split."""
 
     title: ClassVar[str] = "Gradient-Boosted Trees"
+    solver: ClassVar[str] = "first-order gradient boosting"
+    strengths: ClassVar[str] = "it finds thresholds and interactions that a linear model cannot"
 
     trees: int = 100
     depth: int = 4
@@ -127,7 +135,7 @@ LOAN_LEARNERS: dict[str, Learner] = {
 
 
 def predict(model: Model, rows: DataFrame, name: str = "estimated_pd") -> DataFrame:
-    """Add the model's unrounded probability of default to rows that have a ``features`` array."""
+    """Add the model's unrounded probability of default to encoded rows."""
     probability = vector_to_array(F.col(model.getProbabilityCol()))[1]
     return model.transform(_vectorised(rows)).select(*rows.columns, probability.alias(name))
 
@@ -145,12 +153,12 @@ def _with_ballast(rows: DataFrame) -> DataFrame:
     and the solver stalls far from the minimum. The ballast adds weight * distance**2 to each sum of squares, enough
     to prevent that, but only weight * distance to the gradient, far too little to move the minimum.
     """
-    width = rows.select(F.array_size("features")).first()[0]
-    ballast = rows.sparkSession.range(1, numPartitions=1).select(
-        F.lit(0), F.array_repeat(F.lit(_BALLAST_DISTANCE), width), F.lit(_BALLAST_SQUARES / _BALLAST_DISTANCE**2)
-    )
-    return rows.select(LABEL, "features", F.lit(1.0).alias("weight")).union(ballast)
+    width = rows.schema[VECTOR].metadata.get("ml_attr", {}).get("num_attrs") or len(rows.first()[VECTOR])
+    far_off = array_to_vector(F.array_repeat(F.lit(_BALLAST_DISTANCE), width))
+    weight = F.lit(_BALLAST_SQUARES / _BALLAST_DISTANCE**2)
+    ballast = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0), far_off, weight)
+    return rows.select(LABEL, VECTOR, F.lit(1.0).alias("weight")).union(ballast)
 
 
 def _vectorised(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_VECTOR, array_to_vector(F.col("features")))
+    return rows if VECTOR in rows.columns else rows.withColumn(VECTOR, array_to_vector(F.col("features")))

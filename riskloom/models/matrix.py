@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
 from riskloom.functions.numbers import is_binary, is_finite
-from riskloom.models.encoding import Encoding
+from riskloom.models.encoding import VECTOR, Encoding, stored_values, with_dense_features
 from riskloom.models.learners import Learner, Model, predict
-from riskloom.models.split import StratifiedSplit, is_usable
+from riskloom.models.split import TEST_SIZE, StratifiedSplit, is_usable
 from riskloom.operators.drift import scaled_moments
 from riskloom.operators.features import leaking_columns
 from riskloom.operators.gates import Gate, evaluate_gates, every_row, exactly
-from riskloom.operators.reshape import literal_table
 from riskloom.runtime import materialize
 from riskloom.sources.datasets import LABEL, Dataset
 
@@ -30,22 +29,20 @@ SMALL_TABLE_PARTITIONS = 8
 
 @dataclass(frozen=True)
 class Matrix:
-    """``rows`` holds the row id, ``split_name``, ``fold_no``, the label and the ``features`` array."""
+    """``rows`` holds the row id, ``split_name``, ``fold_no``, the label and the vector in both its forms."""
 
     rows: DataFrame
     split: StratifiedSplit
     encoding: Encoding
 
     @classmethod
-    def prepare(cls, table: DataFrame, dataset: Dataset) -> Matrix:
-        """Plan the split and learn the encoding. The rows stay a plain projection of ``table``."""
+    def prepare(cls, table: DataFrame, dataset: Dataset, test_size: float = TEST_SIZE) -> Matrix:
+        """Plan the split and learn the encoding. The rows are not stored, and stay where they are."""
         usable = table.where(is_usable(dataset))
-        split = StratifiedSplit.fit(usable, dataset.row_id)
+        split = StratifiedSplit.fit(usable, dataset.row_id, test_size)
         encoding = Encoding.fit(split.assign(usable).where(F.col("split_name") == "train").select(*dataset.features))
-        rows = split.assign(usable).select(
-            dataset.row_id, "split_name", "fold_no", LABEL, encoding.vector().alias("features")
-        )
-        return cls(rows, split, encoding)
+        encoded = encoding.encode(split.assign(usable), dataset.row_id)
+        return cls(encoded.select(dataset.row_id, "split_name", "fold_no", LABEL, VECTOR, "features"), split, encoding)
 
     def laid_out(self) -> Matrix:
         """The same matrix stored in a fixed order, for tree ensembles and for jobs that fit many models.
@@ -53,8 +50,8 @@ class Matrix:
         Ensembles draw their samples by position. So rows are placed by id, in a number of partitions that depends on
         the row count alone: the same table gives the same samples on any cluster, in any file order.
         """
-        placed = self.rows.repartition(self.partitions, self.row_id).sortWithinPartitions(self.row_id)
-        return replace(self, rows=materialize(placed))
+        placed = self.rows.drop("features").repartition(self.partitions, self.row_id).sortWithinPartitions(self.row_id)
+        return replace(self, rows=with_dense_features(materialize(placed)))
 
     @property
     def partitions(self) -> int:
@@ -82,12 +79,11 @@ class Matrix:
         return predict(model, self.rows).select(self.row_id, "split_name", LABEL, "estimated_pd")
 
     def feature_names(self) -> DataFrame:
-        names = [{"position": position, "feature": name} for position, name in enumerate(self.encoding.names)]
-        return literal_table(self.rows.sparkSession, names)
+        return self.encoding.feature_names()
 
     def scaling_check(self) -> DataFrame:
         """Each scaled feature's mean and deviation in the train and the test part."""
-        scaled = {name: F.col("features")[position] for position, name in enumerate(self.encoding.scales)}
+        scaled = {name: stored_values()[position] for position, name in enumerate(self.encoding.scales)}
         return scaled_moments(self.rows, scaled, "split_name")
 
     def gates(self) -> DataFrame:
@@ -95,14 +91,21 @@ class Matrix:
         gates = {
             "train_rows_kept": exactly(F.count_if(F.col("split_name") == "train"), self.split.train_rows),
             "test_rows_kept": exactly(F.count_if(F.col("split_name") == "test"), self.split.test_rows),
-            "equal_width": every_row(F.array_size("features") == self.encoding.width),
-            "all_finite": every_row(F.forall("features", is_finite)),
             "target_binary": every_row(is_binary(F.col(LABEL))),
-            "no_leakage": Gate(len(leaking_columns([*self.encoding.scales, *self.encoding.codes]))),
+            **vector_gates(self.encoding),
         }
         return evaluate_gates(self.rows, gates)
 
 
+def vector_gates(encoding: Encoding) -> dict[str, Gate]:
+    """What must hold of any encoded rows. Fitting refuses leaking features, but a loaded encoding may have them."""
+    return {
+        "equal_width": every_row(F.unwrap_udt(VECTOR)["size"] == encoding.width),
+        "all_finite": every_row(F.forall(stored_values(), is_finite)),
+        "no_leakage": Gate(len(leaking_columns([*encoding.scales, *encoding.code_counts]))),
+    }
+
+
 def require_both_classes(class_sizes: Mapping[int, int]) -> None:
     for label in (0, 1):
         if not class_sizes.get(label):

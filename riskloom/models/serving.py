@@ -21,8 +21,11 @@ DECISIONS = "decisions"
 QUARANTINE = "quarantine"
 
 _REQUEST = "request_id bigint, requested_on date"
+# The fields of the training record that every stored decision carries, so that it can be traced to its model.
+_PROVENANCE = ("model_name", "model_version", "dataset")
 _DECISION_SCHEMA = (
-    f"{_REQUEST}, estimated_pd double, risk_score double, risk_tier string, decision string, model_name string"
+    f"{_REQUEST}, estimated_pd double, risk_score double, risk_tier string, decision string, "
+    "model_name string, model_version string, dataset string"
 )
 _QUARANTINE_SCHEMA = f"{_REQUEST}, payload string, errors array<string>"
 
@@ -32,13 +35,14 @@ def answer_requests(
 ) -> DataFrame:
     """Validate and decide each request in one pass, row by row. An invalid one keeps its payload and errors instead."""
     is_valid = F.array_size("errors") == 0
-    scored = bundle.score(validate(requests.select("request_id", "requested_at", "payload"), codes)).select(
+    checked = validate(requests.select("request_id", "requested_at", "payload"), codes)
+    scored = bundle.score(checked, "request_id").select(
         "request_id",
         utc_date("requested_at").alias("requested_on"),
         "errors",
         F.when(~is_valid, F.col("payload")).alias("payload"),
         F.when(is_valid, F.col("estimated_pd")).alias("estimated_pd"),
-        F.when(is_valid, bundle.record["model_name"]).alias("model_name"),
+        *[F.when(is_valid, bundle.record.get(name)).cast("string").alias(name) for name in _PROVENANCE],
     )
     return decide(scored, policy)
 
@@ -56,7 +60,7 @@ def store_answers(answers: DataFrame, folder: str, batch_id: int = 0) -> None:
     answers = materialize(answers)
     is_valid = F.array_size("errors") == 0
     request = ("request_id", "requested_on")
-    decisions = answers.where(is_valid).select(*request, *DECISION_COLUMNS, "model_name")
+    decisions = answers.where(is_valid).select(*request, *DECISION_COLUMNS, *_PROVENANCE)
     quarantine = answers.where(~is_valid).select(*request, "payload", "errors")
     concurrently(
         answers.sparkSession,
@@ -67,16 +71,14 @@ def store_answers(answers: DataFrame, folder: str, batch_id: int = 0) -> None:
     )
 
 
-def answered_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Everything stored in the decisions and the quarantine, with the batch that stored it."""
-    decisions = read_batches(spark, f"{folder}/{DECISIONS}", _DECISION_SCHEMA)
-    quarantine = read_batches(spark, f"{folder}/{QUARANTINE}", _QUARANTINE_SCHEMA)
-    return decisions.unionByName(quarantine, allowMissingColumns=True)
+def stored_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    return read_batches(spark, f"{folder}/{DECISIONS}", _DECISION_SCHEMA)
 
 
 def stored_answers(spark: SparkSession, folder: str) -> DataFrame:
     """One row per answered request: SCORED with its decision, or INVALID with its number of errors."""
-    return answered_requests(spark, folder).select(
+    quarantine = read_batches(spark, f"{folder}/{QUARANTINE}", _QUARANTINE_SCHEMA)
+    return stored_decisions(spark, folder).unionByName(quarantine, allowMissingColumns=True).select(
         "request_id",
         F.when(F.isnull("errors"), "SCORED").otherwise("INVALID").alias("status"),
         F.coalesce(F.array_size("errors"), F.lit(0)).alias("error_count"),

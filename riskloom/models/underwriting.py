@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import is_binary, is_finite
+from riskloom.functions.numbers import finite_or_null, is_binary
 from riskloom.functions.text import folded
-from riskloom.models.encoding import Encoding
+from riskloom.models.encoding import VECTOR, Encoding
 from riskloom.models.learners import Learner, Logistic, predict
 from riskloom.models.matrix import require_both_classes
 from riskloom.models.split import StratifiedSplit
+from riskloom.operators.distributions import exact_quantiles
 from riskloom.operators.features import require_no_leakage
 from riskloom.sources.datasets import LABEL
 
@@ -21,9 +22,12 @@ UNDERWRITING_LEARNER = Logistic(penalty=100.0)
 
 # Numbers are held between the outer two of these quantiles of the train rows, and gaps get the middle one.
 TAMING_QUANTILES = (0.01, 0.5, 0.99)
-# Of a free-text feature, this many of the most frequent values get an indicator and the rest share one.
-COMMON_VALUES = 20
-OTHER = "other"
+
+
+def split_applications(applications: DataFrame) -> tuple[DataFrame, StratifiedSplit]:
+    """Add ``split_name``: train or test for applications with a known outcome, and ``new`` for the others."""
+    split = StratifiedSplit.fit(applications.where(is_binary(F.col(LABEL))), "application_id")
+    return split.assign(applications).fillna("new", "split_name").drop("fold_no"), split
 
 
 def estimate_default_risk(
@@ -31,37 +35,32 @@ def estimate_default_risk(
 ) -> DataFrame:
     """Replace the ``features`` of every application by ``split_name`` and ``estimated_pd``.
 
-    Applications with a known outcome are split into train and test, the others are ``new``, and everything is learned
-    from the train rows alone. The input is read several times, so it should be materialized.
+    Everything is learned from the train rows alone. The input is read several times, so it should be materialized.
     """
     require_no_leakage(features)
-    split = StratifiedSplit.fit(applications.where(is_binary(F.col(LABEL))), "application_id")
+    assigned, split = split_applications(applications)
     require_both_classes(split.class_sizes())
-    assigned = split.assign(applications).fillna("new", "split_name").drop("fold_no")
 
     is_train = F.col("split_name") == "train"
     inputs = _tamed_inputs(assigned.where(is_train).select(*features))
     tamed = assigned.withColumns(inputs)
     encoding = Encoding.fit(tamed.where(is_train).select(*inputs))
-    encoded = tamed.withColumn("features", encoding.vector()).drop(*inputs)
-    return predict(learner.fit(encoded.where(is_train), split.class_sizes()), encoded).drop("features")
+    encoded = encoding.encode(tamed, "application_id").drop(*inputs, "features")
+    return predict(learner.fit(encoded.where(is_train), split.class_sizes()), encoded).drop(VECTOR)
 
 
 def _tamed_inputs(train: DataFrame) -> dict[str, Column]:
-    """Complete, bounded stand-ins for the features. That a number was missing becomes a feature of its own."""
+    """Complete, bounded stand-ins for the features.
+
+    That a number was missing becomes a feature of its own. Every text keeps its own indicator, however rare it is;
+    only case and padding are ignored, and a missing text counts as an empty one.
+    """
     texts = [name for name, data_type in train.dtypes if data_type == "string"]
-    numbers = {
-        name: F.when(is_finite(F.col(name)), F.col(name).cast("double")) for name in train.columns if name not in texts
-    }
-    sketches = [F.percentile_approx(value, TAMING_QUANTILES).alias(name) for name, value in numbers.items()]
-    quantiles = train.agg(*sketches).first()
-    inputs = {}
-    for name, value in numbers.items():
-        low, middle, high = quantiles[name] or (0.0, 0.0, 0.0)
+    numbers = [name for name in train.columns if name not in texts]
+    quantiles = exact_quantiles(train, numbers, TAMING_QUANTILES)
+    inputs = {name: F.coalesce(folded(name), F.lit("")) for name in texts}
+    for name in numbers:
+        value, (low, middle, high) = finite_or_null(F.col(name)), quantiles.get(name, (0.0, 0.0, 0.0))
         inputs[name] = F.least(F.greatest(F.coalesce(value, F.lit(middle)), F.lit(low)), F.lit(high))
         inputs[f"{name}_is_missing"] = value.isNull().cast("double")
-    for name in texts:
-        counts = train.groupBy(folded(name).alias("value")).count().dropna()
-        common = [row.value for row in counts.orderBy(F.desc("count"), "value").limit(COMMON_VALUES).collect()]
-        inputs[name] = F.when(folded(name).isin(common), folded(name)).otherwise(OTHER)
     return inputs

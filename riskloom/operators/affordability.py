@@ -14,10 +14,10 @@ from riskloom.functions.finance import (
     loan_to_income,
     monthly_payment,
 )
-from riskloom.functions.logic import translate
+from riskloom.functions.logic import first_match, translate
 from riskloom.functions.numbers import exact_sum, is_non_negative, is_positive, rounded_ratio
 from riskloom.operators.asof import as_of_join
-from riskloom.operators.skew import lookup
+from riskloom.operators.skew import HotKeys, find_hot_keys, lookup
 
 # All that the financial checks may know of a form: no name, tax id, phone or account number.
 FINANCIAL_FIELDS = (
@@ -42,16 +42,20 @@ INCOME_FINDINGS = {
 }
 
 
-def with_bureau_report(forms: DataFrame, reports: DataFrame) -> DataFrame:
+def hot_applicants(applications: DataFrame, reports: DataFrame) -> HotKeys:
+    return find_hot_keys(applications.select("applicant_id").union(reports.select("applicant_id")), "applicant_id")
+
+
+def with_bureau_report(forms: DataFrame, reports: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Attach the applicant's credit report as it was known on submission, and band its score."""
     band = F.when(F.col("report_id").isNull(), "No Report").otherwise(bureau_score_band(F.col("credit_score")))
-    attached = as_of_join(forms, reports, "applicant_id", "submitted_at", "pulled_at", tiebreak="report_id")
+    attached = as_of_join(forms, reports, "applicant_id", "submitted_at", "pulled_at", tiebreak="report_id", hot=hot)
     return attached.withColumn("score_band", band)
 
 
-def with_bank_summary(forms: DataFrame, summaries: DataFrame) -> DataFrame:
+def with_bank_summary(forms: DataFrame, summaries: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Attach the statement summary of the account named on the form, which many forms may share or leave out."""
-    return lookup(forms, summaries, ["account_id"], "application_id")
+    return lookup(forms, summaries, ["account_id"], "application_id", hot)
 
 
 def with_income_verification(forms: DataFrame, rules: LendingRules = STANDARD_RULES) -> DataFrame:
@@ -120,6 +124,14 @@ def with_debt_analysis(forms: DataFrame, rules: LendingRules = STANDARD_RULES) -
     )
 
 
+def debt_fault() -> Column:
+    """Which input made a debt analysis invalid; null if it is valid."""
+    amounts = ("monthly_income_declared", "loan_amount_requested", "loan_tenure_months")
+    faults = [(~is_positive(F.col(name)), f"{name} is not a positive number") for name in amounts]
+    fault = first_match(faults, otherwise="existing_emi_monthly is not a number of 0 or more")
+    return F.when(F.col("assessment") == "INVALID", fault)
+
+
 def with_foir(forms: DataFrame, rules: LendingRules = STANDARD_RULES) -> DataFrame:
     """The fixed obligations to income ratio: all loan payments plus rent and fixed costs; needs the debt analysis."""
     expenses = F.col("monthly_expenses")

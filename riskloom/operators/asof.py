@@ -6,19 +6,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.running import fill_forward
-from riskloom.operators.skew import find_hot_keys
+from riskloom.operators.skew import HotKeys, find_hot_keys
 
 _ORDER = ["_time", "_is_event", "_tiebreak"]
 
 
 def as_of_join(
-    events: DataFrame, facts: DataFrame, key: str, event_time: str, fact_time: str, tiebreak: str
+    events: DataFrame,
+    facts: DataFrame,
+    key: str,
+    event_time: str,
+    fact_time: str,
+    tiebreak: str,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Give each event the columns of its key's latest fact at or before it, or nulls if there is none.
 
     Facts of the same time are ranked by ``tiebreak``, the greatest winning. Both sides are merged into one timeline
     per key and the last fact is carried forward, so no event is ever paired with more than one fact. The timelines
-    of hot keys are cut across many tasks.
+    of hot keys are cut across many tasks; pass ``hot`` where they can be counted without computing both sides.
     """
     details = [name for name in facts.columns if name != key]
     # Each detail travels in a struct of its own: a fact's nulls then count as values, and unused details are pruned.
@@ -32,10 +38,11 @@ def as_of_join(
     asked = events.withColumns({"_time": F.col(event_time), "_is_event": F.lit(True)})
     timeline = asked.unionByName(known, allowMissingColumns=True)
 
-    hot = find_hot_keys(timeline, key)
+    if hot is None:
+        hot = find_hot_keys(timeline, key)
     so_far = Window.partitionBy(key).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ordinary = timeline.where(~hot.contain(key)) if hot else timeline
+    ordinary, crowded = hot.split(timeline, key) if hot else (timeline, None)
     filled = ordinary.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in details})
     if hot:
-        filled = filled.unionByName(fill_forward(timeline.where(hot.contain(key)), [key], _ORDER, details))
+        filled = filled.unionByName(fill_forward(crowded, [key], _ORDER, details))
     return filled.where("_is_event").select(*events.columns, *[F.col(name)[name].alias(name) for name in details])

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import pairwise
+from itertools import combinations_with_replacement, pairwise
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.logic import translate
 from riskloom.functions.numbers import clipped, is_binary, is_finite, percent, rounded_ratio
-from riskloom.operators.reshape import as_rows, literal_table, with_rank
+from riskloom.operators.reshape import as_rows, literal_table, with_all_keys, with_rank
+from riskloom.operators.running import running_totals
 from riskloom.runtime import materialize
 from riskloom.sources.datasets import LABEL
 
@@ -24,6 +27,8 @@ BAND_EDGES = {
 HIGH_DEFAULT_PCT = 30
 RARE_DEFAULT_PCT = 15
 REDUNDANT_CORRELATION = 0.80
+# A correlation matrix with an eigenvalue below this is singular up to the noise of summing.
+SINGULAR_BELOW = 1e-12
 
 
 def class_balance(rows: DataFrame) -> DataFrame:
@@ -161,3 +166,75 @@ def rank_by_label_correlation(pairs: DataFrame) -> DataFrame:
         "correlation_rank",
         [F.desc("target_correlation"), "column_name"],
     )
+
+
+def redundancy_review(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature of complete rows: its correlations, the features too much like it, and its variance inflation.
+
+    The inflation factors are the diagonal of the inverse correlation matrix, and null if that has no inverse.
+    """
+    matrix, row_count = np.full((len(features), len(features)), np.nan), 0
+    for pair in correlations(rows, list(combinations_with_replacement(features, 2))).collect():
+        a, b, row_count = features.index(pair.column_a), features.index(pair.column_b), pair.pair_count
+        if pair.correlation is not None:
+            matrix[a, b] = matrix[b, a] = 1.0 if a == b else pair.correlation
+    is_regular = not np.isnan(matrix).any() and np.linalg.eigvalsh(matrix)[0] > SINGULAR_BELOW
+    inflation = np.linalg.inv(matrix).diagonal().clip(1) if is_regular else np.full(len(features), np.nan)
+    table = [
+        {"feature": name, "correlations": line.tolist(), "variance_inflation": factor}
+        for name, line, factor in zip(features, matrix, inflation.tolist())
+    ]
+
+    def is_redundant(other: Column, at: Column) -> Column:
+        return (other != F.col("feature")) & (F.abs(F.col("correlations")[at]) > REDUNDANT_CORRELATION)
+
+    defined = F.transform("correlations", lambda value: F.nanvl(value, F.lit(None)))
+    return literal_table(rows.sparkSession, table).withColumn("correlations", defined).select(
+        "feature",
+        F.lit(row_count).cast("long").alias("row_count"),
+        "correlations",
+        F.filter(F.lit(list(features)), is_redundant).alias("redundant_with"),
+        F.nanvl("variance_inflation", F.lit(None)).alias("variance_inflation"),
+    )
+
+
+def separating_cutoffs(rows: DataFrame, rule_cutoffs: Mapping[str, float]) -> DataFrame:
+    """Per measure, the value that best separates defaults from other labelled rows, against a rule's own cut-off.
+
+    Separation is the share of defaults above a value less that of non-defaults. Every value that occurs is tried, and
+    they are compared as whole numbers over their common denominator, ties going to the smallest.
+    """
+    counted = (
+        rows.where(is_binary(F.col(LABEL)))
+        .unpivot([LABEL], list(rule_cutoffs), "measure", "value")
+        .dropna(subset="value")
+        .groupBy("measure", "value")
+        .agg(F.count_if(F.col(LABEL) == 1).alias("bad"), F.count_if(F.col(LABEL) == 0).alias("good"))
+    )
+    good_below, bad_below = (F.col(name).cast("decimal(18)") for name in ("running_good", "running_bad"))
+    gap = good_below * F.col("total_bad") - bad_below * F.col("total_good")
+    cut = F.struct("value", "gap", "running_bad", "running_good")
+    passes_rule = F.col("value") <= translate(F.col("measure"), rule_cutoffs)
+    found = (
+        running_totals(counted, ["measure"], ["value"], ["bad", "good"])
+        .withColumn("gap", gap)
+        .groupBy("measure")
+        .agg(
+            F.sum(F.col("bad") + F.col("good")).alias("application_count"),
+            F.sum("bad").alias("defaults"),
+            F.max_by(cut, F.struct("gap", -F.col("value"))).alias("best"),
+            F.max_by("gap", F.when(passes_rule, F.col("value"))).alias("rule_gap"),
+        )
+    )
+    total, defaults = F.col("application_count"), F.col("defaults")
+    pairs, below = defaults.cast("double") * (total - defaults), F.col("best.running_bad") + F.col("best.running_good")
+    figures = {
+        "best_cutoff": F.col("best.value"),
+        "best_separation": F.try_divide("best.gap", pairs),
+        "default_rate_below": F.try_divide("best.running_bad", below),
+        "default_rate_above": F.try_divide(defaults - F.col("best.running_bad"), total - below),
+        "rule_separation": F.try_divide(F.coalesce("rule_gap", F.lit(0)), pairs),
+    }
+    defined = [F.when(pairs > 0, value).alias(name) for name, value in figures.items()]
+    report = found.select("measure", total, defaults, *defined)
+    return with_all_keys(report, "measure", list(rule_cutoffs), zero=["application_count", "defaults"])

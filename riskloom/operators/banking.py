@@ -19,16 +19,17 @@ from riskloom.operators.records import without_copies
 from riskloom.operators.skew import find_hot_keys
 
 MONEY = "decimal(18,2)"
+MAX_BROADCAST_ACCOUNTS = 2_000_000
 
 # The words by which a narration marks a salary credit or a loan repayment.
 SALARY_WORDS = ("SALARY",)
 REPAYMENT_WORDS = ("EMI", "LOAN", "ECS")
 
 
-def ledger_lines(transactions: DataFrame) -> DataFrame:
+def ledger_lines(transactions: DataFrame, *more: Column) -> DataFrame:
     """The little of each transaction that monthly totals need; works on streams too."""
     month = utc_month("posted_at").alias("month_start")
-    return transactions.select("txn_id", "account_id", month, "txn_type", _cents())
+    return transactions.select("txn_id", "account_id", month, "txn_type", _cents(), *more)
 
 
 def monthly_totals(lines: DataFrame) -> DataFrame:
@@ -42,8 +43,25 @@ def monthly_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def monthly_statements(transactions: DataFrame) -> DataFrame:
-    """One row per account and month from its first to its last; an empty month carries the balance forward."""
+def monthly_statements(
+    transactions: DataFrame, named_on: DataFrame | None = None, max_broadcast: int = MAX_BROADCAST_ACCOUNTS
+) -> DataFrame:
+    """One row per account and month from its first to its last; an empty month carries the balance forward.
+
+    ``named_on`` limits this to the accounts in its ``account_id``. A short list is applied at the scan. A long one is
+    joined to the monthly totals, where even a pooled account has only a few rows.
+    """
+    if named_on is not None and named_on.count() <= max_broadcast:
+        accounts = F.broadcast(named_on.select("account_id"))
+        return monthly_statements(transactions.join(accounts, "account_id", "left_semi"))
+    totals = monthly_totals(ledger_lines(transactions).distinct())
+    if named_on is not None:
+        totals = totals.join(named_on.select("account_id").distinct(), "account_id")
+    return statements_from_totals(totals)
+
+
+def statements_from_totals(totals: DataFrame) -> DataFrame:
+    """Add closing balances to ``monthly_totals``, and rows for the empty months between an account's first and last."""
     by_month = Window.partitionBy("account_id").orderBy("month_start")
     movement = F.col("brought_forward") + F.col("credits") - F.col("debits")
     last_quiet_month = F.coalesce(F.add_months(F.lead("month_start").over(by_month), -1), "month_start")
@@ -52,8 +70,7 @@ def monthly_statements(transactions: DataFrame) -> DataFrame:
         return F.when(F.col("months_on") == 0, F.col(name)).otherwise(0).cast(data_type).alias(name)
 
     return (
-        monthly_totals(ledger_lines(transactions).distinct())
-        .withColumns(
+        totals.withColumns(
             {
                 "closing_balance": F.sum(movement).over(by_month).try_cast(MONEY),
                 "months_covered": months_spanned(F.col("month_start"), last_quiet_month),
@@ -190,11 +207,14 @@ def _cents() -> Column:
     return (F.col("amount") * 100).cast("long").alias("cents")
 
 
-def _total(condition: Column) -> Column:
-    cents = F.try_sum(F.coalesce(F.when(condition, F.col("cents")), F.lit(0)))
+def as_money(cents: Column) -> Column:
     return (cents * F.lit(Decimal("0.01"))).try_cast(MONEY)
 
 
+def _total(condition: Column) -> Column:
+    return as_money(F.try_sum(F.coalesce(F.when(condition, F.col("cents")), F.lit(0))))
+
+
 def _per_month(total: Column, months: Column) -> Column:
     # The narrow types leave the quotient enough decimals for its rounding to be exact.
     return F.round(F.try_divide(total.try_cast("decimal(24,2)"), months.cast("int")), 2).try_cast(MONEY)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import exact_sum, is_finite, rounded_ratio, rounded_result
-from riskloom.operators.quantiles import QUARTILES, lower_fence, quartile_columns, ranked_values, upper_fence
+from riskloom.operators.quantiles import QUARTILES, lower_fence, quantile, quartile_columns, ranked_values, upper_fence
 from riskloom.sources.datasets import LABEL
 
 FENCE_TOLERANCE = 1e-9
@@ -40,6 +40,14 @@ def frequencies(values: DataFrame) -> DataFrame:
     return values.groupBy(*[name for name in values.columns if name != "weight"]).agg(F.sum("weight").alias("weight"))
 
 
+def exact_quantiles(rows: DataFrame, features: Sequence[str], shares: Sequence[float]) -> dict[str, list[float]]:
+    """The interpolated quantiles of the finite values of each feature that has any."""
+    if not features:
+        return {}
+    ranked = ranked_values(numeric_values(rows, features), ["feature"])
+    return dict(ranked.groupBy("feature").agg(F.array(*map(quantile, shares))).collect())
+
+
 def centre(values: DataFrame, cohorts: Mapping[str, Column] | None = None) -> DataFrame:
     """Count, mean, extremes and exact quartiles per feature, and per named cohort of rows if given."""
     ranked, keys = _ranked(values, cohorts)

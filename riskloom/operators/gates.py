@@ -8,8 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.errors import CheckFailed
+from riskloom.errors import CheckFailed, InvalidValue
 from riskloom.operators.reshape import as_rows
+from riskloom.runtime import materialize
 
 
 class Gate(NamedTuple):
@@ -50,3 +51,12 @@ def require_passed(results: DataFrame) -> None:
     failed = results.where(~F.col("passed")).collect()
     if failed:
         raise CheckFailed("failed checks: " + ", ".join(f"{row.gate} (observed {row.observed})" for row in failed))
+
+
+def refuse_faults(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows without their ``fault`` column, if it is null in all. Otherwise raise, naming only keys and a fault."""
+    stored = materialize(rows)
+    bad = stored.dropna(subset="fault").select(*keys, "fault").orderBy(*keys).first()
+    if bad:
+        raise InvalidValue(", ".join(f"{key} {bad[key]}" for key in keys) + f": {bad.fault}")
+    return stored.drop("fault")

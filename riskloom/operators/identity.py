@@ -14,7 +14,7 @@ from riskloom.functions.text import folded, is_given, trimmed
 from riskloom.operators.otp import resolve_attempts
 from riskloom.operators.records import latest
 from riskloom.operators.reshape import as_rows
-from riskloom.operators.skew import lookup
+from riskloom.operators.skew import HotKeys, find_hot_keys, lookup
 
 # Where else the applicant's name and birth date are on record.
 NAME_SOURCES = {"PAN": "registered_name", "KYC": "name_from_kyc", "BANK": "bank_account_name"}
@@ -31,12 +31,17 @@ ROUTE_OF_IDENTITY = {"PASS": "SCORING", "MANUAL_REVIEW": "REVIEW", "FAIL": "HALT
 MAX_REVIEWABLE_ISSUES = 2
 
 
-def with_pan_verification(forms: DataFrame, registry: DataFrame) -> DataFrame:
+def hot_tax_ids(applications: DataFrame) -> HotKeys:
+    """Counted on the forms as delivered, which needs one column and no choice of revisions."""
+    return find_hot_keys(applications, _valid_pan())
+
+
+def with_pan_verification(forms: DataFrame, registry: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Check the tax id's format, then the name and birth date that the registry holds for it."""
     entries = registry.select(
         F.col("pan_number").alias("valid_pan"), "registered_name", "registered_dob", F.lit(True).alias("is_registered")
     )
-    keyed = forms.withColumn("valid_pan", F.when(is_valid_pan("pan_number"), trimmed("pan_number")))
+    keyed = forms.withColumn("valid_pan", _valid_pan())
 
     def agrees(declared: Column, registered: Column) -> Column:
         return F.when(F.col("is_registered"), F.coalesce(declared == registered, F.lit(False)))
@@ -49,7 +54,7 @@ def with_pan_verification(forms: DataFrame, registry: DataFrame) -> DataFrame:
         .when(~F.col("pan_dob_match"), "dob_mismatch")
     )
     return (
-        lookup(keyed, entries, ["valid_pan"], "application_id")
+        lookup(keyed, entries, ["valid_pan"], "application_id", hot)
         .withColumns(
             {
                 "pan_format_valid": F.col("valid_pan").isNotNull(),
@@ -172,6 +177,10 @@ def with_identity_verdict(forms: DataFrame) -> DataFrame:
     )
 
 
+def _valid_pan() -> Column:
+    return F.when(is_valid_pan("pan_number"), trimmed("pan_number"))
+
+
 def _is_verified(status: str) -> Column:
     """Three-valued: null means that the check has not been made yet."""
     return F.when(F.col(status) != "PENDING", F.col(status) == "VERIFIED")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.text import trimmed
 from riskloom.operators.records import without_copies
 from riskloom.operators.skew import HotKeys, find_hot_keys, lookup
+from riskloom.runtime import materialize
 
 MAX_ATTEMPTS = 3
 
@@ -21,9 +22,9 @@ def resolve_attempts(
 ) -> DataFrame:
     """Give each attempt its ``status`` and the ``attempts_remaining`` after it, in order of ``clock``, then id.
 
-    Only a wrong code typed before expiry uses up an attempt, and a success does not close the session. So a session's
-    whole history comes down to its first few failures: those are found once, and every attempt is then judged on its
-    own by counting how many of them precede it. A session under attack never has to be replayed in one task.
+    Only a wrong code typed before expiry uses up an attempt, and a success does not close the session. So an attempt
+    is judged by the number of failures before it. A session under attack is never replayed in one task: its first few
+    failures are found once, and each of its attempts is compared with those.
 
     ``sessions`` may carry ``attempts_used``, the failures from before these attempts.
     """
@@ -63,16 +64,26 @@ def resolve_attempts(
 
 
 def _with_earlier_failures(typed: DataFrame, clock: str, max_attempts: int, hot: HotKeys) -> DataFrame:
+    ordinary, attacked = hot.split(materialize(typed), "session_id") if hot else (typed, None)
+    before = Window.partitionBy("session_id").orderBy(clock, "attempt_id").rowsBetween(Window.unboundedPreceding, -1)
+    counted = ordinary.withColumn("earlier_failures", F.count_if(_is_failure()).over(before).cast("int"))
+    return counted.unionByName(_against_first_failures(attacked, clock, max_attempts, hot)) if hot else counted
+
+
+def _is_failure() -> Column:
+    return ~F.col("is_expired") & ~F.col("is_correct")
+
+
+def _against_first_failures(typed: DataFrame, clock: str, max_attempts: int, hot: HotKeys) -> DataFrame:
     turn = F.struct(clock, "attempt_id")
     # Spark applies a row-number limit before the shuffle too, so each task sends on only a few rows per session.
     first_failures = (
-        typed.where(~F.col("is_expired") & ~F.col("is_correct"))
+        typed.where(_is_failure())
         .withColumn("failure_no", F.row_number().over(Window.partitionBy("session_id").orderBy(clock, "attempt_id")))
         .where(F.col("failure_no") <= max_attempts)
         .groupBy("session_id")
         .agg(F.collect_list(turn).alias("first_failures"))
     )
     earlier = F.array_size(F.filter("first_failures", lambda failure: failure < turn))
-    return lookup(typed, first_failures, ["session_id"], "attempt_id", hot).withColumn(
-        "earlier_failures", F.coalesce(earlier, F.lit(0))
-    )
+    compared = lookup(typed, first_failures, ["session_id"], "attempt_id", hot)
+    return compared.select(*typed.columns, F.coalesce(earlier, F.lit(0)).alias("earlier_failures"))

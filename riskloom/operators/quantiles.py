@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.running import running_totals
 from riskloom.operators.skew import HotKeys
+from riskloom.runtime import materialize
 
 QUARTILES = {"q25": 0.25, "median_value": 0.5, "q75": 0.75}
 FENCE_WIDTH = 1.5
@@ -44,18 +45,17 @@ def with_quartiles(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFr
     """Give every row its group's ``value_count`` and the quartiles of the group's ``value``.
 
     Ordinary groups are ranked where they land, in a single shuffle. Hot groups are ranked across many tasks and get
-    their quartiles by a broadcast, whose size is bounded by the number of hot keys.
+    their quartiles by a broadcast, whose size is bounded by the number of hot keys. ``rows`` is computed once.
     """
     in_order = Window.partitionBy(*keys).orderBy("value")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    described = (
-        (rows.where(~hot.contain(*keys)) if hot else rows)
-        .withColumns({"running_weight": F.row_number().over(in_order), "total_weight": F.count("*").over(whole)})
-        .select(*rows.columns, F.col("total_weight").alias("value_count"), *quartile_columns(whole))
-    )
+    ordinary, crowded = hot.split(materialize(rows), *keys) if hot else (rows, None)
+    ranks = {"running_weight": F.row_number().over(in_order), "total_weight": F.count("*").over(whole)}
+    ranked = ordinary.withColumns(ranks)
+    described = ranked.select(*rows.columns, F.col("total_weight").alias("value_count"), *quartile_columns(whole))
     if not hot:
         return described
-    crowded, group = rows.where(hot.contain(*keys)), F.struct(*keys).alias("_group")
+    crowded, group = materialize(crowded), F.struct(*keys).alias("_group")
     summary = (
         ranked_values(crowded.withColumn("weight", F.lit(1)), keys)
         .groupBy(group)

@@ -2,51 +2,63 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.reshape import literal_table
+from riskloom.runtime import materialize
+
 HOT_KEY_ROWS_SETTING = "spark.riskloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
-MAX_HOT_KEYS = 1_000
-MAX_SALTS = 2_048
 
-_SALT = "_salt"
+# The table of hot keys is broadcast. A key below this share of the hot rows is less than any cluster's average task,
+# so it is left unsplit, and the table cannot have more rows than one over the share.
+SMALLEST_HOT_SHARE = 1 / 4_000_000
+
+_FETCHED_KEYS = 1_000
+_SALT, _SPREAD, _HASH = "_salt", "_spread", "_key_hash"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The most frequent keys of a table, and the number of tasks that the largest should be spread over.
+    """A table of the frequent keys, each with the number of tasks to spread it over; None if no key is frequent.
 
     Keys are held as hashes, which keeps personal identifiers out of query plans and logs. Whether a key counts as
     hot only ever changes where its rows are processed, never the result.
     """
 
-    hashes: tuple[int, ...] = ()
-    spread: int = 1
+    spreads: DataFrame | None = None
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return self.spreads is not None
 
-    def contain(self, *keys: Column | str) -> Column:
-        return F.xxhash64(*keys).isin(*self.hashes)
+    def with_spread(self, rows: DataFrame, *keys: Column | str) -> DataFrame:
+        hashed = rows.withColumn(_HASH, F.xxhash64(*keys))
+        return hashed.join(F.broadcast(self.spreads), _HASH, "left").drop(_HASH).fillna({_SPREAD: 1})
 
+    def split(self, rows: DataFrame, *keys: Column | str) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot keys."""
+        marked = self.with_spread(rows, *keys)
+        return marked.where(F.col(_SPREAD) == 1).drop(_SPREAD), marked.where(F.col(_SPREAD) > 1).drop(_SPREAD)
 
-def find_hot_keys(rows: DataFrame, *keys: Column | str) -> HotKeys:
-    """Count rows per key in one narrow pass. Null is a key like any other.
 
-    A key that is not returned has at most ``spark.riskloom.hotKeyRows`` rows or at most a thousandth of the table.
-    """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key")).agg(F.count("*").alias("row_count"))
-    largest = counts.where(F.col("row_count") > limit).orderBy(F.desc("row_count")).limit(MAX_HOT_KEYS).collect()
-    if not largest:
+def find_hot_keys(rows: DataFrame, *keys: Column | str) -> HotKeys:
+    """The keys with more than ``spark.riskloom.hotKeyRows`` rows, from a narrow count. Null is a key like any other."""
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    frequent = rows.groupBy(F.xxhash64(*keys).alias(_HASH)).count().where(F.col("count") > limit)
+    few = frequent.orderBy(_HASH).limit(_FETCHED_KEYS + 1).collect()
+    if not few:
         return HotKeys()
-    spread = max(math.ceil(largest[0].row_count / limit), rows.sparkSession.sparkContext.defaultParallelism)
-    return HotKeys(tuple(row.key for row in largest), min(spread, MAX_SALTS))
+    if len(few) <= _FETCHED_KEYS:
+        frequent = literal_table(spark, [row.asDict() for row in few])
+    else:
+        frequent = materialize(frequent)
+        frequent = frequent.where(F.col("count") > SMALLEST_HOT_SHARE * frequent.agg(F.sum("count")).first()[0])
+    return HotKeys(frequent.select(_HASH, F.ceil(F.col("count") / limit).cast("int").alias(_SPREAD)))
 
 
 def lookup(
@@ -62,7 +74,7 @@ def lookup(
     if not hot:
         return rows.join(table, list(keys), "left")
     hashed_alike = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-    salts = F.when(hot.contain(*hashed_alike), hot.spread).otherwise(1)
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(row_id), salts).cast("int"))
-    replicated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(replicated, [*keys, _SALT], "left").drop(_SALT)
+    salt, salts = F.pmod(F.xxhash64(row_id), _SPREAD).cast("int"), F.sequence(F.lit(0), F.col(_SPREAD) - 1)
+    salted = hot.with_spread(rows, *keys).withColumn(_SALT, salt)
+    replicated = hot.with_spread(table, *hashed_alike).withColumn(_SALT, F.explode(salts))
+    return salted.join(replicated, [*keys, _SALT], "left").drop(_SALT, _SPREAD)

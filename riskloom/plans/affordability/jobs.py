@@ -1,43 +1,27 @@
-"""Affordability jobs. Each gives one row per application; invalid amounts are reported and never stop a job."""
+"""Affordability jobs. Each gives one row per application; invalid amounts stop a job only if it is ``strict``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.functions.finance import STANDARD_RULES, LendingRules
-from riskloom.operators.affordability import (
-    FINANCIAL_FIELDS,
-    with_bank_summary,
-    with_bureau_report,
-    with_debt_analysis,
-    with_foir,
-    with_income_verification,
-    with_obligations,
-)
-from riskloom.plans.inputs import read_account_summaries, read_forms
+from riskloom.operators.affordability import with_foir, with_obligations
+from riskloom.plans.affordability.findings import debt_findings, forms_with_debt, forms_with_reports, income_findings
+from riskloom.plans.inputs import read_account_summaries
 from riskloom.sources.tables import read_table
 
 
-def income_verification(spark: SparkSession, data_dir: str, rules: LendingRules = STANDARD_RULES) -> DataFrame:
+def income_verification(
+    spark: SparkSession, data_dir: str, rules: LendingRules = STANDARD_RULES, strict: bool = False
+) -> DataFrame:
     """Hold each declared income against the average credits of the applicant's bank account."""
-    return (
-        read_forms(spark, data_dir)
-        .transform(with_bank_summary, read_account_summaries(spark, data_dir))
-        .transform(with_income_verification, rules)
-        .select(
-            "application_id",
-            "detected_income",
-            "difference_pct",
-            "income_status",
-            F.col("income_remarks").alias("remarks"),
-        )
-    )
+    applications = read_table(spark, data_dir, "applications")
+    return income_findings(applications, read_account_summaries(spark, data_dir), rules, strict)
 
 
 def bureau_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each application the credit report that was known when it was submitted, and band the score."""
-    return _forms_with_reports(spark, data_dir).select(
+    return forms_with_reports(*_tables(spark, data_dir)).select(
         "application_id",
         "report_id",
         "credit_score",
@@ -54,36 +38,24 @@ def bureau_attach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def existing_obligations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the loan payments on each applicant's credit report, and show how much the form left out."""
-    return with_obligations(_forms_with_reports(spark, data_dir)).select(
+    return with_obligations(forms_with_reports(*_tables(spark, data_dir))).select(
         "application_id", "bureau_loan_count", "bureau_emi", "skipped_entries", "undeclared_emi"
     )
 
 
-def debt_analysis(spark: SparkSession, data_dir: str, rules: LendingRules = STANDARD_RULES) -> DataFrame:
+def debt_analysis(
+    spark: SparkSession, data_dir: str, rules: LendingRules = STANDARD_RULES, strict: bool = False
+) -> DataFrame:
     """Weigh each applicant's debt against their income, before and after the requested loan."""
-    return _forms_with_debt(spark, data_dir, rules).select(
-        "application_id",
-        "total_existing_emi",
-        "debt_to_income_ratio",
-        "loan_to_income_ratio",
-        "new_emi",
-        "projected_total_emi",
-        "projected_dti",
-        "assessment",
-    )
+    return debt_findings(*_tables(spark, data_dir), rules, strict)
 
 
 def foir_check(spark: SparkSession, data_dir: str, rules: LendingRules = STANDARD_RULES) -> DataFrame:
     """Hold all fixed obligations, the new loan and rent included, against income and the lending ceiling."""
-    return with_foir(_forms_with_debt(spark, data_dir, rules), rules).select(
+    return with_foir(forms_with_debt(*_tables(spark, data_dir), rules), rules).select(
         "application_id", "fixed_obligations", "foir", "foir_status"
     )
 
 
-def _forms_with_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    forms = read_forms(spark, data_dir).select(*FINANCIAL_FIELDS)
-    return with_bureau_report(forms, read_table(spark, data_dir, "bureau_reports"))
-
-
-def _forms_with_debt(spark: SparkSession, data_dir: str, rules: LendingRules) -> DataFrame:
-    return with_debt_analysis(with_obligations(_forms_with_reports(spark, data_dir)), rules)
+def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "applications"), read_table(spark, data_dir, "bureau_reports")

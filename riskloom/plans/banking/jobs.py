@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import banking
-from riskloom.plans.inputs import read_account_summaries
+from riskloom.operators.hindsight import audit_bank_features
+from riskloom.plans.inputs import read_account_summaries, read_forms
 from riskloom.sources.tables import read_table
 
 
@@ -27,3 +28,8 @@ def salary_emi_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def large_unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the credits and debits that are far larger than is usual for their own account."""
     return banking.unusually_large(read_table(spark, data_dir, "bank_transactions"))
+
+
+def point_in_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild each application's bank features from what was known on submission, and flag those that saw more."""
+    return audit_bank_features(read_forms(spark, data_dir), read_table(spark, data_dir, "bank_transactions"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.dates import utc_month
-from riskloom.operators import calibration, decisions, drift, metrics, ranking
+from riskloom.operators import calibration, decisions, drift, metrics, ranking, recalibration
 from riskloom.plans.inputs import read_labelled_scores, read_valid_scores
 from riskloom.sources.tables import read_table
 
@@ -69,12 +69,17 @@ def calibration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def platt_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic curve that corrects each model's probabilities, and show what it gains."""
-    return calibration.platt_scaling(read_labelled_scores(spark, data_dir))
+    return recalibration.platt_scaling(read_labelled_scores(spark, data_dir))
+
+
+def beta_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the rising curve that corrects each model's probabilities even where only one end is bent."""
+    return recalibration.beta_calibration(read_labelled_scores(spark, data_dir))
 
 
 def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each model's scores to observed default rates by the best function that never falls."""
-    return calibration.isotonic_mapping(read_labelled_scores(spark, data_dir))
+    return recalibration.isotonic_mapping(read_labelled_scores(spark, data_dir))
 
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,10 +87,9 @@ def global_attribution(
     explained = materialize(
         shapley.explain(ensemble, matrix.held_out()).select(matrix.row_id, "features", "attributions")
     )
-    leading = write_table(reasons.leading_features(explained, matrix.encoding.names), folder, "leading_features")
-    details = explained.select(matrix.row_id, F.inline(reasons.named_contributions(matrix.encoding.names)))
-    write_table(details.join(F.broadcast(leading), "feature", "left_semi"), folder, "case_attributions")
-    return leading.withColumnRenamed("row_count", "test_rows")
+    leading = write_table(reasons.leading_features(explained, matrix.feature_names()), folder, "leading_features")
+    write_table(reasons.named_attributions(explained, F.broadcast(leading), matrix.row_id), folder, "case_attributions")
+    return leading.withColumnRenamed("row_count", "test_rows").drop("position")
 
 
 def _grow(matrix: Matrix, learners: Mapping[str, Learner], folder: str) -> dict[str, Ensemble]:

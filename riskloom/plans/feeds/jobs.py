@@ -1,7 +1,12 @@
-"""Backfill jobs. Each replays a stored table, in several deliveries, through the code that handles the live feed."""
+"""Backfill jobs. Each replays a stored table, in several deliveries, through the code that handles the live feed.
+
+The streams take a ``replay``: in order of arrival by default, or ``replay_in_place``, which copies nothing.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.policy import STANDARD_POLICY, RiskPolicy
@@ -10,10 +15,17 @@ from riskloom.plans.inputs import read_code_book, read_production_model
 from riskloom.runtime import output_folder
 from riskloom.sources.tables import read_table
 from riskloom.streaming.applications import current_applications, merge_delivery
-from riskloom.streaming.feeds import deliveries, replay, replay_in_order
-from riskloom.streaming.otp import judge_attempts, stored_verdicts
-from riskloom.streaming.scoring import serve_decisions
-from riskloom.streaming.totals import account_months, daily_decision_mix, keep_decision_counts, keep_monthly_totals
+from riskloom.streaming.feeds import Replay, deliveries, replay_in_order
+from riskloom.streaming.otp import ATTEMPT_COLUMNS, judge_attempts, stored_verdicts
+from riskloom.streaming.scoring import REQUEST_COLUMNS, serve_decisions
+from riskloom.streaming.totals import (
+    SCORE_COLUMNS,
+    TRANSACTION_COLUMNS,
+    account_months,
+    daily_decision_mix,
+    keep_decision_counts,
+    keep_monthly_totals,
+)
 
 
 def upsert_applications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,33 +51,41 @@ def stream_score_requests(
     output_dir: str | None = None,
     model_dir: str | None = None,
     policy: RiskPolicy = STANDARD_POLICY,
+    replay: Replay = replay_in_order,
 ) -> DataFrame:
     """Answer decision requests as they arrive, each exactly once, with a model that is loaded once."""
     folder = output_folder(spark, output_dir, "stream_score_requests")
     bundle, codes = read_production_model(spark, data_dir, model_dir), read_code_book(spark, data_dir)
-    replay(spark, data_dir, "score_requests", folder, lambda feed: serve_decisions(feed, codes, bundle, folder, policy))
+    start = partial(serve_decisions, codes=codes, bundle=bundle, folder=folder, policy=policy)
+    replay(spark, data_dir, "score_requests", REQUEST_COLUMNS, start)
     return stored_answers(spark, folder)
 
 
 def stream_otp_resolution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Judge one-time codes as they reach the lender, carrying each session's attempts across batches and restarts."""
     folder = output_folder(spark, output_dir, "stream_otp_resolution")
-    sessions = read_table(spark, data_dir, "otp_sessions")
-    replay_in_order(spark, data_dir, "otp_attempts", folder, lambda feed: judge_attempts(feed, sessions, folder))
+    start = partial(judge_attempts, sessions=read_table(spark, data_dir, "otp_sessions"), folder=folder)
+    replay_in_order(spark, data_dir, "otp_attempts", ATTEMPT_COLUMNS, start)
     return stored_verdicts(spark, folder)
 
 
 def stream_decision_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: RiskPolicy = STANDARD_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy: RiskPolicy = STANDARD_POLICY,
+    replay: Replay = replay_in_order,
 ) -> DataFrame:
     """Keep each model's daily mix of decisions current from a feed of scores."""
     folder = output_folder(spark, output_dir, "stream_decision_counts")
-    replay(spark, data_dir, "loan_scores", folder, lambda feed: keep_decision_counts(feed, folder, policy))
+    replay(spark, data_dir, "loan_scores", SCORE_COLUMNS, partial(keep_decision_counts, folder=folder, policy=policy))
     return daily_decision_mix(spark, folder)
 
 
-def stream_monthly_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_monthly_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, replay: Replay = replay_in_order
+) -> DataFrame:
     """Keep each account's monthly totals current from a feed with late and repeated transactions."""
     folder = output_folder(spark, output_dir, "stream_monthly_totals")
-    replay(spark, data_dir, "bank_transactions", folder, lambda feed: keep_monthly_totals(feed, folder))
+    replay(spark, data_dir, "bank_transactions", TRANSACTION_COLUMNS, partial(keep_monthly_totals, folder=folder))
     return account_months(spark, folder).read()

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.identifiers import identifier_count, masked_number, masked_pan, redacted
-from riskloom.operators.identity import name_matches, with_kyc, with_mobile_verification, with_pan_verification
+from riskloom.operators.identity import name_matches, with_kyc, with_mobile_verification
 from riskloom.operators.otp import resolve_attempts
 from riskloom.operators.records import without_copies
-from riskloom.plans.inputs import read_forms, read_identified_forms
+from riskloom.plans.inputs import read_forms, read_identified_forms, read_registered_forms
 from riskloom.sources.tables import read_table
 
 
 def pan_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each application's tax id for its format and against the registered name and birth date."""
-    verified = with_pan_verification(read_forms(spark, data_dir), read_table(spark, data_dir, "pan_registry"))
+    verified = read_registered_forms(spark, data_dir)
     findings = ("format_valid", "name_match", "dob_match", "status", "reason")
     return verified.select("application_id", *[F.col(f"pan_{name}").alias(name) for name in findings], "pan_verified")
 
@@ -56,8 +56,7 @@ def mobile_verification(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the name on each form, loosely, with those at the tax registry, the identity provider and the bank."""
     return (
-        read_forms(spark, data_dir)
-        .transform(with_pan_verification, read_table(spark, data_dir, "pan_registry"))
+        read_registered_forms(spark, data_dir)
         .transform(with_kyc, read_table(spark, data_dir, "kyc_checks"))
         .transform(name_matches)
     )

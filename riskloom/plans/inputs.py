@@ -10,7 +10,13 @@ from riskloom.models.artifacts import ModelBundle
 from riskloom.models.matrix import Matrix
 from riskloom.operators.banking import monthly_statements, summarise_statements
 from riskloom.operators.codes import CodeBook
-from riskloom.operators.identity import with_identity_verdict, with_kyc, with_mobile_verification, with_pan_verification
+from riskloom.operators.identity import (
+    hot_tax_ids,
+    with_identity_verdict,
+    with_kyc,
+    with_mobile_verification,
+    with_pan_verification,
+)
 from riskloom.operators.records import current_forms, without_copies
 from riskloom.runtime import output_folder
 from riskloom.sources.datasets import CREDIT_CASES, LABEL, Dataset
@@ -22,20 +28,26 @@ def read_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_forms(read_table(spark, data_dir, "applications"))
 
 
+def read_registered_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current forms with the findings of the tax registry."""
+    applications, registry = read_table(spark, data_dir, "applications"), read_table(spark, data_dir, "pan_registry")
+    return with_pan_verification(current_forms(applications), registry, hot_tax_ids(applications))
+
+
 def read_identified_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current forms with all identity findings and the verdict."""
     sessions, attempts = read_table(spark, data_dir, "otp_sessions"), read_table(spark, data_dir, "otp_attempts")
     return (
-        read_forms(spark, data_dir)
-        .transform(with_pan_verification, read_table(spark, data_dir, "pan_registry"))
+        read_registered_forms(spark, data_dir)
         .transform(with_kyc, read_table(spark, data_dir, "kyc_checks"))
         .transform(with_mobile_verification, sessions, attempts)
         .transform(with_identity_verdict)
     )
 
 
-def read_account_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summarise_statements(monthly_statements(read_table(spark, data_dir, "bank_transactions")))
+def read_account_summaries(spark: SparkSession, data_dir: str, named_on: DataFrame | None = None) -> DataFrame:
+    """The statement summary of every account, or only of those ``named_on`` some stored forms."""
+    return summarise_statements(monthly_statements(read_table(spark, data_dir, "bank_transactions"), named_on))
 
 
 def read_code_book(spark: SparkSession, data_dir: str) -> CodeBook:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import utc_month
-from riskloom.models.encoding import Encoding
+from riskloom.models.encoding import Encoding, fit_scales, scaled
 from riskloom.models.split import is_usable
 from riskloom.operators import requests
 from riskloom.operators.drift import scaled_moments
@@ -37,11 +37,13 @@ def request_type_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale and one-hot encode the valid requests with statistics taken from past credit cases alone."""
-    encoding = _historical_encoding(spark, data_dir)
-    scaled = [value.alias(name) for name, value in encoding.scaled().items()]
-    positions = encoding.hot_positions().alias("hot_positions")
-    return without_copies(_valid_requests(spark, data_dir), "request_id", *scaled, positions).withColumns(
-        {"unseen_count": len(encoding.codes) - F.array_size("hot_positions"), "feature_width": F.lit(encoding.width)}
+    encoding = Encoding.fit(_past_cases(spark, data_dir).select(*CREDIT_CASES.features))
+    placed = encoding.with_positions(_valid_requests(spark, data_dir), "request_id")
+    numbers = [value.alias(name) for name, value in scaled(encoding.scales).items()]
+    unseen = len(encoding.code_counts) - F.array_size("hot_positions")
+    positions = F.array_compact("code_positions").alias("hot_positions")
+    return without_copies(placed, "request_id", *numbers, positions).withColumns(
+        {"unseen_count": unseen, "feature_width": F.lit(encoding.width)}
     )
 
 
@@ -49,14 +51,13 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track, month by month, how far the numbers in valid requests have moved from those of past credit cases."""
     month = utc_month("requested_at").alias("month_start")
     inputs = without_copies(_valid_requests(spark, data_dir), "request_id", month, *CREDIT_CASES.numerical)
-    moments = scaled_moments(inputs, _historical_encoding(spark, data_dir).scaled(), "month_start")
-    return moments.withColumnRenamed("row_count", "request_count")
+    scales = fit_scales(_past_cases(spark, data_dir).select(*CREDIT_CASES.numerical))
+    return scaled_moments(inputs, scaled(scales), "month_start").withColumnRenamed("row_count", "request_count")
 
 
 def _valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.valid_inputs(read_table(spark, data_dir, "score_requests"), read_code_book(spark, data_dir))
 
 
-def _historical_encoding(spark: SparkSession, data_dir: str) -> Encoding:
-    cases = read_table(spark, data_dir, CREDIT_CASES.name)
-    return Encoding.fit(cases.where(is_usable(CREDIT_CASES)).select(*CREDIT_CASES.features))
+def _past_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, CREDIT_CASES.name).where(is_usable(CREDIT_CASES))

@@ -3,42 +3,39 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.policy import (
-    CAUTIOUS_POLICY,
-    INCLUSIVE_POLICY,
-    STANDARD_POLICY,
-    STRICT_POLICY,
-    RiskPolicy,
-    pd_error,
-    predicted_default,
-)
+from riskloom.functions.policy import CAUTIOUS_POLICY, INCLUSIVE_POLICY, STANDARD_POLICY, STRICT_POLICY, RiskPolicy
 from riskloom.models.artifacts import PRODUCTION_LEARNER
 from riskloom.models.learners import LOAN_LEARNERS, predict
 from riskloom.models.linear import HOUSE_SCORECARD, Scorecard
 from riskloom.operators import portfolio
-from riskloom.operators.decisions import audit_decisions, decide, decision_gates
+from riskloom.operators.decisions import audit_decisions, decide, decide_delivered, decision_gates
 from riskloom.operators.gates import require_passed
-from riskloom.operators.records import without_copies
-from riskloom.plans.inputs import read_matrix, read_valid_scores
+from riskloom.operators.restatement import Restatement
+from riskloom.plans.inputs import read_labelled_scores, read_matrix, read_valid_scores
 from riskloom.runtime import materialize, output_folder
 from riskloom.sources.datasets import CREDIT_CASES, LABEL, LOAN_HISTORY
 from riskloom.sources.tables import read_table, write_table, write_tables
 
 STRESS_POLICIES = {"strict": STRICT_POLICY, "cautious": CAUTIOUS_POLICY}
 
+# Loans scored before the first time fit a recalibration. Those scored from the second on are too young to judge it.
+FIT_BEFORE = datetime(2025, 7, 1, tzinfo=UTC)
+TEST_BEFORE = datetime(2025, 10, 1, tzinfo=UTC)
 
-def apply_risk_policy(spark: SparkSession, data_dir: str, policy: RiskPolicy = STANDARD_POLICY) -> DataFrame:
-    """Turn every delivered probability into a score, a tier and a decision, or say why it cannot be used."""
-    pd = F.col("estimated_pd")
-    scores = without_copies(read_table(spark, data_dir, "loan_scores"), "loan_id", "model_name", pd, LABEL)
-    flagged = scores.withColumns({"pd_error": pd_error(pd), "predicted_default": predicted_default(pd)})
-    return decide(flagged, policy).select(
-        "loan_id", "model_name", "pd_error", "risk_score", "risk_tier", "decision", "predicted_default", LABEL
-    )
+
+def apply_risk_policy(
+    spark: SparkSession, data_dir: str, policy: RiskPolicy = STANDARD_POLICY, strict: bool = False
+) -> DataFrame:
+    """Turn every delivered probability into a score, a tier and a decision, or say why it cannot be used.
+
+    If ``strict``, one that cannot be used stops the job.
+    """
+    return decide_delivered(read_table(spark, data_dir, "loan_scores"), policy, strict)
 
 
 def scorecard_decisions(
@@ -74,9 +71,9 @@ def audit_credit_decisions(
     """
     matrix = read_matrix(spark, data_dir, CREDIT_CASES)
     scored = predict(matrix.fit(PRODUCTION_LEARNER), matrix.held_out())
-    reported = scored.select(matrix.row_id, LABEL, F.round("estimated_pd", 4).alias("estimated_pd"))
-    folder = output_folder(spark, output_dir, "audit_credit_decisions")
-    decided = write_table(decide(reported, policy, pd_digits=4), folder, "test_decisions")
+    reported, pd = decide(scored.select(matrix.row_id, LABEL, "estimated_pd"), pd_digits=4), F.col("estimated_pd")
+    tiered = reported.withColumns({"risk_tier": policy.tier(pd), "decision": policy.decision(pd)})
+    decided = write_table(tiered, output_folder(spark, output_dir, "audit_credit_decisions"), "test_decisions")
     require_passed(decision_gates(decided))
     return audit_decisions(decided).withColumnRenamed("decided_rows", "test_rows")
 
@@ -86,6 +83,11 @@ def portfolio_segmentation(spark: SparkSession, data_dir: str, policy: RiskPolic
     return portfolio.segment_by_tier(read_valid_scores(spark, data_dir), policy=policy)
 
 
+def risk_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each model's risk scores are spread among repaid and among defaulted loans."""
+    return portfolio.score_distribution(read_labelled_scores(spark, data_dir))
+
+
 def expected_loss(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: RiskPolicy = STANDARD_POLICY
 ) -> DataFrame:
@@ -96,6 +98,28 @@ def expected_loss(
     return portfolio.total_expected_loss(losses)
 
 
+def recalibrate_portfolio(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fit_before: datetime = FIT_BEFORE,
+    test_before: datetime = TEST_BEFORE,
+) -> DataFrame:
+    """Recalibrate each model on older loans, pick the method that does best on later ones, and restate expected loss.
+
+    Writes the ``selected_mappings``, the ``isotonic_points`` of those that need them, and the ``restated_loans``.
+    """
+    loans = materialize(read_valid_scores(spark, data_dir, "scored_at", "exposure", "loss_given_default"))
+    restatement = Restatement.fit(loans, fit_before, test_before)
+    tables = {
+        "selected_mappings": restatement.selected_curves(),
+        "isotonic_points": restatement.selected_points(),
+        "restated_loans": restatement.restate(loans),
+    }
+    write_tables(output_folder(spark, output_dir, "recalibrate_portfolio"), tables)
+    return restatement.comparison
+
+
 def policy_stress_test(
     spark: SparkSession,
     data_dir: str,

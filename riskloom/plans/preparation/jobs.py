@@ -8,13 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models import split
+from riskloom.models.encoding import fit_scales, scaled, with_dense_features
+from riskloom.operators.associations import redundancy_review
+from riskloom.operators.drift import scaled_moments
 from riskloom.operators.gates import require_passed
 from riskloom.plans.inputs import read_matrix
 from riskloom.runtime import output_folder
 from riskloom.sources.datasets import CREDIT_CASES, LABEL, LOAN_HISTORY, Dataset
-from riskloom.sources.files import write_document
 from riskloom.sources.tables import read_table, write_table, write_tables
 
+# The lending features that describe the same budget from different sides, and the credit score.
+RELATED_FEATURES = (
+    "monthly_income",
+    "existing_emi",
+    "debt_to_income_ratio",
+    "loan_amount",
+    "loan_term_months",
+    "monthly_expenses",
+    "credit_score",
+)
+
 
 def stratified_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = split.SEED
@@ -30,9 +43,7 @@ def stratified_split(
 
 def stratified_folds(spark: SparkSession, data_dir: str, seed: int = split.SEED) -> DataFrame:
     """Deal the training cases into five shuffled cross-validation folds with equal class shares."""
-    usable = read_table(spark, data_dir, CREDIT_CASES.name).where(split.is_usable(CREDIT_CASES))
-    assigned = split.StratifiedSplit.fit(usable, CREDIT_CASES.row_id, seed=seed).assign(usable)
-    return assigned.select(CREDIT_CASES.row_id, LABEL, "split_name", "fold_no")
+    return _assigned(spark, data_dir, CREDIT_CASES, seed).select(CREDIT_CASES.row_id, LABEL, "split_name", "fold_no")
 
 
 def split_summary(spark: SparkSession, data_dir: str, seed: int = split.SEED) -> DataFrame:
@@ -42,7 +53,9 @@ def split_summary(spark: SparkSession, data_dir: str, seed: int = split.SEED) ->
 
 def scaling_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show that scaling did not leak: only the train cases come out with mean 0 and deviation 1 exactly."""
-    return read_matrix(spark, data_dir, CREDIT_CASES).scaling_check()
+    assigned = _assigned(spark, data_dir, CREDIT_CASES)
+    scales = fit_scales(assigned.where(F.col("split_name") == "train").select(*CREDIT_CASES.numerical))
+    return scaled_moments(assigned, scaled(scales), "split_name")
 
 
 def matrix_gates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +63,12 @@ def matrix_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_matrix(spark, data_dir, CREDIT_CASES).gates()
 
 
+def train_redundancy_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look for redundancy among related lending features on the train rows, so that the hold-out shapes no choice."""
+    train = _assigned(spark, data_dir, LOAN_HISTORY).where(F.col("split_name") == "train")
+    return redundancy_review(train, RELATED_FEATURES).withColumnRenamed("row_count", "train_rows")
+
+
 def preprocess_loan_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the lending table into checked train and test matrices, and save the preprocessing that made them."""
     return _preprocess(spark, data_dir, LOAN_HISTORY, output_dir)
@@ -60,11 +79,17 @@ def preprocess_credit_cases(spark: SparkSession, data_dir: str, output_dir: str
     return _preprocess(spark, data_dir, CREDIT_CASES, output_dir)
 
 
+def _assigned(spark: SparkSession, data_dir: str, dataset: Dataset, seed: int = split.SEED) -> DataFrame:
+    usable = read_table(spark, data_dir, dataset.name).where(split.is_usable(dataset))
+    return split.StratifiedSplit.fit(usable, dataset.row_id, seed=seed).assign(usable)
+
+
 def _preprocess(spark: SparkSession, data_dir: str, dataset: Dataset, output_dir: str | None) -> DataFrame:
-    """Write the train and test ``matrix``, then check and describe what was written."""
+    """Write the train and test ``matrix`` as sparse vectors, then check and describe what was written."""
     folder = output_folder(spark, output_dir, f"preprocess_{dataset.name}")
     matrix = read_matrix(spark, data_dir, dataset)
-    stored = replace(matrix, rows=write_table(matrix.rows, folder, "matrix", partition_by="split_name"))
+    written = write_table(matrix.rows.drop("features"), folder, "matrix", partition_by="split_name")
+    stored = replace(matrix, rows=written)
     reports = {
         "feature_names": stored.feature_names(),
         "scaling_check": stored.scaling_check(),
@@ -72,5 +97,5 @@ def _preprocess(spark: SparkSession, data_dir: str, dataset: Dataset, output_dir
         "gates": stored.gates(),
     }
     require_passed(write_tables(folder, reports)["gates"])
-    write_document(spark, f"{folder}/preprocessing", matrix.encoding.to_document())
-    return stored.rows.select(dataset.row_id, "split_name", LABEL, "features")
+    matrix.encoding.save(folder)
+    return with_dense_features(stored.rows).select(dataset.row_id, "split_name", LABEL, "features")

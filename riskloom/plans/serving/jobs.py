@@ -6,27 +6,35 @@ table, into a folder of their own, and load that.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+from functools import partial, reduce
+
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.errors import ArtifactError
 from riskloom.functions.logic import translate
 from riskloom.functions.policy import STANDARD_POLICY, RiskPolicy, predicted_default
-from riskloom.models.artifacts import PRODUCTION_LEARNER, ModelBundle, stored_record
+from riskloom.models.artifacts import MODEL_VERSION, PRODUCTION_LEARNER, ModelBundle, stored_record
 from riskloom.models.learners import Learner
-from riskloom.models.linear import input_contributions
+from riskloom.models.linear import with_input_contributions
 from riskloom.models.reasons import strongest_reasons
-from riskloom.models.serving import score_requests
+from riskloom.models.releases import with_training_records
+from riskloom.models.serving import answer_requests, score_requests, store_answers, stored_decisions
+from riskloom.models.split import TEST_SIZE
 from riskloom.operators.codes import label_column
 from riskloom.operators.decisions import decide
 from riskloom.operators.records import without_copies
 from riskloom.operators.requests import valid_inputs
 from riskloom.plans.inputs import read_code_book, read_production_model
-from riskloom.runtime import output_folder
+from riskloom.runtime import concurrently, output_folder
 from riskloom.sources.datasets import CREDIT_CASES
 from riskloom.sources.tables import read_table
 
+REFITTED_VERSION = "1.1.0"
+RELEASED_AT = datetime(2025, 7, 1, tzinfo=UTC)
+
 
 def build_model_artifacts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: Learner = PRODUCTION_LEARNER
@@ -44,7 +52,8 @@ def reload_model_artifacts(spark: SparkSession, data_dir: str, output_dir: str |
     trained = ModelBundle.train(cases, CREDIT_CASES)
     trained.save(spark, folder)
     loaded = ModelBundle.load(spark, folder)
-    return loaded.score(trained.score(cases.dropna(subset=CREDIT_CASES.features), "pd_before_save")).select(
+    before = trained.score(cases.dropna(subset=CREDIT_CASES.features), CREDIT_CASES.row_id, "pd_before_save")
+    return loaded.score(before, CREDIT_CASES.row_id).select(
         CREDIT_CASES.row_id,
         "pd_before_save",
         "estimated_pd",
@@ -67,6 +76,35 @@ def batch_score_requests(
     return score_requests(requests, read_code_book(spark, data_dir), bundle, folder, policy)
 
 
+def trace_decisions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    released_at: datetime = RELEASED_AT,
+    policy: RiskPolicy = STANDARD_POLICY,
+) -> DataFrame:
+    """Decide requests across a model release, and trace every stored decision to its version's training record.
+
+    The production model decides what was requested before ``released_at``, and its refit on all usable cases the rest.
+    Writes both under ``models``, the ``decisions`` and the ``quarantine``.
+    """
+    folder, codes = output_folder(spark, output_dir, "trace_decisions"), read_code_book(spark, data_dir)
+    cases, requests = read_table(spark, data_dir, CREDIT_CASES.name), read_table(spark, data_dir, "score_requests")
+
+    def answered_by(version: str, test_size: float, is_in_force: Column) -> DataFrame:
+        home = f"{folder}/models/{version}"
+        ModelBundle.train(cases, CREDIT_CASES, version=version, test_size=test_size).save(spark, home)
+        return answer_requests(requests.where(is_in_force), codes, ModelBundle.load(spark, home), policy)
+
+    is_early = F.col("requested_at") < released_at
+    releases = [(MODEL_VERSION, TEST_SIZE, is_early), (REFITTED_VERSION, 0.0, ~is_early)]
+    answers = concurrently(spark, [partial(answered_by, *release) for release in releases])
+    store_answers(without_copies(reduce(DataFrame.unionByName, answers), "*"), folder)
+    columns = ("request_id", "model_version", "dataset", "estimated_pd", "decision")
+    decisions = stored_decisions(spark, folder).select(*columns)
+    return with_training_records(decisions, f"{folder}/models")
+
+
 def adverse_action_reasons(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, policy: RiskPolicy = STANDARD_POLICY
 ) -> DataFrame:
@@ -76,11 +114,10 @@ def adverse_action_reasons(
         raise ArtifactError(f"reasons need a logistic model, but the saved one is {bundle.record['model_name']}")
     codes = read_code_book(spark, data_dir)
     inputs = valid_inputs(read_table(spark, data_dir, "score_requests"), codes)
-    rejected = decide(bundle.score(inputs), policy).where(F.col("decision") == "REJECT")
+    rejected = decide(bundle.score(inputs, "request_id"), policy).where(F.col("decision") == "REJECT")
     unique = without_copies(rejected, "request_id", "estimated_pd", *CREDIT_CASES.features)
-    explained = codes.with_labels(unique, CREDIT_CASES.categorical, "request_id").withColumn(
-        "contributions", input_contributions(bundle.model, bundle.encoding)
-    )
+    labelled = codes.with_labels(unique, CREDIT_CASES.categorical, "request_id")
+    explained = with_input_contributions(bundle.model, bundle.encoding, labelled, "request_id")
     labels = {name: F.col(label_column(name)) for name in CREDIT_CASES.categorical}
     return strongest_reasons(explained, ["raises"]).select(
         "request_id",

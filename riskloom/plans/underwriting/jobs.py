@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import utc_month
 from riskloom.functions.finance import STANDARD_RULES, LendingRules, is_bureau_score
-from riskloom.functions.numbers import percent
+from riskloom.functions.numbers import is_binary, percent
 from riskloom.functions.policy import STANDARD_POLICY, RiskPolicy
-from riskloom.models.underwriting import estimate_default_risk
+from riskloom.models.encoding import VECTOR, with_dense_features
+from riskloom.models.imputation import Imputation
+from riskloom.models.matrix import vector_gates
+from riskloom.models.underwriting import estimate_default_risk, split_applications
 from riskloom.operators.affordability import (
     FINANCIAL_FIELDS,
+    hot_applicants,
     with_bank_summary,
     with_bureau_report,
     with_debt_analysis,
@@ -19,10 +25,14 @@ from riskloom.operators.affordability import (
     with_income_verification,
     with_obligations,
 )
+from riskloom.operators.associations import default_rates_by_code, separating_cutoffs
 from riskloom.operators.features import BUREAU_FEATURES, feature_table, with_age
+from riskloom.operators.gates import evaluate_gates, exactly, require_passed
+from riskloom.operators.offers import STANDARD_PRICING, Pricing, price_offers
 from riskloom.operators.ranking import model_quality
+from riskloom.operators.skew import find_hot_keys
 from riskloom.plans.inputs import read_account_summaries, read_forms, read_identified_forms
-from riskloom.runtime import materialize, output_folder
+from riskloom.runtime import concurrently, materialize, output_folder
 from riskloom.sources.datasets import LABEL
 from riskloom.sources.tables import read_table, write_table, write_tables
 
@@ -31,6 +41,7 @@ THIN_HISTORY_MONTHS = 12
 
 _VERDICT = ("identity_status", "route", "issues", "identity_remarks")
 _FINDINGS = ("detected_income", "income_status", "projected_dti", "assessment", "foir", "credit_score", "score_band")
+_BUDGET = ("monthly_income_declared", "monthly_expenses", "total_existing_emi", "loan_tenure_months", "foir_status")
 
 
 def applicant_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +51,7 @@ def applicant_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every application's 22 credit-risk features from its form, bank account and credit report."""
-    forms = with_age(read_forms(spark, data_dir)).select(*FINANCIAL_FIELDS, "age")
+    forms = materialize(with_age(read_forms(spark, data_dir)).select(*FINANCIAL_FIELDS, "age"))
     return feature_table(_with_finances(forms, data_dir), "application_id")
 
 
@@ -97,26 +108,74 @@ def underwrite_applications(
     Writes the result as ``decisions``.
     """
     passed, stopped = _identity_gate(spark, data_dir)
-    keys = ("application_id", "identity_status", LABEL)
-    # Bureaus send -1 or 999 for "no score", which must not be read as a very bad or a very good one.
-    table = feature_table(_with_finances(passed, data_dir), *keys).withColumn(
-        "credit_score", F.when(is_bureau_score(F.col("credit_score")), F.col("credit_score"))
-    )
-    pd = F.col("estimated_pd")
-    scored = estimate_default_risk(materialize(table), table.drop(*keys).columns).select(
-        "application_id",
-        "identity_status",
-        "split_name",
-        pd,
-        policy.tier(pd).alias("risk_tier"),
-        policy.decision(pd).alias("decision"),
-    )
+    columns = ("application_id", "identity_status", "split_name", "estimated_pd", "risk_tier", "decision")
+    scored = _underwritten(_with_finances(passed, data_dir), policy, "identity_status").select(*columns)
     held = F.when(F.col("route") == "REVIEW", "IDENTITY REVIEW").otherwise("HALTED")
     unscored = stopped.select("application_id", "identity_status", held.alias("decision"))
     decisions = scored.unionByName(unscored, allowMissingColumns=True)
     return write_table(decisions, output_folder(spark, output_dir, "underwrite_applications"), "decisions")
 
 
+def price_loan_offers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pricing: Pricing = STANDARD_PRICING,
+    policy: RiskPolicy = STANDARD_POLICY,
+) -> DataFrame:
+    """Offer every applicant who is not rejected a rate for their risk and an amount that they can afford.
+
+    Writes the result as ``offers``.
+    """
+    passed, _ = _identity_gate(spark, data_dir)
+    budget = F.struct(*_BUDGET, "loan_amount_requested")
+    assessed = _assessed(passed, data_dir, STANDARD_RULES).withColumn("budget", budget)
+    decided = _underwritten(assessed, policy, "budget").select("application_id", "estimated_pd", "decision", "budget.*")
+    return write_table(price_offers(decided, pricing), output_folder(spark, output_dir, "price_loan_offers"), "offers")
+
+
+def impute_and_prune_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Make the features of every passed application model-ready: fill gaps, drop redundant ones, scale and encode.
+
+    Writes the labelled ``matrix``, the ``feature_names``, the ``gates`` and the fitted preprocessing.
+    """
+    passed, _ = _identity_gate(spark, data_dir)
+    keys, folder = ("application_id", LABEL), output_folder(spark, output_dir, "impute_and_prune_features")
+    table = _model_inputs(_with_finances(passed, data_dir), *keys)
+    assigned, _ = split_applications(table)
+    fitted = Imputation.fit(assigned.where(F.col("split_name") == "train").drop(*keys, "split_name"))
+    encoded = fitted.encode(assigned, "application_id").select(*keys, "split_name", "imputed_count", VECTOR)
+    matrix = write_table(encoded, folder, "matrix", partition_by="split_name")
+    gates = {"rows_kept": exactly(F.count("*"), passed.count()), **vector_gates(fitted.encoding)}
+    reports = {"feature_names": fitted.encoding.feature_names(), "gates": evaluate_gates(matrix, gates)}
+    require_passed(write_tables(folder, reports)["gates"])
+    fitted.save(spark, folder)
+    dropped = F.lit(list(fitted.dropped)).cast("array<string>").alias("dropped_features")
+    return with_dense_features(matrix).select("application_id", "split_name", "imputed_count", dropped, "features")
+
+
+def review_rule_thresholds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: LendingRules = STANDARD_RULES
+) -> DataFrame:
+    """Find where defaults really climb along the three affordability measures, and hold the rules' limits against it.
+
+    Writes the default rate behind each of the rules' present verdicts as ``verdict_default_rates``.
+    """
+    passed, _ = _identity_gate(spark, data_dir)
+    limits = {
+        "difference_pct": rules.income_review_pct,
+        "projected_dti": rules.high_debt,
+        "foir": rules.foir_borderline,
+    }
+    verdicts = ("income_status", "assessment", "foir_status")
+    assessed = _assessed(passed.where(is_binary(F.col(LABEL))), data_dir, rules)
+    known = materialize(assessed.select(LABEL, *limits, *verdicts))
+    rates = default_rates_by_code(known, verdicts).drop("share_pct", "labelled_count")
+    named = rates.withColumnsRenamed({"feature": "rule", "code": "verdict", "row_count": "applications"})
+    write_table(named, output_folder(spark, output_dir, "review_rule_thresholds"), "verdict_default_rates")
+    return separating_cutoffs(known, limits)
+
+
 def thin_file_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: RiskPolicy = STANDARD_POLICY
 ) -> DataFrame:
@@ -159,18 +218,42 @@ def _identity_gate(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return gated.where(may_be_scored), gated.where(~may_be_scored)
 
 
-def _with_finances(forms: DataFrame, data_dir: str, rules: LendingRules = STANDARD_RULES) -> DataFrame:
+def _with_finances(forms: DataFrame, data_dir: str, rules: LendingRules = STANDARD_RULES, *more: str) -> DataFrame:
+    """Add to stored forms the credit report's features and ``more`` of it, the bank summary and the income check."""
     spark = forms.sparkSession
+    needed = ("report_id", "applicant_id", "pulled_at", *BUREAU_FEATURES, *more)
+    reports = materialize(read_table(spark, data_dir, "bureau_reports").select(*needed))
+    applicants, accounts, summaries = concurrently(
+        spark,
+        [
+            partial(hot_applicants, forms, reports),
+            partial(find_hot_keys, forms, "account_id"),
+            partial(read_account_summaries, spark, data_dir, named_on=forms),
+        ],
+    )
     return (
-        forms.transform(with_bureau_report, read_table(spark, data_dir, "bureau_reports"))
-        .transform(with_bank_summary, read_account_summaries(spark, data_dir))
+        forms.transform(with_bureau_report, reports, applicants)
+        .transform(with_bank_summary, summaries, accounts)
         .transform(with_income_verification, rules)
     )
 
 
+def _model_inputs(forms: DataFrame, *keep: str) -> DataFrame:
+    # Bureaus send -1 or 999 for "no score", which must not be read as a very bad or a very good one.
+    score = F.when(is_bureau_score(F.col("credit_score")), F.col("credit_score"))
+    return materialize(feature_table(forms, *keep).withColumn("credit_score", score))
+
+
+def _underwritten(forms: DataFrame, policy: RiskPolicy, *keep: str) -> DataFrame:
+    keys, pd = ("application_id", LABEL, *keep), F.col("estimated_pd")
+    table = _model_inputs(forms, *keys)
+    scored = estimate_default_risk(table, table.drop(*keys).columns)
+    return scored.withColumns({"risk_tier": policy.tier(pd), "decision": policy.decision(pd)})
+
+
 def _assessed(forms: DataFrame, data_dir: str, rules: LendingRules) -> DataFrame:
     return (
-        _with_finances(forms, data_dir, rules)
+        _with_finances(forms, data_dir, rules, "open_loans")
         .transform(with_obligations)
         .transform(with_debt_analysis, rules)
         .transform(with_foir, rules)

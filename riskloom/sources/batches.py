@@ -22,3 +22,9 @@ def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> Da
         if "batch_id" in stored.columns:
             return stored
     return empty_table(spark, schema).withColumn("batch_id", F.lit(0))
+
+
+def read_batch(spark: SparkSession, path: str, batch_id: int, schema: StructType | str) -> DataFrame:
+    """The rows of one batch, without listing the others."""
+    folder = f"{path}/batch_id={batch_id}"
+    return spark.read.schema(schema).parquet(folder) if exists(spark, folder) else empty_table(spark, schema)

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.runtime import output_folder
+
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a Hadoop glob."""
@@ -20,6 +24,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(matching_paths(spark, path))
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared one, removed when the work has succeeded. A failed run may need it to resume."""
+    folder = output_folder(spark, None, purpose)
+    yield folder
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def write_document(spark: SparkSession, folder: str, document: dict[str, Any]) -> None:
     """Store one JSON document as a one-line data set, so that Spark's commit protocol covers it."""
     line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(document)))

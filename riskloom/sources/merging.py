@@ -8,12 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from riskloom.runtime import collect_at_most
 from riskloom.sources.files import matching_paths
 from riskloom.sources.tables import empty_table
 
-MAX_PARTITIONS = 200_000
-
 _PARTITION_PATH = re.compile(r"/version=(\d+)/part=([^/]+)$")
 _COMMIT_PATH = re.compile(r"/version=(\d+)/_SUCCESS$")
 
@@ -37,7 +34,8 @@ class MergedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of the named ones."""
-        newest = [folders[-1] for name, folders in self._history().items() if partitions is None or name in partitions]
+        wanted = "*" if partitions is None else f"{{{','.join(partitions)}}}"
+        newest = [folders[-1] for folders in self._history(wanted).values()]
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*newest) if newest else empty_table(self.spark, self.schema)
 
@@ -50,13 +48,13 @@ class MergedTable:
     ) -> None:
         """Replace the partitions that ``changes`` touch by ``combine`` of their stored rows and the changes.
 
+        Each partition is a folder, so ``partition`` must have a bounded range, such as months or fixed buckets.
         A ``version`` that is already complete is not applied again, which makes a replayed stream batch harmless.
         """
         committed = self.versions()
         if version in committed:
             return
-        names = changes.select(partition.cast("string")).distinct()
-        touched = {name for (name,) in collect_at_most(names, MAX_PARTITIONS, "changed partitions")}
+        touched = {name for (name,) in changes.select(partition.cast("string")).distinct().collect()}
         merged = combine(self.read(touched).unionByName(changes)).withColumn("part", partition)
         number = max(committed, default=-1) + 1 if version is None else version
         (
@@ -69,10 +67,10 @@ class MergedTable:
         """The folders that no new reader needs, for a retention job to remove once running readers are done."""
         return [folder for folders in self._history().values() for folder in folders[:-1]]
 
-    def _history(self) -> dict[str, list[str]]:
+    def _history(self, names: str = "*") -> dict[str, list[str]]:
         """Each partition's completely written folders, oldest first."""
         committed = set(self.versions())
-        found = map(_PARTITION_PATH.search, matching_paths(self.spark, f"{self.path}/version=*/part=*"))
+        found = map(_PARTITION_PATH.search, matching_paths(self.spark, f"{self.path}/version=*/part={names}"))
         history: dict[str, list[str]] = {}
         for match in sorted(found, key=lambda match: int(match[1])):
             if int(match[1]) in committed:

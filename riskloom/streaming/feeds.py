@@ -1,9 +1,4 @@
-"""Reading feeds, telling new rows from copies, and replaying a stored table as a feed.
-
-A row must count however late it comes, which rules out a watermark, and without one Spark's streaming de-duplication
-keeps every id on the executors for good. It also sends all copies of a row to one task. So each job here writes the
-rows it has accepted to a folder per batch, and checks a new batch against the part of them that could hold its copies.
-"""
+"""Reading feeds, and replaying a stored table as one."""
 
 from __future__ import annotations
 
@@ -14,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.sources.files import scratch_folder
 from riskloom.sources.schemas import ddl
 from riskloom.sources.tables import read_table, table_path
 
 StartJob = Callable[[DataFrame], StreamingQuery]
+# Backfills a job from a table of a data folder, given the columns that the job reads.
+Replay = Callable[[SparkSession, str, str, Sequence[str], StartJob], None]
 
 DELIVERIES = 3
-MAX_BROADCAST_IDS = 1_000_000
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -44,29 +41,6 @@ def start_query(
     return writer.trigger(**trigger).start()
 
 
-def first_deliveries(
-    batch: DataFrame,
-    batch_id: int,
-    accepted: DataFrame,
-    ids: Sequence[str],
-    day: str,
-    max_broadcast_ids: int = MAX_BROADCAST_IDS,
-) -> DataFrame:
-    """The rows of a batch, once each, whose ``ids`` no earlier batch has ``accepted``.
-
-    A copy has the same date in ``day`` as its original, so only the batch's own span of days is searched and Parquet
-    statistics skip the rest. A small batch is broadcast, which spares the accepted rows a shuffle.
-    """
-    if batch_id == 0:
-        return batch.distinct()
-    rows, *span = batch.agg(F.count("*"), F.unix_date(F.min(day)), F.unix_date(F.max(day))).first()
-    start, end = (F.date_from_unix_date(F.lit(limit)) for limit in span)
-    originals = accepted.where((F.col("batch_id") < batch_id) & F.col(day).between(start, end)).select(*ids)
-    if rows <= max_broadcast_ids:
-        originals = originals.join(F.broadcast(batch.select(*ids)), list(ids), "left_semi")
-    return batch.distinct().join(originals, list(ids), "left_anti")
-
-
 def deliveries(rows: DataFrame, count: int = DELIVERIES) -> Iterator[DataFrame]:
     """Cut a table by ``received_at`` into ``count`` deliveries of about equal size, in order of arrival."""
     shares = [step / count for step in range(1, count + 1)]
@@ -78,25 +52,21 @@ def deliveries(rows: DataFrame, count: int = DELIVERIES) -> Iterator[DataFrame]:
     yield rows
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, folder: str, start: StartJob) -> None:
-    """Backfill, from a stored table, a streaming job to which the order of arrival does not matter.
+def replay_in_order(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str], start: StartJob) -> None:
+    """Deliver the rows in order of arrival, however the table is laid out in files.
 
-    A table of several files is streamed where it lies, a share of its files at a time.
+    Only ``columns`` are copied, into a scratch folder that is no part of the job's output and goes when the backfill is
+    done. The job is resumed after each delivery is completely written, so it never sees half of one.
     """
-    files = len(read_table(spark, data_dir, table).inputFiles())
-    if files < DELIVERIES:
-        replay_in_order(spark, data_dir, table, folder, start)
-    else:
-        start(read_feed(spark, table_path(data_dir, table), table, math.ceil(files / DELIVERIES))).awaitTermination()
-
+    with scratch_folder(spark, "feed") as feed:
+        for delivery in deliveries(read_table(spark, data_dir, table)):
+            delivery.select(*columns).write.parquet(feed, mode="append")
+            # With a pattern, the job can also finish a batch that an interrupted backfill left in another folder.
+            start(read_feed(spark, f"{feed}/*.parquet", table)).awaitTermination()
 
-def replay_in_order(spark: SparkSession, data_dir: str, table: str, folder: str, start: StartJob) -> None:
-    """Backfill a streaming job from a stored table in order of arrival.
 
-    The rows are dropped unchanged into ``<folder>/feed`` delivery by delivery. The job is resumed after each is
-    completely written, so it never sees half a delivery.
-    """
-    feed = f"{folder}/feed"
-    for delivery in deliveries(read_table(spark, data_dir, table)):
-        delivery.write.parquet(feed, mode="append")
-        start(read_feed(spark, feed, table)).awaitTermination()
+def replay_in_place(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str], start: StartJob) -> None:
+    """Stream a folder of files where it lies, a share of them at a time, oldest first. Nothing is copied."""
+    files = len(read_table(spark, data_dir, table).inputFiles())
+    feed = read_feed(spark, table_path(data_dir, table), table, math.ceil(files / DELIVERIES))
+    start(feed.select(*columns)).awaitTermination()

@@ -7,7 +7,8 @@ beside the verdicts. A session leaves it as soon as the feed has moved past its
 
 from __future__ import annotations
 
-from functools import partial
+import operator
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.dates import utc_date
 from riskloom.operators.otp import resolve_attempts
-from riskloom.operators.skew import find_hot_keys
-from riskloom.sources.batches import read_batches, write_batch
-from riskloom.streaming.feeds import MAX_BROADCAST_IDS, first_deliveries, start_query
+from riskloom.sources.batches import read_batch, read_batches, write_batch
+from riskloom.streaming.accepted import MAX_BROADCAST_IDS, accept
+from riskloom.streaming.feeds import start_query
 
-_VERDICT_SCHEMA = "attempt_id bigint, session_id bigint, status string, attempts_remaining int, received_on date"
+ATTEMPT_COLUMNS = ("attempt_id", "session_id", "received_at", "submitted_otp")
+SESSION_RANGES = 32
+
+_VERDICT_SCHEMA = "attempt_id bigint, session_id bigint, status string, attempts_remaining int"
 _STATE_SCHEMA = "session_id bigint, expires_at timestamp, attempts_used int"
 
 
@@ -27,34 +31,32 @@ def judge_attempts(
     attempts: DataFrame, sessions: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Write one verdict per attempt of a feed that is ordered by ``received_at``. No code is ever written."""
-    typed = attempts.select("attempt_id", "session_id", "received_at", "submitted_otp", _received_on())
+    typed = attempts.select(*ATTEMPT_COLUMNS, utc_date("received_at").alias("received_on"))
     return start_query(typed, partial(_judge_batch, sessions, folder), folder, interval)
 
 
 def stored_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_batches(spark, f"{folder}/verdicts", _VERDICT_SCHEMA).drop("received_on", "batch_id")
+    return read_batches(spark, f"{folder}/verdicts", _VERDICT_SCHEMA).drop("batch_id")
 
 
 def open_sessions(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
     """The unexpired sessions that had used attempts when batch ``batch_id`` ended."""
-    snapshots = read_batches(spark, f"{folder}/open_sessions", _STATE_SCHEMA)
-    return snapshots.where(F.col("batch_id") == batch_id).drop("batch_id")
+    return read_batch(spark, f"{folder}/open_sessions", batch_id, _STATE_SCHEMA)
 
 
 def _judge_batch(sessions: DataFrame, folder: str, batch: DataFrame, batch_id: int) -> None:
-    spark = batch.sparkSession
-    rows, latest = batch.agg(F.count("*"), F.max(F.unix_micros("received_at"))).first()
+    fresh = accept(batch, batch_id, folder, ["attempt_id"], "received_on")
+    extent = (F.count("*"), F.max(F.unix_micros("received_at")), F.min("session_id"), F.max("session_id"))
+    rows, latest, lowest, highest = fresh.agg(*extent).first()
+    sessions = sessions.where(_near_sessions_of(fresh, highest - lowest if rows else 0))
     if rows <= MAX_BROADCAST_IDS:
-        sessions = sessions.join(F.broadcast(batch.select("session_id")), "session_id", "left_semi")
-    before = open_sessions(spark, folder, batch_id - 1)
+        sessions = sessions.join(F.broadcast(fresh.select("session_id")), "session_id", "left_semi")
+    before = open_sessions(batch.sparkSession, folder, batch_id - 1)
     known = sessions.join(before.drop("expires_at"), "session_id", "left").fillna(0, ["attempts_used"])
 
-    earlier = read_batches(spark, f"{folder}/verdicts", _VERDICT_SCHEMA)
-    fresh = first_deliveries(batch, batch_id, earlier, ["attempt_id"], "received_on")
     remaining = F.when(F.col("status") != "EXPIRED", F.col("attempts_remaining"))
-    judged = resolve_attempts(fresh, known, "received_at", hot=find_hot_keys(batch, "session_id"))
-    verdicts = judged.withColumn("attempts_remaining", remaining).select("*", _received_on())
-    verdicts = write_batch(verdicts, f"{folder}/verdicts", batch_id)
+    judged = resolve_attempts(fresh, known, "received_at").withColumn("attempts_remaining", remaining)
+    verdicts = write_batch(judged, f"{folder}/verdicts", batch_id)
 
     failures = verdicts.where(F.col("status") == "FAILED").withColumn("attempts_used", F.lit(1))
     used = before.unionByName(failures.select(*before.columns))
@@ -64,5 +66,8 @@ def _judge_batch(sessions: DataFrame, folder: str, batch: DataFrame, batch_id: i
     write_batch(after, f"{folder}/open_sessions", batch_id)
 
 
-def _received_on() -> Column:
-    return utc_date("received_at").alias("received_on")
+def _near_sessions_of(attempts: DataFrame, span: int) -> Column:
+    """A few ranges of ids that hold the attempts' sessions. Unlike a join, they let Parquet skip the other sessions."""
+    stretch = F.expr(f"session_id div {span // SESSION_RANGES + 1}")
+    ranges = attempts.groupBy(stretch).agg(F.min("session_id"), F.max("session_id")).collect()
+    return reduce(operator.or_, (F.col("session_id").between(low, high) for _, low, high in ranges), F.lit(False))

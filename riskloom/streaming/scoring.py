@@ -8,9 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.functions.dates import utc_date
 from riskloom.functions.policy import STANDARD_POLICY, RiskPolicy
 from riskloom.models.artifacts import ModelBundle
-from riskloom.models.serving import answer_requests, answered_requests, store_answers
+from riskloom.models.serving import answer_requests, store_answers
 from riskloom.operators.codes import CodeBook
-from riskloom.streaming.feeds import first_deliveries, start_query
+from riskloom.streaming.accepted import accept
+from riskloom.streaming.feeds import start_query
+
+REQUEST_COLUMNS = ("request_id", "requested_at", "payload")
 
 
 def serve_decisions(
@@ -24,9 +27,8 @@ def serve_decisions(
     """Decide or quarantine each request exactly once, however late or often it comes, with the batch job's code."""
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        answered = answered_requests(batch.sparkSession, folder)
-        fresh = first_deliveries(batch, batch_id, answered, ["request_id"], "requested_on")
+        fresh = accept(batch, batch_id, folder, ["request_id"], "requested_on")
         store_answers(answer_requests(fresh, codes, bundle, policy), folder, batch_id)
 
-    dated = requests.select("request_id", "requested_at", "payload", utc_date("requested_at").alias("requested_on"))
+    dated = requests.select(*REQUEST_COLUMNS, utc_date("requested_at").alias("requested_on"))
     return start_query(dated, answer, folder, interval)

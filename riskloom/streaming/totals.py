@@ -1,6 +1,6 @@
 """Stored totals that a feed keeps current.
 
-Each batch's new rows are kept under ``accepted``, summed, and added to the stored months that they touch.
+Each batch's new rows are summed and added to the stored partitions that they touch.
 """
 
 from __future__ import annotations
@@ -15,9 +15,17 @@ from riskloom.functions.dates import utc_date
 from riskloom.functions.numbers import percent
 from riskloom.functions.policy import STANDARD_POLICY, RiskPolicy
 from riskloom.operators.banking import MONEY, ledger_lines, monthly_totals
-from riskloom.sources.batches import read_batches, write_batch
 from riskloom.sources.merging import MergedTable
-from riskloom.streaming.feeds import first_deliveries, start_query
+from riskloom.streaming.accepted import accept
+from riskloom.streaming.feeds import start_query
+
+TRANSACTION_COLUMNS = ("txn_id", "account_id", "posted_at", "txn_type", "amount")
+SCORE_COLUMNS = ("loan_id", "model_name", "scored_at", "estimated_pd")
+
+# A stored month is split by ranges of accounts, so that a late row rewrites only its neighbours. Changing either number
+# moves rows between partitions, so an existing table would have to be rebuilt.
+ACCOUNTS_PER_RANGE = 100_000
+ACCOUNT_BUCKETS = 1_024
 
 _TOTALS_SCHEMA = (
     f"account_id bigint, month_start date, credits {MONEY}, debits {MONEY}, bounce_count bigint, txn_count bigint"
@@ -37,11 +45,12 @@ def keep_monthly_totals(transactions: DataFrame, folder: str, interval: str | No
     """Keep each account's monthly credits, debits and bounces current in ``account_months``."""
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        totals = monthly_totals(_accept(batch, batch_id, folder, ["txn_id"], "month_start")).drop("brought_forward")
+        totals = monthly_totals(accept(batch, batch_id, folder, ["txn_id"], "posted_on")).drop("brought_forward")
+        bucket = F.pmod(F.expr(f"account_id div {ACCOUNTS_PER_RANGE}"), F.lit(ACCOUNT_BUCKETS))
         table = account_months(batch.sparkSession, folder)
-        _add_to(table, totals, ["account_id", "month_start"], F.col("month_start"), batch_id)
+        _add_to(table, totals, ["account_id", "month_start"], F.concat_ws("_", "month_start", bucket), batch_id)
 
-    return start_query(ledger_lines(transactions), add, folder, interval)
+    return start_query(ledger_lines(transactions, utc_date("posted_at").alias("posted_on")), add, folder, interval)
 
 
 def keep_decision_counts(
@@ -51,7 +60,7 @@ def keep_decision_counts(
     keys = ["model_name", "score_date", "decision"]
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        fresh = _accept(batch, batch_id, folder, ["loan_id", "model_name"], "score_date")
+        fresh = accept(batch, batch_id, folder, ["loan_id", "model_name"], "score_date")
         counts = fresh.groupBy(*keys).agg(F.count("*").alias("loan_count"))
         _add_to(decision_counts(batch.sparkSession, folder), counts, keys, F.trunc("score_date", "month"), batch_id)
 
@@ -70,12 +79,6 @@ def daily_decision_mix(spark: SparkSession, folder: str) -> DataFrame:
     return decision_counts(spark, folder).read().withColumn("share_pct", percent(F.col("loan_count"), that_day))
 
 
-def _accept(batch: DataFrame, batch_id: int, folder: str, ids: Sequence[str], day: str) -> DataFrame:
-    path = f"{folder}/accepted"
-    accepted = read_batches(batch.sparkSession, path, batch.schema)
-    return write_batch(first_deliveries(batch, batch_id, accepted, ids, day), path, batch_id)
-
-
 def _add_to(table: MergedTable, totals: DataFrame, keys: Sequence[str], partition: Column, batch_id: int) -> None:
     sums = [F.sum(name).try_cast(data_type).alias(name) for name, data_type in totals.dtypes if name not in keys]
     table.merge(totals, partition, lambda rows: rows.groupBy(*keys).agg(*sums), version=batch_id)

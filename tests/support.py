@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom.models.encoding import Encoding
 from riskloom.operators.skew import HOT_KEY_ROWS_SETTING
 from riskloom.sources.schemas import TABLES, ddl
 
@@ -33,6 +36,8 @@ AS_ON_A_CLUSTER = {
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -83,6 +88,35 @@ def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def rows_scanned(spark: SparkSession) -> Iterator[Counter[str]]:
+    """Count the rows that all Parquet scans in the block deliver, eager passes included, by the path scanned."""
+    store, scanned = spark._jsparkSession.sharedState().statusStore(), Counter()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def last_execution() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    spark.range(1).collect()
+    before = last_execution()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield scanned
+    counted = set()
+    for execution in range(before + 1, last_execution() + 1):
+        values = {entry._1(): entry._2() for entry in as_java(store.executionMetrics(execution).toSeq())}
+        for node in as_java(store.planGraph(execution).allNodes()):
+            for metric in as_java(node.metrics()) if node.name().startswith("Scan parquet") else ():
+                number = metric.accumulatorId()
+                if metric.name() == "number of output rows" and number in values and number not in counted:
+                    counted.add(number)
+                    scanned[re.search(r"paths\)\[(.*?)\]", node.desc())[1]] += int(values[number].replace(",", ""))
+
+
+def names_of(encoding: Encoding) -> list[str]:
+    return [row.feature for row in encoding.feature_names().orderBy("position").collect()]
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a statement in an in-process DuckDB over the tables in ``folder``."""
     with duckdb.connect() as connection:

@@ -6,6 +6,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.models import shapley
 from riskloom.models.learners import BoostedTrees, Forest, Logistic
@@ -15,7 +16,7 @@ from riskloom.plans.explanation import jobs
 from riskloom.plans.inputs import read_matrix
 from riskloom.sources.datasets import CREDIT_CASES
 from tests import brute_force
-from tests.support import frame, records
+from tests.support import frame, names_of, records
 
 SMALL_TREES = {"random_forest": Forest(trees=6, depth=6), "boosted_trees": BoostedTrees(trees=5, depth=4)}
 
@@ -70,18 +71,35 @@ def test_tree_jobs_explain_the_same_models(spark, awkward_dir, out):
     np.testing.assert_allclose(totals, explained.model_output, atol=1e-9)
 
     boosted = np.stack(explained[explained.model_name == "boosted_trees"].attributions)
-    strength = pd.Series(np.abs(boosted).mean(axis=0), matrix.encoding.names)
+    strength = pd.Series(np.abs(boosted).mean(axis=0), names_of(matrix.encoding))
     leading = jobs.global_attribution(spark, awkward_dir, f"{out}/global", SMALL_TREES["boosted_trees"]).toPandas()
     np.testing.assert_allclose(leading.mean_abs_attribution, strength[leading.feature])
     np.testing.assert_allclose(leading.sort_values("importance_rank").mean_abs_attribution, strength.nlargest(15))
     assert len(pd.read_parquet(f"{out}/global/case_attributions")) == 15 * len(boosted)
 
     importances = jobs.tree_importance(spark, awkward_dir, f"{out}/gain", SMALL_TREES).toPandas()
-    by_model = importances.pivot(index="feature", columns="model_name", values="importance").loc[matrix.encoding.names]
+    by_model = importances.pivot(index="feature", columns="model_name", values="importance").loc[strength.index]
     forest = matrix.fit(SMALL_TREES["random_forest"])
     np.testing.assert_allclose(by_model.random_forest, forest.featureImportances.toArray(), atol=1e-12)
     assert by_model.boosted_trees.sum() == pytest.approx(1)
     assert list(by_model.boosted_trees == 0) == list(strength == 0)
+    nodes = pd.read_parquet(f"{out}/gain/models/boosted_trees/data").nodeData
+    splits = pd.json_normalize(nodes).query("leftChild >= 0")
+    gains = (splits.gain * splits.rawCount).groupby(splits["split.featureIndex"])
+    assert gains.size().nunique() > 1
+    np.testing.assert_allclose(by_model.boosted_trees.iloc[gains.mean().index], gains.mean() / gains.mean().sum())
+
+
+@pytest.mark.parametrize("cases", [20, 3_000])
+def test_a_deep_forest_adds_up_whether_tabulated_or_not(spark, out, cases):
+    rows = spark.range(3_000, numPartitions=1).select(
+        F.array(*[F.rand(seed) for seed in range(25)]).alias("features"),
+        (F.rand(99) < 0.3).cast("int").alias("defaulted"),
+    )
+    ensemble = Ensemble.save(spark, Forest(trees=4, depth=22).fit(rows, {0: 2_100, 1: 900}), out)
+    explained = shapley.explain(ensemble, rows.limit(cases)).toPandas()
+    totals = explained.base_value + explained.attributions.map(sum)
+    np.testing.assert_allclose(totals, explained.model_output, atol=1e-9)
 
 
 def test_logistic_attributions_are_relative_to_the_average_train_case(spark, tiny_dir):

@@ -2,10 +2,11 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from riskloom.plans.catalog import all_jobs
-from tests.support import settings
+from tests.support import rows_scanned, settings
 
 
 @pytest.fixture
@@ -49,7 +50,7 @@ def test_score_filters_reach_the_scan(plan):
     assert "LessThanOrEqual(estimated_pd,1.0)" in pushed and "In(defaulted" in pushed
 
 
-@pytest.mark.parametrize("name", ["applicant_age", "kyc_attach", "identity_checks", "feature_vector"])
+@pytest.mark.parametrize("name", ["applicant_age", "kyc_attach", "identity_checks", "debt_analysis"])
 def test_old_revisions_are_dropped_before_the_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit .*revision.* Partial", plan(name))
 
@@ -61,3 +62,19 @@ def test_failures_of_a_hot_session_are_limited_before_the_shuffle(plan, awkward_
 @pytest.mark.parametrize("name", ["validate_requests", "encode_requests", "feature_drift", "request_type_review"])
 def test_request_bodies_are_parsed_once(plan, name):
     assert plan(name).count("from_json") == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("large_unusual_transactions", {"bank_transactions": 2}),
+        ("otp_resolution", {"otp_attempts": 2, "otp_sessions": 1}),
+        ("feature_vector", {"applications": 1, "bureau_reports": 1, "bank_transactions": 1}),
+    ],
+)
+def test_tables_with_hot_keys_are_not_read_over_and_over(spark, awkward_dir, as_on_a_cluster, name, scans):
+    with rows_scanned(spark) as scanned:
+        all_jobs()[name](spark, awkward_dir).collect()
+    for table, times in scans.items():
+        path = f"{awkward_dir}/{table}.parquet"
+        assert 0 < scanned[f"file:{path}"] <= times * pq.read_metadata(path).num_rows

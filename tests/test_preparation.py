@@ -1,17 +1,21 @@
 """Splits, folds and encodings."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.errors import CheckFailed, InputError
-from riskloom.models.encoding import Encoding
+from riskloom.functions.vectors import sparse_vector
+from riskloom.models.encoding import VECTOR, Encoding
 from riskloom.models.split import StratifiedSplit
+from riskloom.operators.associations import redundancy_review
+from riskloom.plans.inputs import read_matrix
 from riskloom.plans.preparation import jobs
 from riskloom.sources.datasets import CREDIT_CASES, LOAN_HISTORY
-from riskloom.sources.files import read_document
-from tests.support import frame, keyed, records
+from tests.support import NAN, frame, keyed, names_of, records
 
 
 def labelled(spark, repaid, defaulted):
@@ -42,13 +46,20 @@ def test_membership_follows_the_seed_and_not_the_layout(spark):
     assert 250 < np.mean([row_id for row_id, fold in usual.items() if fold is None and row_id < 700]) < 450
 
 
-def test_encoding_of_constant_columns_and_unseen_codes(spark):
+@pytest.mark.parametrize("max_listed", [0, 100])
+def test_encoding_of_constant_columns_and_unseen_codes(spark, out, max_listed):
     smile, tilde = "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}"
     schema = "kind string, size long, flat double"
-    encoding = Encoding.fit(frame(spark, schema, [("b", 1, 0.1), (smile, 3, 0.1), (tilde, 1, 0.1), ("", 3, 0.1)]))
-    assert encoding.names == ["size", "flat", "kind_", "kind_b", f"kind_{tilde}", f"kind_{smile}"]
-    assert Encoding.from_document(encoding.to_document()) == encoding
-    vectors = frame(spark, schema, [("b", 4, 1.1), ("B", 2, 0.1)]).select(encoding.vector()).collect()
+    train = frame(spark, schema, [("b", 1, 0.1), (smile, 3, 0.1), (tilde, 1, 0.1), ("", 3, 0.1)])
+    fitted = Encoding.fit(train, max_listed)
+    fitted.save(out)
+    encoding = Encoding.load(spark, out)
+    assert encoding == fitted and encoding.fingerprint() == fitted.fingerprint()
+    assert names_of(encoding) == ["size", "flat", "kind_", "kind_b", f"kind_{tilde}", f"kind_{smile}"]
+    new = frame(spark, schema, [("b", 4, 1.1), ("B", 2, 0.1)])
+    joined = encoding.with_positions(new, "size", max_broadcast=0)
+    assert {row.kind: row.code_positions for row in joined.collect()} == {"b": [3], "B": [None]}
+    vectors = encoding.encode(new, "size").orderBy(F.desc("size")).select("features").collect()
     np.testing.assert_allclose([row[0] for row in vectors], [[2, 1, 0, 1, 0, 0], [0] * 6], atol=1e-12)
 
 
@@ -81,7 +92,7 @@ def test_matrices_use_train_statistics_only(spark, awkward_dir, out, job, datase
     np.testing.assert_allclose(np.stack(matrix.features), pd.DataFrame(columns).to_numpy(float), atol=1e-9)
 
     assert list(pd.read_parquet(f"{out}/feature_names").sort_values("position").feature) == list(columns)
-    assert Encoding.from_document(read_document(spark, f"{out}/preprocessing")).names == list(columns)
+    assert names_of(Encoding.load(spark, out)) == list(columns)
     written = [len(pd.read_parquet(f"{out}/matrix/split_name={part}")) for part in ("train", "test")]
     assert written == [len(train), len(usable) - len(train)]
 
@@ -102,3 +113,45 @@ def test_all_credit_jobs_share_one_split(spark, awkward_dir):
     assert all(row.passed for row in jobs.matrix_gates(spark, awkward_dir).collect())
     for row in jobs.scaling_check(spark, awkward_dir).collect():
         assert ((row.scaled_mean, row.scaled_std) == pytest.approx((0, 1))) == (row.split_name == "train")
+
+
+def test_each_matrix_gate_fails_on_a_matrix_broken_its_way(spark, tiny_dir):
+    matrix = read_matrix(spark, tiny_dir, CREDIT_CASES).laid_out()
+    rows, is_test = matrix.rows, F.col("split_name") == "test"
+    leaking = replace(matrix.encoding, code_counts={**matrix.encoding.code_counts, "pan_verified": 0})
+
+    def with_vector(width, value):
+        return rows.withColumn(VECTOR, sparse_vector(width, F.lit([0]), F.lit([value])))
+
+    broken = {
+        "train_rows_kept": replace(matrix, rows=rows.where(is_test | (F.col("fold_no") > 0))),
+        "test_rows_kept": replace(matrix, rows=rows.union(rows.where(is_test).limit(1))),
+        "equal_width": replace(matrix, rows=with_vector(7, 1.0)),
+        "all_finite": replace(matrix, rows=with_vector(matrix.encoding.width, NAN)),
+        "target_binary": replace(matrix, rows=rows.withColumn("defaulted", F.col("defaulted") * 2)),
+        "no_leakage": replace(matrix, encoding=leaking),
+    }
+    for gate, faulty in broken.items():
+        assert [row.gate for row in faulty.gates().collect() if not row.passed] == [gate]
+
+
+def test_redundancy_is_reviewed_on_the_train_rows(spark, awkward_dir):
+    train_ids = jobs.preprocess_loan_history(spark, awkward_dir).where("split_name = 'train'").toPandas().record_id
+    loans = pd.read_parquet(f"{awkward_dir}/loan_history.parquet").set_index("record_id")
+    train = loans.loc[train_ids, list(jobs.RELATED_FEATURES)].astype(float)
+    found = keyed(jobs.train_redundancy_review(spark, awkward_dir), "feature")
+    assert list(found) == list(train.columns)
+    for name, row in found.items():
+        others = train.drop(columns=name).assign(intercept=1.0)
+        residuals = train[name] - others @ np.linalg.lstsq(others, train[name])[0]
+        assert (row["train_rows"], row["correlations"]) == (len(train), pytest.approx(list(train.corr()[name])))
+        assert row["variance_inflation"] == pytest.approx(train[name].var() / residuals.var())
+
+
+@pytest.mark.parametrize(("third", "correlation"), [(lambda n: n % 2, pytest.approx(0.2**0.5)), (lambda n: 7, None)])
+def test_a_singular_or_undefined_matrix_has_no_inflation_factors(spark, third, correlation):
+    rows = frame(spark, "a long, b long, c long", [(n, -2 * n, third(n)) for n in range(4)])
+    found = keyed(redundancy_review(rows, ["a", "b", "c"]), "feature")
+    assert found["a"]["correlations"] == [1, pytest.approx(-1), correlation]
+    assert [row["redundant_with"] for row in found.values()] == [["b"], ["a"], []]
+    assert {row["variance_inflation"] for row in found.values()} == {None}

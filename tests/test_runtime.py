@@ -1,4 +1,4 @@
-"""Shared folders, bounded collects and gates."""
+"""Shared folders, stored intermediates and gates."""
 
 from types import SimpleNamespace
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.errors import CheckFailed, InputError
 from riskloom.operators.decisions import decision_gates
 from riskloom.operators.gates import require_passed
-from riskloom.runtime import collect_at_most, materialize, output_folder, shared_folder
+from riskloom.runtime import materialize, output_folder, shared_folder
 from tests.support import frame
 
 
@@ -32,12 +32,6 @@ def test_materialized_rows_are_computed_once(spark):
     assert stored.collect() == stored.select("*").collect()
 
 
-def test_collecting_too_much_fails_instead_of_truncating(spark):
-    assert len(collect_at_most(spark.range(3), 3, "rows")) == 3
-    with pytest.raises(InputError, match="at most 2 rows"):
-        collect_at_most(spark.range(3), 2, "rows")
-
-
 def test_broken_decisions_stop_the_job(spark):
     rows = [(0.1, 90.0, "LOW", "APPROVE"), (0.1, 80.0, "LOW", "REJECT")]
     decided = frame(spark, "estimated_pd double, risk_score double, risk_tier string, decision string", rows)

@@ -50,6 +50,14 @@ def test_lookup_spreads_hot_keys_and_keeps_every_row(spark):
         assert len({row["task"] for row in found.values() if row["k"] == hot}) == 5
 
 
+@pytest.mark.parametrize("hot_keys", [3, 1_500])
+def test_every_hot_key_gets_a_spread_of_its_own(spark, hot_keys):
+    sizes = {0: 500, **dict.fromkeys(range(1, hot_keys), 11), -1: 10}
+    rows = frame(spark, "k int", [(key,) for key, size in sizes.items() for _ in range(size)])
+    spreads = find_hot_keys(rows, "k").with_spread(rows.distinct(), "k")
+    assert dict(spreads.collect()) == {key: -(-size // 10) for key, size in sizes.items()}
+
+
 def test_evenly_spread_keys_are_not_hot(spark):
     assert not find_hot_keys(spark.range(1000), "id")
 

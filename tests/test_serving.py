@@ -14,11 +14,11 @@ from riskloom.errors import ArtifactError, InputError
 from riskloom.models.artifacts import PARTS, ModelBundle, stored_record
 from riskloom.models.encoding import Scale
 from riskloom.models.learners import Forest
+from riskloom.models.releases import with_training_records
 from riskloom.plans.inputs import read_matrix
 from riskloom.plans.serving import jobs
 from riskloom.plans.statements import statement
 from riskloom.sources.datasets import CREDIT_CASES
-from riskloom.sources.files import write_document
 from riskloom.sources.tables import read_table
 from tests import brute_force
 from tests.support import frame, indexed, run_sql
@@ -36,7 +36,7 @@ def valid_requests(small_dir, bundle):
     projected = f"SELECT * FROM ({statement('project_request_payloads')}) WHERE request_id IN ({valid})"
     rows = run_sql(projected, small_dir).to_pandas().set_index("request_id").sort_index()
     numbers = [(rows[name] - scale.mean) / scale.deviation for name, scale in bundle.encoding.scales.items()]
-    vectors = np.column_stack(numbers + [rows[name] == code for name, code in bundle.encoding.indicators])
+    vectors = np.column_stack(numbers + [rows[code.feature] == code.code for code in bundle.encoding.listed])
     log_odds = vectors @ bundle.model.coefficients.toArray() + bundle.model.intercept
     return rows.assign(vector=list(vectors), p=brute_force.sigmoid(log_odds))
 
@@ -55,6 +55,9 @@ def test_the_record_describes_the_training(spark, small_dir, model_dir, bundle):
     assert record.processed_feature_count == bundle.model.numFeatures
     assert record.model_converged and 0 < record.model_n_iter < 1000
     assert (bundle.record["target"], bundle.record["target_classes"]) == ("defaulted", [0, 1])
+    assert bundle.record["model_class"].endswith("LogisticRegressionModel")
+    assert bundle.record["model_solver"] == "L-BFGS"
+    assert all(bundle.record[name] for name in ("risk_score_formula", "calibration_note", "model_rationale"))
 
 
 def test_reloading_changes_no_probability(spark, awkward_dir):
@@ -107,7 +110,7 @@ def test_loading_refuses_preprocessing_from_another_training(spark, model_dir, b
     narrower = replace(bundle.encoding, scales={})
     rescaled = replace(bundle.encoding, scales=dict.fromkeys(bundle.encoding.scales, Scale(0.0, 1.0)))
     for encoding, complaint in ((narrower, "input width"), (rescaled, "same training")):
-        write_document(spark, f"{out}/preprocessing", encoding.to_document())
+        encoding.save(out)
         with pytest.raises(ArtifactError, match=complaint):
             ModelBundle.load(spark, out)
 
@@ -135,7 +138,7 @@ def test_batch_scoring_needs_no_training_data_and_can_be_rerun(
 def test_rejected_requests_get_their_strongest_reasons(spark, small_dir, model_dir, bundle, valid_requests):
     train = read_matrix(spark, small_dir, CREDIT_CASES).rows.where("split_name = 'train'").toPandas()
     average = np.stack(train.features).mean(axis=0)
-    owners = [*bundle.encoding.scales, *(name for name, _ in bundle.encoding.indicators)]
+    owners = [*bundle.encoding.scales, *(code.feature for code in bundle.encoding.listed)]
     labels = pd.read_parquet(f"{small_dir}/category_codes.parquet").set_index("code").code_label
 
     found = jobs.adverse_action_reasons(spark, small_dir, model_dir).toPandas().sort_values("reason_rank")
@@ -147,3 +150,20 @@ def test_rejected_requests_get_their_strongest_reasons(spark, small_dir, model_d
         assert list(reasons.feature) == list(strongest.index)
         np.testing.assert_allclose(reasons.contribution, strongest, atol=1e-9)
         assert list(reasons.code_label) == [labels.get(request[name]) for name in strongest.index]
+
+
+def test_every_decision_leads_back_to_the_version_that_made_it(spark, tiny_dir, out):
+    traced = indexed(jobs.trace_decisions(spark, tiny_dir, out), "request_id")
+    requested = pd.read_parquet(f"{tiny_dir}/score_requests.parquet").groupby("request_id").requested_at.min()
+    assert list(traced.model_version == "1.0.0") == list(requested[traced.index] < jobs.RELEASED_AT)
+    usable = pd.read_parquet(f"{tiny_dir}/credit_cases.parquet").dropna().query("defaulted in (0, 1)").defaulted
+    learned_from = {"1.0.0": sum(n - round(n / 5) for n in usable.value_counts()), "1.1.0": len(usable)}
+    for version, cases in learned_from.items():
+        own = traced[traced.model_version == version]
+        again = indexed(jobs.batch_score_requests(spark, tiny_dir, model_dir=f"{out}/models/{version}"), "request_id")
+        assert list(traced.index) == list(again.index[again.status == "SCORED"])
+        assert set(own.training_records) == {cases}
+        assert own[["estimated_pd", "decision"]].equals(again.loc[own.index, ["estimated_pd", "decision"]])
+    assert set(traced.dataset) == {"credit_cases"} and set(traced.risk_score_formula) == {"(1 - estimated_pd) * 100"}
+    with pytest.raises(ArtifactError, match="version 0.9.0"):
+        with_training_records(frame(spark, "model_version string", [("1.0.0",), ("0.9.0",)]), f"{out}/models")

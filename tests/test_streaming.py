@@ -1,22 +1,28 @@
 """Feeds with late and repeated rows, stopped at the worst moment. The one-time codes are made up for the tests."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from riskloom.models.artifacts import ModelBundle
 from riskloom.models.serving import stored_answers
-from riskloom.plans.feeds.jobs import stream_monthly_totals, stream_score_requests
+from riskloom.plans.feeds import jobs
 from riskloom.plans.inputs import read_code_book
 from riskloom.plans.serving.jobs import batch_score_requests
 from riskloom.plans.statements import statement
+from riskloom.runtime import shared_folder
+from riskloom.sources.files import matching_paths
+from riskloom.sources.schemas import TABLES
 from riskloom.sources.tables import read_table
 from riskloom.streaming import applications, otp, scoring, totals
-from riskloom.streaming.feeds import deliveries, first_deliveries, read_feed
-from tests.support import assert_same_rows, at, frame, keyed, run_sql, table
+from riskloom.streaming.accepted import accept
+from riskloom.streaming.feeds import deliveries, read_feed, replay_in_order, replay_in_place
+from tests.support import assert_same_rows, at, frame, keyed, rows_scanned, run_sql, table
 
 
 @pytest.fixture
@@ -41,15 +47,34 @@ def deliver(spark, out, monkeypatch):
 
 
 @pytest.mark.parametrize("max_broadcast_ids", [0, 100])
-def test_only_earlier_batches_make_a_row_a_copy(spark, max_broadcast_ids):
+def test_only_earlier_batches_make_a_row_a_copy(spark, out, max_broadcast_ids):
+    def accepted(batch_id, *rows):
+        batch = frame(spark, "id long, happened date", rows)
+        return sorted(keyed(accept(batch, batch_id, out, ["id"], "happened", max_broadcast_ids), "id"))
+
     january, june = date(2025, 1, 1), date(2025, 6, 1)
-    accepted = frame(spark, "id long, day date, batch_id int", [(1, january, 0), (2, june, 1), (3, june, 2)])
-    batch = frame(spark, "id long, day date", [(1, january), (2, june), (3, june), (4, june), (4, june)])
-    assert sorted(keyed(first_deliveries(batch, 2, accepted, ["id"], "day", max_broadcast_ids), "id")) == [3, 4]
-    assert first_deliveries(batch.limit(0), 2, accepted, ["id"], "day", max_broadcast_ids).isEmpty()
+    assert [accepted(0, (1, january)), accepted(1, (2, june)), accepted(2, (3, june))] == [[1], [2], [3]]
+    assert accepted(2, (1, january), (2, june), (3, june), (4, june), (4, june)) == [3, 4]
+    assert accepted(3) == []
+
+
+def test_a_batch_with_a_year_old_row_touches_only_its_own_days_and_accounts(spark, out, deliver):
+    def credit(day, account):
+        return (day * 10 + account, account * 10**6, at(days=day), at(days=400), "CREDIT", Decimal(1), None)
+
+    def start(feed):
+        return totals.keep_monthly_totals(feed, out)
+
+    deliver("bank_transactions", [credit(day, account) for day in range(0, 370, 5) for account in range(3)], start)
+    with rows_scanned(spark) as scanned:
+        deliver("bank_transactions", [credit(0, 1), credit(1, 2), credit(365, 1)], start)
+    days = {str(date(2025, 1, 1) + timedelta(day)) for day in (0, 365)}
+    ((paths, rows),) = [(paths, rows) for paths, rows in scanned.items() if "accepted" in paths]
+    assert ({path[-10:] for path in paths.split(", ")}, rows) == (days, 6)
+    assert [path.name for path in Path(out).glob("monthly_totals/version=1/part=*")] == ["part=2025-01-01_20"]
 
 
-@pytest.mark.parametrize("last_step", ["_accept", "_add_to"])
+@pytest.mark.parametrize("last_step", ["accept", "_add_to"])
 def test_totals_count_late_and_repeated_transactions_once(spark, out, deliver, last_step):
     def credit(number, day, amount):
         return (number, 7, at(days=day), at(days=400), "CREDIT", Decimal(amount), None)
@@ -66,13 +91,40 @@ def test_totals_count_late_and_repeated_transactions_once(spark, out, deliver, l
     }
 
 
-def test_a_table_of_many_files_is_streamed_in_place(spark, awkward_dir, tmp_path, out):
-    lines = read_table(spark, awkward_dir, "bank_transactions")
-    lines.repartition(5).write.parquet(f"{tmp_path}/bank_transactions.parquet")
-    expected = run_sql(statement("stream_monthly_totals"), awkward_dir)
-    assert_same_rows(stream_monthly_totals(spark, str(tmp_path), out).toArrow(), expected)
-    assert totals.account_months(spark, out).versions() == [0, 1, 2]
-    assert not (tmp_path / "out" / "feed").exists()
+@pytest.fixture(scope="module")
+def many_files_dir(tmp_path_factory, awkward_dir):
+    folder = tmp_path_factory.mktemp("many_files")
+    for name in TABLES:
+        rows = pq.read_table(f"{awkward_dir}/{name}.parquet")
+        fifth = len(rows) // 5 + 1
+        pq.write_to_dataset(rows, folder / f"{name}.parquet", max_rows_per_file=fifth, row_group_size=fifth)
+    return str(folder)
+
+
+def stored_columns(folder):
+    return {name for path in Path(folder).rglob("*.parquet") for name in pq.read_schema(path).names}
+
+
+@pytest.mark.parametrize(
+    ("name", "options"),
+    [
+        ("stream_monthly_totals", {"replay": replay_in_order}),
+        ("stream_monthly_totals", {"replay": replay_in_place}),
+        ("stream_decision_counts", {"replay": replay_in_place}),
+        ("stream_otp_resolution", {}),
+    ],
+)
+def test_tables_of_many_files_leave_no_code_or_narration_behind(spark, many_files_dir, out, name, options):
+    found = getattr(jobs, name)(spark, many_files_dir, out, **options)
+    assert_same_rows(found.toArrow(), run_sql(statement(name), many_files_dir))
+    assert sorted(path.name for path in Path(out).glob("checkpoint/commits/[0-9]*")) == ["0", "1", "2"]
+    assert not stored_columns(out) & {"submitted_otp", "otp_code", "description"}
+    assert not matching_paths(spark, f"{shared_folder(spark)}/riskloom/feed-*")
+
+
+def test_requests_in_many_files_are_answered_in_place(spark, many_files_dir, model_dir):
+    found = jobs.stream_score_requests(spark, many_files_dir, model_dir=model_dir, replay=replay_in_place)
+    assert_same_rows(found.toArrow(), batch_score_requests(spark, many_files_dir, model_dir=model_dir).toArrow())
 
 
 def test_attempts_carry_over_restarts_until_the_session_expires(spark, out, deliver):
@@ -108,7 +160,7 @@ def test_attempts_carry_over_restarts_until_the_session_expires(spark, out, deli
 
 def test_streamed_decisions_equal_batch_decisions(spark, awkward_dir, model_dir, out, deliver):
     expected = batch_score_requests(spark, awkward_dir, model_dir=model_dir).toArrow()
-    assert_same_rows(stream_score_requests(spark, awkward_dir, model_dir=model_dir).toArrow(), expected)
+    assert_same_rows(jobs.stream_score_requests(spark, awkward_dir, model_dir=model_dir).toArrow(), expected)
 
     requests = read_table(spark, awkward_dir, "score_requests")
     codes, bundle = read_code_book(spark, awkward_dir), ModelBundle.load(spark, model_dir)

@@ -1,13 +1,19 @@
 """Models reach their optimum, hold up on held-out rows, and are reported on faithfully."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from riskloom.models.learners import BoostedTrees, Forest, Logistic
+from riskloom.models import shapley
+from riskloom.models.learners import CREDIT_LEARNERS, LOAN_LEARNERS, BoostedTrees, Forest, Logistic
+from riskloom.models.reasons import leading_features
+from riskloom.models.trees import feature_importances, save_ensembles
 from riskloom.plans.inputs import read_matrix
 from riskloom.plans.portfolio import jobs as portfolio
 from riskloom.plans.training import jobs
+from riskloom.runtime import concurrently
 from riskloom.sources.datasets import CREDIT_CASES, LOAN_HISTORY
 from riskloom.sources.files import read_document
 from tests import brute_force
@@ -78,6 +84,9 @@ def test_defaults_rise_from_approved_to_rejected(spark, small_dir, out):
     decided = pd.read_parquet(f"{out}/test_decisions")
     assert audit.default_rate_pct[["APPROVE", "MANUAL REVIEW", "REJECT"]].is_monotonic_increasing
     assert audit.applicants["APPROVE"] == (decided.estimated_pd <= 0.2).sum()
+    rows = encoded(spark, small_dir, CREDIT_CASES)
+    exact = exact_probabilities(rows[rows.split_name == "train"], rows.loc[decided.case_id])
+    assert np.abs(decided.risk_score - (1 - exact) * 100).mean() <= 0.1
     assert set(audit.test_rows) == {len(decided)} == {audit.applicants.sum()}
 
 
@@ -139,3 +148,21 @@ def test_review_selects_the_best_ranker_of_each_table(spark, tiny_dir, out):
         assert credit.brier_score[name] == pytest.approx(((test.estimated_pd - test.defaulted) ** 2).mean())
     assert set(pd.read_parquet(f"{out}/portfolio").model_name) == {credit.is_selected.idxmax()}
     assert set(pd.read_parquet(f"{out}/case_reasons").case_kind) == {"highest", "lowest", "borderline"}
+
+
+def test_the_production_settings_reach_their_floors(spark, small_dir, out):
+    loans, cases = (read_matrix(spark, small_dir, dataset).laid_out() for dataset in (LOAN_HISTORY, CREDIT_CASES))
+    learners = ((loans, LOAN_LEARNERS), (cases, CREDIT_LEARNERS))
+    fits = [(matrix, name, learner) for matrix, named in learners for name, learner in named.items()]
+    models = concurrently(spark, [partial(matrix.fit, learner) for matrix, _, learner in fits])
+    for (matrix, name, _), model in zip(fits, models):
+        test = matrix.predictions(model).where("split_name = 'test'").toPandas()
+        assert len(test) >= 500 and ((test.estimated_pd - test.defaulted) ** 2).mean() <= 0.23, name
+        assert brute_force.roc_auc(test.defaulted, test.estimated_pd) >= (0.73 if matrix is loans else 0.68), name
+
+    ensembles, names = save_ensembles(spark, dict(zip(CREDIT_LEARNERS, models[3:])), out), cases.feature_names()
+    by_gain = feature_importances(ensembles, names).where("model_name = 'random_forest'")
+    by_attribution = leading_features(shapley.explain(ensembles["boosted_trees"], cases.held_out()), names)
+    for ranked in (by_gain, by_attribution):
+        top_ten = [row.feature for row in ranked.where("importance_rank <= 10").collect()]
+        assert "duration_in_months" in top_ten and any(name.startswith("status_existing_checking") for name in top_ten)

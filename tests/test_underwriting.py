@@ -1,16 +1,20 @@
 """The application workflow and the models behind the identity gate."""
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.errors import CheckFailed
+from riskloom.models.imputation import Imputation
 from riskloom.models.underwriting import estimate_default_risk
+from riskloom.operators.associations import separating_cutoffs
 from riskloom.operators.features import leaking_columns
+from riskloom.operators.offers import price_offers
 from riskloom.plans.statements import statement
 from riskloom.plans.underwriting import jobs
 from tests import brute_force
-from tests.support import INF, NAN, assert_same_rows, frame, keyed, run_sql
+from tests.support import INF, NAN, assert_same_rows, frame, indexed, keyed, run_sql
 
 
 def test_every_application_lands_in_one_table_even_after_a_rerun(spark, tiny_dir, out):
@@ -90,3 +94,86 @@ def test_gaps_and_extremes_get_a_probability_and_test_rows_teach_nothing(spark):
     assert rescored[900]["estimated_pd"] == pytest.approx(scored[900]["estimated_pd"], abs=1e-9)
     with pytest.raises(CheckFailed):
         estimate_default_risk(rows, ["debt", "application_id"])
+
+
+def test_thin_files_are_ranked_well_given_enough_outcomes(spark, large_dir):
+    test = jobs.thin_file_scoring(spark, large_dir).where("split_name = 'test'").toPandas()
+    assert len(test) >= 200 and brute_force.roc_auc(test.defaulted, test.estimated_pd) >= 0.66
+
+
+def test_a_rare_kind_of_work_moves_the_probability(spark):
+    common = [(number, int(number // 49 % 5 == 0), f"trade {number % 49}") for number in range(4_900)]
+    rare = [(5_000 + number, 1, "stunt pilot") for number in range(60)]
+    rows = frame(spark, "application_id long, defaulted int, work string", common + rare)
+    scored = indexed(estimate_default_risk(rows, ["work"]), "application_id").estimated_pd
+    assert scored[5_000] > scored[:4_900].max() + 0.03
+
+
+def test_gaps_are_filled_and_redundant_features_dropped_by_the_train_rows(spark, awkward_dir, out):
+    found = indexed(jobs.impute_and_prune_features(spark, awkward_dir, out), "application_id")
+    raw = run_sql(statement("feature_vector"), awkward_dir).to_pandas().set_index("application_id").loc[found.index]
+    work, is_train = raw.pop("employment_type"), found.split_name == "train"
+    raw = raw.astype(float).replace([INF, -INF], NAN)
+    raw["credit_score"] = raw.credit_score.where(raw.credit_score.between(300, 900))
+    filled = raw.fillna(raw[is_train].median()).fillna(0)
+    kept, alike = [], filled[is_train].corr().abs() > 0.8
+    for name in filled:
+        kept += [] if alike[name][kept].any() else [name]
+    scaled = (filled[kept] - filled[kept][is_train].mean()) / filled[kept][is_train].std(ddof=0).replace(0, 1)
+    indicators = [work == code for code in sorted(set(work[is_train].dropna()))]
+    np.testing.assert_allclose(np.stack(found.features), np.column_stack([scaled, *indicators]), atol=1e-9)
+    assert list(found.imputed_count) == list(raw.isna().sum(axis=1))
+    dropped = [name for name in filled if name not in kept]
+    assert set(map(tuple, found.dropped_features)) == {tuple(dropped)}
+    assert Imputation.load(spark, out).dropped == dropped
+
+
+def test_only_a_kept_feature_makes_a_later_one_redundant(spark):
+    first, second = np.random.default_rng(0).normal(size=(2, 400))
+    columns = np.column_stack([first, first + 0.55 * second, first + 1.7 * second, np.full(400, NAN)])
+    fitted = Imputation.fit(frame(spark, "a double, b double, c double, d double", map(tuple, columns.tolist())))
+    assert (fitted.dropped, fitted.fills["d"], list(fitted.encoding.scales)) == (["b"], 0, ["a", "c", "d"])
+
+
+def test_offers_by_hand(spark):
+    schema = (
+        "application_id long, estimated_pd double, decision string, foir_status string, "
+        "monthly_income_declared double, monthly_expenses double, total_existing_emi double, "
+        "loan_tenure_months int, loan_amount_requested double"
+    )
+    rows = [
+        (1, 0.1, "APPROVE", "WITHIN", 1_000.0, 200.0, 100.0, 1, 100.0),
+        (2, 0.4, "MANUAL REVIEW", "EXCEEDED", 1_000.0, 200.0, 97.0, 1, 900.0),
+        (3, 0.1, "APPROVE", "EXCEEDED", 1_000.1, 599.76, 0.3, 12, 900.0),
+        (4, 0.5, "REJECT", "WITHIN", 1_000.0, 0.0, 0.0, 12, 900.0),
+        (5, 0.5, "REJECT", "INVALID", NAN, 0.0, None, 0, 900.0),
+        (6, 0.1, "APPROVE", "INVALID", 1_000.0, INF, 0.0, 12, 900.0),
+    ]
+    found = [tuple(row)[3:] for row in price_offers(frame(spark, schema, rows)).orderBy("application_id").collect()]
+    assert found[0] == pytest.approx(("FULL", 15, 300 / 1.0125, 100, 101.25))
+    assert found[1] == pytest.approx(("REDUCED", 18, 200, 200, 203))
+    assert found[2] == ("NO_ROOM", 15, 0, 0, 0)
+    assert found[3:] == [(status, None, None, None, None) for status in ("DECLINED", "INVALID", "INVALID")]
+
+
+def test_offers_rest_on_the_underwriting_decisions(spark, awkward_dir):
+    offers = indexed(jobs.price_loan_offers(spark, awkward_dir), "application_id")
+    passed = jobs.underwrite_applications(spark, awkward_dir).where("identity_status = 'PASS'")
+    decided = indexed(passed, "application_id")
+    assert offers.decision.equals(decided.decision)
+    np.testing.assert_allclose(offers.estimated_pd, decided.estimated_pd, atol=1e-9)
+    foir = run_sql(statement("foir_check"), awkward_dir).to_pandas().set_index("application_id").foir_status
+    assert list(offers.offer_status == "INVALID") == list(foir[offers.index] == "INVALID")
+
+
+def test_separating_cutoffs_by_hand(spark):
+    outcomes = [(1.0, 0), (2.0, 0), (3.0, 1), (4.0, 0), (4.0, 0), (5.0, 1), (None, 1), (0.0, 9)]
+    rows = frame(spark, "ratio double, defaulted int", outcomes).withColumns(
+        {"safe_only": F.when(F.col("defaulted") == 0, 1.0), "absent": F.lit(None).cast("double")}
+    )
+    report = separating_cutoffs(rows, {"ratio": 3.5, "safe_only": 1, "absent": 1})
+    assert {row.measure: tuple(row)[1:] for row in report.collect()} == {
+        "ratio": (6, 2, 2, 0.5, 0, 0.5, 0),
+        "safe_only": (4, 0, *[None] * 5),
+        "absent": (0, 0, *[None] * 5),
+    }
