@@ -9,8 +9,9 @@ compared inside tiles of bounded size instead, and a task returns only a spannin
 
 1. A document's *home* is the smallest id in any of its buckets. Each home's documents are cut into tiles, and each
    tile is compared with itself and one other. That is linear work, and it joins nearly all of every family.
-2. A bucket that still holds several components has its tiles compared in pairs, except for pairs from one and the
-   same component. So no candidate is left out, however large its bucket.
+2. A bucket that still holds several components has its tiles compared in pairs, except where no new link is possible:
+   within one component, and between documents that have too many shingles of their own, as the fillings of a template
+   do. So no candidate is left out, however large its bucket.
 """
 
 from __future__ import annotations
@@ -26,9 +27,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
-from riskloom.llm.blocks import pack, unpack
+from riskloom.llm.blocks import pack, part_of, unpack
 from riskloom.llm.components import connected_components
-from riskloom.llm.grouping import attach, broadcast_if_small, groups_for, stored_and_counted, whole_row, with_group_values
+from riskloom.llm.grouping import (
+    attach,
+    broadcast_if_small,
+    groups_for,
+    stored_and_counted,
+    whole_row,
+    with_group_values,
+)
 from riskloom.llm.words import (
     counting_up,
     distinct_per_text,
@@ -48,6 +56,8 @@ TILE_SHINGLES = 250_000
 # What a document weighs in a tile besides its shingles, which bounds the number of documents there.
 _DOCUMENT_WEIGHT = 256
 _SHINGLES_AT_ONCE = 1_024
+_COUNTED_BYTES = 2**23
+_SIGHTING = np.dtype([("shingle", "<u8"), ("text", "<i8"), ("is_single", "?")])
 
 
 @dataclass(frozen=True)
@@ -89,15 +99,19 @@ def near_duplicates(
     banded = materialize(banded)
     candidates, count = stored_and_counted(_candidates(banded))
     wanted = texts.join(broadcast_if_small(candidates.select("doc_id"), count), "doc_id", "left_semi")
-    sets = materialize(wanted.mapInArrow(partial(_full_sets, similarity), "doc_id long, signature binary, shingles binary"))
+    sets = wanted.mapInArrow(partial(_full_sets, similarity), "doc_id long, signature binary, shingles binary")
+    sets = materialize(sets)
 
     at_home = _in_tiles(candidates.withColumn("component", F.col("doc_id")), F.col("home"), tile_shingles)
     tasks = groups_for(candidates.agg(F.sum("weight")).first()[0] or 0, tile_shingles)
-    components = connected_components(_links(_along_a_tree(at_home.drop("buckets").join(sets, "doc_id"), tasks), similarity))
+    meetings = _along_a_tree(at_home.drop("buckets").join(sets, "doc_id"), tasks)
+    components = connected_components(_links(meetings, similarity))
 
     unsettled, count = stored_and_counted(_in_open_buckets(_with_components(at_home, components)))
     if count:
-        later = _links(_in_pairs_of_tiles(unsettled, sets, tile_shingles), similarity)
+        sets, _ = stored_and_counted(sets.join(broadcast_if_small(unsettled.select("doc_id"), count), "doc_id"), 1_000)
+        linkable, _ = stored_and_counted(unsettled.join(_linkable(sets, similarity), "doc_id"))
+        later = _links(_in_pairs_of_tiles(linkable, sets, tile_shingles), similarity)
         components = connected_components(components.union(later))
     kept = F.col("doc_id").eqNullSafe(F.col("component")).alias("kept")
     labelled = _with_components(banded.drop("buckets"), components)
@@ -158,19 +172,41 @@ def _in_open_buckets(docs: DataFrame) -> DataFrame:
     return found.groupBy("doc_id", "home", "weight", "component").agg(F.collect_set("bucket").alias("buckets"))
 
 
+def _linkable(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents that share enough shingles with all the others together to be linked with one of them.
+
+    At a threshold t, both ends of a link share at least t of their shingles. The shorter end shares at least
+    2t / (1 + t) of them, and ``can_lead`` says that a document could be that end.
+    """
+    texts = sets.withColumn("text", F.xxhash64("doc_id", "shingles"))
+    parts = groups_for(sets.agg(F.sum(F.length("shingles"))).first()[0], _COUNTED_BYTES)
+    seen = texts.select("text", "shingles").mapInArrow(partial(_sightings, parts), "part int, sightings binary")
+    once = seen.groupBy("part").applyInArrow(_count_unique, "text long, unique long").groupBy("text")
+    own = texts.select("doc_id", "text", (F.length("shingles") / 8).alias("size"))
+    size, pct = F.col("size"), similarity.min_pct
+    shared = size - F.coalesce("unique", F.lit(0))
+    possible = own.join(once.agg(F.sum("unique").alias("unique")), "text", "left").where(100 * shared >= pct * size)
+    return possible.groupBy("doc_id").agg(F.bool_or((100 + pct) * shared >= 2 * pct * size).alias("can_lead"))
+
+
 def _in_pairs_of_tiles(docs: DataFrame, sets: DataFrame, tile_shingles: int) -> DataFrame:
-    """A meeting of every two tiles that share a bucket, unless both belong to its largest component.
+    """A meeting of every two tiles that share a bucket, unless both are of its largest component or neither can lead.
 
-    To make that count, a large component gets tiles of its own, and only the rest are tiled by home.
+    To make that count, a large component gets tiles of its own, and the rest are tiled by home and by ``can_lead``.
     """
     sized = _with_tiles_needed(docs, "component", "span", tile_shingles)
-    family = F.when(F.col("span") > 1, F.xxhash64("component", "span")).otherwise(F.xxhash64("home"))
+    family = F.when(F.col("span") > 1, F.xxhash64("component", "span")).otherwise(F.xxhash64("home", "can_lead"))
     tiled = _in_tiles(sized, family, tile_shingles)
 
-    present = tiled.select(F.explode("buckets").alias("bucket"), "tile", "family", "span").distinct()
+    # The documents of a tile have most buckets in common, so these are united before they become rows.
+    buckets = F.array_distinct(F.flatten(F.collect_set("buckets"))).alias("bucket")
+    united = tiled.groupBy("tile", "family", "span").agg(buckets, F.bool_or("can_lead").alias("can_lead"))
+    present, _ = stored_and_counted(united.withColumn("bucket", F.explode("bucket")))
     ranked = with_group_values(present, ["bucket"], "tile", {"largest": F.max(F.struct("span", "family"))})
     outsiders = ranked.where((F.col("span") == 1) | (F.col("family") != F.col("largest.family")))
-    paired = outsiders.select("bucket", F.col("tile").alias("outsider")).join(present, "bucket")
+    partner_can_lead = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("can_lead")))).alias("can_lead")
+    seeking = outsiders.select("bucket", F.col("tile").alias("outsider"), partner_can_lead)
+    paired = seeking.join(present, ["bucket", "can_lead"])
     pairs = paired.select(F.array_distinct(F.sort_array(F.array("outsider", "tile"))).alias("pair")).distinct()
     meetings = pairs.select(F.xxhash64("pair").alias("meeting"), F.explode("pair").alias("tile"))
     contents = tiled.select("doc_id", "component", "tile").join(sets, "doc_id")
@@ -191,12 +227,16 @@ def _spanning_links(rows: pa.Table, similarity: Similarity) -> pa.Table:
     meetings, components = rows["meeting"].to_numpy(), rows["component"].to_numpy()
     signatures = unpack(rows["signature"], np.uint8)[0].reshape(len(rows), -1)
     hashes, bounds = unpack(rows["shingles"], np.uint64)
-    distinct, shingles = np.unique(hashes, return_inverse=True)
-    sizes, marked, labels = np.diff(bounds), np.zeros(len(distinct), np.bool_), components.copy()
-    agreement = similarity.min_agreement()
+    _, shingles, holders = np.unique(hashes, return_inverse=True, return_counts=True)
+    sizes, marked, labels = np.diff(bounds), np.zeros(len(holders), np.bool_), components.copy()
+    agreement, shared = similarity.min_agreement(), np.diff(offsets_of(holders[shingles] > 1)[bounds])
+
+    def is_enough(common: np.ndarray, doc: int, others: np.ndarray) -> np.ndarray:
+        return 100 * common >= similarity.min_pct * (sizes[doc] + sizes[others] - common)
 
     for doc, end in enumerate(np.searchsorted(meetings, meetings, side="right").tolist()):
         others = doc + np.flatnonzero(labels[doc:end] != labels[doc])
+        others = others[is_enough(np.minimum(shared[doc], shared[others]), doc, others)]
         others = others[(signatures[others] == signatures[doc]).sum(axis=1) >= agreement]
         if not len(others):
             continue
@@ -205,8 +245,7 @@ def _spanning_links(rows: pa.Table, similarity: Similarity) -> pa.Table:
         hits = marked[shingles[np.repeat(bounds[others], lengths) + counting_up(lengths)]]
         marked[own] = False
         common = np.add.reduceat(hits, offsets_of(lengths)[:-1], dtype=np.int64)
-        linked = others[100 * common >= similarity.min_pct * (len(own) + lengths - common)]
-        merged = np.append(labels[linked], labels[doc])
+        merged = np.append(labels[others[is_enough(common, doc, others)]], labels[doc])
         labels[np.isin(labels, merged)] = merged.min()
     moved = labels != components
     return pa.table({"component": components[moved], "smallest": labels[moved]})
@@ -263,3 +302,23 @@ def _full_sets(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Ite
         signatures = signatures_of(shingles, bounds, similarity).astype(np.uint8)
         packed = pack(signatures.ravel(), similarity.hashes * np.arange(len(bounds)))
         yield pa.record_batch({"doc_id": batch["doc_id"], "signature": packed, "shingles": pack(shingles, bounds)})
+
+
+def _sightings(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shingle of a long stretch of sets once, packed by ranges of hashes, with a ``text`` that has it."""
+    for batch in in_slices(batches, "shingles", _COUNTED_BYTES):
+        hashes, bounds = unpack(batch["shingles"], np.uint64)
+        shingles, firsts, counts = np.unique(hashes, return_index=True, return_counts=True)
+        holders = batch["text"].to_numpy()[np.searchsorted(bounds, firsts, side="right") - 1]
+        sightings = np.rec.fromarrays([shingles, holders, counts == 1], dtype=_SIGHTING)
+        numbers, starts = np.unique(part_of(shingles, parts), return_index=True)
+        yield pa.record_batch({"part": numbers, "sightings": pack(sightings, np.append(starts, len(sightings)))})
+
+
+def _count_unique(rows: pa.Table) -> pa.Table:
+    """For each text, how many shingles of this range no other text has."""
+    sightings = unpack(rows["sightings"], _SIGHTING)[0]
+    _, firsts, counts = np.unique(sightings["shingle"], return_index=True, return_counts=True)
+    alone = sightings[firsts[counts == 1]]
+    texts, unique = np.unique(alone["text"][alone["is_single"]], return_counts=True)
+    return pa.table({"text": texts, "unique": unique})

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskloom.errors import InputError
+from riskloom.llm import minhash
 from riskloom.llm.components import connected_components
 from riskloom.llm.minhash import Similarity, drop_near_duplicates, near_duplicates, shingle_sets, signatures_of
 from riskloom.llm.queries import near_duplicate_groups
@@ -35,7 +36,9 @@ def brute_force(texts, similarity):
         return one & other and 100 * len(one & other) >= similarity.min_pct * len(one | other)
 
     labels = smallest_reachable(sets, [(a, b) for a, b in combinations(sets, 2) if linked(sets[a], sets[b])])
-    return {n: {"doc_id": n, "n_shingles": len(sets[n]), "component_id": labels[n], "kept": n == labels[n]} for n in sets}
+    return {
+        n: {"doc_id": n, "n_shingles": len(sets[n]), "component_id": labels[n], "kept": n == labels[n]} for n in sets
+    }
 
 
 def edited(text, edits, seed):
@@ -76,6 +79,16 @@ def test_large_families_around_the_threshold_lose_no_link(spark):
     assert found == brute_force(dict(enumerate(texts)), similarity)
 
 
+def test_fillings_of_a_template_are_not_compared_with_one_another(spark, monkeypatch):
+    template, compared, links = prose(1, 102), [], minhash._links
+    texts = [f"{template} {prose(seed, 10 + seed % 2 * 10)}" for seed in range(10, 310)] + [template]
+    monkeypatch.setattr(minhash, "_links", lambda met, *rest: compared.append(met.count()) or links(met, *rest))
+    similarity = Similarity(shingle_words=3, min_pct=85)
+    found = keyed(near_duplicates(documents(spark, texts), similarity, tile_shingles=3_000), "doc_id")
+    assert found == brute_force(dict(enumerate(texts)), similarity)
+    assert sum(row["kept"] for row in found.values()) == 151 and sum(compared) < 4 * len(texts)
+
+
 def test_odd_texts_and_pairs_on_the_threshold(spark):
     words = prose(5, 24).split()
     texts = [*ODD_TEXTS, *ODD_TEXTS, "TWO\n\nwords", "words two", "É", "é", " ".join(words), " ".join(words[:20])]
