@@ -17,7 +17,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from riskloom.llm.words import counting_up, is_first, offsets_of
 
-_MAX_LOGIT = 40
+_BITS_PER_NAT = 1 / math.log(2)
+_MAX_BITS = 57
+_SCORED_WINDOWS = 512
 
 
 @dataclass(frozen=True)
@@ -68,6 +70,7 @@ class AttentionModel:
             "classes": (len(class_shares), width + 1),
             "entries": (len(shares), width + 1),
         }
+        self.embedding_cells = np.arange(len(shares) * width).reshape(-1, width)
         self.parameters = np.zeros(sum(map(math.prod, self.shapes.values())), np.float32)
         weights, random = self.named(self.parameters), np.random.default_rng(settings.seed)
         for name in ("embedding", "query", "from_token", "from_context", "to_state"):
@@ -97,7 +100,7 @@ class AttentionModel:
     def token_scores(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural logarithm of each token's probability, given those before it."""
         windows, targets = self.windows(tokens, bounds)
-        weights, step = self.named(self.parameters), self.settings.batch_windows
+        weights, step = self.named(self.parameters), _SCORED_WINDOWS
         batches = (slice(first, first + step) for first in range(0, len(windows), step))
         scores = np.concatenate([[], *(self.evaluate(weights, windows[batch], targets[batch]) for batch in batches)])
         scores[self.entry_of[tokens] == self.unseen_entry] -= math.log(self.unseen_tokens or 1)
@@ -110,7 +113,7 @@ class AttentionModel:
         targets: np.ndarray,
         gradients: dict[str, np.ndarray] | None = None,
     ) -> np.ndarray:
-        """The log probabilities of a batch's targets; fills ``gradients`` with those of their negative sum."""
+        """The log probabilities of a batch's targets; fills zeroed ``gradients`` with those of their negative sum."""
         width, overlap, stride = self.settings.width, self.settings.overlap, self.settings.stride
         distance = np.arange(overlap, overlap + stride)[:, None] - np.arange(overlap + stride)
         visible = distance >= 0
@@ -118,14 +121,13 @@ class AttentionModel:
         inputs = weights["embedding"].take(windows[:, :-1], axis=0)
         keys = np.ascontiguousarray(inputs.transpose(0, 2, 1))
         last = inputs[:, overlap:].reshape(-1, width)
-        queries = (last @ weights["query"]).reshape(-1, stride, width)
-        attention = _exponentiate(queries @ keys)
-        attention *= np.exp(weights["distance"][distance].clip(-_MAX_LOGIT, _MAX_LOGIT)) * visible
+        attention = _exponentiate((last @ (weights["query"] * _BITS_PER_NAT)).reshape(-1, stride, width) @ keys)
+        attention *= _exponentiate(weights["distance"][distance] * _BITS_PER_NAT) * visible
         scale = 1 / (attention.reshape(len(last), -1) @ np.ones((overlap + stride, 1), attention.dtype))
         context = (attention @ inputs).reshape(-1, width) * scale
         inner = last @ weights["from_token"]
         inner += context @ weights["from_context"]
-        np.maximum(inner, 0, out=inner)
+        np.maximum(inner, np.zeros_like(inner), out=inner)
         state = inner @ weights["to_state"]
         state += last
 
@@ -134,26 +136,27 @@ class AttentionModel:
         if gradients is None:
             return scores
 
+        queries = (last @ weights["query"]).reshape(-1, stride, width)
+        back = {name: weights[name].T.copy() for name in ("to_state", "from_context", "from_token", "query")}
         gradients["to_state"][:] = inner.T @ d_state
-        d_inner = d_state @ weights["to_state"].T
+        d_inner = d_state @ back["to_state"]
         d_inner *= inner > 0
         gradients["from_token"][:] = last.T @ d_inner
         gradients["from_context"][:] = context.T @ d_inner
-        d_mix = (d_inner @ weights["from_context"].T) * scale
+        d_mix = (d_inner @ back["from_context"]) * scale
         d_logits = d_mix.reshape(queries.shape) @ keys
         d_logits -= np.einsum("ij,ij->i", d_mix, context).reshape(-1, stride, 1)
         d_logits *= attention
         gradients["distance"][:] = np.bincount(distance[visible], d_logits.sum(axis=0)[visible])
         d_queries = (d_logits @ inputs).reshape(-1, width)
         gradients["query"][:] = last.T @ d_queries
-        d_state += d_inner @ weights["from_token"].T
-        d_state += d_queries @ weights["query"].T
+        d_state += d_inner @ back["from_token"]
+        d_state += d_queries @ back["query"]
         d_inputs = attention.transpose(0, 2, 1) @ d_mix.reshape(queries.shape)
         d_inputs += d_logits.transpose(0, 2, 1) @ queries
         d_inputs[:, overlap:] += d_state.reshape(queries.shape)
-        entries = windows[:, :-1].ravel().astype(np.intp)
-        for column, values in enumerate(d_inputs.reshape(-1, width).T):
-            gradients["embedding"][:, column] = np.bincount(entries, values, len(self.class_of))
+        cells = self.embedding_cells.take(windows[:, :-1], axis=0)
+        np.add.at(gradients["embedding"].reshape(-1), cells.ravel(), d_inputs.ravel())
         return scores
 
     def _predict(
@@ -165,35 +168,34 @@ class AttentionModel:
         gradients: dict[str, np.ndarray] | None,
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """Score the ``entries`` that follow the ``scored`` rows of ``state``; on request also the state's gradient."""
-        order = np.argsort(self.class_of[entries], kind="stable")
-        rows, entries = scored[order], entries[order]
-        classes = self.class_of[entries]
-        features = np.ones((len(rows), state.shape[1] + 1), state.dtype)
-        features[:, :-1] = state.take(rows, axis=0)
-        chances, d_features = _softmax(weights["classes"], features, classes, gradients and gradients["classes"])
-
-        cuts, edges = np.searchsorted(classes, np.arange(len(self.class_bounds))).tolist(), self.class_bounds.tolist()
-        for first, last, low, high in zip(cuts, cuts[1:], edges, edges[1:]):
-            if first < last and low + 1 < high:
-                into = gradients and gradients["entries"][low:high]
-                within, d_within = _softmax(weights["entries"][low:high], features[first:last], entries[first:last] - low, into)
-                chances[first:last] *= within
-                if gradients:
-                    d_features[first:last] += d_within
-        scores = np.empty(len(rows))
-        scores[order] = np.log(chances)
+        classes = self.class_of.take(entries)
+        order = np.argsort(classes, kind="stable")
+        rows, entries, classes = scored.take(order), entries.take(order), classes.take(order)
+        features = np.ones((state.shape[1] + 1, len(rows)), state.dtype)
+        features[:-1] = state.take(rows, axis=0).T
+
+        everything = np.array([[0, len(weights["classes"])], [0, len(rows)]])
+        cuts = np.searchsorted(classes, np.arange(len(self.class_bounds), dtype=np.int16))
+        by_class, room = np.array([self.class_bounds, cuts]), gradients or {}
+        of_class, d_class = _softmax(weights["classes"], features, classes, everything, room.get("classes"))
+        of_entry, d_entry = _softmax(weights["entries"], features, entries, by_class, room.get("entries"))
+        scores = np.empty(len(rows), state.dtype)
+        scores[order] = of_class + of_entry
         if gradients is None:
             return scores, None
-        d_state = np.zeros_like(state)
-        d_state[rows] = d_features[:, :-1]
-        return scores, d_state
+        d_rows, source = np.zeros((len(rows) + 1, state.shape[1]), state.dtype), np.full(len(state), len(rows))
+        d_class += d_entry
+        np.matmul(d_class.T, np.eye(len(features), state.shape[1], dtype=state.dtype), out=d_rows[:-1])
+        source[rows] = np.arange(len(rows))
+        return scores, d_rows.take(source, axis=0)
 
 
 class Trainer:
     """Adam steps on a private copy of a model's parameters."""
 
     def __init__(self, model: AttentionModel) -> None:
-        self.model, self.parameters = model, model.parameters.copy()
+        # An unpickled array has a type object of its own, which would send ``np.add.at`` down a far slower path.
+        self.model, self.parameters = model, np.frombuffer(model.parameters.tobytes(), np.float32).copy()
         self.gradient, self.mean, self.square = np.zeros((3, len(self.parameters)), np.float32)
         self.steps = self.tokens = 0
 
@@ -211,31 +213,63 @@ class Trainer:
 
     def _step(self) -> None:
         self.steps += 1
-        # The tiny addend keeps the averages of idle weights out of the subnormal range, where arithmetic is slow.
-        self.gradient += 1e-12
-        self.mean += 0.1 * (self.gradient - self.mean)
-        self.square += 0.01 * (self.gradient * self.gradient - self.square)
+        # Sums stand in for the averages, and the gradient's memory is reused, which halves the passes over the weights.
+        # The tiny addend keeps the sums of idle weights out of the subnormal range, where arithmetic is slow.
+        work = np.add(self.gradient, 1e-12, out=self.gradient)
+        self.mean *= 0.9
+        self.mean += work
+        self.square *= 0.99
+        self.square += np.square(work, out=work)
         unbiased = math.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
-        rate = self.model.settings.learning_rate * unbiased / math.sqrt(1 + self.steps / 30)
-        self.parameters -= rate * self.mean / (np.sqrt(self.square) + 1e-2)
+        np.add(np.sqrt(self.square, out=work), 0.1, out=work)
+        np.divide(self.mean, work, out=work)
+        work *= self.model.settings.learning_rate * unbiased / math.sqrt(1 + self.steps / 30)
+        self.parameters -= work
+
 
+def _is_extreme(bits: np.ndarray) -> bool:
+    return bits.max() > _MAX_BITS or bits.min() < -_MAX_BITS
 
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+
+def _exponentiate(bits: np.ndarray) -> np.ndarray:
+    """Two to the power of each value, in place."""
+    if _is_extreme(bits):
+        bits.clip(-_MAX_BITS, _MAX_BITS, out=bits)
+    return np.exp2(bits, out=bits)
 
 
 def _softmax(
-    weights: np.ndarray, features: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None
+    weights: np.ndarray, features: np.ndarray, targets: np.ndarray, groups: np.ndarray, gradient: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray | None]:
-    """The targets' probabilities. Given room for the weights' ``gradient``, also that of the features."""
-    logits = weights @ features.T
-    logits -= logits.max(axis=0)
-    odds = _exponentiate(logits)
-    totals, chosen = odds.sum(axis=0), targets.astype(np.intp) * len(features) + np.arange(len(features))
-    chances = odds.take(chosen).astype(float) / totals
+    """Each target's log probability within its group. Given room for the weights' ``gradient``, also the features'.
+
+    ``groups`` holds the bounds of the groups' rows of weights and columns of features. All logits lie in one buffer,
+    so only the products are done group by group.
+    """
+    (lows, firsts), (sizes, counts) = groups[:, :-1], groups[:, 1:] - groups[:, :-1]
+    starts, in_bits = offsets_of(sizes * counts), features * _BITS_PER_NAT
+    odds, blocks = np.empty(starts[-1], features.dtype), []
+    for low, first, size, count, start in zip(*(values.tolist() for values in (lows, firsts, sizes, counts, starts))):
+        entries, tokens = slice(low, low + size), slice(first, first + count)
+        block = odds[start : start + size * count].reshape(size, count)
+        blocks.append((entries, tokens, np.matmul(weights[entries], in_bits[:, tokens], out=block)))
+    if _is_extreme(odds):
+        for _, _, block in blocks:
+            np.maximum(block - block.max(axis=0), -2 * _MAX_BITS, out=block)
+    np.exp2(odds, out=odds)
+
+    totals, ones = np.empty(len(targets), odds.dtype), np.ones(len(weights), odds.dtype)
+    for entries, tokens, block in blocks:
+        np.dot(ones[entries], block, out=totals[tokens])
+    chosen = np.repeat(starts[:-1] - firsts - lows * counts, counts) + np.repeat(counts, counts) * targets
+    chosen += np.arange(len(targets))
+    picked, scale = odds.take(chosen), 1 / totals
     if gradient is None:
-        return chances, None
-    odds *= 1 / totals
-    odds.put(chosen, chances - 1)
-    np.matmul(odds, features, out=gradient)
-    return chances, odds.T @ weights
+        return np.log(picked * scale), None
+    odds[chosen] = picked - totals
+    scaled, d_features = features * scale, in_bits
+    for entries, tokens, block in blocks:
+        np.matmul(block, scaled[:, tokens].T, out=gradient[entries])
+        np.matmul(weights[entries].T, block, out=d_features[:, tokens])
+    d_features *= scale
+    return np.log(picked * scale), d_features

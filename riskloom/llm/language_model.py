@@ -1,7 +1,7 @@
 """Scoring texts with a self-attention language model trained on the corpus, beside a word-frequency baseline.
 
 The baseline's counts are exact and are never gathered in one place: every block of documents sends its distinct words
-to the parts of the vocabulary and gets their totals back. The same pass encodes each distinct word once.
+to the parts of the vocabulary and gets back their totals and their subword ids, so each word is encoded only once.
 
 The model sees every token of every training text once. Training runs in stages of growing size. In each, all tasks
 start from the same parameters and take gradient steps on their own texts, and the results are averaged in a tree
@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -59,7 +60,8 @@ def score_texts(
     encoded = materialize(_encoded(Blocks.of(marked, block_bytes), subwords))
     training = encoded.where(~F.col("held_out"))
     # A word's occurrences each have a rarity of one over their number, so the rarities add up to the distinct words.
-    texts, words, distinct = (total or 0 for total in training.agg(F.count("*"), F.sum("n_words"), F.sum("rarity")).first())
+    totals = training.agg(F.count("*"), F.sum("n_words"), F.sum("rarity")).first()
+    texts, words, distinct = (total or 0 for total in totals)
     denominator = words + texts + round(distinct) + (texts > 0) + 1
 
     model = train(training, subwords, settings)
@@ -79,26 +81,34 @@ def score_texts(
 def train(encoded: DataFrame, subwords: Subwords, settings: ModelSettings) -> AttentionModel:
     """Fit the model to stored rows of ``doc_id`` and packed subword ``ids``."""
     counts = np.zeros(subwords.end + 1, np.int64)
-    counted = encoded.select("ids").mapInArrow(partial(_count_subwords, subwords.dtype, len(counts)), "id long, count long")
+    count_subwords = partial(_count_subwords, subwords.dtype, len(counts))
+    counted = encoded.select("ids").mapInArrow(count_subwords, "id long, count long")
     for subword, count in counted.groupBy("id").sum("count").collect():
         counts[subword] = count
     model = AttentionModel(counts, settings)
 
-    ticket, edges = F.pmod(F.xxhash64(F.lit(settings.seed), "doc_id"), F.lit(sum(STAGE_SIZES))), offsets_of(STAGE_SIZES).tolist()
-    for first, last in zip(edges, edges[1:]):
+    ticket = F.pmod(F.xxhash64(F.lit(settings.seed), "doc_id"), F.lit(sum(STAGE_SIZES)))
+    for first, last in pairwise(accumulate(STAGE_SIZES, initial=0)):
         texts = encoded.where(ticket.between(first, last - 1)).select("ids", F.spark_partition_id().alias("task"))
-        trained, tasks = texts.mapInArrow(partial(_learn, model, subwords.dtype), _TRAINED), encoded.rdd.getNumPartitions()
-        while tasks > 1:
-            merged = trained.withColumn("task", F.floor(F.col("task") / _MODELS_PER_TASK).cast("int"))
-            trained, tasks = merged.groupBy("task").applyInArrow(_averaged, _TRAINED), groups_for(tasks, _MODELS_PER_TASK)
-        for row in trained.collect():
+        trained = texts.mapInArrow(partial(_learn, model, subwords.dtype), _TRAINED)
+        for row in _averaged_in_a_tree(trained, encoded.rdd.getNumPartitions()).collect():
             model.parameters = np.frombuffer(row.parameters, np.float32)
     return model
 
 
+def _averaged_in_a_tree(trained: DataFrame, tasks: int) -> DataFrame:
+    """The mean of all tasks' parameters as one row, or none if no task had a text."""
+    while tasks > 1:
+        merged = trained.withColumn("task", F.floor(F.col("task") / _MODELS_PER_TASK).cast("int"))
+        trained = merged.groupBy("task").applyInArrow(_averaged, _TRAINED)
+        tasks = groups_for(tasks, _MODELS_PER_TASK)
+    return trained
+
+
 def _encoded(blocks: Blocks, subwords: Subwords) -> DataFrame:
     asked = blocks.each(partial(_report_words, blocks.count), "block int, part int, words binary, counts binary")
-    totals = blocks.each_part(asked, _total_words, "block int, part int, counts binary")
+    answers = "block int, part int, counts binary, ids binary"
+    totals = blocks.each_part(asked, partial(_look_up_words, subwords), answers)
     return blocks.each_with(totals, partial(_encode_block, blocks.count, subwords), _ENCODED)
 
 
@@ -114,7 +124,8 @@ class _Lexicon(NamedTuple):
     def of(cls, docs: pa.Table, part_count: int) -> _Lexicon:
         texts = end_to_end(docs["text"]).lowered()
         words = find_words(texts)
-        listed = binary_array(texts.data.translate(None, BLANKS), offsets_of(words.ends - words.starts)).dictionary_encode()
+        unspaced = binary_array(texts.data.translate(None, BLANKS), offsets_of(words.ends - words.starts))
+        listed = unspaced.dictionary_encode()
         data, offsets = end_to_end(listed.dictionary)
         parts = part_of(hash_ranges(data, offsets[:-1], offsets[1:]), part_count)
         order = np.argsort(parts, kind="stable")
@@ -133,23 +144,31 @@ def _report_words(part_count: int, docs: pa.Table) -> pa.Table:
     return pa.table({**address, "words": words, "counts": pack(counts, bounds)})
 
 
-def _total_words(rows: pa.Table) -> pa.Table:
+def _look_up_words(subwords: Subwords, rows: pa.Table) -> pa.Table:
     data, (counts, bounds) = end_to_end(rows["words"]).data, unpack(rows["counts"], np.uint32)
     spaces = np.flatnonzero(np.frombuffer(data + b" ", np.uint8) == ord(" "))
-    word = binary_array(data, spaces).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(word, counts).astype(np.int64)
-    return rows.select(["block", "part"]).append_column("counts", pack(totals[word], bounds))
+    words = binary_array(data, spaces).dictionary_encode()
+    numbers = words.indices.to_numpy()
+    totals = np.bincount(numbers, counts).astype(np.int64)
+    ids, id_bounds = _spelled(*subwords.encode(end_to_end(words.dictionary).data), numbers)
+    answers = rows.select(["block", "part"]).append_column("counts", pack(totals[numbers], bounds))
+    return answers.append_column("ids", pack(ids, id_bounds[bounds]))
+
+
+def _spelled(ids: np.ndarray, word_bounds: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the words with these numbers, end to end, and their bounds."""
+    return unpack(pack(ids, word_bounds).take(numbers), ids.dtype)
 
 
 def _encode_block(part_count: int, subwords: Subwords, docs: pa.Table, totals: pa.Table) -> pa.Table:
-    spaced, _, numbers, bounds = _Lexicon.of(docs, part_count)
+    *_, numbers, bounds = _Lexicon.of(docs, part_count)
     counts, owners = unpack(totals["counts"], np.int64)[0], np.repeat(np.arange(len(docs)), np.diff(bounds))
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.bincount(owners, values[numbers], len(docs)).astype(float)
 
-    pieces, piece_bounds = subwords.encode(spaced.data)
-    spelled, word_bounds = unpack(pack(pieces, piece_bounds).take(numbers), pieces.dtype)
+    pieces = unpack(totals["ids"], subwords.dtype)[0]
+    spelled, word_bounds = _spelled(pieces, subwords.word_bounds(pieces), numbers)
     ids = np.insert(spelled, word_bounds[bounds[1:]], subwords.end)
     return pa.table(
         {
@@ -176,7 +195,8 @@ def _learn(model: AttentionModel, dtype: np.dtype, batches: Iterator[pa.RecordBa
     for batch in in_slices(batches, "ids", size=2**22):
         trainer.learn(*unpack(batch["ids"], dtype))
     if trainer.tokens:
-        yield pa.record_batch({"task": batch["task"][:1], "tokens": [trainer.tokens], "parameters": [trainer.parameters.tobytes()]})
+        learned = {"tokens": [trainer.tokens], "parameters": [trainer.parameters.tobytes()]}
+        yield pa.record_batch({"task": batch["task"][:1], **learned})
 
 
 def _averaged(models: pa.Table) -> pa.Table:

@@ -37,8 +37,11 @@ class Subwords:
         ranks = {piece: rank for rank, piece in enumerate(self.pieces)}
         encoding = tiktoken.Encoding("subwords", pat_str=_STRETCHES, mergeable_ranks=ranks, special_tokens={})
         ids = encoding.encode_to_numpy(spaced_words.decode(errors="replace"), disallowed_special=())
+        return ids.astype(self.dtype), self.word_bounds(ids)
+
+    def word_bounds(self, ids: np.ndarray) -> np.ndarray:
         opens_word = np.array([piece.startswith(b" ") for piece in self.pieces])
-        return ids.astype(self.dtype), np.append(np.flatnonzero(opens_word[ids]), len(ids))
+        return np.append(np.flatnonzero(opens_word[ids]), len(ids))
 
 
 def load_subwords(path: str | None = None) -> Subwords:
