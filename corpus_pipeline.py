@@ -7,7 +7,6 @@ return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.llm.disclosure import sanitised_documents
 from riskloom.llm.minhash import drop_near_duplicates
@@ -32,7 +31,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask identifiers and the terms that give them away, and recount ``n_chars`` there. All other rows stay as they are."""
+    """Mask identifiers and the terms that give them away, recounting ``n_chars``. Other rows stay as they are."""
     return sanitised_documents(docs)
 
 

@@ -147,7 +147,8 @@ def _solve_dual(sized: DataFrame, targets: DataFrame, sources: int, max_copies:
     names, steps = state.columns, 0
     while True:
         steps += 1
-        sums = attach(by_size, state, sources, "key", "size").groupBy(*names).agg(F.sum(expected).alias("taken"), curvature)
+        tilted = attach(by_size, state, sources, "key", "size")
+        sums = tilted.groupBy(*names).agg(F.sum(expected).alias("taken"), curvature)
         # Halving takes over from a step that leaves the bracket, and in the end from all, so the loop must finish.
         moved = F.when(settled, tilt).when(inside(newton) & F.lit(steps <= _NEWTON_STEPS), newton).otherwise(middle)
         stepped = sums.withColumns(bracket).withColumns({"tilt": moved, "settled": settled}).select(*names, "settled")
@@ -170,9 +171,10 @@ def _round_to_copies(rated: DataFrame, sources: int, seed: int) -> DataFrame:
         reached = (F.col("running_fraction") + start) % _UNIT
         return F.floor("rate") + (reached < F.col("fraction")).cast("long")
 
-    misses = [
-        F.struct(F.abs(F.sum(copies(start) * F.col("size")) - F.col("target")).alias("miss"), F.lit(start).alias("start"))
-        for start in range(0, _UNIT, _UNIT // _ROUNDING_STARTS)
-    ]
+    def miss(start: int) -> Column:
+        gap = F.abs(F.sum(copies(start) * F.col("size")) - F.col("target"))
+        return F.struct(gap.alias("gap"), F.lit(start).alias("start"))
+
+    misses = map(miss, range(0, _UNIT, _UNIT // _ROUNDING_STARTS))
     starts = summed.groupBy("key", "target").agg(F.least(*misses).start.alias("start")).drop("target")
     return attach(summed, starts, sources, "key", "doc_id").withColumn("copies", copies(F.col("start")).cast("int"))

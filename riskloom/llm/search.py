@@ -37,7 +37,11 @@ def quantised(embedding: Column | str, scale: int) -> Column:
 
 
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int, skip_own_id: bool = True, block_components: int = BLOCK_COMPONENTS
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    skip_own_id: bool = True,
+    block_components: int = BLOCK_COMPONENTS,
 ) -> DataFrame:
     """Each query's ``k`` best candidates, or all if fewer, as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -66,7 +70,7 @@ def top_inner_products(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector"))
+    typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     return typed.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
 
 

@@ -137,7 +137,8 @@ class _SuffixSort:
         prints[single] = _fingerprints(texts, anchors.position[single] - shift, self.window)
 
         stretches = [slice(first, first + _KEYS_AT_ONCE) for first in range(0, len(prints) or 1, _KEYS_AT_ONCE)]
-        return pa.concat_tables(self._runs(docs, texts, anchors.take(some), prints[some], some.start) for some in stretches)
+        runs = [self._runs(docs, texts, anchors.take(some), prints[some], some.start) for some in stretches]
+        return pa.concat_tables(runs)
 
     def judge_runs(self, rows: pa.Table) -> pa.Table:
         entries, bounds = unpack(decompressed(rows["entries"]), _ENTRY)
@@ -198,8 +199,10 @@ class _SuffixSort:
             data = texts.data[first : first + _WINDOWS_AT_ONCE + self.window - 1]
             count = len(data) - self.window + 1
             # The low 16 bits hold the position, so a minimum is the leftmost of the smallest hashes.
-            ranks = _rolling_hashes(data, self.window - self.reach) & ~np.uint64(2**16 - 1) | numbers[: count + self.reach]
-            chosen = np.where(fits[first : first + count], _sliding_minima(ranks, self.reach + 1).astype(np.uint16), 2**16 - 1)
+            hashes = _rolling_hashes(data, self.window - self.reach)
+            ranks = hashes & ~np.uint64(2**16 - 1) | numbers[: len(hashes)]
+            smallest = _sliding_minima(ranks, self.reach + 1).astype(np.uint16)
+            chosen = np.where(fits[first : first + count], smallest, 2**16 - 1)
             starts = np.flatnonzero(is_first(chosen))
             real = fits[first + starts]
             starts, lasts = starts[real], np.append(starts[1:], count)[real] - 1

@@ -26,7 +26,16 @@ from pyspark.sql import functions as F
 from riskloom.errors import InputError
 from riskloom.llm.blocks import pack, unpack
 from riskloom.llm.grouping import broadcast_if_small, stored_and_counted
-from riskloom.llm.words import TERM_BYTES, end_to_end, find_words, hash_ranges, id_and_text, in_slices, is_first, offsets_of
+from riskloom.llm.words import (
+    TERM_BYTES,
+    end_to_end,
+    find_words,
+    hash_ranges,
+    id_and_text,
+    in_slices,
+    is_first,
+    offsets_of,
+)
 
 STEM_BYTES = (4, 5, 6, 7)
 
@@ -39,7 +48,7 @@ _CELL = np.dtype([("column", "<u2"), ("value", "<f4")])
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The samples hold at most so many texts and features, which bounds the matrix that the classifiers are fitted on."""
+    """The limits on sampled texts and on features bound the matrix that the classifiers are fitted on."""
 
     max_confirmed: int = 10_000
     max_unlabelled: int = 30_000
@@ -92,31 +101,48 @@ def fit_toxicity(
     """
     if not 0 <= prior <= 1:
         raise InputError("the class prior must be a share from 0 to 1")
-    ids = id_and_text(docs).select("doc_id").dropna().distinct()
-
-    def drawn(some: DataFrame, most: int, positive: bool) -> DataFrame:
-        first = some.orderBy(F.xxhash64(F.lit(settings.seed), "doc_id")).limit(most)
-        return first.withColumn("positive", F.lit(positive))
-
-    known = drawn(ids.join(confirmed.select("doc_id"), "doc_id", "left_semi"), settings.max_confirmed, True)
+    ids = id_and_text(docs).select("doc_id").dropna()
+    known = ids.join(confirmed.select("doc_id"), "doc_id", "left_semi")
+    positives = _drawn(known, settings.max_confirmed, settings.seed).withColumn("positive", F.lit(True))
+    others = _drawn(ids, settings.max_unlabelled, settings.seed).withColumn("positive", F.lit(False))
     roles = [F.bool_or("positive").alias("confirmed"), (~F.bool_and("positive")).alias("unlabelled")]
-    chosen, count = stored_and_counted(known.union(drawn(ids, settings.max_unlabelled, False)).groupBy("doc_id").agg(*roles))
+    chosen, count = stored_and_counted(positives.union(others).groupBy("doc_id").agg(*roles))
     sizes = chosen.agg(F.count_if("confirmed"), F.count_if("unlabelled")).first()
     if not sizes[0] or prior in (0, 1):
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), _log_odds(prior))
 
     sample = id_and_text(docs).join(broadcast_if_small(chosen, count), "doc_id")
     features = _telling_features(sample, sizes[0] / sizes[1], settings.max_features)
-    rows = sample.mapInArrow(partial(_rows, features), "doc_id long, confirmed boolean, unlabelled boolean, cells binary")
-    table = rows.groupBy("doc_id", "confirmed", "unlabelled").agg(F.max("cells").alias("cells")).toArrow().sort_by("doc_id")
-    cells, bounds = unpack(table["cells"], _CELL)
-    matrix = SparseRows(np.repeat(np.arange(len(table)), np.diff(bounds)), cells["column"].astype(np.intp), cells["value"])
-    weights, bias = fit_classifiers(matrix, len(features), table["confirmed"].to_numpy(), table["unlabelled"].to_numpy(), prior, settings)
+    matrix, is_confirmed, is_unlabelled = _training_set(sample, features)
+    weights, bias = fit_classifiers(matrix, len(features), is_confirmed, is_unlabelled, prior, settings)
     return ToxicityModel(features, weights, bias)
 
 
+def _drawn(ids: DataFrame, most: int, seed: int) -> DataFrame:
+    """All the ids, or a random ``most`` of them. Only a few times that many are ever brought together."""
+    draw = F.xxhash64(F.lit(seed), "doc_id")
+    thinned = ids.where(F.pmod(draw, F.lit(ids.count() + 1)) < 2 * most + 100)
+    return thinned.distinct().orderBy(draw).limit(most)
+
+
+def _training_set(sample: DataFrame, features: np.ndarray) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+    """The sample's matrix in order of id, and which of its rows are confirmed and which unlabelled."""
+    schema = "doc_id long, confirmed boolean, unlabelled boolean, cells binary"
+    by_id = sample.mapInArrow(partial(_rows, features), schema).groupBy("doc_id", "confirmed", "unlabelled")
+    table = by_id.agg(F.max("cells").alias("cells")).toArrow().sort_by("doc_id")
+    cells, bounds = unpack(table["cells"], _CELL)
+    rows = np.repeat(np.arange(len(table)), np.diff(bounds))
+    matrix = SparseRows(rows, cells["column"].astype(np.intp), cells["value"])
+    return matrix, table["confirmed"].to_numpy(), table["unlabelled"].to_numpy()
+
+
 def fit_classifiers(
-    matrix: SparseRows, width: int, confirmed: np.ndarray, unlabelled: np.ndarray, prior: float, settings: ToxicitySettings
+    matrix: SparseRows,
+    width: int,
+    confirmed: np.ndarray,
+    unlabelled: np.ndarray,
+    prior: float,
+    settings: ToxicitySettings,
 ) -> tuple[np.ndarray, float]:
     """The mean weights and bias of classifiers fitted under random weights of the texts."""
     fits = []
@@ -188,7 +214,8 @@ def _rows(features: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     for batch in in_slices(batches):
         matrix = feature_matrix(batch["text"], features)
         cells = np.rec.fromarrays([matrix.column, matrix.value], dtype=_CELL)
-        yield batch.drop_columns("text").append_column("cells", pack(cells, np.searchsorted(matrix.row, range(len(batch) + 1))))
+        bounds = np.searchsorted(matrix.row, range(len(batch) + 1))
+        yield batch.drop_columns("text").append_column("cells", pack(cells, bounds))
 
 
 def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -52,10 +52,6 @@ class Words(NamedTuple):
     ends: np.ndarray
     bounds: np.ndarray
 
-    def owners(self) -> np.ndarray:
-        """The number of each word's text."""
-        return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
-
 
 def in_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 2**20) -> Iterator[pa.RecordBatch]:
     """The rows in slices with about ``size`` bytes in ``column``, which bounds a task's arrays. No value is cut."""

@@ -19,7 +19,9 @@ from tests.support import AS_ON_A_CLUSTER, frame
 NOTHING_BROADCAST = {**AS_ON_A_CLUSTER, "spark.sql.shuffle.partitions": "3", BROADCAST_ROWS_SETTING: "-1"}
 
 # Names that the operators use for their own columns.
-CLASHING = "row key size count copies block part bucket spans score kept words draw rank shard slot doc held_out a.b".split()
+CLASHING = """
+    row key size count copies block part bucket spans score kept words draw rank shard slot doc held_out a.b
+""".split()
 
 
 def prose(seed: int, words: int) -> str:

@@ -33,7 +33,12 @@ PLAIN_RULES = {
 
 
 def plain_spans(text):
-    found = [(kind, *m.span()) for kind, (rule, valid) in PLAIN_RULES.items() for m in re.finditer(rule, text) if valid(m[0])]
+    found = [
+        (kind, *match.span())
+        for kind, (rule, is_valid) in PLAIN_RULES.items()
+        for match in re.finditer(rule, text)
+        if is_valid(match[0])
+    ]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
@@ -58,7 +63,8 @@ def test_long_hostile_texts_take_linear_time(unit):
 
 @pytest.mark.parametrize("plans", [{}, NOTHING_BROADCAST])
 def test_terms_are_judged_by_how_much_they_reveal(spark, plans):
-    texts = [f"é 😀 Ask the baker Quillon of Mudbury at {address} once{n}" for n, address in enumerate(["q@b.test", "Q@B.test"] * 2)]
+    addresses = ["q@b.test", "Q@B.test"] * 2
+    texts = [f"é 😀 Ask the baker Quillon of Mudbury at {address} once{n}" for n, address in enumerate(addresses)]
     texts += ["Mudbury has the fair", *["the baker"] * 8, *["Ask the cook of the inn at noon é 😀"] * 87]
     assert 0.9 < 1 - math.log(5 / 4) / math.log(100 / 4) < 1 and 1 - math.log(12 / 4) / math.log(100 / 4) < 0.9
     with settings(spark, plans):

@@ -100,7 +100,7 @@ def test_odd_and_repeated_rows_in_many_blocks(spark, subwords):
     scored = score_texts(docs, F.col("doc_id") % 3 == 0, subwords, block_bytes=40_000)
     found = records(scored.orderBy(F.asc_nulls_last("doc_id")))
     expected = baseline(texts, [number is None or number % 3 == 0 for number in ids])
-    assert [(row["n_tokens"], row["n_known"], row["train_tokens"], row["base_score"]) for row in found] == list(expected)
+    assert [tuple(row.values())[2:6] for row in found] == list(expected)
     assert all(-math.inf < row["score"] < 0 for row in found)
     assert [row["score"] for row in found[-2:]] == pytest.approx([found[-3]["score"]] * 2, rel=1e-5)
 

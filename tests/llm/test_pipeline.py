@@ -34,7 +34,8 @@ def test_planted_and_odd_documents_through_all_stages(spark, small_dir, tmp_path
         **dict(enumerate(ODD_TEXTS, start=6_000)),
     }
     added = pd.DataFrame({"doc_id": [*planted, 5_004, None], "text": [*planted.values(), planted[5_004], prose(4, 9)]})
-    docs = pd.concat([sample, added]).astype({"doc_id": "Int64", "n_chars": "Int64"}).assign(**dict.fromkeys(CLASHING, 1))
+    docs = pd.concat([sample, added]).astype({"doc_id": "Int64", "n_chars": "Int64"})
+    docs = docs.assign(**dict.fromkeys(CLASHING, 1))
     harmless, unique, masked, mixed, packed = stored_stages(spark, docs, small_dir, tmp_path)
 
     stayed = labels.doc_id.isin(harmless.doc_id).groupby(labels.toxic).mean()
@@ -43,7 +44,8 @@ def test_planted_and_odd_documents_through_all_stages(spark, small_dir, tmp_path
     assert set(unique.doc_id.dropna()) < set(harmless.doc_id.dropna())
 
     before, after = (dict(zip(stage.doc_id.fillna(-1), stage.text)) for stage in (unique, masked))
-    assert after[5_004].endswith("write to [EMAIL]") and not any(find_identifiers(text or "") for text in after.values())
+    assert after[5_004].endswith("write to [EMAIL]")
+    assert not any(find_identifiers(text or "") for text in after.values())
     assert all((after[number] == text) != bool(find_identifiers(text or "")) for number, text in before.items())
 
     words = Counter()

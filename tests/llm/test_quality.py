@@ -72,7 +72,8 @@ def test_the_query_on_the_sample(spark, small_dir, capsys):
     for number, text in zip(stored.doc_id, stored.text):
         assert_measured(found[number], text)
     labels = pd.read_parquet(f"{small_dir}/labels.parquet")
-    verdicts = [(good, found[n]["kept"]) for n, good in zip(labels.doc_id, labels.quality) if not found[n]["base_failed"]]
+    judged = [(good, found[number]) for number, good in zip(labels.doc_id, labels.quality)]
+    verdicts = [(good, row["kept"]) for good, row in judged if not row["base_failed"]]
     for label in (0, 1):
         assert np.mean([kept == good for good, kept in verdicts if good == label]) >= 0.95
     result.explain()

@@ -4,7 +4,6 @@ import math
 import zlib
 from collections import Counter
 
-import numpy as np
 import pandas as pd
 import pytest
 
@@ -52,7 +51,8 @@ def test_odd_and_repeated_rows_are_all_placed(spark, shards):
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, "a", "a", "b"], [*range(len(ODD_TEXTS)), 50, 50, None]))
     placed = shuffle_into_shards(docs, shards)
     assert_exact_sizes(placed.toPandas(), shards)
-    assert sorted(records(placed.drop("shard", "slot")), key=repr) == sorted(records(docs.drop("shard", "slot")), key=repr)
+    after, before = (sorted(records(rows.drop("shard", "slot")), key=repr) for rows in (placed, docs))
+    assert after == before
 
 
 def test_an_empty_table_and_no_shards(spark):
