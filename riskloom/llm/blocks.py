@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from riskloom.llm.grouping import groups_for
+from riskloom.llm.grouping import groups_for, shuffle_tasks
 from riskloom.llm.words import binary_array, end_to_end, is_first
 
 # What a document weighs besides its text, which bounds the number of documents in a block.
@@ -53,7 +53,8 @@ class Blocks:
         return together.applyInArrow(lambda docs, sent: function(_in_order(docs), sent.sort_by("part")), schema)
 
     def _grouped(self, rows: DataFrame, key: str) -> GroupedData:
-        tasks = min(self.count, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        tasks = min(self.count, shuffle_tasks(rows))
+        # Both sides of a cogroup stem from the documents, and Spark tells them apart only by fresh column identities.
         renamed = rows.toDF(*rows.columns)
         return renamed.repartitionById(tasks, key).groupBy(key)
 

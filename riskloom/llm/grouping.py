@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from riskloom.runtime import materialize
 
-SALTS = 4_096
 BROADCAST_ROWS_SETTING = "spark.riskloom.llm.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
@@ -21,6 +20,10 @@ def groups_for(total: float, group_size: int) -> int:
     return max(1, int(-(-total // group_size)))
 
 
+def shuffle_tasks(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def stored_and_counted(frame: DataFrame, rows_per_task: int = 200_000) -> tuple[DataFrame, int]:
     """``frame`` kept in the shared folder and read by no more tasks than its size calls for, and its row count."""
     stored = materialize(frame)
@@ -47,7 +50,8 @@ def with_group_values(
     the salts that its rows carry. Rows with a null key are left out.
     """
     salted = _salted(rows, spread_by)
-    groups = salted.groupBy(*keys).agg(*[v.alias(name) for name, v in values.items()], F.collect_set(_SALT).alias(_SALT))
+    aggregates = [value.alias(name) for name, value in values.items()]
+    groups = salted.groupBy(*keys).agg(*aggregates, F.collect_set(_SALT).alias(_SALT))
     wanted = groups if having is None else groups.where(having)
     return salted.join(wanted.withColumn(_SALT, F.explode(_SALT)), [*keys, _SALT]).drop(_SALT)
 
@@ -72,5 +76,6 @@ def whole_row(rows: DataFrame, *without: str) -> Column:
 
 
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    """As many salts as there are tasks to spread over; more would only multiply the copies of a group's result."""
     # A hash rather than a random number, so that a task that is run again sends every row the same way.
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("short"))
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(shuffle_tasks(rows))).cast("int"))
