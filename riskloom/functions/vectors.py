@@ -21,5 +21,10 @@ def sparse_vector(width: int, positions: Column, values: Column) -> Column:
     return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
 
 
+def one_hot(place: Column, width: int) -> Column:
+    """``width`` zeros, except for a 1 at ``place``, counted from 1; place 0 gives only zeros."""
+    return F.slice(constant_array([0] * width + [1] + [0] * width), width + 2 - place, width)
+
+
 def constant_array(values: Iterable[float]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<double>")

@@ -1,7 +1,7 @@
 """Standardising numbers and one-hot encoding codes with statistics learned from training rows alone.
 
-No code is ever dropped or grouped, and stray codes may grow with the table. So the vocabulary is a table, rows are
-encoded as sparse vectors, and a plan has one expression per feature, not per code.
+No code is ever dropped or grouped, and stray codes may grow with the table. So the vocabulary is a table, wide rows
+are encoded as sparse vectors, and a plan has one expression per feature, not per code.
 """
 
 from __future__ import annotations
@@ -15,14 +15,14 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
 from riskloom.functions.logic import all_of
 from riskloom.functions.numbers import is_finite
-from riskloom.functions.vectors import sparse_vector
+from riskloom.functions.vectors import one_hot, sparse_vector
 from riskloom.operators.features import require_no_leakage
 from riskloom.operators.reshape import as_rows
 from riskloom.operators.running import running_totals
@@ -68,7 +68,7 @@ def scaled(scales: Mapping[str, Scale]) -> dict[str, Column]:
 
 
 def stored_values() -> Column:
-    """What an encoded vector holds: every scaled number, then a 1 for each known code."""
+    """What an encoded vector stores: every scaled number, then its indicators or, if sparse, just those set."""
     return F.unwrap_udt(VECTOR)["values"]
 
 
@@ -173,12 +173,11 @@ class Encoding:
 
     def with_positions(self, rows: DataFrame, row_id: str, max_broadcast: int = MAX_BROADCAST_CODES) -> DataFrame:
         """Add ``code_positions``, one per categorical feature; it is null for a code unseen in training."""
-        placed, positions = rows, []
+        placed, positions, first = rows, [], len(self.scales)
         for name, count in self.code_counts.items():
             if self.listed is not None:
-                own = [code for code in self.listed if code.feature == name]
-                place = F.array_position(F.lit([code.code for code in own]).cast("array<string>"), F.col(name))
-                positions.append(F.nullif(place, F.lit(0)) + (own[0].position - 1 if own else 0))
+                positions.append(F.when(self._place(name) > 0, self._place(name) + (first - 1)))
+                first += count
                 continue
             # Digests have a fixed width, so the number of codes bounds the broadcast however long they are.
             own_codes = self.codes.where(F.col("feature") == name)
@@ -192,14 +191,24 @@ class Encoding:
         return placed.select(*rows.columns, F.array(*positions).cast("array<int>").alias("code_positions"))
 
     def encode(self, rows: DataFrame, row_id: str) -> DataFrame:
-        """Add the sparse ``feature_vector`` and its dense form ``features``. A missing number counts as the mean."""
-        hot = F.array_compact("code_positions")
-        positions = F.concat(F.lit(list(range(len(self.scales)))).cast("array<int>"), hot)
-        numbers = F.array(*[F.coalesce(value, F.lit(0.0)) for value in scaled(self.scales).values()])
-        values = F.concat(numbers.cast("array<double>"), F.array_repeat(F.lit(1.0), F.size(hot)))
+        """Add the ``feature_vector`` and its form as an array, ``features``. A missing number counts as the mean."""
+        scaled_numbers = [F.coalesce(value, F.lit(0.0)) for value in scaled(self.scales).values()]
+        numbers = F.array(*scaled_numbers).cast("array<double>")
+        if self.listed is not None:
+            indicators = [one_hot(self._place(name), count) for name, count in self.code_counts.items()]
+            placed, vector = rows, array_to_vector(F.concat(numbers, *indicators))
+        else:
+            hot = F.array_compact("code_positions")
+            positions = F.concat(F.lit(list(range(len(self.scales)))).cast("array<int>"), hot)
+            values = F.concat(numbers, F.array_repeat(F.lit(1.0), F.size(hot)))
+            placed, vector = self.with_positions(rows, row_id), sparse_vector(self.width, positions, values)
         known_width = {"ml_attr": {"num_attrs": self.width}}
-        vector = sparse_vector(self.width, positions, values).alias(VECTOR, metadata=known_width)
-        return with_dense_features(self.with_positions(rows, row_id).select(*rows.columns, vector))
+        return with_dense_features(placed.select(*rows.columns, vector.alias(VECTOR, metadata=known_width)))
+
+    def _place(self, feature: str) -> Column:
+        """The number, from 1, of a row's code among the feature's listed ones; 0 if it is none of them."""
+        own = F.lit([code.code for code in self.listed if code.feature == feature]).cast("array<string>")
+        return F.coalesce(F.array_position(own, F.col(feature)).cast("int"), F.lit(0))
 
     def _document(self) -> dict[str, Any]:
         scales = {name: asdict(scale) for name, scale in self.scales.items()}

@@ -100,7 +100,7 @@ class Matrix:
 def vector_gates(encoding: Encoding) -> dict[str, Gate]:
     """What must hold of any encoded rows. Fitting refuses leaking features, but a loaded encoding may have them."""
     return {
-        "equal_width": every_row(F.unwrap_udt(VECTOR)["size"] == encoding.width),
+        "equal_width": every_row(F.coalesce(F.unwrap_udt(VECTOR)["size"], F.size(stored_values())) == encoding.width),
         "all_finite": every_row(F.forall(stored_values(), is_finite)),
         "no_leakage": Gate(len(leaking_columns([*encoding.scales, *encoding.code_counts]))),
     }

@@ -85,7 +85,7 @@ def _assigned(spark: SparkSession, data_dir: str, dataset: Dataset, seed: int =
 
 
 def _preprocess(spark: SparkSession, data_dir: str, dataset: Dataset, output_dir: str | None) -> DataFrame:
-    """Write the train and test ``matrix`` as sparse vectors, then check and describe what was written."""
+    """Write the train and test ``matrix`` as vectors, then check and describe what was written."""
     folder = output_folder(spark, output_dir, f"preprocess_{dataset.name}")
     matrix = read_matrix(spark, data_dir, dataset)
     written = write_table(matrix.rows.drop("features"), folder, "matrix", partition_by="split_name")
