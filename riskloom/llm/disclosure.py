@@ -22,7 +22,17 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.grouping import broadcast_if_small, salted_join, stored_and_counted, whole_row, with_group_values
 from riskloom.llm.identifiers import HINT, Span, canonical, find_identifiers
-from riskloom.llm.words import TERM_BYTES, Texts, distinct_per_text, end_to_end, find_words, hash_ranges, in_slices
+from riskloom.llm.words import (
+    TERM_BYTES,
+    Texts,
+    distinct_per_text,
+    end_to_end,
+    find_words,
+    hash_ranges,
+    in_slices,
+    list_array,
+)
+from riskloom.runtime import materialize
 
 GENERALISED, REMOVED = "generalised", "removed"
 
@@ -78,16 +88,18 @@ def _with_changes(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
 
 
 def revealing_terms(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """For rows of ``doc`` and ``text``: the hash of each ``term`` to be sanitised there, and its highest ``disclosure``."""
+    """For rows of ``doc`` and ``text``: the hash of each ``term`` to sanitise there, and its ``disclosure``."""
     mentions = texts.where(F.col("text").rlike(HINT)).mapInArrow(_mentions, "doc long, entity string")
     mentions, _ = stored_and_counted(mentions.withColumn("entity", F.xxhash64("entity")))
     # Entities found in the very same documents are one case, so a long list of addresses is not paired with every term.
     counts = {"with_entity": F.count("*"), "case": F.xxhash64(F.sum(F.col("doc").cast("decimal(28)")))}
-    frequent = with_group_values(mentions, ["entity"], "doc", counts, having=F.col("with_entity") >= policy.min_documents)
+    is_frequent = F.col("with_entity") >= policy.min_documents
+    frequent = with_group_values(mentions, ["entity"], "doc", counts, having=is_frequent)
     cases, count = stored_and_counted(frequent.select("doc", "case", "with_entity").distinct())
 
     concerned = texts.where(F.col("text").rlike(HINT)).join(broadcast_if_small(cases, count), "doc", "left_semi")
-    near = concerned.mapInArrow(_terms, "doc long, term long").join(broadcast_if_small(cases, count), "doc")
+    listed = materialize(concerned.mapInArrow(_terms, "doc long, terms array<long>"))
+    near = listed.join(broadcast_if_small(cases, count), "doc").select(*cases.columns, F.explode("terms").alias("term"))
     together = {"with_both": F.count("*")}
     tied = with_group_values(near, ["case", "term"], "doc", together, having=F.col("with_both") >= policy.min_documents)
 
@@ -115,8 +127,7 @@ def _distinct_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
-        terms, bounds = _distinct_terms(batch["text"])
-        yield pa.record_batch({"doc": np.repeat(batch["doc"].to_numpy(), np.diff(bounds)), "term": terms})
+        yield pa.record_batch({"doc": batch["doc"], "terms": list_array(*_distinct_terms(batch["text"]))})
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +165,8 @@ def _term_spans(text: str, verdicts: list[dict], identifiers: list[Span]) -> Ite
     kinds = {verdict["term"]: REMOVED if verdict["remove"] else GENERALISED for verdict in verdicts}
     chosen = np.isin(hashes, list(kinds))
     continuations = np.flatnonzero(np.frombuffer(data, np.uint8) >> 6 == 2)
-    starts, ends = ((at - np.searchsorted(continuations, at)).tolist() for at in (terms.starts[chosen], terms.ends[chosen]))
+    edges = np.array([terms.starts[chosen], terms.ends[chosen]])
+    starts, ends = (edges - np.searchsorted(continuations, edges)).tolist()
     masked = np.zeros(len(text), np.bool_)
     for span in identifiers:
         masked[span.start : span.end] = True

@@ -9,8 +9,9 @@ from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone")
 
-# Every identifier holds a match of this, so texts without one need no closer look.
-HINT = r"@|[0-9]\.[0-9]|[0-9](?:[ -]?[0-9]){11}|\+[0-9]"
+# Every identifier holds a match of this, so texts without one need no closer look. It opens with a single class of
+# characters, which is several times quicker to search for than alternatives.
+HINT = r"[@+0-9](?:(?<=@)|(?<=\+)[0-9]|\.[0-9]|(?:[ -]?[0-9]){11})"
 
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++((?:\.[A-Za-z0-9-]++)*+)")
