@@ -20,7 +20,7 @@ from riskloom.llm.search import quantised, top_inner_products
 from riskloom.llm.sharding import shuffle_into_shards
 from riskloom.llm.subwords import load_subwords
 from riskloom.llm.suffixes import remove_repeats
-from riskloom.llm.toxicity import ToxicityModel, fit_toxicity
+from riskloom.llm.toxicity import ToxicityModel, class_prior, fit_toxicity
 from riskloom.llm.words import id_and_text
 from riskloom.sources.tables import read_as_stored
 
@@ -51,7 +51,7 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """Fit to the documents labelled toxic. The other labels give only the class prior, and a third is held out."""
     learned = ~_in_fold(1, of=3)
     labels = read_as_stored(docs.sparkSession, data_dir, "labels").where(learned & F.col("toxic").isin(0, 1))
-    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    prior = class_prior(docs.where(learned), labels)
     return fit_toxicity(docs.where(learned), labels.where(F.col("toxic") == 1), prior)
 
 

@@ -6,7 +6,7 @@ so the risk on clean text is the unlabelled risk less that share of the confirme
 estimate below zero by memorising; whenever it does, the step is taken the other way.
 
 Features are terms and their beginnings, which carry over to inflected forms. Spark counts them in both samples and
-keeps those that are markedly more common in the confirmed texts. Several linear classifiers are fitted to resamples of
+keeps all that are markedly more common in the confirmed texts. Several linear classifiers are fitted to resamples of
 what is left, and their mean scores every text. Only a text's own content enters its score.
 """
 
@@ -35,7 +35,9 @@ from riskloom.llm.words import (
     in_slices,
     is_first,
     offsets_of,
+    text_digest,
 )
+from riskloom.runtime import materialize
 
 STEM_BYTES = (4, 5, 6, 7)
 
@@ -43,16 +45,15 @@ _COUNTED_PER_TEXT = 3
 _MIN_CONFIRMED_TEXTS = 2
 _MIN_EVIDENCE = 5.0
 _FEATURES_AT_ONCE = 2_000_000
-_CELL = np.dtype([("column", "<u2"), ("value", "<f4")])
+_CELL = np.dtype([("column", "<u4"), ("value", "<f4")])
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The limits on sampled texts and on features bound the matrix that the classifiers are fitted on."""
+    """The limits on sampled texts bound the rows of the matrix that the classifiers are fitted on."""
 
     max_confirmed: int = 10_000
     max_unlabelled: int = 30_000
-    max_features: int = 1_024
     classifiers: int = 3
     steps: int = 300
     learning_rate: float = 0.1
@@ -95,41 +96,58 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from ``docs``, of which those listed by ``doc_id`` in ``confirmed`` are known to be toxic.
 
-    ``prior`` is the toxic share of all of ``docs``. Both samples are drawn by a hash of the id, so reruns agree. A null
-    text counts as empty; rows with a null id and confirmed ids without a document are not used, and a repeated id
-    counts once. Without a confirmed text, as for an empty table, every text scores the prior.
+    Equal texts count once, as confirmed if any of them is, so ``prior`` is the toxic share of the distinct texts (see
+    ``class_prior``). Both samples are drawn by a hash of the text, so reruns agree. A null text counts as
+    empty; rows with a null id and confirmed ids without a document are not used. Without a confirmed text, as for an
+    empty table, every text scores the prior.
     """
     if not 0 <= prior <= 1:
         raise InputError("the class prior must be a share from 0 to 1")
-    ids = id_and_text(docs).select("doc_id").dropna()
-    known = ids.join(confirmed.select("doc_id"), "doc_id", "left_semi")
-    positives = _drawn(known, settings.max_confirmed, settings.seed).withColumn("positive", F.lit(True))
-    others = _drawn(ids, settings.max_unlabelled, settings.seed).withColumn("positive", F.lit(False))
+    texts = _with_digests(docs)
+    known = confirmed.select("doc_id", F.lit(True).alias("known")).distinct()
+    marked = texts.drop("text").join(known, "doc_id", "left")
+    firsts = [F.min("doc_id").alias("doc_id"), F.bool_or("known").alias("known")]
+    distinct, _ = stored_and_counted(marked.groupBy("digest").agg(*firsts))
+    positives = _drawn(distinct.where("known"), settings.max_confirmed, settings.seed)
+    others = _drawn(distinct, settings.max_unlabelled, settings.seed)
+    drawn = positives.withColumn("positive", F.lit(True)).union(others.withColumn("positive", F.lit(False)))
     roles = [F.bool_or("positive").alias("confirmed"), (~F.bool_and("positive")).alias("unlabelled")]
-    chosen, count = stored_and_counted(positives.union(others).groupBy("doc_id").agg(*roles))
+    chosen, count = stored_and_counted(drawn.groupBy("doc_id", "digest").agg(*roles))
     sizes = chosen.agg(F.count_if("confirmed"), F.count_if("unlabelled")).first()
     if not sizes[0] or prior in (0, 1):
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), _log_odds(prior))
 
-    sample = id_and_text(docs).join(broadcast_if_small(chosen, count), "doc_id")
-    features = _telling_features(sample, sizes[0] / sizes[1], settings.max_features)
+    sample = texts.join(broadcast_if_small(chosen, count), ["doc_id", "digest"])
+    sample = materialize(sample.dropDuplicates(["digest"]))
+    features = _telling_features(sample, sizes[0] / sizes[1])
     matrix, is_confirmed, is_unlabelled = _training_set(sample, features)
     weights, bias = fit_classifiers(matrix, len(features), is_confirmed, is_unlabelled, prior, settings)
     return ToxicityModel(features, weights, bias)
 
 
-def _drawn(ids: DataFrame, most: int, seed: int) -> DataFrame:
-    """All the ids, or a random ``most`` of them. Only a few times that many are ever brought together."""
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    thinned = ids.where(F.pmod(draw, F.lit(ids.count() + 1)) < 2 * most + 100)
-    return thinned.distinct().orderBy(draw).limit(most)
+def class_prior(docs: DataFrame, labels: DataFrame) -> float:
+    """The toxic share of the distinct texts that ``labels`` rates by ``doc_id`` as ``toxic`` 0 or 1; 0 without any."""
+    rated = _with_digests(docs).drop("text").join(labels.select("doc_id", "toxic").distinct(), "doc_id")
+    return rated.groupBy("digest").agg(F.max("toxic").alias("toxic")).agg(F.avg("toxic")).first()[0] or 0.0
+
+
+def _with_digests(docs: DataFrame) -> DataFrame:
+    texts = id_and_text(docs).dropna()
+    return texts.select("*", text_digest(texts))
+
+
+def _drawn(texts: DataFrame, most: int, seed: int) -> DataFrame:
+    """All the texts, or a random ``most`` of them. Only a few times that many are ever brought together."""
+    draw = F.xxhash64(F.lit(seed), "digest")
+    thinned = texts.where(F.pmod(draw, F.lit(texts.count() + 1)) < 2 * most + 100)
+    return thinned.orderBy(draw).limit(most)
 
 
 def _training_set(sample: DataFrame, features: np.ndarray) -> tuple[SparseRows, np.ndarray, np.ndarray]:
     """The sample's matrix in order of id, and which of its rows are confirmed and which unlabelled."""
-    schema = "doc_id long, confirmed boolean, unlabelled boolean, cells binary"
-    by_id = sample.mapInArrow(partial(_rows, features), schema).groupBy("doc_id", "confirmed", "unlabelled")
-    table = by_id.agg(F.max("cells").alias("cells")).toArrow().sort_by("doc_id")
+    schema = "doc_id long, digest binary, confirmed boolean, unlabelled boolean, cells binary"
+    table = sample.mapInArrow(partial(_rows, features), schema).toArrow()
+    table = table.sort_by([("doc_id", "ascending"), ("digest", "ascending")])
     cells, bounds = unpack(table["cells"], _CELL)
     rows = np.repeat(np.arange(len(table)), np.diff(bounds))
     matrix = SparseRows(rows, cells["column"].astype(np.intp), cells["value"])
@@ -173,16 +191,16 @@ def _minimise_risk(
     return parameters
 
 
-def _telling_features(sample: DataFrame, size_ratio: float, most: int) -> np.ndarray:
-    """The features whose count in the confirmed texts is least likely at their rate in the unlabelled ones."""
+def _telling_features(sample: DataFrame, size_ratio: float) -> np.ndarray:
+    """All features whose count in the confirmed texts is unlikely at their rate in the unlabelled ones."""
     names = ("texts", "confirmed", "unlabelled")
     counted = sample.mapInArrow(_feature_counts, "feature long, " + ", ".join(f"{name} long" for name in names))
     totals = counted.groupBy("feature").agg(*[F.sum(name).alias(name) for name in names])
     seen, expected = F.col("confirmed"), size_ratio * (F.col("unlabelled") + 1)
     rated = totals.where((F.col("texts") >= _MIN_CONFIRMED_TEXTS) & (seen > 2 * expected))
     rated = rated.withColumn("evidence", seen * F.log(seen / expected) - seen + expected)
-    best = rated.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "feature").limit(most)
-    return np.sort(np.array([row.feature for row in best.collect()], np.int64))
+    telling = rated.where(F.col("evidence") >= _MIN_EVIDENCE).select("feature")
+    return np.sort(telling.toArrow()["feature"].to_numpy())
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

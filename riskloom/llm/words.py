@@ -26,6 +26,12 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
 
+def text_digest(docs: DataFrame) -> Column:
+    """A ``digest`` that tells different texts apart. It is empty for a null text, and in a table without texts."""
+    text = F.col("text") if "text" in map(str.lower, docs.columns) else F.lit(None)
+    return F.unhex(F.coalesce(F.md5(text.cast("string")), F.lit(""))).alias("digest")
+
+
 def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 

@@ -42,6 +42,31 @@ def test_unconfirmed_toxic_texts_do_not_count_as_clean(spark):
     assert (model.probabilities(pa.array(unseen)) >= 0.7).all()
 
 
+def test_a_long_toxic_text_copied_over_a_third_of_the_rows_changes_no_score(spark, tmp_path):
+    texts = [insulting(0, 2_500), *(insulting(n) if n % 5 == 0 else prose(n, 80) for n in range(1, 600))]
+    found = []
+    for copies in (0, 300):
+        folder = tmp_path / str(copies)
+        folder.mkdir()
+        docs = pd.DataFrame({"doc_id": range(600 + copies), "text": texts + texts[:1] * copies})
+        docs.to_parquet(folder / "documents.parquet")
+        labels = docs[["doc_id"]].assign(toxic=((docs.doc_id % 5 == 0) | (docs.doc_id >= 600)).astype(int))
+        labels[labels.doc_id % 2 == 0].to_parquet(folder / "labels.parquet", index=False)
+        found.append(indexed(toxicity_scores(spark, str(folder)), "doc_id"))
+        assert list(found[-1].predicted) == list(labels.toxic)
+    assert list(found[1].score)[:600] == list(found[0].score)
+
+
+def test_every_telling_feature_is_kept_and_weighed(spark):
+    long_text = insulting(0, 36_000)
+    texts = [*(f"{long_text} v{n}" for n in range(12)), *map(insulting, range(12, 40))]
+    docs = documents(spark, [*texts, *(prose(n, 80) for n in range(40, 400))])
+    model = fit_toxicity(docs, docs.where("doc_id < 40"), prior=0.1)
+    assert len(model.features) == len(model.weights) > 2**16
+    unseen = model.probabilities(pa.array([insulting(500), prose(501, 80)]))
+    assert list(unseen >= 0.7) == [True, False]
+
+
 def test_the_risk_correction_stops_the_model_from_memorising():
     toxic, confirmed = np.arange(1_000) < 200, np.arange(1_000) < 60
     rows = np.concatenate([np.flatnonzero(toxic), np.flatnonzero(confirmed)])
