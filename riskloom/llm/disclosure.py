@@ -8,12 +8,18 @@ mutual information as a share of the entity's information content, counted in do
 
 It is 0 for a term that says nothing about the entity, and 1 for a term that occurs only together with it. In documents
 that hold the entity, terms above a first threshold are generalised to their class and terms at a second are removed.
+
+Most identifiers occur in one document only, and there every rare word would score 1, if only by chance. So a tie that
+rests on a single document is smoothed: the term is counted as if it also occurred in a few documents without the
+entity. There is one of those for each other document of the entity, one for each stretch of terms that lies between
+the term and the identifier, and one if the term is a plain word: no name, no number and no part of the identifier.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,18 +45,21 @@ GENERALISED, REMOVED = "generalised", "removed"
 _TERMS_AT_ONCE = 4_000_000
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+_MENTIONS = "doc long, entity string, nearby map<long, long>"
 
 
 @dataclass(frozen=True)
 class DisclosurePolicy:
-    """The two thresholds, and how many documents a term must share with an entity to be tied to it.
+    """The two thresholds, and how ties with little evidence are smoothed.
 
-    With two, a term counts as soon as one other document would let a reader trace it to the entity.
+    A term that shares ``min_documents`` with an entity is not smoothed, wherever it stands. For any other, the
+    smoothing grows by one document with every ``stretch_terms`` terms between it and the identifier.
     """
 
     generalise_from: float = 0.9
     remove_from: float = 1.0
     min_documents: int = 2
+    stretch_terms: int = 8
 
 
 def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
@@ -89,34 +98,77 @@ def _with_changes(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
 
 def revealing_terms(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """For rows of ``doc`` and ``text``: the hash of each ``term`` to sanitise there, and its ``disclosure``."""
-    mentions = texts.where(F.col("text").rlike(HINT)).mapInArrow(_mentions, "doc long, entity string")
+    total = texts.count()
+    # With this much smoothing, not even a term that is found nowhere else reaches the first threshold.
+    hopeless = int(max(total, 1) ** (1 - policy.generalise_from) + 1e-9)
+    hinted = texts.where(F.col("text").rlike(HINT))
+    mentions = hinted.mapInArrow(partial(_mentions, policy.stretch_terms, hopeless), _MENTIONS)
     mentions, _ = stored_and_counted(mentions.withColumn("entity", F.xxhash64("entity")))
     # Entities found in the very same documents are one case, so a long list of addresses is not paired with every term.
     counts = {"with_entity": F.count("*"), "case": F.xxhash64(F.sum(F.col("doc").cast("decimal(28)")))}
-    is_frequent = F.col("with_entity") >= policy.min_documents
-    frequent = with_group_values(mentions, ["entity"], "doc", counts, having=is_frequent)
+    mentions, _ = stored_and_counted(with_group_values(mentions, ["entity"], "doc", counts))
+    frequent = mentions.where(F.col("with_entity") >= policy.min_documents)
     cases, count = stored_and_counted(frequent.select("doc", "case", "with_entity").distinct())
 
-    concerned = texts.where(F.col("text").rlike(HINT)).join(broadcast_if_small(cases, count), "doc", "left_semi")
+    concerned = hinted.join(broadcast_if_small(cases, count), "doc", "left_semi")
     listed = materialize(concerned.mapInArrow(_terms, "doc long, terms array<long>"))
     near = listed.join(broadcast_if_small(cases, count), "doc").select(*cases.columns, F.explode("terms").alias("term"))
     together = {"with_both": F.count("*")}
     tied = with_group_values(near, ["case", "term"], "doc", together, having=F.col("with_both") >= policy.min_documents)
 
+    single = mentions.select("doc", "with_entity", F.explode("nearby").alias("term", "smoothing"))
+    single = single.withColumns({"with_both": F.lit(1), "smoothing": F.col("smoothing") + F.col("with_entity") - 1})
+    tied = tied.drop("case").withColumn("smoothing", F.lit(0)).unionByName(single.where(F.col("smoothing") < hopeless))
+
     partial_counts = texts.mapInArrow(_term_counts, "term long, with_term long")
     frequencies = partial_counts.groupBy("term").agg(F.sum("with_term").alias("with_term"))
-    known = salted_join(tied, frequencies.where(F.col("with_term") >= policy.min_documents), "term", "doc")
-    doubt, information = F.log(F.col("with_term") / F.col("with_both")), F.log(texts.count() / F.col("with_entity"))
+    known = salted_join(tied, frequencies, "term", "doc")
+    doubt = F.log((F.col("with_term") + F.col("smoothing")) / F.col("with_both"))
+    information = F.log(total / F.col("with_entity"))
     scored = known.withColumn("disclosure", 1 - F.try_divide(doubt, information))
     risky = scored.where(F.col("disclosure") >= policy.generalise_from)
     return risky.groupBy("doc", "term").agg(F.max("disclosure").alias("disclosure"))
 
 
-def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mentions(stretch: int, hopeless: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
-        entities = [{canonical(text, span) for span in find_identifiers(text)} for text in batch["text"].to_pylist()]
-        listed = pa.array([entity for found in entities for entity in found], pa.string())
-        yield pa.record_batch({"doc": np.repeat(batch["doc"].to_numpy(), list(map(len, entities))), "entity": listed})
+        found = [_nearby_terms(text, stretch, hopeless) for text in batch["text"].to_pylist()]
+        nearby = [list(terms.items()) for entities in found for terms in entities.values()]
+        yield pa.record_batch(
+            {
+                "doc": np.repeat(batch["doc"].to_numpy(), list(map(len, found))),
+                "entity": pa.array([entity for entities in found for entity in entities], pa.string()),
+                "nearby": pa.array(nearby, pa.map_(pa.int64(), pa.int64())),
+            }
+        )
+
+
+def _nearby_terms(text: str, stretch: int, hopeless: int) -> dict[str, dict[int, int]]:
+    """For each entity in the text, the least smoothing that each term's place and form call for, unless hopeless."""
+    identifiers = find_identifiers(text)
+    if not identifiers:
+        return {}
+    hashes, starts, ends = _located_terms(text)
+    entities: dict[str, dict[int, int]] = {}
+    for span in identifiers:
+        least = entities.setdefault(canonical(text, span), {})
+        first, after = int(ends.searchsorted(span.start, "right")), int(starts.searchsorted(span.end))
+        for at in range(max(0, first - stretch * hopeless), min(len(hashes), after + stretch * hopeless)):
+            term, between = int(hashes[at]), max(first - at - 1, at - after)
+            smoothing = 0 if between < 0 else between // stretch + (_class_of(text[starts[at] : ends[at]]) == "WORD")
+            if smoothing < least.get(term, hopeless):
+                least[term] = smoothing
+    return entities
+
+
+def _located_terms(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each term's hash, and its start and end in code points."""
+    data = text.encode().lower()
+    terms = find_words(Texts(data, np.array([0, len(data)])), TERM_BYTES)
+    continuations = np.flatnonzero(np.frombuffer(data, np.uint8) >> 6 == 2)
+    edges = np.array([terms.starts, terms.ends])
+    starts, ends = edges - np.searchsorted(continuations, edges)
+    return hash_ranges(data, terms.starts, terms.ends).view(np.int64), starts, ends
 
 
 def _distinct_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -159,18 +211,13 @@ def _rewrite_batch(texts: pa.Array, terms: pa.Array) -> pa.Array:
 
 def _term_spans(text: str, verdicts: list[dict], identifiers: list[Span]) -> Iterator[Span]:
     """Where the judged terms occur outside the identifiers."""
-    data = text.encode().lower()
-    terms = find_words(Texts(data, np.array([0, len(data)])), TERM_BYTES)
-    hashes = hash_ranges(data, terms.starts, terms.ends).view(np.int64)
+    hashes, starts, ends = _located_terms(text)
     kinds = {verdict["term"]: REMOVED if verdict["remove"] else GENERALISED for verdict in verdicts}
     chosen = np.isin(hashes, list(kinds))
-    continuations = np.flatnonzero(np.frombuffer(data, np.uint8) >> 6 == 2)
-    edges = np.array([terms.starts[chosen], terms.ends[chosen]])
-    starts, ends = (edges - np.searchsorted(continuations, edges)).tolist()
     masked = np.zeros(len(text), np.bool_)
     for span in identifiers:
         masked[span.start : span.end] = True
-    for term, start, end in zip(hashes[chosen].tolist(), starts, ends):
+    for term, start, end in zip(hashes[chosen].tolist(), starts[chosen].tolist(), ends[chosen].tolist()):
         if not masked[start:end].any():
             yield Span(kinds[term], start, end)
 

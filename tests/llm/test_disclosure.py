@@ -76,6 +76,23 @@ def test_terms_are_judged_by_how_much_they_reveal(spark, plans):
     assert all(found[n]["text"] == texts[n] and not found[n]["spans"] for n in range(4, len(texts)))
 
 
+def test_an_identifier_in_one_document_is_protected_too(spark):
+    filler = "the cook " * 20
+    cleaned = {
+        "é Ask Quillon at quillon@b.test": "é Ask [REMOVED] at [EMAIL]",
+        "Ask Varnish at +1 555 010 0199": "Ask [REMOVED] at [PHONE]",
+        "Ask tolliver at 10.0.0.7": "Ask [WORD] at [IP]",
+        f"Brindle {filler} at brindle@b.test": f"[REMOVED] {filler} at [EMAIL]",
+        f"k@b.test {'the ' * 8}Ormsby": f"[EMAIL] {'the ' * 8}[NAME]",
+        f"Zeugma {filler} at m@b.test": f"Zeugma {filler} at [EMAIL]",
+        "Ask Pellam at twice@b.test": "Ask [NAME] at [EMAIL]",
+        "Ask at twice@b.test": "Ask at [EMAIL]",
+    }
+    others = ["é Ask the cook at noon"] * 2_500
+    found = keyed(sanitise(documents(spark, [*cleaned, *others])), "doc_id")
+    assert [found[number]["text"] for number in sorted(found)] == [*cleaned.values(), *others]
+
+
 def test_odd_rows_overlapping_identifiers_and_clashing_columns(spark):
     texts = [*ODD_TEXTS, "call +4222 2222 22222.", "10.0.0.1@b.test", "10.0.0.1@b.test"]
     docs = with_clashing_columns(documents(spark, texts, [*range(len(ODD_TEXTS)), None, 50, 50]))
