@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.llm.disclosure import sanitised_documents
 from riskloom.llm.minhash import drop_near_duplicates
 from riskloom.llm.mixing import apply_mix, cyclic_weights, plan_mix
-from riskloom.llm.packing import pack_documents
+from riskloom.llm.packing import pieces_of, word_sequences
 from riskloom.llm.queries import SOURCE_WEIGHTS, TOXIC_FROM, toxicity_model
 from riskloom.runtime import output_folder
 from riskloom.sources.tables import read_as_stored
@@ -43,9 +43,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return apply_mix(docs, plan_mix(docs, cyclic_weights(SOURCE_WEIGHTS)))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every word of every copy in a sequence, one row per piece. A document without words has no piece."""
-    return pack_documents(docs)
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the training sequences as ``sequences`` in ``output_dir``, and list the pieces that they hold.
+
+    The default is a new folder under ``spark.checkpoint.dir``. A document without words has no piece.
+    """
+    path = f"{output_folder(spark, output_dir, 'corpus_packing')}/sequences"
+    word_sequences(docs).write.parquet(path)
+    return pieces_of(spark.read.parquet(path))
 
 
 STAGES = [
@@ -60,13 +65,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take ``documents`` through all stages and return the packed pieces.
 
-    Each stage's result is stored under its name in ``output_dir``, which must not hold an earlier run; the default is
-    a new folder under ``spark.checkpoint.dir``. Further columns of ``documents`` are carried along until packing, and
-    an empty table stays empty through every stage.
+    Each stage's result is stored under its name in ``output_dir``, and the training sequences under ``sequences``. The
+    folder must not hold an earlier run; the default is a new one under ``spark.checkpoint.dir``. Further columns of
+    ``documents`` are carried along until packing, and an empty table stays empty through every stage.
     """
     folder = output_folder(spark, output_dir, "corpus_pipeline")
     docs = read_as_stored(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        result = stage(spark, docs, sf_dir, folder) if stage is pack_sequences else stage(spark, docs, sf_dir)
+        result.write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs

@@ -16,19 +16,23 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
-from riskloom.llm.grouping import groups_for
-from riskloom.llm.words import counting_up, scramble, word_count
+from riskloom.llm.grouping import groups_for, whole_row
+from riskloom.llm.words import counting_up, scramble, text_digest, word_count, word_list
 from riskloom.runtime import materialize
 
 # The cost of a training step in token equivalents: a fixed overhead, the tokens, and attention between them.
 SEQUENCE_COSTS = {length: 64 + length + length**2 / 49_152 for length in (512, 1_024, 2_048, 4_096, 8_192)}
 GROUP_PIECES = 50_000
 
-_PLACEMENTS = "doc_id long, copy long, start long, length int, sequence_id long, offset int, capacity int, filled int"
+_PLACEMENTS = (
+    "doc_id long, copy long, start long, length int, sequence_id long, offset int, capacity int, filled int, "
+    "digest binary"
+)
+_SEQUENCE, _PLACE, _CUT = "_sequence", "_place", "_cut"
 
 
 def pack_documents(
@@ -41,33 +45,36 @@ def pack_documents(
 
     One row per piece: tokens ``start`` up to ``start + length`` of ``doc_id`` lie at ``offset`` in ``sequence_id``,
     of whose ``capacity`` tokens ``filled`` are used. Repeated rows are all packed, numbered by ``copy``, and a null id
-    is an id like any other. A null or empty text has no tokens and so no row. Equally long pieces go in the order of
-    a hash, so reruns agree. An empty table gives an empty result.
+    is an id like any other; ``digest`` tells the texts of one id apart. A null or empty text has no tokens and so no
+    row. Equally long pieces go in the order of a hash, so reruns agree. An empty table gives an empty result.
     """
     if not costs or min(costs) < 1:
         raise InputError("at least one sequence length is needed, and all must be positive")
     longest = max(costs)
     tokens = word_count("text") if size is None else size.cast("long")
-    counted = docs.groupBy(F.col("doc_id").cast("long").alias("doc_id"), tokens.alias("size")).count()
-    sized = materialize(counted).where(F.col("size") > 0)
+    counted = docs.groupBy(_id(), tokens.alias("size"), text_digest(docs)).count()
+    earlier = F.sum("count").over(Window.partitionBy("doc_id", "size").orderBy("digest")) - F.col("count")
+    sized = materialize(counted.withColumn("earlier", earlier)).where(F.col("size") > 0)
     pieces = sized.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(longest))))
     groups = groups_for(pieces.agg(F.sum("count")).first()[0] or 0, group_pieces)
 
     # Successive copies of a piece go to successive groups, which spreads them however many there are.
     dealt = pieces.select(
         "doc_id",
+        "digest",
+        "earlier",
         "count",
         "start",
         F.least(F.col("size") - F.col("start"), F.lit(longest)).cast("int").alias("length"),
         F.xxhash64("doc_id", "size", "start").alias("draw"),
         F.explode(F.sequence(F.lit(0), F.least("count", F.lit(groups)) - 1)).alias("first_copy"),
-    ).withColumn("group", (F.pmod("draw", F.lit(groups)) + F.col("first_copy")) % groups)
+    ).withColumn("group", (F.pmod("draw", F.lit(groups)) + F.col("earlier") + F.col("first_copy")) % groups)
 
     def pack_group(rows: pa.Table) -> pa.Table:
         first_copy = rows["first_copy"].to_numpy()
         repeats = -((first_copy - rows["count"].to_numpy()) // groups)
         row = np.repeat(np.arange(len(rows)), repeats)
-        copy = first_copy[row] + groups * counting_up(repeats)
+        copy = (rows["earlier"].to_numpy() + first_copy)[row] + groups * counting_up(repeats)
         tie_break = scramble((rows["draw"].to_numpy()[row] + copy).view(np.uint64))
         order = np.lexsort((tie_break, -rows["length"].to_numpy()[row]))
         placed = rows.take(row[order])
@@ -82,6 +89,7 @@ def pack_documents(
                 "offset": offset,
                 "capacity": capacity[sequence],
                 "filled": filled[sequence],
+                "digest": placed["digest"],
             }
         )
 
@@ -112,19 +120,53 @@ def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[np.nda
 
 
 def assemble_sequences(placements: DataFrame, docs: DataFrame, tokens: Column) -> DataFrame:
-    """One row per sequence: its ``tokens`` without padding, and the ``doc_ids`` and ``offsets`` of its pieces.
+    """One row per sequence: its ``tokens`` without padding, their number ``filled``, and lists about its pieces.
 
-    ``tokens`` is the array whose size was packed. Rows that share an id are taken to be copies of one another.
+    Those are ``doc_ids``, ``offsets``, ``copies``, ``starts`` and ``lengths``. ``tokens`` is the array whose size was
+    packed. Rows that share both id and text are taken to be copies of one another.
     """
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("key")
-    contents = docs.select(key, tokens.alias("tokens")).dropDuplicates(["key"])
-    piece = F.struct("offset", "doc_id", F.slice("tokens", (F.col("start") + 1).cast("int"), "length").alias("tokens"))
-    filled = placements.select("*", key).join(contents, "key")
-    sequences = filled.groupBy("sequence_id", "capacity").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    contents = docs.select(F.struct(_id(), text_digest(docs)).alias("key"), whole_row(docs).alias("row"))
+    places = placements.select(F.struct(_id(), "digest").alias("key"), whole_row(placements, "digest").alias(_PLACE))
+    joined = places.join(contents.dropDuplicates(["key"]), "key").select(_PLACE, "row.*")
+
+    # A text is far smaller than its tokens, so a document travels as it is unless only a part of it is wanted.
+    place = F.col(_PLACE)
+    wanted = F.slice(tokens, (place.start + 1).cast("int"), place.length)
+    whole = (place.start == 0) & (place.length < place.capacity)
+    sent = joined.select(_PLACE, F.when(whole, whole_row(docs)).alias("row"), F.when(~whole, wanted).alias(_CUT))
+    arrived = sent.withColumn(_SEQUENCE, place.sequence_id).repartition(_SEQUENCE)
+    arrived = arrived.select(_SEQUENCE, _PLACE, _CUT, "row.*")
+    described = [place[name].alias(name) for name in ("offset", "doc_id", "copy", "start")]
+    piece = F.struct(*described, F.coalesce(_CUT, wanted).alias("tokens"))
+    sequences = arrived.groupBy(F.col(_SEQUENCE).alias("sequence_id")).agg(
+        F.max(place.capacity).alias("capacity"), F.sort_array(F.collect_list(piece)).alias("pieces")
+    )
     return sequences.select(
         "sequence_id",
         "capacity",
         F.flatten("pieces.tokens").alias("tokens"),
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.offset").alias("offsets"),
+        F.col("pieces.copy").alias("copies"),
+        F.col("pieces.start").alias("starts"),
+        F.transform("pieces", lambda one: F.size(one.tokens)).alias("lengths"),
+    ).withColumn("filled", F.size("tokens"))
+
+
+def word_sequences(docs: DataFrame) -> DataFrame:
+    """The words of all documents, packed and assembled into sequences."""
+    texts = docs.select("doc_id", "text")
+    return assemble_sequences(pack_documents(texts), texts, word_list("text"))
+
+
+def pieces_of(sequences: DataFrame) -> DataFrame:
+    """One row per piece, as from ``pack_documents`` but without ``digest``, and measured on the assembled tokens."""
+    listed = F.inline(F.arrays_zip("doc_ids", "copies", "starts", "lengths", "offsets"))
+    pieces = sequences.select(
+        "sequence_id", "capacity", "filled", listed.alias("doc_id", "copy", "start", "length", "offset")
     )
+    return pieces.select("doc_id", "copy", "start", "length", "sequence_id", "offset", "capacity", "filled")
+
+
+def _id() -> Column:
+    return F.col("doc_id").cast("long").alias("doc_id")

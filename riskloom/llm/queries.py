@@ -14,7 +14,7 @@ from riskloom.llm.identifiers import KINDS
 from riskloom.llm.language_model import score_texts
 from riskloom.llm.minhash import Similarity, near_duplicates
 from riskloom.llm.mixing import cyclic_weights, plan_mix
-from riskloom.llm.packing import pack_documents
+from riskloom.llm.packing import pieces_of, word_sequences
 from riskloom.llm.quality import judge_quality
 from riskloom.llm.search import quantised, top_inner_products
 from riskloom.llm.sharding import shuffle_into_shards
@@ -91,8 +91,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every word of every document in a training sequence of 512 to 8,192 words."""
-    return pack_documents(_documents(spark, data_dir))
+    """Build training sequences of 512 to 8,192 words from all documents, and list the pieces that they hold."""
+    return pieces_of(word_sequences(_documents(spark, data_dir)))
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

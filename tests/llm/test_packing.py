@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
+from riskloom.llm import packing
 from riskloom.llm.packing import SEQUENCE_COSTS, assemble_sequences, best_fit, pack_documents
 from riskloom.llm.queries import packed_sequences
 from riskloom.llm.words import word_list
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
-from tests.support import keyed, records
+from tests.support import assert_same_rows, keyed, records
 
 COSTS = {16: 20, 32: 33, 64: 70}
 
@@ -69,6 +70,19 @@ def test_every_copy_of_every_text_can_be_read_back(spark):
     assert sorted(records(again), key=repr) == sorted(records(placements), key=repr)
 
 
+def test_different_texts_under_one_id_keep_their_own_words(spark):
+    texts = [prose(number, words) for number, words in enumerate([5, 5, 70, 9, 9, 64])]
+    docs = documents(spark, texts, [None, None, None, 7, 7, 7])
+    sequences = records(assemble_sequences(pack_documents(docs, costs=COSTS), docs, word_list("text")))
+    assert Counter(word for row in sequences for word in row["tokens"]) == Counter(words_of(" ".join(texts)))
+
+
+def test_the_query_lists_the_assembled_sequences(spark, tiny_dir, monkeypatch):
+    planned = pack_documents(spark.read.parquet(f"{tiny_dir}/documents.parquet")).drop("digest")
+    monkeypatch.setattr(packing, "assemble_sequences", lambda *args: assemble_sequences(*args).where("sequence_id > 0"))
+    assert_same_rows(packed_sequences(spark, tiny_dir).toArrow(), planned.where("sequence_id > 0").toArrow())
+
+
 def test_given_sizes_an_empty_table_and_impossible_lengths(spark):
     sized = pack_documents(documents(spark, ["abc", None]), size=F.length("text"))
     assert [(row["length"], row["capacity"]) for row in records(sized)] == [(3, 512)]

@@ -56,6 +56,11 @@ def test_planted_and_odd_documents_through_all_stages(spark, small_dir, tmp_path
     assert words.total() == pytest.approx(sum(len(words_of(text)) for text in after.values()), rel=0.05)
     assert packed.groupby(packed.doc_id.fillna(-1)).length.sum().to_dict() == words
 
+    sequences = pd.read_parquet(tmp_path / "out" / "sequences").set_index("sequence_id").tokens
+    for piece in packed.fillna({"doc_id": -1}).itertuples():
+        stored = sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
+        assert list(stored) == words_of(after[piece.doc_id])[piece.start : piece.start + piece.length]
+
 
 def test_an_empty_corpus_stays_empty(spark, small_dir, tmp_path):
     nothing = pd.read_parquet(f"{small_dir}/documents.parquet").convert_dtypes()[:0]
