@@ -98,13 +98,15 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle the documents into 40 shards of equal row counts, listing each one's place, stored size and checksum."""
     encoded = F.col("text").cast("binary")
-    listed = id_and_text(_documents(spark, data_dir)).select(
+    return shuffle_into_shards(id_and_text(_documents(spark, data_dir)), SHARDS).select(
         "doc_id",
         (F.length(encoded).cast("long") + 16).alias("size"),
         F.crc32(encoded).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return shuffle_into_shards(listed, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:

@@ -6,9 +6,10 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
-from riskloom.llm import sharding
+from riskloom.llm import queries, sharding
 from riskloom.llm.queries import shard_assignment
 from riskloom.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
@@ -67,6 +68,16 @@ def test_files_hold_their_slots_in_order(spark, out):
     assert slots == list(range(25))
 
 
+def test_sizes_and_checksums_come_from_the_sharded_texts(spark, tiny_dir, monkeypatch):
+    def marking(rows, shards):
+        return shuffle_into_shards(rows, shards).withColumn("text", F.concat("text", F.lit("!")))
+
+    monkeypatch.setattr(queries, "shuffle_into_shards", marking)
+    placed = indexed(shard_assignment(spark, tiny_dir), "doc_id")
+    texts = (pd.read_parquet(f"{tiny_dir}/documents.parquet").sort_values("doc_id").text + "!").str.encode("utf-8")
+    assert list(zip(placed["size"], placed.text_crc32)) == [(len(text) + 16, zlib.crc32(text)) for text in texts]
+
+
 def test_the_query_on_the_sample(spark, small_dir, capsys):
     result = shard_assignment(spark, small_dir)
     placed = indexed(result, "doc_id")
