@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.grouping import attach, groups_for, whole_row
-from riskloom.llm.words import word_count
+from riskloom.llm.words import text_digest, word_count
 from riskloom.operators.running import running_totals
 from riskloom.runtime import materialize
 
@@ -63,7 +63,8 @@ def plan_mix(
 
     The sources share ``budget`` times the corpus by weight. None gets more than ``max_copies`` times its own size; the
     excess goes to the others. ``size`` counts a document's tokens and defaults to its words. A source's tokens taken
-    miss its target by less than its longest document, and usually by far less.
+    miss its target by less than its longest document, and usually by far less. A last column, ``digest``, tells
+    apart different texts that share an id.
 
     Null is a source like any other. A null or empty text has size 0 and is not taken. Repeated rows and null ids
     count like other rows, and an empty table gives an empty plan. The same seed gives the same plan.
@@ -72,7 +73,8 @@ def plan_mix(
     # A digest is never null and has a fixed width, so a row count bounds any table of sources.
     source = F.col("source").cast("string")
     digest = F.unhex(F.coalesce(F.md5(source), F.lit("")))
-    sized = materialize(docs.select("doc_id", source.alias("source"), digest.alias("key"), tokens.alias("size")))
+    described = [source.alias("source"), digest.alias("key"), tokens.alias("size"), text_digest(docs)]
+    sized = materialize(docs.select("doc_id", *described))
     sources = sized.groupBy("key", "source").agg(F.sum("size").alias("source_size"))
     targets = materialize(_targets(weighting(sources), budget, max_copies))
     count = targets.count()
@@ -81,18 +83,19 @@ def plan_mix(
     rated = attach(sized, tilts, count, "key", "doc_id").withColumn("rate", _rate(max_copies))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     rounded = _round_to_copies(rated, count, seed)
-    return rounded.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
+    return rounded.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies", "digest")
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents with all their columns, each as often as planned; copies keep their ``doc_id``.
 
-    Rows that the plan cannot tell apart, having the same id and source, are all taken as the one with the first text.
+    Every distinct text gets its own copies, also under a null or shared id. Rows with the same id, source and text
+    are taken to be copies of one another. ``docs`` must hold the texts that the plan was made from.
     """
-    identity = F.struct("doc_id", F.col("source").cast("string").alias("source")).alias("identity")
+    identity = F.struct("doc_id", F.col("source").cast("string").alias("source"), "digest").alias("identity")
     wanted = plan.where(F.col("copies") > 0).groupBy(identity).agg(F.sum("copies").alias("copies"))
-    rows = docs.select(identity, F.coalesce("text", F.lit("")).alias("text"), whole_row(docs).alias("row"))
-    chosen = rows.join(wanted, "identity").groupBy("identity", "copies").agg(F.min_by("row", "text").alias("row"))
+    rows = docs.select("doc_id", "source", text_digest(docs), whole_row(docs).alias("row")).select(identity, "row")
+    chosen = rows.join(wanted, "identity").groupBy("identity", "copies").agg(F.first("row").alias("row"))
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
@@ -164,7 +167,7 @@ def _round_to_copies(rated: DataFrame, sources: int, seed: int) -> DataFrame:
     the one that ends nearest to its expected tokens.
     """
     fraction = F.round((F.col("rate") - F.floor("rate")) * _UNIT).cast("long")
-    order = ["size", F.xxhash64(F.lit(seed), "doc_id")]
+    order = ["size", F.xxhash64(F.lit(seed), "doc_id"), "digest"]
     summed = running_totals(rated.withColumn("fraction", fraction), ["key"], order, ["fraction"])
 
     def copies(start: Column | int) -> Column:

@@ -36,7 +36,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide how many words of each document to train on, so that the sources weigh 1, 2, 3, 1, ... in name order."""
-    return plan_mix(_documents(spark, data_dir), cyclic_weights(SOURCE_WEIGHTS))
+    return plan_mix(_documents(spark, data_dir), cyclic_weights(SOURCE_WEIGHTS)).drop("digest")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

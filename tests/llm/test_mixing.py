@@ -69,6 +69,13 @@ def test_odd_texts_repeated_rows_and_clashing_columns(spark):
     assert sorted(records(apply_mix(docs, plan)), key=repr) == sorted(wordy, key=repr)
 
 
+def test_different_texts_under_a_null_or_shared_id_get_their_own_copies(spark):
+    texts = [prose(number, 9) for number in range(8)]
+    docs = documents(spark, texts, [None] * 4 + [7] * 4)
+    mixed = apply_mix(docs, plan_mix(docs, cyclic_weights([1]), budget=3))
+    assert Counter(row["text"] for row in records(mixed)) == dict.fromkeys(texts, 3)
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_nothing_is_taken_from_a_corpus_without_words(spark, texts):
     plan = keyed(plan_mix(documents(spark, texts), cyclic_weights([1, 2, 3])), "doc_id")
