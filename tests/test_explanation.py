@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -102,6 +103,15 @@ def test_a_deep_forest_adds_up_whether_tabulated_or_not(spark, out, cases):
     np.testing.assert_allclose(totals, explained.model_output, atol=1e-9)
 
 
+def test_an_interval_that_leaves_share_is_tested_once_per_batch(monkeypatch):
+    rows, box = np.random.default_rng(0).normal(size=(50, 2)), [(0, -np.inf, 0.0, 0.5), (1, 1.0, np.inf, 0.25)]
+    alone = shapley._attributions(np.ones(1), np.array(box, shapley._SLOT), np.array([2]), rows)
+    monkeypatch.setattr(shapley, "_within", Mock(wraps=shapley._within))
+    together = shapley._attributions(np.ones(40), np.array(box * 40, shapley._SLOT), np.arange(2, 81, 2), rows)
+    assert shapley._within.call_count == 2
+    np.testing.assert_allclose(together, 40 * alone)
+
+
 def test_logistic_attributions_are_relative_to_the_average_train_case(spark, tiny_dir):
     matrix = read_matrix(spark, tiny_dir, CREDIT_CASES)
     model, rows = matrix.fit(Logistic()), matrix.rows.toPandas().set_index("case_id")
