@@ -192,8 +192,9 @@ class Encoding:
 
     def encode(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Add the ``feature_vector`` and its form as an array, ``features``. A missing number counts as the mean."""
-        scaled_numbers = [F.coalesce(value, F.lit(0.0)) for value in scaled(self.scales).values()]
-        numbers = F.array(*scaled_numbers).cast("array<double>")
+        # ``transform`` also keeps Spark from fusing all features into one method, too long for the JVM to compile.
+        scaled_numbers = F.array(*scaled(self.scales).values()).cast("array<double>")
+        numbers = F.transform(scaled_numbers, lambda value: F.coalesce(value, F.lit(0.0)))
         if self.listed is not None:
             indicators = [one_hot(self._place(name), count) for name, count in self.code_counts.items()]
             placed, vector = rows, array_to_vector(F.concat(numbers, *indicators))

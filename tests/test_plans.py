@@ -4,8 +4,11 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from riskloom.models.encoding import VECTOR, Encoding
 from riskloom.plans.catalog import all_jobs
+from riskloom.runtime import materialize
 from tests.support import rows_scanned, settings
 
 
@@ -78,3 +81,12 @@ def test_tables_with_hot_keys_are_not_read_over_and_over(spark, awkward_dir, as_
     for table, times in scans.items():
         path = f"{awkward_dir}/{table}.parquet"
         assert 0 < scanned[f"file:{path}"] <= times * pq.read_metadata(path).num_rows
+
+
+def test_encoding_generates_no_method_too_long_for_the_jvm_to_compile(spark, capsys):
+    numbers = [(F.col("id") % (n + 2)).alias(f"number_{n}") for n in range(7)]
+    codes = [F.when(F.col("id") > n, F.col("id") % 4).cast("string").alias(f"code_{n}") for n in range(20)]
+    rows = materialize(spark.range(100).select("id", *numbers, *codes))
+    with settings(spark, {"spark.sql.codegen.hugeMethodLimit": "65535"}):
+        Encoding.fit(rows.drop("id")).encode(rows, "id").select("id", VECTOR).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
