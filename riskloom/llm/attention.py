@@ -10,7 +10,9 @@ the vocabulary and is still an exact distribution.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise, starmap
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -20,6 +22,11 @@ from riskloom.llm.words import counting_up, is_first, offsets_of
 _BITS_PER_NAT = 1 / math.log(2)
 _MAX_BITS = 57
 _SCORED_WINDOWS = 512
+# Steps that make many passes take this much at a time, so that it stays in the processor's cache.
+_WINDOWS_IN_CACHE = 64
+_WEIGHTS_IN_CACHE = 2**14
+# BLAS first copies the operands of a larger product, which for thin matrices takes longer than multiplying them.
+_SMALL_PRODUCT = 10**6
 
 
 @dataclass(frozen=True)
@@ -70,7 +77,11 @@ class AttentionModel:
             "classes": (len(class_shares), width + 1),
             "entries": (len(shares), width + 1),
         }
-        self.embedding_cells = np.arange(len(shares) * width).reshape(-1, width)
+        cells_per_entry = width if width % 2 else width // 2
+        self.embedding_cells = np.arange(len(shares) * cells_per_entry).reshape(len(shares), -1)
+        places = np.arange(settings.overlap + settings.stride)
+        self.distance = places[settings.overlap :, None] - places
+        self.is_target = np.tri(settings.stride + 1, settings.stride, -1, bool)
         self.parameters = np.zeros(sum(map(math.prod, self.shapes.values())), np.float32)
         weights, random = self.named(self.parameters), np.random.default_rng(settings.seed)
         for name in ("embedding", "query", "from_token", "from_context", "to_state"):
@@ -115,27 +126,18 @@ class AttentionModel:
     ) -> np.ndarray:
         """The log probabilities of a batch's targets; fills zeroed ``gradients`` with those of their negative sum."""
         width, overlap, stride = self.settings.width, self.settings.overlap, self.settings.stride
-        distance = np.arange(overlap, overlap + stride)[:, None] - np.arange(overlap + stride)
+        distance = self.distance
         visible = distance >= 0
-
-        inputs = weights["embedding"].take(windows[:, :-1], axis=0)
-        keys = np.ascontiguousarray(inputs.transpose(0, 2, 1))
-        last = inputs[:, overlap:].reshape(-1, width)
-        attention = _exponentiate((last @ (weights["query"] * _BITS_PER_NAT)).reshape(-1, stride, width) @ keys)
-        attention *= _exponentiate(weights["distance"][distance] * _BITS_PER_NAT) * visible
-        scale = 1 / (attention.reshape(len(last), -1) @ np.ones((overlap + stride, 1), attention.dtype))
-        context = (attention @ inputs).reshape(-1, width) * scale
-        inner = last @ weights["from_token"]
-        inner += context @ weights["from_context"]
-        np.maximum(inner, np.zeros_like(inner), out=inner)
-        state = inner @ weights["to_state"]
-        state += last
-
-        scored = np.flatnonzero(np.arange(stride) < targets[:, None])
-        scores, d_state = self._predict(weights, state, scored, windows[:, overlap + 1 :].ravel()[scored], gradients)
+        by_distance = _exponentiate(weights["distance"][distance] * _BITS_PER_NAT) * visible
+        scored = np.flatnonzero(self.is_target.take(targets, axis=0))
+        entries = windows[:, overlap + 1 :].take(scored)
         if gradients is None:
-            return scores
+            few = (windows[first : first + _WINDOWS_IN_CACHE] for first in range(0, len(windows), _WINDOWS_IN_CACHE))
+            state = np.concatenate([self._attend(weights, by_distance, own)[0] for own in few])
+            return self._predict(weights, state, scored, entries, None)[0]
 
+        state, inputs, keys, last, attention, scale, context, inner = self._attend(weights, by_distance, windows)
+        scores, d_state = self._predict(weights, state, scored, entries, gradients)
         queries = (last @ weights["query"]).reshape(-1, stride, width)
         back = {name: weights[name].T.copy() for name in ("to_state", "from_context", "from_token", "query")}
         gradients["to_state"][:] = inner.T @ d_state
@@ -143,9 +145,10 @@ class AttentionModel:
         d_inner *= inner > 0
         gradients["from_token"][:] = last.T @ d_inner
         gradients["from_context"][:] = context.T @ d_inner
-        d_mix = (d_inner @ back["from_context"]) * scale
+        d_mix = d_inner @ back["from_context"]
+        d_mix *= scale
         d_logits = d_mix.reshape(queries.shape) @ keys
-        d_logits -= np.einsum("ij,ij->i", d_mix, context).reshape(-1, stride, 1)
+        d_logits -= _spread(np.einsum("ij,ij->i", d_mix, context), overlap + stride).reshape(d_logits.shape)
         d_logits *= attention
         gradients["distance"][:] = np.bincount(distance[visible], d_logits.sum(axis=0)[visible])
         d_queries = (d_logits @ inputs).reshape(-1, width)
@@ -156,9 +159,32 @@ class AttentionModel:
         d_inputs += d_logits.transpose(0, 2, 1) @ queries
         d_inputs[:, overlap:] += d_state.reshape(queries.shape)
         cells = self.embedding_cells.take(windows[:, :-1], axis=0)
-        np.add.at(gradients["embedding"].reshape(-1), cells.ravel(), d_inputs.ravel())
+        # Scattering costs the same for any size of cell, so two neighbours travel as one complex number.
+        cell = d_inputs.dtype if width % 2 else np.result_type(d_inputs, np.complex64)
+        np.add.at(gradients["embedding"].reshape(-1).view(cell), cells.ravel(), d_inputs.ravel().view(cell))
         return scores
 
+    def _attend(
+        self, weights: dict[str, np.ndarray], by_distance: np.ndarray, windows: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """The state from which each target is predicted, and then the intermediate values that gradients need."""
+        width, overlap, stride = self.settings.width, self.settings.overlap, self.settings.stride
+        inputs = weights["embedding"].take(windows[:, :-1], axis=0)
+        keys = np.ascontiguousarray(inputs.transpose(0, 2, 1))
+        last = inputs[:, overlap:].reshape(-1, width)
+        attention = _exponentiate((last @ (weights["query"] * _BITS_PER_NAT)).reshape(-1, stride, width) @ keys)
+        attention *= by_distance
+        scale = _spread(1 / (attention.reshape(len(last), -1) @ np.ones(overlap + stride, attention.dtype)), width)
+        context = (attention @ inputs).reshape(-1, width)
+        context *= scale
+        inner = last @ weights["from_token"]
+        inner += context @ weights["from_context"]
+        by_window = inner.reshape(len(windows), -1)
+        np.maximum(by_window, np.zeros(by_window.shape[1], inner.dtype), out=by_window)
+        state = inner @ weights["to_state"]
+        state += last
+        return state, inputs, keys, last, attention, scale, context, inner
+
     def _predict(
         self,
         weights: dict[str, np.ndarray],
@@ -171,14 +197,15 @@ class AttentionModel:
         classes = self.class_of.take(entries)
         order = np.argsort(classes, kind="stable")
         rows, entries, classes = scored.take(order), entries.take(order), classes.take(order)
-        features = np.ones((state.shape[1] + 1, len(rows)), state.dtype)
-        features[:-1] = state.take(rows, axis=0).T
+        features = np.empty((state.shape[1] + 1, len(rows)), state.dtype)
+        features[:-1], features[-1] = state.take(rows, axis=0).T, 1
+        in_bits = np.multiply(features, _BITS_PER_NAT, out=features if gradients is None else None)
 
-        everything = np.array([[0, len(weights["classes"])], [0, len(rows)]])
+        everything = [(slice(0, len(weights["classes"])), slice(0, len(rows)))]
         cuts = np.searchsorted(classes, np.arange(len(self.class_bounds), dtype=np.int16))
-        by_class, room = np.array([self.class_bounds, cuts]), gradients or {}
-        of_class, d_class = _softmax(weights["classes"], features, classes, everything, room.get("classes"))
-        of_entry, d_entry = _softmax(weights["entries"], features, entries, by_class, room.get("entries"))
+        by_class, room = list(zip(_slices(self.class_bounds), _slices(cuts))), gradients or {}
+        of_class, d_class = _softmax(weights["classes"], features, in_bits, classes, everything, room.get("classes"))
+        of_entry, d_entry = _softmax(weights["entries"], features, in_bits, entries, by_class, room.get("entries"))
         scores = np.empty(len(rows), state.dtype)
         scores[order] = of_class + of_entry
         if gradients is None:
@@ -206,25 +233,51 @@ class Trainer:
         weights, gradients = model.named(self.parameters), model.named(self.gradient)
         order = np.random.default_rng([settings.seed, self.steps]).permutation(len(windows))
         for batch in np.array_split(order, math.ceil(len(order) / settings.batch_windows)):
-            self.gradient.fill(0)
             model.evaluate(weights, windows[batch], targets[batch], gradients)
             self._step()
         self.tokens += len(tokens)
 
     def _step(self) -> None:
+        """Apply the gradient, and clear it for the next batch."""
         self.steps += 1
+        unbiased = math.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
+        rate = self.model.settings.learning_rate * unbiased / math.sqrt(1 + self.steps / 30)
         # Sums stand in for the averages, and the gradient's memory is reused, which halves the passes over the weights.
         # The tiny addend keeps the sums of idle weights out of the subnormal range, where arithmetic is slow.
-        work = np.add(self.gradient, 1e-12, out=self.gradient)
-        self.mean *= 0.9
-        self.mean += work
-        self.square *= 0.99
-        self.square += np.square(work, out=work)
-        unbiased = math.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
-        np.add(np.sqrt(self.square, out=work), 0.1, out=work)
-        np.divide(self.mean, work, out=work)
-        work *= self.model.settings.learning_rate * unbiased / math.sqrt(1 + self.steps / 30)
-        self.parameters -= work
+        for first in range(0, len(self.parameters), _WEIGHTS_IN_CACHE):
+            few = slice(first, first + _WEIGHTS_IN_CACHE)
+            work, mean, square, parameters = self.gradient[few], self.mean[few], self.square[few], self.parameters[few]
+            work += 1e-12
+            mean *= 0.9
+            mean += work
+            square *= 0.99
+            square += np.square(work, out=work)
+            np.add(np.sqrt(square, out=work), 0.1, out=work)
+            np.divide(mean, work, out=work)
+            work *= rate
+            parameters -= work
+            work.fill(0)
+
+
+def _slices(bounds: np.ndarray) -> list[slice]:
+    return list(starmap(slice, pairwise(bounds.tolist())))
+
+
+def _product(left: np.ndarray, right: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """``left @ right``; a small matrix is applied to many columns in pieces."""
+    step = _SMALL_PRODUCT // left.size // 1024 * 1024
+    if not 0 < step < right.shape[1]:
+        return np.matmul(left, right, out=out)
+    for first in range(0, right.shape[1], step):
+        np.matmul(left, right[:, first : first + step], out=out[:, first : first + step])
+    return out
+
+
+def _spread(values: np.ndarray, width: int) -> np.ndarray:
+    """A row of ``width`` copies for each value. As a matrix product this is faster than broadcasting to short rows."""
+    padded = np.zeros((len(values), 2), values.dtype)
+    padded[:, 0] = values
+    return padded @ np.ones((2, width), values.dtype)
 
 
 def _is_extreme(bits: np.ndarray) -> bool:
@@ -239,20 +292,27 @@ def _exponentiate(bits: np.ndarray) -> np.ndarray:
 
 
 def _softmax(
-    weights: np.ndarray, features: np.ndarray, targets: np.ndarray, groups: np.ndarray, gradient: np.ndarray | None
+    weights: np.ndarray,
+    features: np.ndarray,
+    in_bits: np.ndarray,
+    targets: np.ndarray,
+    groups: Sequence[tuple[slice, slice]],
+    gradient: np.ndarray | None,
 ) -> tuple[np.ndarray, np.ndarray | None]:
     """Each target's log probability within its group. Given room for the weights' ``gradient``, also the features'.
 
-    ``groups`` holds the bounds of the groups' rows of weights and columns of features. All logits lie in one buffer,
-    so only the products are done group by group.
+    A group is some rows of weights and some columns of features; ``in_bits`` are the features scaled for powers of two.
+    All logits lie in one buffer, so only the products are done group by group.
     """
-    (lows, firsts), (sizes, counts) = groups[:, :-1], groups[:, 1:] - groups[:, :-1]
-    starts, in_bits = offsets_of(sizes * counts), features * _BITS_PER_NAT
-    odds, blocks = np.empty(starts[-1], features.dtype), []
-    for low, first, size, count, start in zip(*(values.tolist() for values in (lows, firsts, sizes, counts, starts))):
-        entries, tokens = slice(low, low + size), slice(first, first + count)
-        block = odds[start : start + size * count].reshape(size, count)
-        blocks.append((entries, tokens, np.matmul(weights[entries], in_bits[:, tokens], out=block)))
+    odds = np.empty(sum((own.stop - own.start) * (seen.stop - seen.start) for own, seen in groups), in_bits.dtype)
+    chosen, blocks, start = targets.astype(np.intp), [], 0
+    for entries, tokens in groups:
+        size, count = entries.stop - entries.start, tokens.stop - tokens.start
+        block, places = odds[start : start + size * count].reshape(size, count), chosen[tokens]
+        blocks.append((entries, tokens, _product(weights[entries], in_bits[:, tokens], block)))
+        places *= count
+        places += start - tokens.start - entries.start * count
+        start += size * count
     if _is_extreme(odds):
         for _, _, block in blocks:
             np.maximum(block - block.max(axis=0), -2 * _MAX_BITS, out=block)
@@ -260,16 +320,15 @@ def _softmax(
 
     totals, ones = np.empty(len(targets), odds.dtype), np.ones(len(weights), odds.dtype)
     for entries, tokens, block in blocks:
-        np.dot(ones[entries], block, out=totals[tokens])
-    chosen = np.repeat(starts[:-1] - firsts - lows * counts, counts) + np.repeat(counts, counts) * targets
+        ones[entries].dot(block, totals[tokens])
     chosen += np.arange(len(targets))
     picked, scale = odds.take(chosen), 1 / totals
     if gradient is None:
         return np.log(picked * scale), None
     odds[chosen] = picked - totals
-    scaled, d_features = features * scale, in_bits
+    scaled, d_features = features * scale, np.empty_like(features)
     for entries, tokens, block in blocks:
         np.matmul(block, scaled[:, tokens].T, out=gradient[entries])
-        np.matmul(weights[entries].T, block, out=d_features[:, tokens])
+        _product(weights[entries].T, block, d_features[:, tokens])
     d_features *= scale
     return np.log(picked * scale), d_features

@@ -86,6 +86,29 @@ def test_attention_learns_what_the_last_token_cannot_tell():
     assert np.exp(scores_of(model, echoes(1, 200))[3::5]).mean() > 0.9
 
 
+@pytest.mark.parametrize("width", [12, 11])
+def test_a_long_batch_is_multiplied_in_small_pieces_with_the_results_of_short_batches(monkeypatch, width):
+    tokens = np.random.default_rng(3).integers(0, 200, 9_000)
+    model = AttentionModel(np.bincount(tokens), ModelSettings(width=width))
+    weights = model.named(np.random.default_rng(4).normal(0, 0.3, len(model.parameters)))
+    windows, targets = model.windows(tokens, np.array([0, 4_001, 9_000]))
+    sizes, multiply = [], np.matmul
+
+    def counted(left, right, out):
+        sizes.append(left.size * right.shape[1])
+        return multiply(left, right, out=out)
+
+    def evaluated(batch):
+        gradient = np.zeros(len(model.parameters))
+        return model.evaluate(weights, windows[batch], targets[batch], model.named(gradient)), gradient
+
+    scores, gradients = zip(*map(evaluated, np.array_split(np.arange(len(windows)), 20)))
+    np.testing.assert_allclose(evaluated(slice(None))[1], sum(gradients), atol=1e-9)
+    monkeypatch.setattr(np, "matmul", counted)
+    np.testing.assert_allclose(model.evaluate(weights, windows, targets), np.concatenate(scores), rtol=1e-12)
+    assert max(sizes) <= 10**6
+
+
 def test_subwords_spell_their_words(subwords):
     words = [word for text in ODD_TEXTS for word in words_of(text)[:50]] + ["<|endoftext|>", "it's", "12,5"]
     ids, bounds = subwords.encode("".join(f" {word}" for word in words).encode())
