point_in_time_audit: shuffle an ordinary account only once

Symptom: The audit shuffled about five times as many bytes as its tables hold.
Evidence: On 0.07 GB every ledger line crossed three shuffles, to drop copies (58 MB), to cut range slices (80 MB) and to regroup them (106 MB); the monthly rows and summaries then moved again.
Fix: Partition each ordinary account's timeline by account once, and drop copies, take running totals and summarise there. Only hot accounts, counted in the pass that lists each account's months, are still sliced across tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1025 -> 696 s, shuffle 3.95 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 1.27 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 604 -> 730 MB; at 6 GB of input CPU 4291 -> 2311 s, shuffle 23.87 -> 6.72 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 7.59 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 721 -> 763 MB; with hot keys, at 1 GB of input CPU 1001 -> 696 s, shuffle 3.83 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 1.26 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 738 -> 629 MB.

@@ -6,6 +6,7 @@ windows here see one row per calendar month however busy an account is.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -60,9 +61,12 @@ def monthly_statements(
     return statements_from_totals(totals)
 
 
-def statements_from_totals(totals: DataFrame) -> DataFrame:
-    """Add closing balances to ``monthly_totals``, and rows for the empty months between an account's first and last."""
-    by_month = Window.partitionBy("account_id").orderBy("month_start")
+def statements_from_totals(totals: DataFrame, by: Sequence[str] = ("account_id",)) -> DataFrame:
+    """Add closing balances to ``monthly_totals``, and rows for the empty months between an account's first and last.
+
+    Where ``totals`` holds several versions of an account's history, ``by`` names the columns that tell them apart.
+    """
+    by_month = Window.partitionBy(*by).orderBy("month_start")
     movement = F.col("brought_forward") + F.col("credits") - F.col("debits")
     last_quiet_month = F.coalesce(F.add_months(F.lead("month_start").over(by_month), -1), "month_start")
 
@@ -78,7 +82,7 @@ def statements_from_totals(totals: DataFrame) -> DataFrame:
         )
         .withColumn("months_on", F.explode(F.sequence(F.lit(0), F.col("months_covered") - 1)))
         .select(
-            "account_id",
+            *by,
             F.add_months("month_start", F.col("months_on")).alias("month_start"),
             unless_quiet("credits", MONEY),
             unless_quiet("debits", MONEY),
@@ -110,8 +114,8 @@ def statements_from_series(accounts: DataFrame) -> DataFrame:
     )
 
 
-def summarise_statements(statements: DataFrame) -> DataFrame:
-    """One row per account with its average flows, income stability, balances and bounces.
+def summarise_statements(statements: DataFrame, by: Sequence[str] = ("account_id",), **more: Column) -> DataFrame:
+    """One row per account, or ``by``, with its average flows, income stability, balances, bounces and ``more``.
 
     Stability is 1 less the credits' coefficient of variation. Where that is undefined, with a single month or no
     positive average, it is 1: read it together with ``avg_monthly_credits``.
@@ -121,7 +125,7 @@ def summarise_statements(statements: DataFrame) -> DataFrame:
     variation = F.when(avg_credits > 0, F.col("credit_deviation") / avg_credits)
     stability = rounded_result(F.greatest(1 - F.coalesce(variation, F.lit(0.0)), F.lit(0.0)), 4)
     return (
-        statements.groupBy("account_id")
+        statements.groupBy(*by)
         .agg(
             F.count(F.coalesce(credits, debits, balance)).cast("int").alias("period_months"),
             _monthly_mean(credits).alias("avg_monthly_credits"),
@@ -133,9 +137,10 @@ def summarise_statements(statements: DataFrame) -> DataFrame:
             F.stddev_samp(credits).alias("credit_deviation"),
             F.count_if(balance < 0).cast("int").alias("negative_balance_frequency"),
             F.sum("bounce_count").alias("bounce_count"),
+            *[aggregate.alias(name) for name, aggregate in more.items()],
         )
         .select(
-            "account_id",
+            *by,
             "period_months",
             "avg_monthly_credits",
             "avg_monthly_debits",
@@ -147,6 +152,7 @@ def summarise_statements(statements: DataFrame) -> DataFrame:
             F.when(avg_debits != 0, rounded_ratio(avg_debits, avg_credits, 4)).alias("expense_to_income_ratio"),
             "negative_balance_frequency",
             "bounce_count",
+            *more,
         )
     )
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.banking import as_money, ledger_lines, statements_from_totals, summarise_statements
 from riskloom.operators.reshape import as_rows
 from riskloom.operators.running import running_totals
-from riskloom.operators.skew import lookup
+from riskloom.operators.skew import find_hot_keys, lookup
 from riskloom.runtime import materialize
 
 BANK_FEATURES = (
@@ -22,6 +22,10 @@ BANK_FEATURES = (
 )
 
 _MONEY_OF_TYPE = {"credits": "CREDIT", "debits": "DEBIT", "brought_forward": "OPENING"}
+_MONTH = ["account_id", "month_start"]
+# Lines have no application id and nulls come first, so a line is known to the applications of the same instant.
+_ORDER = ["known_at", "application_id", "txn_id"]
+_VIEW = ["account_id", "application_id", "is_known"]
 
 
 def audit_bank_features(forms: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -29,39 +33,66 @@ def audit_bank_features(forms: DataFrame, transactions: DataFrame) -> DataFrame:
 
     A pooled account has both many transactions and many applications, so the two are never paired. Each application
     takes its place in the timeline of each of its account's months instead, and reads off the running totals there.
+    An ordinary account is shuffled once and audited where it lands. Only hot accounts are cut across many tasks.
     """
     forms = materialize(forms.select("application_id", "account_id", F.col("submitted_at").alias("known_at")))
     known_at = F.greatest("posted_at", "received_at").alias("known_at")
-    lines = materialize(ledger_lines(transactions, known_at).distinct())
-    calendars = lines.groupBy("account_id").agg(F.collect_set("month_start").alias("months"))
-    cut_offs = lookup(forms, calendars, ["account_id"], "application_id").select(
-        *forms.columns, F.explode("months").alias("month_start")
+    lines = ledger_lines(transactions, known_at)
+    calendars = materialize(
+        lines.groupBy("account_id").agg(F.collect_set("month_start").alias("months"), F.count("*").alias("row_count"))
     )
+    dated = materialize(lookup(forms, calendars.drop("row_count"), ["account_id"], "application_id"))
+    has_history = F.col("application_id").isNotNull() & F.col("months").isNotNull() & (F.array_size("months") > 0)
+    cut_offs = dated.where(has_history).select(*forms.columns, F.explode("months").alias("month_start"))
+    timeline = lines.unionByName(cut_offs, allowMissingColumns=True)
 
+    # Copies count too, so a pile of them makes its account hot and is thinned out before it is shuffled.
+    sizes = calendars.select("account_id", "row_count").union(cut_offs.select("account_id", F.lit(1)))
+    hot = find_hot_keys(sizes, "account_id", weight=F.col("row_count"))
+    ordinary, crowded = hot.split(timeline, "account_id") if hot else (timeline, None)
+    compared = _compare_views(_distinct_by_account(ordinary), small_groups=True)
+    if hot:
+        compared = compared.unionByName(_compare_views(materialize(crowded.distinct()), small_groups=False))
+
+    without_history = dated.where(~has_history).select("application_id")
+    audited = compared.unionByName(without_history, allowMissingColumns=True).fillna(0, ["known_txns", "later_txns"])
+    has_leak = ~F.col("known").eqNullSafe(F.col("whole"))
+    return audited.select("application_id", "known_txns", "later_txns", "known.*", has_leak.alias("has_leak"))
+
+
+def _distinct_by_account(timeline: DataFrame) -> DataFrame:
+    """The distinct rows, partitioned by account.
+
+    Copies lie side by side in the sort that the running totals need anyway; ``distinct`` would hold every row in a
+    hash table as well.
+    """
+    copies = Window.partitionBy(*_MONTH, *_ORDER, "txn_type", "cents").orderBy("txn_id")
+    numbered = timeline.repartition("account_id").withColumn("copy_no", F.row_number().over(copies))
+    return numbered.where(F.col("copy_no") == 1).drop("copy_no")
+
+
+def _compare_views(timeline: DataFrame, small_groups: bool) -> DataFrame:
+    """Per application on a timeline without copies: its counts, and its features as ``known`` and on the ``whole``."""
     amounts = {name: F.when(F.col("txn_type") == kind, F.col("cents")) for name, kind in _MONEY_OF_TYPE.items()}
-    amounts |= {"bounce_count": (F.col("txn_type") == "BOUNCE").cast("long"), "txn_count": F.lit(1).cast("long")}
-    entries = lines.withColumns(amounts).drop("txn_type", "cents")
-    timeline = entries.unionByName(cut_offs, allowMissingColumns=True).fillna(0, list(amounts))
-    order = ["known_at", F.asc_nulls_first("application_id"), "txn_id"]
-    summed = running_totals(timeline, ["account_id", "month_start"], order, list(amounts))
-    totals = summed.dropna(subset="application_id")
+    amounts |= {
+        "bounce_count": (F.col("txn_type") == "BOUNCE").cast("long"),
+        "txn_count": F.col("application_id").isNull().cast("long"),
+    }
+    entries = timeline.withColumns(amounts).drop("txn_type", "cents").fillna(0, list(amounts))
+    totals = running_totals(entries, _MONTH, _ORDER, list(amounts), small_groups).dropna(subset="application_id")
 
     def view(prefix: str) -> dict[str, Column]:
         figures = {name: F.col(f"{prefix}_{name}") for name in amounts}
-        account = F.struct("application_id", F.lit(prefix == "running").alias("is_known"))
-        return {"account_id": account, **figures, **{name: as_money(figures[name]) for name in _MONEY_OF_TYPE}}
+        money = {name: as_money(figures[name]) for name in _MONEY_OF_TYPE}
+        return {"is_known": F.lit(prefix == "running"), **figures, **money}
 
     # Each application's two views of its account are summarised as if they were two accounts.
-    months = materialize(totals.select("month_start", as_rows(map(view, ("running", "total")))).where("txn_count > 0"))
-    counts = months.groupBy("account_id").agg(F.sum("txn_count").alias("txn_count"))
-    summaries = summarise_statements(statements_from_totals(months)).join(counts, "account_id")
-    is_known, features = F.col("account_id.is_known"), F.struct(*BANK_FEATURES)
-    compared = summaries.groupBy("account_id.application_id").agg(
+    months = totals.select(*_MONTH, "application_id", as_rows(map(view, ("running", "total")))).where("txn_count > 0")
+    summaries = summarise_statements(statements_from_totals(months, _VIEW), _VIEW, txn_count=F.sum("txn_count"))
+    is_known, features = F.col("is_known"), F.struct(*BANK_FEATURES)
+    return summaries.groupBy("account_id", "application_id").agg(
         F.sum(F.when(is_known, F.col("txn_count"))).alias("known_txns"),
         F.sum(F.when(is_known, -1).otherwise(1) * F.col("txn_count")).alias("later_txns"),
         F.max(F.when(is_known, features)).alias("known"),
         F.max(F.when(~is_known, features)).alias("whole"),
     )
-    audited = forms.join(compared, "application_id", "left").fillna(0, ["known_txns", "later_txns"])
-    has_leak = ~F.col("known").eqNullSafe(F.col("whole"))
-    return audited.select("application_id", "known_txns", "later_txns", "known.*", has_leak.alias("has_leak"))

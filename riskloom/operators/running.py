@@ -20,12 +20,24 @@ _GROUP = "_group"
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    amounts: Sequence[str],
+    small_groups: bool = False,
 ) -> DataFrame:
     """Add ``running_<amount>``, the sum up to and including each row, and ``total_<amount>``, the group's sum.
 
-    ``order`` must tell apart all rows of a group.
+    ``order`` must tell apart all rows of a group. Pass ``small_groups`` where each group is known to fit one task:
+    nothing is sliced then, and rows that are already partitioned by one of the keys are not shuffled again.
     """
+    if small_groups:
+        in_group = Window.partitionBy(*keys).orderBy(*order)
+        frames = {
+            "running": in_group.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+            "total": in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+        }
+        return rows.withColumns({f"{kind}_{n}": F.sum(n).over(frames[kind]) for kind in frames for n in amounts})
     sliced = _in_slices(
         rows,
         keys,

@@ -45,11 +45,15 @@ class HotKeys:
         return marked.where(F.col(_SPREAD) == 1).drop(_SPREAD), marked.where(F.col(_SPREAD) > 1).drop(_SPREAD)
 
 
-def find_hot_keys(rows: DataFrame, *keys: Column | str) -> HotKeys:
-    """The keys with more than ``spark.riskloom.hotKeyRows`` rows, from a narrow count. Null is a key like any other."""
+def find_hot_keys(rows: DataFrame, *keys: Column | str, weight: Column | None = None) -> HotKeys:
+    """The keys with more than ``spark.riskloom.hotKeyRows`` rows, from a narrow count. Null is a key like any other.
+
+    Where ``rows`` is a summary, ``weight`` says how many rows each of its own stands for.
+    """
     spark = rows.sparkSession
     limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    frequent = rows.groupBy(F.xxhash64(*keys).alias(_HASH)).count().where(F.col("count") > limit)
+    size = F.count("*") if weight is None else F.sum(weight)
+    frequent = rows.groupBy(F.xxhash64(*keys).alias(_HASH)).agg(size.alias("count")).where(F.col("count") > limit)
     few = frequent.orderBy(_HASH).limit(_FETCHED_KEYS + 1).collect()
     if not few:
         return HotKeys()

@@ -7,7 +7,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -88,10 +88,19 @@ def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-@contextmanager
-def rows_scanned(spark: SparkSession) -> Iterator[Counter[str]]:
+def rows_scanned(spark: SparkSession) -> AbstractContextManager[Counter[str]]:
     """Count the rows that all Parquet scans in the block deliver, eager passes included, by the path scanned."""
-    store, scanned = spark._jsparkSession.sharedState().statusStore(), Counter()
+    return _metric_totals(spark, "Scan parquet", "number of output rows", r"paths\)\[(.*?)\]")
+
+
+def rows_shuffled(spark: SparkSession) -> AbstractContextManager[Counter[str]]:
+    """Count the rows that all shuffles in the block write, eager passes included, by the kind of partitioning."""
+    return _metric_totals(spark, "Exchange", "shuffle records written", r"Exchange (\w+)")
+
+
+@contextmanager
+def _metric_totals(spark: SparkSession, step: str, metric_name: str, label: str) -> Iterator[Counter[str]]:
+    store, totals = spark._jsparkSession.sharedState().statusStore(), Counter()
     as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
 
     def last_execution() -> int:
@@ -101,16 +110,16 @@ def rows_scanned(spark: SparkSession) -> Iterator[Counter[str]]:
     spark.range(1).collect()
     before = last_execution()
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        yield scanned
+        yield totals
     counted = set()
     for execution in range(before + 1, last_execution() + 1):
         values = {entry._1(): entry._2() for entry in as_java(store.executionMetrics(execution).toSeq())}
         for node in as_java(store.planGraph(execution).allNodes()):
-            for metric in as_java(node.metrics()) if node.name().startswith("Scan parquet") else ():
+            for metric in as_java(node.metrics()) if node.name().startswith(step) else ():
                 number = metric.accumulatorId()
-                if metric.name() == "number of output rows" and number in values and number not in counted:
+                if metric.name() == metric_name and number in values and number not in counted:
                     counted.add(number)
-                    scanned[re.search(r"paths\)\[(.*?)\]", node.desc())[1]] += int(values[number].replace(",", ""))
+                    totals[re.search(label, node.desc())[1]] += int(values[number].replace(",", ""))
 
 
 def names_of(encoding: Encoding) -> list[str]:

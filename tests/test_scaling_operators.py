@@ -32,6 +32,13 @@ def test_running_totals_cross_slices(spark):
         assert found[turn]["total_n"] == sum(n for _, n in group)
 
 
+def test_running_totals_of_small_groups_are_the_same_without_slices(spark):
+    rows = frame(spark, "k int, t int, n long", [(key, t, t % 7 - 2) for t, key in enumerate(skewed_keys(600))])
+    sliced, in_place = (running_totals(rows, ["k"], [F.desc("t")], ["n"], small) for small in (False, True))
+    assert in_place.dtypes == sliced.dtypes
+    assert keyed(in_place, "t") == keyed(sliced, "t")
+
+
 def test_running_totals_spread_a_single_group(spark):
     rows = spark.range(5000).withColumns({"k": F.lit("only"), "n": F.lit(1)})
     ranked = records(running_totals(rows, ["k"], ["id"], ["n"]).withColumn("task", F.spark_partition_id()))
@@ -58,6 +65,12 @@ def test_every_hot_key_gets_a_spread_of_its_own(spark, hot_keys):
     assert dict(spreads.collect()) == {key: -(-size // 10) for key, size in sizes.items()}
 
 
+def test_hot_keys_can_be_found_in_a_summary(spark):
+    sizes = frame(spark, "k int, size long", [(1, 10), (2, 35), (None, 6), (None, 6)])
+    hot = find_hot_keys(sizes, "k", weight=F.col("size"))
+    assert dict(hot.with_spread(sizes.select("k"), "k").collect()) == {1: 1, 2: 4, None: 2}
+
+
 def test_evenly_spread_keys_are_not_hot(spark):
     assert not find_hot_keys(spark.range(1000), "id")
 
