profile_credit_cases: count repeated cases in one narrow shuffle

Symptom: The credit profile shuffled about fifteen times as many bytes as its table holds.
Evidence: The shape report and the quality gates each grouped all 500,000 cases by 21 columns to count the same repeats; those two shuffles were 79 of the 81 MB.
Fix: Count the repeats once, comparing codes and whole numbers as one escaped line of text per row, and give the count to both reports. Their other figures need only a plain aggregate. The gates count again if the stored columns differ from the declared ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 365 -> 338 s, shuffle 0.80 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.25 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 151 -> 84 MB; at 6 GB of input CPU 954 -> 772 s, shuffle 4.77 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.49 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 604 -> 302 MB; with hot keys, at 1 GB of input CPU 380 -> 339 s, shuffle 0.80 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.25 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 151 -> 84 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,15 @@ STORED_RATIO_TOLERANCE = 0.0051
 
 _COMPARISONS = {"<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge}
 _FLOATING = ("float", "double")
+# The types whose values are equal exactly if their texts are.
+_EXACT_AS_TEXT = ("string", "tinyint", "smallint", "int", "bigint")
+
+
+class Repeats(NamedTuple):
+    """How many ``rows`` of a table repeat another, and the names and types of the columns ``compared``."""
+
+    rows: int
+    compared: Mapping[str, str]
 
 
 def schema_review(stored: DataFrame, dataset: Dataset) -> DataFrame:
@@ -126,8 +136,20 @@ def first_and_last_rows(rows: DataFrame, row_id: str, count: int = 5) -> DataFra
     return head.unionByName(tail)
 
 
-def table_metrics(rows: DataFrame, dataset: Dataset) -> DataFrame:
+def count_repeats(content: DataFrame, known: Repeats | None = None) -> Repeats:
+    """Count the rows beyond the first of their content, null being equal to null.
+
+    This shuffles every distinct row, so a count already ``known`` for the same table is reused if it compared the same
+    columns.
+    """
+    if known is not None and known.compared == dict(content.dtypes):
+        return known
+    return Repeats(_distinct_contents(content).agg(F.sum(F.col("copies") - 1)).first()[0] or 0, dict(content.dtypes))
+
+
+def table_metrics(rows: DataFrame, dataset: Dataset, repeats: Repeats | None = None) -> DataFrame:
     """Ten rows of ``metric`` and ``value``: shape, class counts, null or NaN cells and repeated rows."""
+    content = rows.select(*dataset.content)
     repaid, defaulted = _rows_where(F.col(LABEL) == 0), _rows_where(F.col(LABEL) == 1)
     metrics = {
         "records": _rows_where(F.lit(True)),
@@ -138,17 +160,16 @@ def table_metrics(rows: DataFrame, dataset: Dataset) -> DataFrame:
         "non_default_count": repaid,
         "default_count": defaulted,
         "default_rate_pct": percent(defaulted, repaid + defaulted),
-        "missing_values": _missing_cells(rows.select(*dataset.content)),
-        "duplicate_rows": _rows_where(F.lit(True)) - F.count("*"),
+        "missing_values": _missing_cells(content),
+        "duplicate_rows": count_repeats(content, repeats).rows,
     }
-    return (
-        _distinct_contents(rows, dataset.content)
-        .agg(*[F.lit(value).cast("double").alias(name) for name, value in metrics.items()])
-        .unpivot([], list(metrics), "metric", "value")
-    )
+    measured = content.agg(*[F.lit(value).cast("double").alias(name) for name, value in metrics.items()])
+    return measured.unpivot([], list(metrics), "metric", "value")
 
 
-def table_gates(stored: DataFrame, dataset: Dataset, positive: Mapping[str, str]) -> DataFrame:
+def table_gates(
+    stored: DataFrame, dataset: Dataset, positive: Mapping[str, str], repeats: Repeats | None = None
+) -> DataFrame:
     """The gates that a table should pass before modelling; ``positive`` names a gate for each strictly positive column.
 
     The table is judged as stored, so a missing or extra column shows up in the gates instead of stopping the job.
@@ -167,11 +188,11 @@ def table_gates(stored: DataFrame, dataset: Dataset, positive: Mapping[str, str]
         "column_count": exactly(len(content.columns), len(dataset.content)),
         "both_classes": exactly(count_true([F.bool_or(label == 0), F.bool_or(label == 1)]), 2),
         "no_missing": Gate(_missing_cells(content)),
-        "no_duplicates": Gate(_rows_where(F.lit(True)) - F.count("*")),
+        "no_duplicates": Gate(count_repeats(content, repeats).rows),
         "target_binary": Gate(_rows_where(~is_binary(label))),
         **{gate: Gate(_rows_where(column(name).isNull() | (column(name) <= 0))) for gate, name in positive.items()},
     }
-    return evaluate_gates(_distinct_contents(content, content.columns), gates)
+    return evaluate_gates(content, gates)
 
 
 def rule_violations(rows: DataFrame, rules: Sequence[tuple[str, str, float]] = VALIDITY_RULES) -> DataFrame:
@@ -231,15 +252,29 @@ def stored_ratio_check(
     )
 
 
-def _distinct_contents(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Equal rows folded into one with their number of ``copies``, so that repeats are counted in the same scan."""
-    return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
+def _distinct_contents(content: DataFrame) -> DataFrame:
+    """Equal rows folded into one with their number of ``copies``.
+
+    Spark pads every column of a shuffled row, which outweighs short codes and small numbers. They are compared as one
+    comma-separated line instead, escaped so that different rows never give the same line.
+    """
+
+    def cell(name: str, kind: str) -> Column:
+        text = F.col(name).cast("string")
+        if kind == "string":
+            for special in ("\\", ","):
+                text = F.replace(text, F.lit(special), F.lit("\\" + special))
+        return F.coalesce(text, F.lit("\\N"))
+
+    line = F.concat_ws(",", *[cell(name, kind) for name, kind in content.dtypes if kind in _EXACT_AS_TEXT])
+    others = [name for name, kind in content.dtypes if kind not in _EXACT_AS_TEXT]
+    return content.groupBy(line.alias("_line"), *others).agg(F.count("*").alias("copies"))
 
 
 def _rows_where(condition: Column) -> Column:
-    return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0))
+    return F.count_if(condition)
 
 
 def _missing_cells(content: DataFrame) -> Column:
     gaps = [F.isnull(name) | F.isnan(name) if kind in _FLOATING else F.isnull(name) for name, kind in content.dtypes]
-    return F.coalesce(F.sum(count_true(gaps) * F.col("copies")), F.lit(0))
+    return F.coalesce(F.sum(count_true(gaps)), F.lit(0))

@@ -185,10 +185,11 @@ def profile_credit_cases(spark: SparkSession, data_dir: str, output_dir: str | N
     """Write the full exploratory report and the quality gates of the credit table, and return one line per feature."""
     cases = read_table(spark, data_dir, CREDIT_CASES.name)
     values = materialize(distributions.frequencies(distributions.numeric_values(cases, CREDIT_CASES.numerical)))
+    repeats = quality.count_repeats(cases.select(*CREDIT_CASES.content))
     report = write_tables(
         output_folder(spark, output_dir, "profile_credit_cases"),
         {
-            "shape": quality.table_metrics(cases, CREDIT_CASES),
+            "shape": quality.table_metrics(cases, CREDIT_CASES, repeats),
             "schema_review": quality.schema_review(read_as_stored(spark, data_dir, CREDIT_CASES.name), CREDIT_CASES),
             "column_census": quality.column_census(cases, CREDIT_CASES.features),
             "class_balance": associations.class_balance(cases),
@@ -196,7 +197,7 @@ def profile_credit_cases(spark: SparkSession, data_dir: str, output_dir: str | N
             "histograms": distributions.histograms(values, CREDIT_HISTOGRAM_BINS),
             "distributions_and_outliers": distributions.describe(values),
             "correlations": associations.correlation_matrix(cases, [*CREDIT_CASES.numerical, LABEL]),
-            "gates": dataset_gates(spark, data_dir),
+            "gates": dataset_gates(spark, data_dir, repeats),
         },
     )
     is_numerical = F.col("feature").isin(CREDIT_CASES.numerical)

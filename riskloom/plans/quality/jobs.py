@@ -33,14 +33,17 @@ def validity_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rule_violations(read_table(spark, data_dir, LOAN_HISTORY.name))
 
 
-def dataset_gates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the gates that the credit table should pass before modelling, logging any missing or undeclared column."""
+def dataset_gates(spark: SparkSession, data_dir: str, repeats: quality.Repeats | None = None) -> DataFrame:
+    """Run the gates that the credit table should pass before modelling, logging any missing or undeclared column.
+
+    Pass ``repeats`` if the table's repeated rows have been counted already.
+    """
     stored = read_as_stored(spark, data_dir, CREDIT_CASES.name)
     for name in CREDIT_CASES.roles.keys() - set(stored.columns):
         LOG.warning("%s lacks the expected column %s", CREDIT_CASES.name, name)
     for name in set(stored.columns) - CREDIT_CASES.roles.keys():
         LOG.warning("%s has a column without a declared role: %s", CREDIT_CASES.name, name)
-    return quality.table_gates(stored, CREDIT_CASES, POSITIVE_COLUMNS)
+    return quality.table_gates(stored, CREDIT_CASES, POSITIVE_COLUMNS, repeats)
 
 
 def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
