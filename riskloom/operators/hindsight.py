@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.banking import as_money, ledger_lines, statements_from_totals, summarise_statements
+from riskloom.operators.records import without_copies
 from riskloom.operators.reshape import as_rows
 from riskloom.operators.running import running_totals
 from riskloom.operators.skew import find_hot_keys, lookup
@@ -50,7 +51,8 @@ def audit_bank_features(forms: DataFrame, transactions: DataFrame) -> DataFrame:
     sizes = calendars.select("account_id", "row_count").union(cut_offs.select("account_id", F.lit(1)))
     hot = find_hot_keys(sizes, "account_id", weight=F.col("row_count"))
     ordinary, crowded = hot.split(timeline, "account_id") if hot else (timeline, None)
-    compared = _compare_views(_distinct_by_account(ordinary), small_groups=True)
+    by_account = without_copies(ordinary, *_MONTH, *_ORDER, "txn_type", "cents", partition_by="account_id")
+    compared = _compare_views(by_account, small_groups=True)
     if hot:
         compared = compared.unionByName(_compare_views(materialize(crowded.distinct()), small_groups=False))
 
@@ -60,17 +62,6 @@ def audit_bank_features(forms: DataFrame, transactions: DataFrame) -> DataFrame:
     return audited.select("application_id", "known_txns", "later_txns", "known.*", has_leak.alias("has_leak"))
 
 
-def _distinct_by_account(timeline: DataFrame) -> DataFrame:
-    """The distinct rows, partitioned by account.
-
-    Copies lie side by side in the sort that the running totals need anyway; ``distinct`` would hold every row in a
-    hash table as well.
-    """
-    copies = Window.partitionBy(*_MONTH, *_ORDER, "txn_type", "cents").orderBy("txn_id")
-    numbered = timeline.repartition("account_id").withColumn("copy_no", F.row_number().over(copies))
-    return numbered.where(F.col("copy_no") == 1).drop("copy_no")
-
-
 def _compare_views(timeline: DataFrame, small_groups: bool) -> DataFrame:
     """Per application on a timeline without copies: its counts, and its features as ``known`` and on the ``whole``."""
     amounts = {name: F.when(F.col("txn_type") == kind, F.col("cents")) for name, kind in _MONEY_OF_TYPE.items()}

@@ -5,7 +5,7 @@ The verdict gates an application before scoring. None of these columns may becom
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.identifiers import CONSISTENT_NAME_MATCHES, is_valid_mobile, is_valid_pan, name_match_kind
@@ -37,17 +37,21 @@ def hot_tax_ids(applications: DataFrame) -> HotKeys:
 
 
 def with_pan_verification(forms: DataFrame, registry: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Check the tax id's format, then the name and birth date that the registry holds for it."""
+    """Check the tax id's format, then the name and birth date that the registry holds for it.
+
+    The forms travel to the registry and back. The names on them are compared before each leg, so that jobs which need
+    only the outcome leave the names behind.
+    """
     entries = registry.select(
         F.col("pan_number").alias("valid_pan"), "registered_name", "registered_dob", F.lit(True).alias("is_registered")
     )
-    keyed = forms.withColumn("valid_pan", _valid_pan())
+    keyed = _with_name_matches(forms).withColumns({"valid_pan": _valid_pan(), "has_pan": F.isnotnull("pan_number")})
 
     def agrees(declared: Column, registered: Column) -> Column:
         return F.when(F.col("is_registered"), F.coalesce(declared == registered, F.lit(False)))
 
     reason = (
-        F.when(F.col("pan_number").isNull(), "not_given")
+        F.when(~F.col("has_pan"), "not_given")
         .when(~F.col("pan_format_valid"), "bad_format")
         .when(F.col("is_registered").isNull(), "not_registered")
         .when(~F.col("pan_name_match"), "name_mismatch")
@@ -65,7 +69,8 @@ def with_pan_verification(forms: DataFrame, registry: DataFrame, hot: HotKeys |
         .withColumn("pan_reason", reason)
         .withColumn("pan_status", F.coalesce(translate(F.col("pan_reason"), PAN_STATUS_OF_REASON), F.lit("VERIFIED")))
         .withColumn("pan_verified", _is_verified("pan_status"))
-        .drop("valid_pan", "is_registered")
+        .drop("valid_pan", "has_pan", "is_registered")
+        .transform(_with_name_matches)
     )
 
 
@@ -96,14 +101,11 @@ def with_mobile_verification(forms: DataFrame, sessions: DataFrame, attempts: Da
             F.min(F.when(F.col("status") == "VERIFIED", F.col("attempted_at"))).alias("verified_at"),
         )
     )
-    per_number = (
-        sessions.join(outcomes, "session_id", "left")
-        .groupBy("application_id", trimmed("mobile_number").alias("dialled"))
-        .agg(
-            F.count("*").alias("session_count"),
-            F.sum("attempt_count").alias("attempt_count"),
-            F.min("verified_at").alias("verified_at"),
-        )
+    sent = sessions.join(outcomes, "session_id", "left").select(
+        F.col("application_id").alias("sent_for"),
+        trimmed("mobile_number").alias("sent_to"),
+        "attempt_count",
+        "verified_at",
     )
     verified = (
         F.when(~F.col("mobile_format_valid"), False)
@@ -112,7 +114,7 @@ def with_mobile_verification(forms: DataFrame, sessions: DataFrame, attempts: Da
     )
     return (
         forms.withColumn("dialled", trimmed("mobile_number"))
-        .join(per_number, ["application_id", "dialled"], "left")
+        .transform(_with_session_totals, sent, find_hot_keys(sessions, "application_id"))
         .fillna(0, ["session_count", "attempt_count"])
         .withColumn("mobile_format_valid", is_valid_mobile("dialled"))
         .withColumn("mobile_verified", verified)
@@ -144,8 +146,8 @@ def with_identity_verdict(forms: DataFrame) -> DataFrame:
         issues.append(F.when(verified.isNull(), f"{check}_PENDING").when(~verified, f"{check}_FAILED"))
     for subject, sources, agrees in (("NAME", NAME_SOURCES, _same_person), ("DOB", BIRTH_DATE_SOURCES, _same_date)):
         for source, column in sources.items():
-            performed.append(F.when(is_given(column), f"{subject}_{source}"))
-            issues.append(F.when(is_given(column) & ~agrees(column), f"{subject}_{source}_MISMATCH"))
+            performed.append(F.when(agrees(column).isNotNull(), f"{subject}_{source}"))
+            issues.append(F.when(~agrees(column), f"{subject}_{source}_MISMATCH"))
 
     document_failed = ~F.col("pan_verified") | ~F.col("kyc_verified")
     status = (
@@ -181,18 +183,50 @@ def _valid_pan() -> Column:
     return F.when(is_valid_pan("pan_number"), trimmed("pan_number"))
 
 
+def _with_session_totals(forms: DataFrame, sent: DataFrame, hot: HotKeys) -> DataFrame:
+    """Total the sessions ``sent_for`` each application whose code was ``sent_to`` the form's ``dialled`` number.
+
+    The forms come partitioned by application, so the sessions are brought to them. Only if an application has too
+    many sessions for one task are both sides spread by number as well.
+    """
+    keys, dialled, sent_to = ["sent_for", "sent_to"], F.col("dialled"), F.col("sent_to")
+    totals = {
+        "session_count": F.count("*"),
+        "attempt_count": F.sum("attempt_count"),
+        "verified_at": F.min("verified_at"),
+    }
+    if hot:
+        per_number = sent.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
+        same_number = dialled == sent_to
+    else:
+        # A window shares the join's sort, where grouping would add hash tables to the same task.
+        in_order = Window.partitionBy(*keys).orderBy("verified_at")
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        summed = {name: total.over(whole) for name, total in totals.items()}
+        numbered = sent.repartition("sent_for").withColumns({**summed, "session_no": F.row_number().over(in_order)})
+        per_number = numbered.where(F.col("session_no") == 1).drop("session_no")
+        # Spark makes every equality a join key, and would shuffle the forms again by application and number.
+        same_number = dialled.between(sent_to, sent_to)
+    return forms.join(per_number, (F.col("application_id") == F.col("sent_for")) & same_number, "left").drop(*keys)
+
+
 def _is_verified(status: str) -> Column:
     """Three-valued: null means that the check has not been made yet."""
     return F.when(F.col(status) != "PENDING", F.col(status) == "VERIFIED")
 
 
 def _with_name_matches(forms: DataFrame) -> DataFrame:
-    """Add how each name on record relates to the declared one, null where a source has no name."""
-    names = NAME_SOURCES.values()
+    """Add how each name on record relates to the declared one, null where a source has no name.
+
+    Names that are not on the forms yet, or that an earlier step has compared, are passed over.
+    """
+    names = [name for name in NAME_SOURCES.values() if name in forms.columns and f"{name}_match" not in forms.columns]
+    foldings = {f"folded_{name}": folded(name) for name in ("full_name", *names)}
     declared = F.coalesce("folded_full_name", F.lit(""))
-    return forms.withColumns({f"folded_{name}": folded(name) for name in ("full_name", *names)}).withColumns(
-        {f"{name}_match": F.when(is_given(name), name_match_kind(declared, F.col(f"folded_{name}"))) for name in names}
-    )
+    matches = {
+        f"{name}_match": F.when(is_given(name), name_match_kind(declared, F.col(f"folded_{name}"))) for name in names
+    }
+    return forms.withColumns(foldings).withColumns(matches).drop(*foldings)
 
 
 def _match(other_name: str) -> Column:
@@ -200,8 +234,10 @@ def _match(other_name: str) -> Column:
 
 
 def _same_person(other_name: str) -> Column:
+    """Null where the source has no name."""
     return _match(other_name).isin(*CONSISTENT_NAME_MATCHES)
 
 
 def _same_date(other_date: str) -> Column:
-    return trimmed("date_of_birth").eqNullSafe(trimmed(other_date))
+    """Null where the source has no date."""
+    return F.when(is_given(other_date), trimmed("date_of_birth").eqNullSafe(trimmed(other_date)))

@@ -32,8 +32,10 @@ def resolve_attempts(
         sessions = sessions.withColumn("attempts_used", F.lit(0))
     if hot is None:
         hot = find_hot_keys(attempts, "session_id")
+    # Unless a session is under attack, one shuffle serves for dropping copies, finding the code and counting failures.
+    partition_by = None if hot else "session_id"
     typed = lookup(
-        without_copies(attempts, "attempt_id", "session_id", clock, "submitted_otp"),
+        without_copies(attempts, "session_id", "attempt_id", clock, "submitted_otp", partition_by=partition_by),
         sessions.select("session_id", "otp_code", "expires_at", "attempts_used"),
         ["session_id"],
         "attempt_id",

@@ -1,7 +1,7 @@
 """Reducing delivered rows to the records they stand for.
 
 With both operators each task shrinks its own rows before the shuffle, so a record that was delivered or revised
-millions of times costs no more than any other.
+millions of times costs no more than any other. The one exception is ``partition_by``, for keys that are not hot.
 """
 
 from __future__ import annotations
@@ -12,11 +12,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def without_copies(rows: DataFrame, *columns: Column | str) -> DataFrame:
+def without_copies(rows: DataFrame, *columns: Column | str, partition_by: str | None = None) -> DataFrame:
     """The given columns, once per record. They must include the record's id.
 
     Copies are equal in every column, so it is enough to compare, and to shuffle, only what the caller needs.
+
+    With ``partition_by`` the rows are shuffled by that one of the columns, which must have no hot values, and sorted
+    by all of them. Copies then lie side by side, and later joins and windows reuse both the shuffle and the sort.
     """
+    if partition_by:
+        gathered = rows.select(*columns).repartition(partition_by)
+        copy_no = F.row_number().over(Window.partitionBy(*gathered.columns).orderBy(partition_by))
+        return gathered.withColumn("_copy_no", copy_no).where(F.col("_copy_no") == 1).drop("_copy_no")
     return rows.select(*columns).distinct()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.models.encoding import VECTOR, Encoding
 from riskloom.plans.catalog import all_jobs
 from riskloom.runtime import materialize
-from tests.support import rows_scanned, settings
+from tests.support import rows_scanned, rows_shuffled, settings
 
 
 @pytest.fixture
@@ -41,6 +41,20 @@ def test_shuffles_stay_within_budget(plan, name, shuffles):
     assert plan(name).count("Exchange") <= shuffles
 
 
+def test_identity_checks_do_not_carry_forms_and_names_further_than_needed(plan):
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan("identity_checks", "formatted"))
+    trips = {"full_name": 3, "bank_account_name": 1, "registered_name": 1, "pan_number": 1, "submitted_otp": 1}
+    assert {name: sum(f"{name}#" in columns for columns in shuffles) for name in trips} == trips
+
+
+def test_attempts_are_shuffled_once_if_no_session_is_hot(spark, large_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), rows_shuffled(spark) as shuffled:
+        all_jobs()["otp_resolution"](spark, large_dir).toArrow()
+    attempts, sessions = (pq.read_metadata(f"{large_dir}/otp_{n}.parquet").num_rows for n in ("attempts", "sessions"))
+    # Each session is shuffled once to count its attempts and once to meet them.
+    assert 0 < shuffled.total() < 1.5 * attempts + 2 * sessions
+
+
 def test_scans_read_only_the_columns_needed(plan):
     assert "description" not in columns_read(plan("bank_statement_summary", "formatted"))
     assert "open_loans" not in columns_read(plan("bureau_attach", "formatted"))
